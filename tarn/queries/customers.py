@@ -1,0 +1,107 @@
+"""Reports on the current customers and their addresses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarn.queries import sql
+from tarn.queries.exports import Exports
+from tarn.reports import customers, identity, territories
+from tarn.storage.scratch import Scratch
+from tarn.tables import ADDRESS, ADDRESS_FIELDS, CUSTOMER, CUSTOMER_ADDRESS
+
+_CURRENT_ADDRESSES_SQL = sql.greatest("silver_address", ADDRESS, ADDRESS.keys)
+
+
+def customer_address_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with each of its addresses, published as a table and read back."""
+    data = Exports(spark, data_dir)
+    dimension = customers.customer_dimension(*data.read_all("silver"))
+    return data.trial_lake().publish("customer_dimension", dimension, CUSTOMER.partition).read()
+
+
+CUSTOMER_ADDRESS_DIMENSION_SQL = f"""
+SELECT customerid, addressid, territoryid, accountnumber, customertype, addresstypeid, {sql.listed(ADDRESS_FIELDS)},
+       greatest(c.modifieddate, l.modifieddate, a.modifieddate) AS last_modified
+FROM {sql.greatest("silver_customer", CUSTOMER, CUSTOMER.keys)} c
+LEFT JOIN {sql.greatest("silver_customeraddress", CUSTOMER_ADDRESS, CUSTOMER_ADDRESS.keys)} l USING (customerid)
+LEFT JOIN {_CURRENT_ADDRESSES_SQL} a USING (addressid)
+"""
+
+
+def customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers and addresses by territory and state, with subtotals and a total."""
+    return customers.customers_by_region(*Exports(spark, data_dir).read_all("silver"))
+
+
+CUSTOMERS_BY_REGION_SQL = """
+SELECT CASE grouping(territoryid, stateprovinceid) WHEN 0 THEN 'state' WHEN 1 THEN 'territory' ELSE 'total' END
+           AS grain,
+       territoryid, stateprovinceid,
+       count(DISTINCT customerid) AS customer_count, count(DISTINCT addressid) AS address_count
+FROM (SELECT DISTINCT customerid, addressid FROM silver_customeraddress) l
+JOIN (SELECT DISTINCT customerid, territoryid FROM silver_customer) c USING (customerid)
+JOIN (SELECT DISTINCT addressid, stateprovinceid FROM silver_address) a USING (addressid)
+GROUP BY ROLLUP (territoryid, stateprovinceid)
+"""
+
+
+def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver links whose customer or address is missing."""
+    return customers.orphan_links(*Exports(spark, data_dir).read_all("silver"))
+
+
+ORPHAN_LINKS_SQL = """
+SELECT * FROM (
+    SELECT customerid, addressid,
+           customerid NOT IN (SELECT customerid FROM silver_customer) AS customer_missing,
+           addressid NOT IN (SELECT addressid FROM silver_address) AS address_missing,
+           count(*) AS link_rows, max(modifieddate) AS last_modified
+    FROM silver_customeraddress GROUP BY customerid, addressid
+) WHERE customer_missing OR address_missing
+"""
+
+
+def reused_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account numbers and row identifiers that several source customers hold."""
+    return identity.reused_identifiers(Exports(spark, data_dir).read("src", CUSTOMER))
+
+
+REUSED_IDENTIFIERS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY column_name, identifier_value) AS customer_count
+FROM (
+    SELECT 'accountnumber' AS column_name, accountnumber AS identifier_value, customerid FROM src_customer
+    UNION
+    SELECT 'rowguid', lower(hex(rowguid)), customerid FROM src_customer
+) WHERE customerid IS NOT NULL AND identifier_value <> ''
+QUALIFY customer_count > 1
+"""
+
+
+def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that Silver holds under several address ids, with one master id for each."""
+    return identity.duplicate_addresses(Exports(spark, data_dir).read("silver", ADDRESS))
+
+
+_NORMALISED_SQL = sql.listed(
+    ("addressline1", "addressline2", "city", "postalcode"),
+    r"lower(trim(regexp_replace(coalesce({0}, ''), '[ \t\r\n]+', ' ', 'g'), ' ')) AS {0}",
+)
+
+DUPLICATE_ADDRESSES_SQL = f"""
+SELECT addressid, min(addressid) OVER place AS master_addressid, count(*) OVER place AS group_size
+FROM (SELECT addressid, stateprovinceid, {_NORMALISED_SQL} FROM {_CURRENT_ADDRESSES_SQL})
+WHERE addressline1 <> ''
+WINDOW place AS (PARTITION BY {sql.listed(ADDRESS_FIELDS)})
+QUALIFY group_size > 1
+"""
+
+
+def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of customers that shared addresses connect, such as households."""
+    return identity.shared_address_groups(Exports(spark, data_dir).read("silver", CUSTOMER_ADDRESS), Scratch(spark))
+
+
+def territory_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed territory for every customer that has an address in a known state."""
+    return territories.propose_territories(*Exports(spark, data_dir).read_all("silver"), Scratch(spark))

@@ -1,0 +1,150 @@
+"""Reports and estimates from the Bronze history."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarn.operators.versions import rows_as_of
+from tarn.queries import sql
+from tarn.queries.exports import Exports, for_each_table
+from tarn.reports import estimates, history
+from tarn.spec import TableSpec
+from tarn.tables import ADDRESS, ADDRESS_FIELDS, CUSTOMER, CUSTOMER_ADDRESS
+
+AS_OF_MOMENTS = (datetime(2023, 4, 1), datetime(2023, 10, 1), datetime(2024, 4, 1))
+
+_ADDRESS_VERSIONS_SQL = sql.greatest("bronze_address", ADDRESS, ADDRESS.identity)
+_CUSTOMER_VERSIONS_SQL = sql.greatest("bronze_customer", CUSTOMER, CUSTOMER.identity)
+
+
+def customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table as it stood at three moments, half a year apart."""
+    return rows_as_of(Exports(spark, data_dir).read("bronze", CUSTOMER), CUSTOMER, AS_OF_MOMENTS)
+
+
+CUSTOMER_AS_OF_SQL = sql.union(
+    f"SELECT TIMESTAMP '{moment}' AS as_of, * FROM "
+    + sql.latest(f"(SELECT * FROM bronze_customer WHERE modifieddate <= TIMESTAMP '{moment}')", CUSTOMER)
+    for moment in AS_OF_MOMENTS
+)
+
+
+def address_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each address stayed the same, published as a table and read back."""
+    data = Exports(spark, data_dir)
+    intervals = history.validity_intervals(data.read("bronze", ADDRESS), ADDRESS, ADDRESS_FIELDS)
+    return data.trial_lake().publish("address_intervals", intervals).read()
+
+
+ADDRESS_VALIDITY_INTERVALS_SQL = f"""
+WITH openers AS (
+    SELECT * FROM {_ADDRESS_VERSIONS_SQL}
+    WINDOW w AS (PARTITION BY addressid ORDER BY modifieddate)
+    QUALIFY row_number() OVER w = 1 OR {sql.listed(ADDRESS_FIELDS, "{0} IS DISTINCT FROM lag({0}) OVER w", " OR ")}
+)
+SELECT addressid, row_number() OVER v AS interval_no, {sql.listed(ADDRESS_FIELDS)}, modifieddate AS valid_from,
+       lead(modifieddate) OVER v AS valid_to, lead(modifieddate) OVER v IS NULL AS is_current
+FROM openers WINDOW v AS (PARTITION BY addressid ORDER BY modifieddate)
+"""
+
+
+def address_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which address field changed when, from what to what."""
+    return history.field_changes(Exports(spark, data_dir).read("bronze", ADDRESS), ADDRESS, ADDRESS_FIELDS)
+
+
+ADDRESS_CHANGE_LOG_SQL = f"WITH versions AS {_ADDRESS_VERSIONS_SQL}\n" + sql.union(
+    f"""
+    SELECT addressid, modifieddate, '{name}' AS column_name,
+           lag(modifieddate) OVER (PARTITION BY addressid ORDER BY modifieddate) AS previous_modified,
+           lag({name}::VARCHAR) OVER (PARTITION BY addressid ORDER BY modifieddate) AS old_value,
+           {name}::VARCHAR AS new_value
+    FROM versions QUALIFY previous_modified IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
+    for name in ADDRESS_FIELDS
+)
+
+
+def territory_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly flow of customers between territories."""
+    return history.territory_moves(Exports(spark, data_dir).read("bronze", CUSTOMER))
+
+
+TERRITORY_MOVES_SQL = f"""
+WITH moves AS (
+    SELECT customerid, modifieddate, lag(territoryid) OVER w AS from_territoryid, territoryid AS to_territoryid
+    FROM {_CUSTOMER_VERSIONS_SQL}
+    WINDOW w AS (PARTITION BY customerid ORDER BY modifieddate)
+    QUALIFY row_number() OVER w > 1 AND from_territoryid IS DISTINCT FROM to_territoryid
+)
+SELECT date_trunc('month', modifieddate)::DATE AS move_month, from_territoryid, to_territoryid,
+       count(*) AS move_count, count(DISTINCT customerid) AS customer_count
+FROM moves GROUP BY ALL
+"""
+
+
+def links_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link version with the customer and address versions in force at its time."""
+    customers, links, addresses = Exports(spark, data_dir).read_all("bronze")
+    return history.links_point_in_time(links, customers, addresses)
+
+
+LINKS_POINT_IN_TIME_SQL = f"""
+SELECT l.customerid, l.addressid, l.addresstypeid, l.modifieddate,
+       c.territoryid, c.modifieddate AS customer_modified, a.city, a.stateprovinceid, a.modifieddate AS address_modified
+FROM bronze_customeraddress l
+ASOF LEFT JOIN {_CUSTOMER_VERSIONS_SQL} c ON l.customerid = c.customerid AND l.modifieddate >= c.modifieddate
+ASOF LEFT JOIN {_ADDRESS_VERSIONS_SQL} a ON l.addressid = a.addressid AND l.modifieddate >= a.modifieddate
+"""
+
+
+def daily_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's daily number of versions, beside its recent total."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: history.daily_volume(data.read("bronze", spec), spec))
+
+
+def _daily_volume_sql(spec: TableSpec) -> str:
+    keys = sql.listed(spec.keys)
+    return f"""
+    WITH versions AS (
+        SELECT *, modifieddate = min(modifieddate) OVER (PARTITION BY {keys}) AS is_first
+        FROM (SELECT DISTINCT {keys}, modifieddate FROM bronze_{spec.name} WHERE {sql.filled(spec.identity)})
+    ), days AS (
+        SELECT modifieddate::DATE AS change_day, count(*) AS version_count,
+               count(DISTINCT ({keys})) AS changed_keys, count(*) FILTER (is_first) AS new_keys
+        FROM versions GROUP BY 1
+    )
+    SELECT *, (SELECT coalesce(sum(version_count), 0)::BIGINT FROM days p
+               WHERE p.change_day BETWEEN d.change_day - 28 AND d.change_day - 1) AS prior_28d_versions
+    FROM days d"""
+
+
+DAILY_CHANGE_VOLUME_SQL = sql.for_each_table(_daily_volume_sql)
+
+
+def approx_history_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated keys and versions in every Bronze partition."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: estimates.history_cardinality(data.read("bronze", spec), spec))
+
+
+def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of how long each table's versions last."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: estimates.version_lifetimes(data.read("bronze", spec), spec))
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and addresses that hold a hundredth or more of the link history."""
+    return estimates.hot_keys(Exports(spark, data_dir).read("bronze", CUSTOMER_ADDRESS), CUSTOMER_ADDRESS.keys)
+
+
+APPROX_HOT_KEYS_SQL = sql.union(
+    f"""
+    SELECT '{name}' AS column_name, {name} AS id_value, count(*) AS approx_rows
+    FROM bronze_customeraddress WHERE {name} IS NOT NULL GROUP BY {name}
+    HAVING 100 * count(*) >= (SELECT count(*) FROM bronze_customeraddress)"""
+    for name in CUSTOMER_ADDRESS.keys
+)

@@ -1,0 +1,191 @@
+"""Checks of the source and the layers."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarn.functions.frames import labelled, stack
+from tarn.queries import sql
+from tarn.queries.exports import Exports, for_each_table, id_columns
+from tarn.reports import loads, profiles
+from tarn.spec import TableSpec
+from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
+
+EXPORTED_LAYERS = ("src", "bronze", "silver")
+
+
+def _for_each_export(data: Exports, report: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
+    return stack(
+        labelled(report(data.read(layer, spec), spec), layer=layer, source_table=spec.name)
+        for layer in EXPORTED_LAYERS
+        for spec in TABLES
+    )
+
+
+def _for_each_export_sql(select: Callable[[str, TableSpec], str]) -> str:
+    return sql.union(
+        f"SELECT '{layer}' AS layer, '{spec.name}' AS source_table, * FROM ({select(f'{layer}_{spec.name}', spec)})"
+        for layer in EXPORTED_LAYERS
+        for spec in TABLES
+    )
+
+
+def pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that an incremental Bronze load would append, and why."""
+    data, spec = Exports(spark, data_dir), CUSTOMER_ADDRESS
+    return loads.pending_versions(data.read("src", spec), data.read("bronze", spec), spec)
+
+
+PENDING_VERSIONS_SQL = f"""
+SELECT m.*, stored_newest,
+       CASE WHEN m.customerid IS NULL OR m.addressid IS NULL OR modifieddate IS NULL THEN 'unmatchable'
+            WHEN stored_newest IS NULL THEN 'new_key'
+            WHEN modifieddate > stored_newest THEN 'newer' ELSE 'late' END AS reason
+FROM {sql.missing("src_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS)} m
+LEFT JOIN (SELECT customerid, addressid, max(modifieddate) AS stored_newest FROM bronze_customeraddress GROUP BY ALL) n
+USING (customerid, addressid)
+"""
+
+
+def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored keys of all three tables whose update a merge would refuse."""
+    data = Exports(spark, data_dir)
+
+    def conflicts(spec: TableSpec) -> DataFrame:
+        found = loads.merge_conflicts(data.read("bronze", spec), data.read("silver", spec), spec)
+        return found.select(*id_columns(spec), *found.drop(*spec.keys).columns)
+
+    return for_each_table(conflicts)
+
+
+def _merge_conflicts_sql(spec: TableSpec) -> str:
+    keys = sql.listed(spec.keys)
+    return f"""
+    SELECT {sql.id_columns(spec)}, modifieddate,
+           sum(copies)::BIGINT AS candidate_rows, count(*) AS distinct_rows, stored_rows
+    FROM (SELECT *, count(*) AS copies FROM {sql.latest(f"bronze_{spec.name}", spec)} GROUP BY ALL) c
+    JOIN (SELECT {keys}, count(*) AS stored_rows FROM silver_{spec.name} GROUP BY ALL) s USING ({keys})
+    GROUP BY {keys}, modifieddate, stored_rows HAVING sum(copies) > 1"""
+
+
+MERGE_CONFLICTS_SQL = sql.for_each_table(_merge_conflicts_sql)
+
+
+def silent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source customers that were edited without a new modification date."""
+    data = Exports(spark, data_dir)
+    return loads.silent_edits(data.read("src", CUSTOMER), data.read("bronze", CUSTOMER), CUSTOMER)
+
+
+SILENT_EDITS_SQL = """
+SELECT s.*, stored_rows
+FROM (SELECT * FROM src_customer EXCEPT SELECT * FROM bronze_customer) s
+JOIN (SELECT customerid, modifieddate, count(*) AS stored_rows FROM bronze_customer GROUP BY ALL) b
+USING (customerid, modifieddate)
+"""
+
+
+def source_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses on which the source and Silver disagree."""
+    data = Exports(spark, data_dir)
+    return loads.reconcile(data.read("src", ADDRESS), data.read("silver", ADDRESS), ADDRESS)
+
+
+SOURCE_SILVER_RECONCILIATION_SQL = """
+WITH s AS (SELECT addressid, count(*) AS n, max(modifieddate) AS modified FROM src_address GROUP BY ALL),
+     t AS (SELECT addressid, count(*) AS n, max(modifieddate) AS modified FROM silver_address GROUP BY ALL),
+     disagreeing AS (
+         SELECT addressid FROM (SELECT * FROM src_address EXCEPT SELECT * FROM silver_address)
+         UNION
+         SELECT addressid FROM (SELECT * FROM silver_address EXCEPT SELECT * FROM src_address))
+SELECT addressid,
+       CASE WHEN t.n IS NULL THEN 'only_source' WHEN s.n IS NULL THEN 'only_silver' ELSE 'different' END AS finding,
+       coalesce(s.n, 0) AS source_rows, coalesce(t.n, 0) AS silver_rows,
+       s.modified AS source_modified, t.modified AS silver_modified
+FROM disagreeing LEFT JOIN s USING (addressid) LEFT JOIN t USING (addressid)
+WHERE addressid IS NOT NULL
+"""
+
+
+def silver_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each Silver table lags behind its Bronze table, or is ahead of it."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: loads.freshness(data.read("bronze", spec), data.read("silver", spec), spec))
+
+
+def _freshness_sql(spec: TableSpec) -> str:
+    keys, usable = sql.listed(spec.keys), sql.filled(spec.identity)
+    return f"""
+    SELECT CASE WHEN s IS NULL THEN 'only_bronze' WHEN b IS NULL THEN 'only_silver'
+                WHEN s < b THEN 'behind' WHEN s = b THEN 'level' ELSE 'ahead' END AS finding,
+           count(*) AS key_count, max(abs(epoch_us(b) - epoch_us(s)) // 1000000) AS max_gap_seconds
+    FROM (SELECT {keys}, max(modifieddate) AS b FROM bronze_{spec.name} WHERE {usable} GROUP BY ALL) bronze
+    FULL JOIN (SELECT {keys}, max(modifieddate) AS s FROM silver_{spec.name} WHERE {usable} GROUP BY ALL) silver
+    USING ({keys}) GROUP BY 1"""
+
+
+SILVER_FRESHNESS_SQL = sql.for_each_table(_freshness_sql)
+
+
+def layer_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, keys and dates in every partition of the source, Bronze and Silver."""
+    return _for_each_export(Exports(spark, data_dir), profiles.partition_counts)
+
+
+def _partition_counts_sql(table: str, spec: TableSpec) -> str:
+    return f"""
+    SELECT {spec.partition} AS partition_value, count(*) AS row_count,
+           count(DISTINCT ({sql.listed(spec.keys)})) FILTER ({sql.filled(spec.keys)}) AS key_count,
+           min(modifieddate) AS oldest, max(modifieddate) AS newest
+    FROM {table} GROUP BY 1"""
+
+
+LAYER_PARTITION_COUNTS_SQL = _for_each_export_sql(_partition_counts_sql)
+
+
+def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table in each layer, how well key and date identify its rows."""
+    return _for_each_export(Exports(spark, data_dir), profiles.key_quality)
+
+
+def _key_quality_sql(table: str, spec: TableSpec) -> str:
+    keys, has_key = sql.listed(spec.keys), sql.filled(spec.keys)
+    return f"""
+    WITH usable AS (SELECT * FROM {table} WHERE {has_key} AND modifieddate IS NOT NULL),
+         different AS (SELECT DISTINCT * FROM usable),
+         versions AS (SELECT count(*) AS n FROM different GROUP BY {keys}, modifieddate),
+         entities AS (SELECT count(*) AS n FROM usable GROUP BY {keys})
+    SELECT (SELECT count(*) FROM {table}) AS row_count,
+           (SELECT count(*) FROM {table} WHERE NOT ({has_key})) AS null_key_rows,
+           (SELECT count(*) FROM {table} WHERE {has_key} AND modifieddate IS NULL) AS null_version_rows,
+           (SELECT count(*) FROM entities) AS key_count,
+           (SELECT count(*) FROM versions) AS version_count,
+           (SELECT count(*) FROM usable) - (SELECT count(*) FROM different) AS surplus_rows,
+           (SELECT count(*) FROM versions WHERE n > 1) AS tied_versions,
+           (SELECT coalesce(max(n), 0) FROM entities) AS max_key_rows"""
+
+
+KEY_QUALITY_REPORT_SQL = _for_each_export_sql(_key_quality_sql)
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and lengths of every source column."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: profiles.column_profile(data.read("src", spec)))
+
+
+def _column_profile_sql(spec: TableSpec) -> str:
+    lengths = {"string": "length({})", "binary": "octet_length({})"}
+    return sql.union(
+        f"""
+        SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+               count(DISTINCT {name}) AS distinct_count, coalesce(max(holders), 0) AS top_count,
+               max({lengths.get(spec.schema[name].dataType.typeName(), "NULL::BIGINT").format(name)}) AS max_length
+        FROM (SELECT {name}, count({name}) OVER (PARTITION BY {name}) AS holders FROM src_{spec.name})"""
+        for name in spec.columns
+    )
+
+
+SOURCE_COLUMN_PROFILE_SQL = sql.for_each_table(_column_profile_sql)

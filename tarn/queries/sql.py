@@ -1,0 +1,90 @@
+"""Pieces of DuckDB SQL that several of the stated results share. Each takes and returns a relation."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from tarn.spec import TableSpec
+from tarn.tables import CUSTOMER_ADDRESS, TABLES
+
+
+def listed(names: Iterable[str], pattern: str = "{0}", between: str = ", ") -> str:
+    return between.join(pattern.format(name) for name in names)
+
+
+def filled(names: Sequence[str]) -> str:
+    return listed(names, "{0} IS NOT NULL", " AND ")
+
+
+def union(selects: Iterable[str]) -> str:
+    return listed(selects, "({0})", "\nUNION ALL\n")
+
+
+def for_each_table(select: Callable[[TableSpec], str]) -> str:
+    return union(f"SELECT '{spec.name}' AS source_table, * FROM ({select(spec)})" for spec in TABLES)
+
+
+def id_columns(spec: TableSpec) -> str:
+    return listed(name if name in spec.keys else f"NULL::BIGINT AS {name}" for name in CUSTOMER_ADDRESS.keys)
+
+
+def common_columns(spec: TableSpec) -> str:
+    return f"{id_columns(spec)}, {spec.partition} AS partition_value, rowguid, modifieddate"
+
+
+def first_rows(rows: str, spec: TableSpec, count: int) -> str:
+    return f"(SELECT * FROM {rows} ORDER BY {listed(spec.columns, '{0} NULLS LAST')} LIMIT {count})"
+
+
+def missing(source: str, history: str, spec: TableSpec, equals: str = "=") -> str:
+    same = listed(spec.identity, f"h.{{0}} {equals} s.{{0}}", " AND ")
+    return f"(SELECT * FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {history} h WHERE {same}))"
+
+
+def appended(source: str, history: str, spec: TableSpec) -> str:
+    return f"(SELECT * FROM {history} UNION ALL SELECT * FROM {missing(source, history, spec)})"
+
+
+def latest(history: str, spec: TableSpec) -> str:
+    return f"""(
+        SELECT * FROM {history} WHERE {filled(spec.identity)}
+        QUALIFY {spec.version} = max({spec.version}) OVER (PARTITION BY {listed(spec.keys)}))"""
+
+
+def greatest(history: str, spec: TableSpec, per: Sequence[str]) -> str:
+    order = listed([spec.version, *spec.columns], "{0} DESC NULLS LAST")
+    return f"""(
+        SELECT * FROM {history} WHERE {filled(spec.identity)}
+        QUALIFY row_number() OVER (PARTITION BY {listed(per)} ORDER BY {order}) = 1)"""
+
+
+def merged(stored: str, candidates: str, spec: TableSpec, updated: Sequence[str] = (), when: str = "true") -> str:
+    values = listed(
+        f"CASE WHEN c.n = 1 AND {when} THEN c.{name} ELSE t.{name} END AS {name}"
+        if name in (updated or spec.values)
+        else f"t.{name}"
+        for name in spec.columns
+    )
+    keys = listed(spec.keys)
+    return f"""(
+        SELECT {values} FROM {stored} t
+        LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY {keys}) AS n FROM {candidates} QUALIFY n = 1) c USING ({keys})
+        UNION ALL
+        SELECT * FROM {candidates} c ANTI JOIN {stored} t USING ({keys}))"""
+
+
+def logged(spec: TableSpec, condition: str) -> str:
+    """The table's changes that meet the condition, each once."""
+    return f"(SELECT DISTINCT * FROM source_changes WHERE source_table = '{spec.name}' AND {condition})"
+
+
+def changed_source(spec: TableSpec, condition: str = "true") -> str:
+    """The source table after the logged changes that meet the condition."""
+    keys = listed(spec.keys)
+    last = f"""(
+        SELECT * FROM {logged(spec, condition)} WHERE {filled(spec.keys)}
+        QUALIFY change_id = max(change_id) OVER (PARTITION BY {keys}))"""
+    return f"""(
+        SELECT * FROM src_{spec.name} ANTI JOIN {last} c USING ({keys})
+        UNION ALL
+        SELECT {listed(spec.columns)} FROM {last} WHERE change_type <> 'delete')"""

@@ -1,0 +1,95 @@
+"""The continuous loads, each run until it has worked off the exported input."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarn.queries import sql
+from tarn.queries.exports import Exports, common_columns, for_each_table
+from tarn.spec import TableSpec
+from tarn.storage.lake import Lake
+from tarn.streaming import bronze_append, change_counts, mirror, signups, silver_upsert
+from tarn.streaming.progress import Progress
+from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
+
+
+def _progress(lake: Lake) -> Progress:
+    return Progress(lake.path("streams", "trial"))
+
+
+def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the change stream appended to the three Bronze tables."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake(bronze=TABLES)
+    bronze_append.start(lake, data.change_stream(), _progress(lake)).awaitTermination()
+    return for_each_table(lambda spec: bronze_append.streamed_rows(lake, spec).select(common_columns(spec)))
+
+
+def _streamed_rows_sql(spec: TableSpec) -> str:
+    writes = sql.logged(spec, "change_type IN ('insert', 'update')")
+    arrived = f"(SELECT DISTINCT {sql.listed(spec.columns)} FROM {writes} WHERE {sql.filled(spec.identity)})"
+    return f"SELECT {sql.common_columns(spec)} FROM {sql.missing(arrived, f'bronze_{spec.name}', spec)}"
+
+
+STREAM_BRONZE_APPEND_SQL = sql.for_each_table(_streamed_rows_sql)
+
+
+def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver addresses, one row each, after the address history was streamed into them."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake(silver=[ADDRESS])
+    silver_upsert.start(lake, ADDRESS, data.stream("bronze", ADDRESS), _progress(lake)).awaitTermination()
+    return lake.silver(ADDRESS).read()
+
+
+STREAM_SILVER_UPSERT_SQL = "SELECT * FROM " + sql.greatest(
+    "(SELECT * FROM silver_address UNION ALL SELECT * FROM bronze_address)", ADDRESS, ADDRESS.keys
+)
+
+
+def stream_source_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's copy of the link table after all logged inserts, updates and deletes were applied."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake()
+    mirror.start(lake, CUSTOMER_ADDRESS, data.source, data.change_stream(), _progress(lake)).awaitTermination()
+    return lake.mirror(CUSTOMER_ADDRESS).read()
+
+
+STREAM_SOURCE_MIRROR_SQL = f"SELECT * FROM {sql.changed_source(CUSTOMER_ADDRESS)}"
+
+
+def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly counts of the change stream."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake()
+    change_counts.start(lake, data.change_stream(), _progress(lake)).awaitTermination()
+    return change_counts.counts_table(lake).read().drop("month")
+
+
+STREAM_CHANGE_COUNTS_SQL = """
+SELECT date_trunc('hour', committed_at) AS hour_start, source_table, change_type, count(*) AS change_count,
+       count(*) FILTER (change_type <> 'delete' AND modifieddate IS NULL) AS undated_count,
+       count(*) FILTER (change_type <> 'delete' AND modifieddate < committed_at - INTERVAL 24 HOURS) AS backdated_count
+FROM (SELECT DISTINCT * FROM source_changes) GROUP BY ALL
+"""
+
+
+def stream_complete_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-ups assembled from the change stream, read back from their output folder."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake()
+    output = lake.path("derived", "signups")
+    signups.start(data.change_stream(), output, _progress(lake), signups.busy_ids(data.change_log())).awaitTermination()
+    return spark.read.parquet(output)
+
+
+STREAM_COMPLETE_SIGNUPS_SQL = f"""
+SELECT l.change_id AS link_change_id, c.change_id AS customer_change_id, a.change_id AS address_change_id,
+       l.customerid, l.addressid, l.addresstypeid, c.territoryid, a.stateprovinceid,
+       greatest(l.committed_at, c.committed_at, a.committed_at) AS completed_at
+FROM {sql.logged(CUSTOMER_ADDRESS, "change_type = 'insert'")} l
+JOIN {sql.logged(CUSTOMER, "change_type = 'insert'")} c ON c.customerid = l.customerid
+ AND c.committed_at BETWEEN l.committed_at - INTERVAL 1 HOUR AND l.committed_at + INTERVAL 1 HOUR
+JOIN {sql.logged(ADDRESS, "change_type = 'insert'")} a ON a.addressid = l.addressid
+ AND a.committed_at BETWEEN l.committed_at - INTERVAL 1 HOUR AND l.committed_at + INTERVAL 1 HOUR
+"""
