@@ -83,14 +83,26 @@ def plan_merge(
     spec: TableSpec,
     rules: MergeRules = MergeRules(),
     living: DataFrame | None = None,
+    arrived: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that a merge inserts, deletes, refuses or alters, each marked in the `CHANGE` column.
 
     An update gives the row before and the row after, and none if it alters nothing. If `living` is
     given, keys that it lacks are deleted and their candidates ignored.
+
+    `arrived` is the part of the history that is new since `stored` was last merged by these rules.
+    Merging twice equals merging once, so only those rows can change anything. The older history is then
+    needed just to tell whether they are their key's newest, and only they are listed as refused.
     """
     columns = rules.columns_to_update(spec)
-    candidates = (_settled_candidates if rules.settle_ties else _all_candidates)(stored, history, spec, living)
+    offered = history if arrived is None else arrived
+    if arrived is not None:
+        history = with_match(history, arrived, spec.keys)
+    if rules.settle_ties:
+        candidates = _alive(_settled_candidates(stored, history, spec), living, spec)
+    else:
+        keys = _alive(match_keys(stored, history, spec), living, spec)
+        candidates = look_up(usable_rows(offered, spec), keys, spec.identity)
     is_new, is_single = F.col("_stored") == 0, F.col("_candidates") == 1
     unmatched = candidates.where(is_new | ~is_single).select(
         F.when(is_new, INSERT).otherwise(REFUSED).alias(CHANGE), *spec.columns
@@ -116,23 +128,19 @@ def _stored_keys(stored: DataFrame, spec: TableSpec) -> DataFrame:
     return stored.select(*spec.keys, F.lit(True).alias("_stored"))
 
 
-def _all_candidates(stored: DataFrame, history: DataFrame, spec: TableSpec, living: DataFrame | None) -> DataFrame:
-    keys = match_keys(stored, history, spec)
-    if living is not None:
-        keys = with_match(keys, living, spec.keys)
-    return look_up(usable_rows(history, spec), keys, spec.identity)
+def _alive(rows: DataFrame, living: DataFrame | None, spec: TableSpec) -> DataFrame:
+    return rows if living is None else with_match(rows, living, spec.keys)
 
 
-def _settled_candidates(stored: DataFrame, history: DataFrame, spec: TableSpec, living: DataFrame | None) -> DataFrame:
+def _settled_candidates(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
     rows = usable_rows(history, spec).select(*spec.keys, precedence(spec).alias("_row"))
-    candidates = (
+    return (
         rows.unionByName(_stored_keys(stored, spec), allowMissingColumns=True)
         .groupBy(*spec.keys)
         .agg(F.max("_row").alias("_row"), F.count("_stored").alias("_stored"))
         .where(F.col("_row").isNotNull())
         .select(*spec.keys, *fields_of("_row", spec.values), F.lit(1).alias("_candidates"), "_stored")
     )
-    return candidates if living is None else with_match(candidates, living, spec.keys)
 
 
 def _updates(stored: DataFrame, winners: DataFrame, spec: TableSpec, columns: list[str], only_newer: bool) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Loads from a source into Bronze, the history of row versions."""
+"""Loads from a source into Bronze, the history of row versions.
+
+Each returns the state that it published; `added()` on that state gives the rows that the load wrote.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from enum import Enum
 from typing import Any
 
@@ -34,21 +36,6 @@ class Match(str, Enum):
     CONTENT = "content"
 
 
-@dataclass(frozen=True)
-class Append:
-    """Bronze before and after an incremental load."""
-
-    before: Snapshot
-    after: Snapshot
-
-    def appended_rows(self) -> DataFrame:
-        return self.after.without(self.before).read()
-
-    @property
-    def added_columns(self) -> list[str]:
-        return [name for name in self.after.schema.fieldNames() if name not in self.before.schema.fieldNames()]
-
-
 def load_full(
     lake: Lake, spec: TableSpec, source: Source, max_rows: int | None = None, marks: Mapping[str, Any] | None = None
 ) -> Snapshot:
@@ -67,11 +54,11 @@ def load_incremental(
     match: Match = Match.VERSION,
     keep_added_columns: bool = False,
     marks: Mapping[str, Any] | None = None,
-) -> Append:
+) -> Snapshot:
     """Append the source rows that the history lacks, late ones included.
 
-    With `keep_added_columns`, source columns beyond the declared ones are stored too, and read as null
-    in older rows.
+    With `keep_added_columns`, source columns beyond the declared ones are stored too. New ones are
+    reported in the log, and read as null in older rows.
     """
     before = lake.bronze(spec).current()
     rows = source.read(spec, keep_added_columns)
@@ -79,13 +66,10 @@ def load_incremental(
         missing = missing_content(rows, before.read())
     else:
         missing = missing_versions(rows, before.read(), spec, nulls_match=match == Match.NULL_SAFE)
-    append = Append(before, before.publish(add=before.table.stage(missing), marks=marks))
-    if append.added_columns:
-        log.warning("the source of %s has gained the column %s", spec.name, ", ".join(append.added_columns))
-    return append
+    return before.publish(add=_stage(before, missing), marks=marks)
 
 
-def load_after_watermark(lake: Lake, spec: TableSpec, source: Source) -> Append:
+def load_after_watermark(lake: Lake, spec: TableSpec, source: Source, keep_added_columns: bool = False) -> Snapshot:
     """Append the source rows that are newer than everything stored.
 
     The source does the filtering and the history is not read, which makes this the cheapest load. The
@@ -93,13 +77,12 @@ def load_after_watermark(lake: Lake, spec: TableSpec, source: Source) -> Append:
     rows; it is worked out afresh whenever another job has changed Bronze in between.
     """
     before = lake.bronze(spec).current()
-    saved = before.marks.get("watermark", {})
-    watermark = saved["value"] if saved.get("version") == before.version else _newest(before, spec)
+    watermark = before.own_mark("watermark") or _newest(before, spec)
     version = F.col(spec.version)
-    limit = F.lit(watermark).cast(spec.schema[spec.version].dataType)
-    staged = before.table.stage(source.read(spec).where(version.isNotNull() if watermark is None else version > limit))
-    saved = {"value": _newest(staged, spec) or watermark, "version": before.version + 1}
-    return Append(before, before.publish(add=staged, marks={"watermark": saved}))
+    is_newer = version > F.lit(watermark).cast(spec.schema[spec.version].dataType)
+    rows = source.read(spec, keep_added_columns)
+    staged = _stage(before, rows.where(version.isNotNull() if watermark is None else is_newer))
+    return before.publish(add=staged, marks={"watermark": _newest(staged, spec) or watermark})
 
 
 def load_validated(
@@ -120,6 +103,13 @@ def load_validated(
         return lake.bronze(spec).replace(accepted), quarantine
 
 
+def _stage(before: Snapshot, rows: DataFrame) -> Folders:
+    added = [name for name in rows.columns if name not in before.schema.fieldNames()]
+    if added:
+        log.warning("%s gains the source's new column %s", before.table.path, ", ".join(added))
+    return before.table.stage(rows)
+
+
 def _newest(folders: Folders, spec: TableSpec) -> str | None:
     """The greatest version as text, in a form that means the same in every session time zone."""
     newest = F.max(spec.version)

@@ -13,7 +13,7 @@ from tarn.functions.frames import labelled, stack
 from tarn.functions.time import wall_clock
 from tarn.operators.change_log import changes_to, source_at
 from tarn.operators.merge import INSERT, UPDATE_AFTER
-from tarn.plans import bronze
+from tarn.plans import bronze, silver
 from tarn.plans.runs import Run, full_reload, incremental_run
 from tarn.sources import Source
 from tarn.sources.frames import FrameSource
@@ -31,13 +31,13 @@ def backfill(lake: Lake, spec: TableSpec, extract: Source, log: DataFrame, load_
     table, rows = lake.bronze(spec), extract.read(spec)
     appended = []
     for load_time in sorted(set(load_times)):
-        mark, state = f"backfill {load_time.isoformat()}", table.current()
-        if mark in state.marks:
-            append = bronze.Append(table.at(state.marks[mark] - 1), table.at(state.marks[mark]))
+        mark = f"backfill {load_time.isoformat()}"
+        if version := table.current().marked_at.get(mark):
+            published = table.at(version)
         else:
             source = FrameSource({spec.name: source_at(rows, log, spec, load_time)})
-            append = bronze.load_incremental(lake, spec, source, marks={mark: state.version + 1})
-        appended.append(append.appended_rows().select(wall_clock(load_time).alias("load_time"), *spec.columns))
+            published = bronze.load_incremental(lake, spec, source, marks={mark: True})
+        appended.append(published.added().read().select(wall_clock(load_time).alias("load_time"), *spec.columns))
     return stack(appended)
 
 
@@ -53,15 +53,15 @@ def rehearse_inserts(
     before = {spec.name: source.read(spec) for spec in specs}
     after = {spec.name: before[spec.name].unionByName(_inserted_rows(log, spec)) for spec in specs}
     Run(lake, FrameSource(before), full_reload(specs)).execute(tables_at_once=len(specs))
-    outcomes = Run(lake, FrameSource(after), incremental_run(specs), feed=True).execute(tables_at_once=len(specs))
-    return {spec.name: _gained_rows(lake, spec, outcomes[f"bronze-incremental-{spec.name}"]) for spec in specs}
+    Run(lake, FrameSource(after), incremental_run(specs), feed=True).execute(tables_at_once=len(specs))
+    return {spec.name: _gained_rows(lake, spec) for spec in specs}
 
 
 def _inserted_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
     return changes_to(log, spec, "insert").select("change_id", *spec.columns).distinct().drop("change_id")
 
 
-def _gained_rows(lake: Lake, spec: TableSpec, append: bronze.Append) -> DataFrame:
-    feed = lake.change_feed(spec).read()
-    merged = feed.where(F.col("change_type").isin(INSERT, UPDATE_AFTER)).select(spec.columns)
-    return stack([labelled(append.appended_rows(), layer="bronze"), labelled(merged, layer="silver")])
+def _gained_rows(lake: Lake, spec: TableSpec) -> DataFrame:
+    appended = lake.bronze(spec).current().added().read()
+    merged = silver.read_change_feed(lake, spec).where(F.col("change_type").isin(INSERT, UPDATE_AFTER))
+    return stack([labelled(appended, layer="bronze"), labelled(merged.select(spec.columns), layer="silver")])

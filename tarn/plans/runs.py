@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Literal
 
 from tarn.errors import LakeError
@@ -26,8 +27,6 @@ MODES = ("full", "incremental")
 # The rows that a cold start takes in its full Bronze loads, so that it also exercises the incremental ones.
 COLD_START_ROWS = {CUSTOMER_ADDRESS.name: 10, ADDRESS.name: 10}
 
-Outcome = Snapshot | bronze.Append | silver.Merge
-
 
 @dataclass(frozen=True)
 class Load:
@@ -78,7 +77,7 @@ class Run:
     and each load publishes the run's id together with its rows. So a load either has finished and is
     skipped, or has left no trace and is done again; none is ever half done or done twice.
 
-    `strict` and `feed` are passed to the Silver merges. `source` is needed only for Bronze loads.
+    `strict`, `feed` and `new_only` are passed to the Silver merges. `source` is needed only for Bronze loads.
     """
 
     lake: Lake
@@ -87,34 +86,40 @@ class Run:
     run_id: str | None = None
     strict: bool = False
     feed: bool = False
+    new_only: bool = False
 
-    def execute(self, tables_at_once: int = 1) -> dict[str, Outcome]:
-        """Do the unfinished loads in order and return their outcomes by name.
+    def execute(self, tables_at_once: int = 1) -> dict[str, Snapshot]:
+        """Do the unfinished loads in order. Returns the state that each load published, by the load's name.
 
         Tables do not depend on each other, so several may be loaded at once to keep a cluster busy.
         """
         self._require_tables()
         if self.run_id is not None:
             self._record_loads()
+        published = self.finished()
         lanes: dict[str, list[Load]] = {}
-        for load in self.unfinished():
-            lanes.setdefault(load.spec.name if tables_at_once > 1 else "all", []).append(load)
-        done = run_each(self.lake.spark, self._execute_in_order, lanes.values(), tables_at_once)
-        return {name: outcome for lane in done for name, outcome in lane.items()}
-
-    def unfinished(self) -> list[Load]:
-        if self.run_id is None:
-            return list(self.loads)
-        return [
-            load for load in self.loads if self._mark(load) not in load.target(self.lake).current(missing_ok=True).marks
-        ]
-
-    def _execute_in_order(self, loads: Sequence[Load]) -> dict[str, Outcome]:
+        for load in self.loads:
+            if load.name not in published:
+                lanes.setdefault(load.spec.name if tables_at_once > 1 else "all", []).append(load)
+        for done in run_each(self.lake.spark, self._execute_in_order, lanes.values(), tables_at_once):
+            published.update(done)
+        return published
+
+    def finished(self) -> dict[str, Snapshot]:
+        """The same for the loads that have been done under this run's id so far."""
+        published = {}
+        for load in self.loads if self.run_id is not None else ():
+            table = load.target(self.lake)
+            if version := table.current(missing_ok=True).marked_at.get(self._mark(load)):
+                published[load.name] = table.at(version)
+        return published
+
+    def _execute_in_order(self, loads: Sequence[Load]) -> dict[str, Snapshot]:
         return {load.name: self._execute(load) for load in loads}
 
-    def _execute(self, load: Load) -> Outcome:
+    def _execute(self, load: Load) -> Snapshot:
         log.info("starting %s", load.name)
-        marks = None if self.run_id is None else {self._mark(load): True}
+        marks = None if self.run_id is None else {self._mark(load): datetime.now(timezone.utc).isoformat()}
         match load.layer, load.mode:
             case "bronze", "full":
                 return bronze.load_full(self.lake, load.spec, self.source, load.max_rows, marks)
@@ -123,7 +128,9 @@ class Run:
             case "silver", "full":
                 return silver.load_full(self.lake, load.spec, marks=marks)
             case _:
-                return silver.load_incremental(self.lake, load.spec, strict=self.strict, feed=self.feed, marks=marks)
+                return silver.load_incremental(
+                    self.lake, load.spec, strict=self.strict, feed=self.feed, new_only=self.new_only, marks=marks
+                ).after
 
     def _mark(self, load: Load) -> str:
         return f"run {self.run_id} {load.mode}"

@@ -20,14 +20,13 @@ from tarn.operators.versions import latest_rows, one_row_per_key
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Folders, Snapshot, StoredTable
+from tarn.storage.table import Snapshot, StoredTable
 
 
 @dataclass(frozen=True)
 class Merge:
-    """Silver before and after a merge, its rows by kind of change, and the partitions it rewrote."""
+    """Silver after a merge, the merge's rows by kind of change, and the partitions it rewrote."""
 
-    before: Snapshot
     after: Snapshot
     row_counts: Counter[str]
     touched_partitions: frozenset[str]
@@ -41,8 +40,12 @@ def load_full(
     marks: Mapping[str, Any] | None = None,
 ) -> Snapshot:
     """Replace Silver with each key's newest rows: all that are tied or, with `settle_ties`, the greatest."""
-    history = lake.bronze(spec).read() if history is None else history
-    return lake.silver(spec).replace((one_row_per_key if settle_ties else latest_rows)(history, spec), marks)
+    marks = dict(marks or {})
+    if history is None:
+        bronze = lake.bronze(spec).current()
+        history, marks["caught_up"] = bronze.read(), _caught_up(bronze, MergeRules(settle_ties=settle_ties))
+    rows = one_row_per_key(history, spec) if settle_ties else latest_rows(history, spec)
+    return lake.silver(spec).replace(rows, marks)
 
 
 def load_incremental(
@@ -53,6 +56,7 @@ def load_incremental(
     living: DataFrame | None = None,
     strict: bool = False,
     feed: bool = False,
+    new_only: bool = False,
     marks: Mapping[str, Any] | None = None,
 ) -> Merge:
     """Merge each key's newest rows into Silver, rewriting only the partitions in which a row changes.
@@ -60,13 +64,19 @@ def load_incremental(
     The candidates of refused updates replace the table's conflict output. If `strict`, any such
     candidate fails the load before Silver is touched. Keys missing from `living` are deleted. With
     `feed`, the changed rows are also appended to the table's change feed.
+
+    `new_only` gives the same Silver at a fraction of the cost: of the lake's Bronze it reads whole only the
+    rows appended since the last Silver load, and reports only their conflicts. Where that shortcut would
+    not be exact, the whole history is merged after all.
     """
     silver = lake.silver(spec)
-    before = silver.current()
-    history = lake.bronze(spec).read() if history is None else history
-    planned = plan_merge(before.read(), history, spec, rules, living)
-    _publish_feed(lake.change_feed(spec), before)
-    marks = dict(marks or {})
+    before, marks, arrived = silver.current(), dict(marks or {}), None
+    if history is None:
+        bronze = lake.bronze(spec).current()
+        history, arrived = bronze.read(), _arrived_rows(bronze, before, rules) if new_only else None
+        if living is None:
+            marks["caught_up"] = _caught_up(bronze, rules)
+    planned = plan_merge(before.read(), history, spec, rules, living, arrived)
     with Scratch(lake.spark) as scratch:
         changes = scratch.keep(planned)
         counts, partitions = _tally(changes, silver)
@@ -74,10 +84,30 @@ def load_incremental(
         touched = before.in_partitions(partitions)
         rewritten = silver.stage(apply_changes(touched.read(), changes), "merge") if partitions else None
         if feed:
-            marks["feed"] = _stage_feed(lake.change_feed(spec), changes, before.version + 1)
-    after = before.publish(add=rewritten, drop=touched, marks=marks)
-    _publish_feed(lake.change_feed(spec), after)
-    return Merge(before, after, counts, partitions)
+            _extend_feed(lake.change_feed(spec), changes, before)
+            marks["feed"] = True
+    return Merge(before.publish(add=rewritten, drop=touched, marks=marks), counts, partitions)
+
+
+def read_change_feed(lake: Lake, spec: TableSpec, after_version: int = 0) -> DataFrame:
+    """The changes of the finished merges since a Silver version, with `change_type` and `silver_version`."""
+    finished = lake.silver(spec).current().marked_at.get("feed", 0)
+    feed = lake.change_feed(spec).current(missing_ok=True).read()
+    return feed.where(F.col("silver_version").between(after_version + 1, finished))
+
+
+def _caught_up(bronze: Snapshot, rules: MergeRules) -> dict[str, Any]:
+    """A mark saying that Silver has taken in this state of Bronze by these rules."""
+    return {"bronze_version": bronze.version, "rules": repr(rules)}
+
+
+def _arrived_rows(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> DataFrame | None:
+    """The rows appended since Silver caught up, or None if either table has changed in any other way."""
+    mark = silver.own_mark("caught_up")
+    if mark is None or mark["rules"] != repr(rules):
+        return None
+    earlier = bronze.table.at(mark["bronze_version"])
+    return bronze.without(earlier).read() if earlier.without(bronze).is_empty else None
 
 
 def _tally(changes: DataFrame, silver: StoredTable) -> tuple[Counter[str], frozenset[str]]:
@@ -98,21 +128,11 @@ def _record_conflicts(conflicts: StoredTable, changes: DataFrame, refused_rows:
         raise MergeConflictError(f"{refused_rows} candidate rows are tied for a stored key; see {conflicts.path}")
 
 
-def _stage_feed(feed: StoredTable, changes: DataFrame, silver_version: int) -> dict[str, Any]:
+def _extend_feed(feed: StoredTable, changes: DataFrame, silver: Snapshot) -> None:
+    """Publish the changes just ahead of their merge, dropping those of a merge that stopped in between."""
+    before, version = feed.current(missing_ok=True), silver.version + 1
+    last = before.marks.get("silver_version", 0)
+    abandoned = before.in_partitions([str(last)]) if last > silver.marked_at.get("feed", 0) else None
     rows = changes.where(F.col(CHANGE) != REFUSED).withColumnRenamed(CHANGE, "change_type")
-    staged = feed.stage(rows.withColumn("silver_version", F.lit(silver_version).cast("bigint")), "merge")
-    return {"silver_version": silver_version, "folders": list(staged.folders)}
-
-
-def _publish_feed(feed: StoredTable, silver: Snapshot) -> None:
-    """Publish the feed rows that Silver's marks name, unless that has been done.
-
-    Feed rows so appear only once their merge has, and a stop between the two is made good by the next merge.
-    """
-    staged = silver.marks.get("feed")
-    if staged is None:
-        return
-    published = feed.current(missing_ok=True)
-    if published.marks.get("silver_version", 0) < staged["silver_version"]:
-        rows = Folders(feed, feed.schema, tuple(staged["folders"]))
-        published.publish(add=rows, marks={"silver_version": staged["silver_version"]})
+    staged = feed.stage(rows.withColumn("silver_version", F.lit(version).cast("bigint")), "merge")
+    before.publish(add=staged, drop=abandoned, marks={"silver_version": version})

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.plans import bronze
-from tarn.plans.bronze import Append, Match
+from tarn.plans.bronze import Match
 from tarn.plans.replay import backfill
 from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.spec import TableSpec
+from tarn.storage.table import Snapshot
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
 PREVIEW_ROWS = 5
@@ -24,7 +25,7 @@ def _load_full(data: Exports, spec: TableSpec, max_rows: int | None = None) -> D
     return bronze.load_full(data.trial_lake(), spec, data.source, max_rows).read()
 
 
-def _load_incremental(data: Exports, spec: TableSpec, match: Match = Match.VERSION) -> Append:
+def _load_incremental(data: Exports, spec: TableSpec, match: Match = Match.VERSION) -> Snapshot:
     return bronze.load_incremental(data.trial_lake(bronze=[spec]), spec, data.source, match)
 
 
@@ -66,17 +67,17 @@ CAPPED_COLD_LOAD_SQL = f"SELECT * FROM {sql.first_rows('src_customeraddress', CU
 
 def incremental_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Bronze customers after the versions that they lacked were appended."""
-    return _load_incremental(Exports(spark, data_dir), CUSTOMER).after.read()
+    return _load_incremental(Exports(spark, data_dir), CUSTOMER).read()
 
 
 def incremental_customeraddress(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Bronze links after the versions that they lacked were appended."""
-    return _load_incremental(Exports(spark, data_dir), CUSTOMER_ADDRESS).after.read()
+    return _load_incremental(Exports(spark, data_dir), CUSTOMER_ADDRESS).read()
 
 
 def incremental_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Bronze addresses after the versions that they lacked were appended."""
-    return _load_incremental(Exports(spark, data_dir), ADDRESS).after.read()
+    return _load_incremental(Exports(spark, data_dir), ADDRESS).read()
 
 
 def _incremental_sql(spec: TableSpec) -> str:
@@ -90,7 +91,7 @@ INCREMENTAL_ADDRESS_SQL = _incremental_sql(ADDRESS)
 
 def incremental_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links appended by a load in which null keys and dates match each other."""
-    return _load_incremental(Exports(spark, data_dir), CUSTOMER_ADDRESS, Match.NULL_SAFE).appended_rows()
+    return _load_incremental(Exports(spark, data_dir), CUSTOMER_ADDRESS, Match.NULL_SAFE).added().read()
 
 
 INCREMENTAL_NULL_SAFE_SQL = f"""
@@ -100,7 +101,7 @@ SELECT * FROM {sql.missing("src_customeraddress", "bronze_customeraddress", CUST
 
 def incremental_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses appended by a load that compares whole rows."""
-    return _load_incremental(Exports(spark, data_dir), ADDRESS, Match.CONTENT).appended_rows()
+    return _load_incremental(Exports(spark, data_dir), ADDRESS, Match.CONTENT).added().read()
 
 
 INCREMENTAL_BY_CONTENT_SQL = "SELECT * FROM src_address EXCEPT SELECT * FROM bronze_address"
@@ -109,7 +110,7 @@ INCREMENTAL_BY_CONTENT_SQL = "SELECT * FROM src_address EXCEPT SELECT * FROM bro
 def incremental_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers appended by a load that takes only rows newer than all of Bronze."""
     data = Exports(spark, data_dir)
-    return bronze.load_after_watermark(data.trial_lake(bronze=[CUSTOMER]), CUSTOMER, data.source).appended_rows()
+    return bronze.load_after_watermark(data.trial_lake(bronze=[CUSTOMER]), CUSTOMER, data.source).added().read()
 
 
 INCREMENTAL_WATERMARK_SQL = """

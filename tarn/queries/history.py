@@ -86,8 +86,7 @@ FROM moves GROUP BY ALL
 
 def links_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link version with the customer and address versions in force at its time."""
-    customers, links, addresses = Exports(spark, data_dir).read_all("bronze")
-    return history.links_point_in_time(links, customers, addresses)
+    return history.links_point_in_time(*Exports(spark, data_dir).read_all("bronze"))
 
 
 LINKS_POINT_IN_TIME_SQL = f"""

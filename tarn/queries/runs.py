@@ -17,7 +17,7 @@ from tarn.reports.loads import compare_partitions, run_summary
 from tarn.sources.files import FileSource
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
-from tarn.tables import TABLES
+from tarn.tables import CUSTOMER_ADDRESS, TABLES
 
 # A table that the library knows only from this description.
 LINEITEM = TableSpec(
@@ -89,15 +89,29 @@ def _incremental_layers_sql(spec: TableSpec) -> tuple[str, str]:
 INCREMENTAL_RUN_SQL = _stored_rows_sql(_incremental_layers_sql)
 
 
+def merge_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver links after a full load, an append to Bronze, and a merge of just the appended rows."""
+    data, spec = Exports(spark, data_dir), CUSTOMER_ADDRESS
+    lake = data.trial_lake(bronze=[spec])
+    Run(lake, data.source, [runs.Load(spec, "silver", "full"), *runs.incremental_run([spec])], new_only=True).execute()
+    return lake.silver(spec).read()
+
+
+MERGE_NEW_ROWS_ONLY_SQL = "SELECT * FROM " + sql.merged(
+    sql.latest("bronze_customeraddress", CUSTOMER_ADDRESS),
+    sql.latest(sql.appended("src_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS), CUSTOMER_ADDRESS),
+    CUSTOMER_ADDRESS,
+)
+
+
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every partition before and after both layers were rebuilt from the source."""
     data = Exports(spark, data_dir)
     lake, loads = data.trial_lake(bronze=TABLES, silver=TABLES), runs.full_reload()
-    before = {load.name: load.target(lake).current() for load in loads}
-    after = Run(lake, data.source, loads).execute()
+    published = Run(lake, data.source, loads).execute()
 
     def compared(load: runs.Load) -> DataFrame:
-        counts = compare_partitions(before[load.name], after[load.name], load.spec)
+        counts = compare_partitions(published[load.name], load.spec)
         return counts.withColumnRenamed(load.spec.partition, "partition_value")
 
     return stack(labelled(compared(load), layer=load.layer, source_table=load.spec.name) for load in loads)
@@ -119,13 +133,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, the rows that a routine run read, appended, inserted, updated and refused."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake(bronze=TABLES, silver=TABLES)
-    outcomes = Run(lake, data.source, runs.incremental_run()).execute(tables_at_once=len(TABLES))
-
-    def summary(spec: TableSpec) -> DataFrame:
-        append, merge = (outcomes[load.name] for load in runs.incremental_run([spec]))
-        return run_summary(data.read("src", spec), append, merge, spec)
-
-    return for_each_table(summary)
+    published = Run(lake, data.source, runs.incremental_run()).execute(tables_at_once=len(TABLES))
+    return for_each_table(lambda spec: run_summary(data.read("src", spec), published, spec))
 
 
 def _load_report_sql(spec: TableSpec) -> str:

@@ -132,7 +132,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
     lake = data.trial_lake(silver=[ADDRESS])
     silver.load_incremental(lake, ADDRESS, data.read("bronze", ADDRESS), feed=True)
-    return lake.change_feed(ADDRESS).read().select("change_type", *ADDRESS.columns)
+    return silver.read_change_feed(lake, ADDRESS).select("change_type", *ADDRESS.columns)
 
 
 MERGE_CHANGE_FEED_SQL = f"""

@@ -95,7 +95,7 @@ def daily_volume(history: DataFrame, spec: TableSpec) -> DataFrame:
     return days.withColumn(f"prior_{RECENT_DAYS}d_versions", or_zero(F.sum("version_count").over(recent)))
 
 
-def links_point_in_time(links: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def links_point_in_time(customers: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every link row, with the customer and the address as they stood when the link was modified."""
     result = links.select("customerid", "addressid", "addresstypeid", "modifieddate")
     for spec, history, wanted in (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tarn.functions.time import seconds_between
 from tarn.operators.joins import look_up
 from tarn.operators.merge import match_keys
 from tarn.operators.versions import missing_content, missing_versions, newest_version, usable_rows
-from tarn.plans.bronze import Append
+from tarn.plans.runs import incremental_run
 from tarn.plans.silver import Merge
 from tarn.spec import TableSpec
 from tarn.storage.table import Snapshot
@@ -101,18 +103,19 @@ def freshness(bronze: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFram
     )
 
 
-def run_summary(source: DataFrame, append: Append, merge: Merge, spec: TableSpec) -> DataFrame:
-    """One row of counts for a table's incremental run, taken from the states it read and published.
+def run_summary(source: DataFrame, published: Mapping[str, Snapshot], spec: TableSpec) -> DataFrame:
+    """One row of counts for a table's two incremental loads, from the states that a run `published`.
 
     `updated_rows` counts the stored rows that matched a single candidate, whether or not a value changed.
     """
+    bronze, silver = (published[load.name] for load in incremental_run([spec]))
     sizes = {
         "source_rows": source,
-        "bronze_before": append.before.read(),
-        "appended_rows": append.appended_rows(),
-        "bronze_after": append.after.read(),
-        "silver_before": merge.before.read(),
-        "silver_after": merge.after.read(),
+        "bronze_before": bronze.previous().read(),
+        "appended_rows": bronze.added().read(),
+        "bronze_after": bronze.read(),
+        "silver_before": silver.previous().read(),
+        "silver_after": silver.read(),
     }
     candidates, stored = F.col("_candidates"), F.col("_stored")
     figures = match_keys(sizes["silver_before"], sizes["bronze_after"], spec).select(
@@ -127,11 +130,11 @@ def run_summary(source: DataFrame, append: Append, merge: Merge, spec: TableSpec
     return figures.agg(*[or_zero(F.sum(name)).alias(name) for name in order])
 
 
-def compare_partitions(before: Snapshot, after: Snapshot, spec: TableSpec) -> DataFrame:
-    """Each partition's rows in two states of a table, and its newest version in the second."""
+def compare_partitions(after: Snapshot, spec: TableSpec) -> DataFrame:
+    """Each partition's rows before and after a state was published, and its newest version afterwards."""
     rows = stack(
         state.read().select(spec.columns).withColumn("_after", F.lit(is_after))
-        for state, is_after in ((before, False), (after, True))
+        for state, is_after in ((after.previous(), False), (after, True))
     )
     return rows.groupBy(spec.partition).agg(
         F.count_if(~F.col("_after")).alias("rows_before"),
@@ -141,11 +144,11 @@ def compare_partitions(before: Snapshot, after: Snapshot, spec: TableSpec) -> Da
 
 
 def merged_partitions(merge: Merge, spec: TableSpec) -> DataFrame:
-    """Whether a merge `created`, `removed` or `rewritten` each partition, or left it `untouched`."""
+    """Each partition's `outcome` in a merge: `created`, `removed`, `rewritten` or `untouched`."""
     outcome = (
         F.when(F.col("rows_before") == 0, "created")
         .when(F.col("rows_after") == 0, "removed")
         .when(merge.after.table.partition_label().isin(sorted(merge.touched_partitions)), "rewritten")
         .otherwise("untouched")
     )
-    return compare_partitions(merge.before, merge.after, spec).drop("newest_after").withColumn("outcome", outcome)
+    return compare_partitions(merge.after, spec).drop("newest_after").withColumn("outcome", outcome)

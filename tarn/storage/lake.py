@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
+from tarn.errors import MissingTableError
 from tarn.spec import TableSpec
+from tarn.storage.paths import Location
 from tarn.storage.table import Snapshot, StoredTable
 
 
@@ -28,44 +31,50 @@ class Lake:
 
     def bronze(self, spec: TableSpec) -> StoredTable:
         """Every row version that a load has seen."""
-        return self._partitioned("bronze", spec)
+        return self._table("bronze", spec, spec.partition)
 
     def silver(self, spec: TableSpec) -> StoredTable:
         """The current rows of each key."""
-        return self._partitioned("silver", spec)
+        return self._table("silver", spec, spec.partition)
 
     def archive(self, spec: TableSpec) -> StoredTable:
         """Superseded versions that were moved out of Bronze."""
-        return self._partitioned("archive", spec)
+        return self._table("archive", spec, spec.partition)
 
     def mirror(self, spec: TableSpec) -> StoredTable:
         """A copy of the source table that its change log keeps up to date."""
-        return self._partitioned("mirror", spec)
+        return self._table("mirror", spec, spec.partition)
 
     def conflicts(self, spec: TableSpec) -> StoredTable:
         """The candidates whose update the latest merge refused."""
-        return self._side_table("conflicts", spec)
+        return self._table("conflicts", spec, partition=None)
 
     def quarantine(self, spec: TableSpec) -> StoredTable:
         """The source rows that the latest validated load kept out of Bronze, and why."""
-        return self._side_table("quarantine", spec, outcome=StringType())
+        return self._table("quarantine", spec, "outcome", outcome=StringType())
 
     def change_feed(self, spec: TableSpec) -> StoredTable:
-        """The rows that merges changed, with the Silver version that each merge published."""
-        return self._side_table("changes", spec, change_type=StringType(), silver_version=LongType())
+        """The rows that merges changed, by the Silver version that each merge led to."""
+        return self._table("changes", spec, "silver_version", change_type=StringType(), silver_version=LongType())
 
     def existing_tables(self, spec: TableSpec) -> list[StoredTable]:
         """Those of the tables above that have been published."""
         areas = (self.bronze, self.silver, self.archive, self.mirror, self.conflicts, self.quarantine, self.change_feed)
         return [area(spec) for area in areas if area(spec).exists()]
 
+    def all_tables(self) -> list[StoredTable]:
+        """Every published table in every area."""
+        tables = []
+        for area in sorted({*Location(self.spark, self.root).names(), *self.areas}):
+            for name in Location(self.spark, self.path(area, "")).names():
+                with suppress(MissingTableError):
+                    tables.append(StoredTable.open(self.spark, self.path(area, name)))
+        return tables
+
     def publish(self, name: str, rows: DataFrame, partition: str | None = None) -> Snapshot:
         """Replace a table that is derived from the layers, such as a dimension or a report."""
         return StoredTable(self.spark, self.path("derived", name), rows.schema, partition).replace(rows)
 
-    def _partitioned(self, area: str, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.path(area, spec.name), spec.schema, spec.partition)
-
-    def _side_table(self, area: str, spec: TableSpec, **extra: DataType) -> StoredTable:
+    def _table(self, area: str, spec: TableSpec, partition: str | None, **extra: DataType) -> StoredTable:
         schema = StructType([*spec.schema, *[StructField(name, data_type) for name, data_type in extra.items()]])
-        return StoredTable(self.spark, self.path(area, spec.name), schema)
+        return StoredTable(self.spark, self.path(area, spec.name), schema, partition)

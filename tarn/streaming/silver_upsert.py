@@ -52,7 +52,7 @@ def upsert_greatest(
     before = lake.silver(spec).current()
     stored, arrived = usable_rows(before.read(), spec), usable_rows(versions, spec)
     # Other loads may leave several rows per key, so after one of them every key is looked at.
-    if before.marks.get("one_row_per_key") == before.version:
+    if before.own_mark("one_row_per_key"):
         stored = with_match(stored, arrived, spec.keys)
     rows = stored.withColumn("_stored", F.lit(True)).unionByName(arrived.withColumn("_stored", F.lit(False)))
     # Between equal rows the stored one wins, so that a repeat changes nothing.
@@ -61,5 +61,5 @@ def upsert_greatest(
     outdated = keys.where("_stored_rows > 1 OR NOT _best._stored")
     with Scratch(lake.spark) as scratch:
         winners = scratch.keep(outdated.select(*spec.keys, *fields_of("_best.row", spec.values)))
-        marks = {**(marks or {}), "one_row_per_key": before.version + 1}
+        marks = {**(marks or {}), "one_row_per_key": True}
         return replace_rows(before, spec.keys, removed=winners, added=winners, marks=marks)
