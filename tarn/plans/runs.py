@@ -93,14 +93,14 @@ class Run:
 
         Tables do not depend on each other, so several may be loaded at once to keep a cluster busy.
         """
-        self._require_tables()
+        published = self.finished()
+        unfinished = [load for load in self.loads if load.name not in published]
+        self._check_inputs(unfinished)
         if self.run_id is not None:
             self._record_loads()
-        published = self.finished()
         lanes: dict[str, list[Load]] = {}
-        for load in self.loads:
-            if load.name not in published:
-                lanes.setdefault(load.spec.name if tables_at_once > 1 else "all", []).append(load)
+        for load in unfinished:
+            lanes.setdefault(load.spec.name if tables_at_once > 1 else "all", []).append(load)
         for done in run_each(self.lake.spark, self._execute_in_order, lanes.values(), tables_at_once):
             published.update(done)
         return published
@@ -135,10 +135,12 @@ class Run:
     def _mark(self, load: Load) -> str:
         return f"run {self.run_id} {load.mode}"
 
-    def _require_tables(self) -> None:
-        """Fail before the first write if a load needs a table that neither exists nor is created before it."""
+    def _check_inputs(self, loads: Sequence[Load]) -> None:
+        """Fail before the first write if a source lacks a column, or a load needs a table that nothing creates."""
+        for spec in {load.spec.name: load.spec for load in loads if load.layer == "bronze"}.values():
+            self.source.read(spec)
         available = set()
-        for load in self.loads:
+        for load in loads:
             needed = [self.lake.bronze(load.spec)] if load.layer == "silver" else []
             needed += [load.target(self.lake)] if load.mode == "incremental" else []
             for table in needed:

@@ -29,9 +29,19 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+# These take effect only when Spark starts. A run is a long series of short jobs with similar plans: they let it
+# reuse generated code from job to job, and spare it the call sites that PySpark records for every column.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, adding the recommended settings that the deployment has left unset."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    startup = {} if SparkSession.getActiveSession() else STARTUP_SETTINGS
+    spark = SparkSession.builder.appName(name).config(map={**startup, **(settings or {})}).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -62,7 +62,7 @@ def start(log: DataFrame, output: str, progress: Progress, busy: BusyIds | None
     """
     saved = Location(log.sparkSession, progress.checkpoint)
     if not (saved / "busy_ids.json").exists():
-        saved.create_file("busy_ids.json", json.dumps(busy or {}))
+        saved.create_file("busy_ids.json", json.dumps({name: list(ids) for name, ids in (busy or {}).items()}))
     signups = complete_signups(log, json.loads((saved / "busy_ids.json").read_text()))
     return progress.start(signups.writeStream.format("parquet").option("path", output))
 

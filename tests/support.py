@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import uuid
 from collections import Counter
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
@@ -26,6 +27,28 @@ ITEM = TableSpec(
     version="modified",
     partition="part",
 )
+ITEM_DESCRIPTION = {
+    "name": "item",
+    "schema": "id int, note string, modified timestamp_ntz, part int",
+    "keys": ["id"],
+    "version": "modified",
+    "partition": "part",
+}
+
+
+class Database:
+    """An embedded database inside the Spark JVM; it has no server and no port."""
+
+    def __init__(self, spark):
+        self.jvm = spark.sparkContext._jvm
+        self.jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        self.url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+    def execute(self, *statements):
+        connection = self.jvm.java.sql.DriverManager.getConnection(self.url)
+        for statement in statements:
+            connection.createStatement().execute(statement)
+        connection.close()
 
 
 class Stopped(Exception):
