@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from tarn.cli.arguments import Call, add_command, lake, positive, source, table
-from tarn.plans import maintenance
+from tarn.plans import compaction, maintenance
 
 MEGABYTE = 2**20
 
@@ -20,7 +20,7 @@ def show(call: Call) -> None:
 
 def compact(call: Call) -> None:
     """Rewrite a table's history in few files and without exact repeats."""
-    maintenance.compact(call.lake, call.spec, call.args.max_file_mb * MEGABYTE)
+    compaction.compact(call.lake, call.spec, call.args.max_file_mb * MEGABYTE)
 
 
 def archive(call: Call) -> None:
@@ -44,7 +44,7 @@ def add_commands(commands) -> None:
     add_command(commands, "show", show, lake, table).add_argument("--rows", type=positive, default=5)
 
     parser = add_command(commands, "compact", compact, lake, table)
-    parser.add_argument("--max-file-mb", type=positive, default=maintenance.DEFAULT_FILE_BYTES // MEGABYTE)
+    parser.add_argument("--max-file-mb", type=positive, default=compaction.DEFAULT_FILE_BYTES // MEGABYTE)
 
     parser = add_command(commands, "archive", archive, lake, table)
     parser.add_argument("--cutoff", required=True, type=datetime.fromisoformat, metavar="TIME")

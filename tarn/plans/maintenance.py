@@ -1,4 +1,4 @@
-"""Jobs that keep Bronze compact and bounded, and erase what must not be kept."""
+"""Jobs that keep Bronze bounded and erase what must not be kept."""
 
 from __future__ import annotations
 
@@ -7,33 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.errors import LakeError
 from tarn.functions.frames import labelled, stack
 from tarn.operators.joins import with_match, without_match
 from tarn.operators.versions import superseded_rows
 from tarn.plans.rewrite import replace_rows
-from tarn.session import run_each, temporary_setting
+from tarn.session import run_each
 from tarn.sources import Source
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Folders, Snapshot, StoredTable
+from tarn.storage.table import Snapshot, StoredTable
 from tarn.tables import CUSTOMER, CUSTOMER_ADDRESS
 
-DEFAULT_FILE_BYTES = 512 * 2**20
-# Files are planned somewhat under the limit, since their size is known only once they are written.
-FILE_FILL = 0.8
-
-
-def compact(lake: Lake, spec: TableSpec, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Snapshot:
-    """Rewrite Bronze with each distinct row once, in few files, none larger than `max_file_bytes`."""
-    bronze = lake.bronze(spec)
-    before = bronze.current()
-    task_bytes = str(int(max_file_bytes * FILE_FILL))
-    with temporary_setting(lake.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes):
-        staged = _within_size(bronze.stage(before.read().distinct(), "compaction"), max_file_bytes)
-    return before.publish(add=staged, drop=before)
-
 
 def archive_superseded(lake: Lake, spec: TableSpec, cutoff: datetime) -> tuple[Snapshot, Snapshot]:
     """Move the versions that were already superseded at the cut-off to the archive; return Bronze and archive.
@@ -71,24 +56,6 @@ def purge_deleted_customers(lake: Lake, source: Source) -> DataFrame:
     return erased
 
 
-def _within_size(staged: Folders, max_file_bytes: int) -> Folders:
-    """Write the partitions that have an oversized file again, with fewer rows per file, until none has."""
-    table = staged.table
-    if staged.is_empty:
-        return staged
-    files = staged.read().groupBy(table.partition_label().alias("label"), "_metadata.file_path", "_metadata.file_size")
-    fitting_rows = F.min(F.floor(F.col("count") * FILE_FILL * max_file_bytes / F.col("file_size")))
-    oversized = files.count().where(F.col("file_size") > max_file_bytes)
-    rows_per_file = dict(oversized.groupBy("label").agg(fitting_rows).collect())
-    if not rows_per_file:
-        return staged
-    if min(rows_per_file.values()) < 1:
-        raise LakeError(f"single rows of {table.path} do not fit into files of {max_file_bytes} bytes")
-    again = staged.in_partitions(rows_per_file)
-    smaller = _within_size(table.stage(again.read(), "compaction", min(rows_per_file.values())), max_file_bytes)
-    return Folders(table, staged.schema, staged.without(again).folders + smaller.folders)
-
-
 def _deleted_customers(lake: Lake, source: Source) -> DataFrame:
     """One aggregate over the customer ids of all five tables finds the deleted and counts their rows."""
     tables = {

@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZType
 
 from tarn import TableSpec
-from tarn.session import temporary_setting
 from tarn.sources.frames import FrameSource
 from tarn.storage.table import Snapshot
 from tests.made_up import arrow_table
@@ -104,10 +103,14 @@ def assert_equals_sql(result, statement, folder):
 
 @contextmanager
 def settings(spark, values):
-    with ExitStack() as stack:
-        for key, value in values.items():
-            stack.enter_context(temporary_setting(spark, key, value))
+    previous = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
         yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def stop_before_publishing(table):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarn import CUSTOMER, CUSTOMER_ADDRESS
 from tarn.errors import LakeError
 from tarn.operators.versions import latest_rows
-from tarn.plans import maintenance
+from tarn.plans import compaction, maintenance
 from tarn.sources.frames import FrameSource
 from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, stop_before_publishing
 
@@ -22,10 +22,10 @@ def test_compaction_keeps_each_distinct_row_once_in_one_file_per_partition(spark
     for _ in range(3):
         before = append(lake.bronze(ITEM), items(spark, *rows).withColumn("colour", F.lit("red")))
     with stop_before_publishing(before.table), pytest.raises(Stopped):
-        maintenance.compact(lake, ITEM)
+        compaction.compact(lake, ITEM)
     assert before.table.current() == before and len(files_of(before)) == 6
     for _ in range(2):
-        compacted = maintenance.compact(lake, ITEM)
+        compacted = compaction.compact(lake, ITEM)
         assert bag(compacted.read()) == bag((*row, "red") for row in rows)
         assert len(files_of(compacted)) == 2
 
@@ -35,7 +35,7 @@ def test_compaction_keeps_every_file_under_the_given_size(spark, lake):
         "int(id) AS id", "sha2(string(id), 256) AS note", "timestamp_ntz'2024-01-01' AS modified", "int(id > 9) AS part"
     )
     lake.bronze(ITEM).replace(rows)
-    compacted = maintenance.compact(lake, ITEM, max_file_bytes=100_000)
+    compacted = compaction.compact(lake, ITEM, max_file_bytes=100_000)
     sizes = [size for size, _ in files_of(compacted).values()]
     assert max(sizes) <= 100_000 and len(sizes) <= 2 + sum(sizes) / 70_000
     assert bag(compacted.read()) == bag(rows)
@@ -44,7 +44,7 @@ def test_compaction_keeps_every_file_under_the_given_size(spark, lake):
 def test_compaction_refuses_a_size_that_no_file_can_meet(spark, lake):
     before = lake.bronze(ITEM).replace(items(spark, (1, "a", day(1), 10), (2, "b", day(1), 10)))
     with pytest.raises(LakeError, match="do not fit"):
-        maintenance.compact(lake, ITEM, max_file_bytes=100)
+        compaction.compact(lake, ITEM, max_file_bytes=100)
     assert before.table.current() == before
 
 

@@ -4,15 +4,19 @@ Adaptive execution's thresholds are scaled down to the size of the test, and bro
 would be for large tables.
 """
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.functions.time import wall_clock
 from tarn.operators.merge import CHANGE, plan_merge
 from tarn.operators.timeline import Timeline
 from tarn.operators.validation import count_copies, split_by_outcome
 from tarn.operators.versions import latest_rows, missing_versions, rows_as_of, superseded_rows
 from tarn.reports.history import field_changes, validity_intervals
 from tarn.reports.loads import pending_versions
+from tarn.sources.files import read_parquet
 from tests.support import ITEM, day, files_of, settings
 
 ROWS = 200_000
@@ -31,20 +35,29 @@ def scaled_down(spark):
         yield
 
 
-def skewed(spark, tied):
-    """Key 0 and partition 0 hold half of the rows, either all of one version or a microsecond apart."""
-    is_hot = F.col("id") % 2 == 0
-    offset = F.expr("INTERVAL 1 MICROSECOND") * (0 if tied else F.col("id"))
-    return spark.range(0, ROWS, 1, 16).select(
-        F.when(is_hot, 0).otherwise(F.col("id")).cast("int").alias("id"),
-        F.md5(F.col("id").cast("string")).alias("note"),
-        (F.expr("timestamp_ntz'2024-01-01'") + offset).alias("modified"),
-        F.when(is_hot, 0).otherwise(F.col("id") % 13).cast("int").alias("part"),
-    )
-
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    """Stored tables in which key 0 and partition 0 hold half of the rows, and an `even` one with later versions.
 
-def one_row_per_id(spark):
-    return spark.range(ROWS).selectExpr("int(id) AS id", "'' AS note", "timestamp_ntz'2024-01-02' AS modified", "0 AS part")
+    The hot key's rows are a microsecond apart in `busy`, share one version in `tied`, and are equal in `copied`.
+    """
+    n, is_hot, start = F.col("id"), F.col("id") % 2 == 0, wall_clock(day(1))
+    busy = spark.range(0, ROWS, 1, 16).select(
+        F.when(is_hot, 0).otherwise(n).cast("int").alias("id"),
+        F.md5(n.cast("string")).alias("note"),
+        (start + F.expr("INTERVAL 1 MICROSECOND") * n).alias("modified"),
+        F.when(is_hot, 0).otherwise(n % 13).cast("int").alias("part"),
+    )
+    frames = {
+        "busy": busy,
+        "tied": busy.withColumn("modified", start),
+        "copied": busy.withColumns({"modified": start, "note": F.lit("")}),
+        "even": spark.range(ROWS).select(n.cast("int"), F.lit(""), wall_clock(day(2)), F.lit(0)).toDF(*ITEM.columns),
+    }
+    folder = tmp_path_factory.mktemp("skewed")
+    for name, rows in frames.items():
+        rows.write.parquet(str(folder / name))
+    return SimpleNamespace(**{name: read_parquet(spark, str(folder / name), ITEM.schema) for name in frames})
 
 
 def as_of_itself(rows):
@@ -56,25 +69,25 @@ def merge_rows(stored, history, change):
 
 
 OPERATORS = {
-    "missing versions": lambda s: missing_versions(skewed(s, tied=True), one_row_per_id(s), ITEM),
-    "pending versions": lambda s: pending_versions(skewed(s, tied=True), one_row_per_id(s), ITEM),
-    "latest rows": lambda s: latest_rows(skewed(s, tied=True), ITEM),
-    "rows as of": lambda s: rows_as_of(skewed(s, tied=True), ITEM, [day(2)]),
-    "superseded rows": lambda s: superseded_rows(skewed(s, tied=False), ITEM, day(2)),
-    "updates": lambda s: merge_rows(skewed(s, tied=False), one_row_per_id(s), "update_before"),
-    "refusals": lambda s: merge_rows(one_row_per_id(s), skewed(s, tied=True), "refused"),
-    "ties": lambda s: split_by_outcome(count_copies(skewed(s, tied=True), ITEM), ITEM, {})[1],
-    "copies": lambda s: split_by_outcome(count_copies(skewed(s, True).withColumn("note", F.lit("")), ITEM), ITEM, {})[1],
-    "field changes": lambda s: field_changes(skewed(s, tied=False), ITEM, ["note"]),
-    "validity intervals": lambda s: validity_intervals(skewed(s, tied=False), ITEM, ["note"]),
-    "as-of join": lambda s: as_of_itself(skewed(s, tied=False)),
-    "as-of join at one instant": lambda s: as_of_itself(skewed(s, tied=True)),
+    "missing versions": lambda t: missing_versions(t.tied, t.even, ITEM),
+    "pending versions": lambda t: pending_versions(t.tied, t.even, ITEM),
+    "latest rows": lambda t: latest_rows(t.tied, ITEM),
+    "rows as of": lambda t: rows_as_of(t.tied, ITEM, [day(2)]),
+    "superseded rows": lambda t: superseded_rows(t.busy, ITEM, day(2)),
+    "updates": lambda t: merge_rows(t.busy, t.even, "update_before"),
+    "refusals": lambda t: merge_rows(t.even, t.tied, "refused"),
+    "ties": lambda t: split_by_outcome(count_copies(t.tied, ITEM), ITEM, {})[1],
+    "copies": lambda t: split_by_outcome(count_copies(t.copied, ITEM), ITEM, {})[1],
+    "field changes": lambda t: field_changes(t.busy, ITEM, ["note"]),
+    "validity intervals": lambda t: validity_intervals(t.busy, ITEM, ["note"]),
+    "as-of join": lambda t: as_of_itself(t.busy),
+    "as-of join at one instant": lambda t: as_of_itself(t.tied),
 }
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_the_hot_key_is_spread_over_tasks(spark, name):
-    result = OPERATORS[name](spark)
+def test_the_hot_key_is_spread_over_tasks(tables, name):
+    result = OPERATORS[name](tables)
     # The hash keeps every column in the plan.
     by_task = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("id") == 0), F.max(F.hash(*result.columns)))
     hot_rows = [row[1] for row in by_task.collect()]
@@ -82,6 +95,6 @@ def test_the_hot_key_is_spread_over_tasks(spark, name):
     assert max(hot_rows) < sum(hot_rows) / 3
 
 
-def test_a_large_partition_is_written_by_many_tasks(spark, lake):
-    stored = lake.bronze(ITEM).replace(skewed(spark, tied=True))
+def test_a_large_partition_is_written_by_many_tasks(tables, lake):
+    stored = lake.bronze(ITEM).replace(tables.tied)
     assert len(files_of(stored.in_partitions(["0"]))) >= 8
