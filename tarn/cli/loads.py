@@ -44,10 +44,10 @@ def silver_incremental(call: Call) -> None:
     args = call.args
     rules = MergeRules(args.update_columns, args.only_newer, args.settle_ties)
     living = call.source.read(call.spec) if args.delete_missing else None
-    merge = silver.load_incremental(
+    merged = silver.load_incremental(
         call.lake, call.spec, call.history, rules, living, strict=args.strict, feed=args.feed, new_only=args.new_only
     )
-    print(f"rewrote {len(merge.touched_partitions)} partitions; rows: {dict(sorted(merge.row_counts.items()))}")
+    print(", ".join(f"{count} {name.replace('_', ' ')}" for name, count in vars(silver.merge_counts(merged)).items()))
 
 
 def load(call: Call) -> None:

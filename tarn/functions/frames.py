@@ -15,9 +15,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With `fill_missing`, a column a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

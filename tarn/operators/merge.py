@@ -1,8 +1,5 @@
 """Upsert the newest version of each key into a table of current rows.
 
-A merge has two halves. `plan_merge` finds the rows that really change, which in a routine run are few.
-`apply_changes` then needs only those rows and the stored partitions that they touch.
-
 A key's candidates are its usable history rows at its greatest version.
 
     key is stored   candidates   result
@@ -10,6 +7,9 @@ A key's candidates are its usable history rows at its greatest version.
     yes             one          every stored row of the key takes its values, nulls included
     yes             several      the update is ambiguous and is refused; the stored rows stay
     yes             none         the stored rows stay
+
+`plan_merge` settles all keys in one aggregate over both tables and keeps only those that really change,
+which in a routine run are few. Its plan can then be applied to just the stored rows that hold these keys.
 """
 
 from __future__ import annotations
@@ -17,23 +17,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import SchemaError
-from tarn.functions.frames import labelled
-from tarn.functions.rows import differs, fields_of
-from tarn.operators.joins import look_up, with_match, without_match
+from tarn.functions.frames import labelled, stack
+from tarn.functions.rows import differs, fields_of, or_zero
+from tarn.operators.joins import look_up, with_match
 from tarn.operators.versions import precedence, usable_rows
 from tarn.spec import TableSpec
+from tarn.storage.scratch import Scratch
 
-# The column that says what a merge does with a row, and its values.
-CHANGE = "_change"
-INSERT = "insert"
-UPDATE_BEFORE = "update_before"
-UPDATE_AFTER = "update_after"
-DELETE = "delete"
-REFUSED = "refused"
+# What a merge does with a key. `MATCH` is for a single candidate that alters no stored row.
+INSERT, UPDATE, MATCH, REFUSE, DELETE = "insert", "update", "match", "refuse", "delete"
+# In a list of changed rows, an update shows as these two.
+UPDATE_BEFORE, UPDATE_AFTER = "update_before", "update_after"
 
 
 @dataclass(frozen=True)
@@ -59,96 +57,169 @@ class MergeRules:
         return [name for name in spec.values if name in self.update_columns]
 
 
-def match_keys(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key that has candidates, with their version and the counts `_candidates` and `_stored`.
+@dataclass(frozen=True)
+class MergeCounts:
+    """What a merge does. `matched_rows` are the stored rows with a single candidate, altered or not."""
+
+    inserted_rows: int = 0
+    matched_rows: int = 0
+    altered_keys: int = 0
+    deleted_rows: int = 0
+    conflict_keys: int = 0
+    refused_rows: int = 0
+
+    @property
+    def any_change(self) -> bool:
+        return self.inserted_rows + self.altered_keys + self.deleted_rows > 0
+
+
+@dataclass(frozen=True)
+class MergePlan:
+    """A merge, worked out but not applied.
 
-    Only key and version columns are read, and both inputs are combined before they are shuffled.
+    `inserted` and `refused` are candidate rows. `affected` has one row for each key to update or delete.
     """
-    versions = usable_rows(history, spec).groupBy(spec.identity).agg(F.count("*").alias("_candidates"))
-    return (
-        versions.unionByName(_stored_keys(stored, spec), allowMissingColumns=True)
-        .groupBy(*spec.keys)
-        .agg(
-            F.max(spec.version).alias(spec.version),
-            F.max_by("_candidates", spec.version).alias("_candidates"),
-            F.count("_stored").alias("_stored"),
-        )
-        .where(F.col(spec.version).isNotNull())
-    )
+
+    spec: TableSpec
+    rules: MergeRules
+    inserted: DataFrame
+    refused: DataFrame
+    affected: DataFrame
+    counts: MergeCounts
+
+    def apply(self, stored: DataFrame) -> DataFrame:
+        """The given stored rows after their updates and deletes, and the inserted rows."""
+        compared = self._compare(stored, "left").where(~F.col("_action").eqNullSafe(DELETE))
+        return compared.select(self._new_row(stored)).unionByName(self.inserted, allowMissingColumns=True)
+
+    def changed_rows(self, stored: DataFrame) -> DataFrame:
+        """The rows that `apply` inserts, deletes or alters, with their `change_type`."""
+        compared = self._compare(stored, "inner")
+        before = F.struct(F.lit(UPDATE_BEFORE).alias("change_type"), *stored.columns)
+        after = F.struct(F.lit(UPDATE_AFTER).alias("change_type"), *self._new_row(stored))
+        deleted = F.array(before.withField("change_type", F.lit(DELETE)))
+        changes = F.when(F.col("_action") == DELETE, deleted).when(F.col("_alters"), F.array(before, after))
+        inserts = labelled(self.inserted, change_type=INSERT)
+        return compared.select(F.inline(changes)).unionByName(inserts, allowMissingColumns=True)
+
+    def _compare(self, stored: DataFrame, how: str) -> DataFrame:
+        held = F.struct(*self.rules.columns_to_update(self.spec))
+        compared = look_up(stored, self.affected, self.spec.keys, how)
+        return compared.withColumn("_alters", _alters(held, F.col(self.spec.version), self.spec, self.rules))
+
+    def _new_row(self, stored: DataFrame) -> list[Column]:
+        new = {
+            name: F.when(F.col("_alters"), F.col(f"_offer.{name}")).otherwise(F.col(name)).alias(name)
+            for name in self.rules.columns_to_update(self.spec)
+        }
+        return [new.get(name, F.col(name)) for name in stored.columns]
 
 
 def plan_merge(
     stored: DataFrame,
     history: DataFrame,
     spec: TableSpec,
+    scratch: Scratch,
     rules: MergeRules = MergeRules(),
     living: DataFrame | None = None,
-    arrived: DataFrame | None = None,
-) -> DataFrame:
-    """The rows that a merge inserts, deletes, refuses or alters, each marked in the `CHANGE` column.
+    earlier: DataFrame | None = None,
+) -> MergePlan:
+    """Work out the merge of `history` into `stored`. The plan reads from `scratch`, which must outlast it.
 
-    An update gives the row before and the row after, and none if it alters nothing. If `living` is
-    given, keys that it lacks are deleted and their candidates ignored.
+    If `living` is given, keys that it lacks are deleted and their candidates ignored.
 
-    `arrived` is the part of the history that is new since `stored` was last merged by these rules.
-    Merging twice equals merging once, so only those rows can change anything. The older history is then
-    needed just to tell whether they are their key's newest, and only they are listed as refused.
+    `earlier` is further history that `stored` has already taken in by these rules. Merging twice equals
+    merging once, so it only serves to tell whether the rows of `history` are their key's newest.
     """
-    columns = rules.columns_to_update(spec)
-    offered = history if arrived is None else arrived
-    if arrived is not None:
-        history = with_match(history, arrived, spec.keys)
-    if rules.settle_ties:
-        candidates = _alive(_settled_candidates(stored, history, spec), living, spec)
-    else:
-        keys = _alive(match_keys(stored, history, spec), living, spec)
-        candidates = look_up(usable_rows(offered, spec), keys, spec.identity)
-    is_new, is_single = F.col("_stored") == 0, F.col("_candidates") == 1
-    unmatched = candidates.where(is_new | ~is_single).select(
-        F.when(is_new, INSERT).otherwise(REFUSED).alias(CHANGE), *spec.columns
+    history = usable_rows(history, spec)
+    if earlier is not None:
+        earlier = with_match(usable_rows(earlier, spec), history, spec.keys)
+        if living is None:
+            stored = with_match(stored, history, spec.keys)
+        if rules.settle_ties:
+            history, earlier = history.unionByName(earlier), None
+
+    action, is_tied = F.col("_action"), F.col("_tied")
+    is_single_insert, is_tie = (action == INSERT) & ~is_tied, action.isin(INSERT, REFUSE) & is_tied
+    keys, counts = scratch.keep_and_measure(
+        decide_keys(stored, history, spec, rules, living, earlier),
+        only=action != MATCH,
+        inserted_rows=F.count_if(is_single_insert),
+        matched_rows=or_zero(F.sum(F.when(action.isin(UPDATE, MATCH), F.col("_stored")))),
+        altered_keys=F.count_if(action == UPDATE),
+        deleted_rows=or_zero(F.sum(F.when(action == DELETE, F.col("_stored")))),
+        conflict_keys=F.count_if(action == REFUSE),
+        tied_keys=F.count_if(is_tie),
     )
-    updates = _updates(stored, candidates.where(~is_new & is_single), spec, columns, rules.only_newer)
-    changes = updates.unionByName(unmatched, allowMissingColumns=True)
-    if living is None:
-        return changes
-    return changes.unionByName(labelled(without_match(stored, living, spec.keys), **{CHANGE: DELETE}))
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after the changes that `plan_merge` found for them.
-
-    Equal stored rows always share one fate, so rows are removed by value.
-    """
-    removed = changes.where(F.col(CHANGE).isin(UPDATE_BEFORE, DELETE))
-    added = changes.where(F.col(CHANGE).isin(UPDATE_AFTER, INSERT))
-    return without_match(stored, removed, stored.columns, nulls_match=True).unionByName(added.drop(CHANGE))
-
-
-def _stored_keys(stored: DataFrame, spec: TableSpec) -> DataFrame:
-    return stored.select(*spec.keys, F.lit(True).alias("_stored"))
+    affected = keys.where(action.isin(UPDATE, DELETE)).select(*spec.keys, "_action", "_offer")
+    offers = keys.select(*spec.keys, *fields_of("_offer", spec.values), action, is_tied)
+    inserted, refused = offers.where(is_single_insert).select(spec.columns), history.limit(0)
+
+    # The aggregate has kept one candidate of each key, so those of tied keys are fetched from the history.
+    if counts.pop("tied_keys"):
+        tied = look_up(history, offers.where(is_tie).select(*spec.identity, action), spec.identity)
+        tied, rows = scratch.keep_and_measure(
+            tied.hint("rebalance"), inserted=F.count_if(action == INSERT), refused=F.count_if(action == REFUSE)
+        )
+        inserted = inserted.unionByName(tied.where(action == INSERT).select(spec.columns))
+        refused = tied.where(action == REFUSE).select(spec.columns)
+        counts.update(inserted_rows=counts["inserted_rows"] + rows["inserted"], refused_rows=rows["refused"])
+    return MergePlan(spec, rules, inserted, refused, affected, MergeCounts(**counts))
 
 
-def _alive(rows: DataFrame, living: DataFrame | None, spec: TableSpec) -> DataFrame:
-    return rows if living is None else with_match(rows, living, spec.keys)
+def decide_keys(
+    stored: DataFrame,
+    history: DataFrame,
+    spec: TableSpec,
+    rules: MergeRules = MergeRules(),
+    living: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """One row for each key, with its `_action`, which is null if the merge has nothing for the key.
 
+    `_newest` is the version of its candidates, `_offer` the greatest of them, and `_tied` says whether there
+    are several. `_stored` counts its stored rows.
 
-def _settled_candidates(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
-    rows = usable_rows(history, spec).select(*spec.keys, precedence(spec).alias("_row"))
-    return (
-        rows.unionByName(_stored_keys(stored, spec), allowMissingColumns=True)
-        .groupBy(*spec.keys)
-        .agg(F.max("_row").alias("_row"), F.count("_stored").alias("_stored"))
-        .where(F.col("_row").isNotNull())
-        .select(*spec.keys, *fields_of("_row", spec.values), F.lit(1).alias("_candidates"), "_stored")
+    Every task reduces its rows to one per key before the only shuffle, so hot keys cost nothing extra.
+    """
+    version = F.col(spec.version)
+    sides = [
+        usable_rows(history, spec).select(*spec.identity, precedence(spec).alias("_offer")),
+        stored.select(*spec.keys, F.struct(*rules.columns_to_update(spec)).alias("_held"), version.alias("_since")),
+    ]
+    if earlier is not None:
+        sides.append(earlier.select(spec.identity))
+    if living is not None:
+        sides.append(living.select(*spec.keys, F.lit(True).alias("_alive")))
+    # The numbers only tell rows apart, so it does not matter which a row gets, or gets on a retry: a key has
+    # several candidates exactly if the highest and the lowest number at its newest version differ.
+    rows = stack(sides, fill_missing=True).withColumn("_number", F.monotonically_increasing_id())
+    highest, lowest = (F.max(F.struct(version, (sign * F.col("_number")).alias("_number"))) for sign in (1, -1))
+
+    keys = rows.groupBy(*spec.keys).agg(
+        F.max("_offer").alias("_offer"),
+        F.max(version).alias("_newest"),
+        (F.lit(False) if rules.settle_ties else highest["_number"] != -lowest["_number"]).alias("_tied"),
+        (F.lit(True) if living is None else F.count("_alive") > 0).alias("_alive"),
+        F.count("_held").alias("_stored"),
+        F.min("_held").alias("_least"),
+        F.max("_held").alias("_greatest"),
+        F.min("_since").alias("_since"),
+    )
+    least, greatest, since = F.col("_least"), F.col("_greatest"), F.col("_since")
+    action = (
+        F.when(~F.col("_alive"), F.when(F.col("_stored") > 0, DELETE))
+        .when(F.col("_offer").isNull() | (F.col(f"_offer.{spec.version}") < F.col("_newest")), None)
+        .when(F.col("_stored") == 0, INSERT)
+        .when(F.col("_tied"), REFUSE)
+        .when(_alters(least, since, spec, rules) | _alters(greatest, since, spec, rules), UPDATE)
+        .otherwise(MATCH)
     )
+    return keys.select(*spec.keys, action.alias("_action"), "_newest", "_offer", "_tied", "_stored")
 
 
-def _updates(stored: DataFrame, winners: DataFrame, spec: TableSpec, columns: list[str], only_newer: bool) -> DataFrame:
-    offered = winners.select(*spec.keys, F.col(spec.version).alias("_version"), F.struct(*columns).alias("_new"))
-    altered = look_up(stored, offered, spec.keys).where(differs(F.struct(*columns), F.col("_new")))
-    if only_newer:
-        altered = altered.where(F.col("_version") > F.col(spec.version))
-    new_row = [F.col(f"_new.{name}" if name in columns else name).alias(name) for name in stored.columns]
-    before = F.struct(F.lit(UPDATE_BEFORE).alias(CHANGE), *stored.columns)
-    after = F.struct(F.lit(UPDATE_AFTER).alias(CHANGE), *new_row)
-    return altered.select(F.inline(F.array(before, after)))
+def _alters(held: Column, held_version: Column, spec: TableSpec, rules: MergeRules) -> Column:
+    """Whether the `_offer` column changes a stored row, given as a struct of the columns to update."""
+    offered_version = F.col(f"_offer.{spec.version}")
+    applies = offered_version > held_version if rules.only_newer else offered_version.isNotNull()
+    return applies & differs(held, F.struct(*fields_of("_offer", rules.columns_to_update(spec))))

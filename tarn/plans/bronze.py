@@ -8,7 +8,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from enum import Enum
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tarn.sources import Source
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Folders, Snapshot
+from tarn.storage.table import Files, Marks, Snapshot
 from tarn.tables import ROWGUID_BYTES
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,7 @@ class Match(str, Enum):
 
 
 def load_full(
-    lake: Lake, spec: TableSpec, source: Source, max_rows: int | None = None, marks: Mapping[str, Any] | None = None
+    lake: Lake, spec: TableSpec, source: Source, max_rows: int | None = None, marks: Marks | None = None
 ) -> Snapshot:
     """Replace the history with the source as it stands.
 
@@ -53,7 +52,7 @@ def load_incremental(
     source: Source,
     match: Match = Match.VERSION,
     keep_added_columns: bool = False,
-    marks: Mapping[str, Any] | None = None,
+    marks: Marks | None = None,
 ) -> Snapshot:
     """Append the source rows that the history lacks, late ones included.
 
@@ -78,10 +77,7 @@ def load_after_watermark(lake: Lake, spec: TableSpec, source: Source, keep_added
     """
     before = lake.bronze(spec).current()
     watermark = before.own_mark("watermark") or _newest(before, spec)
-    version = F.col(spec.version)
-    is_newer = version > F.lit(watermark).cast(spec.schema[spec.version].dataType)
-    rows = source.read(spec, keep_added_columns)
-    staged = _stage(before, rows.where(version.isNotNull() if watermark is None else is_newer))
+    staged = _stage(before, source.read_newer(spec, watermark, keep_added_columns))
     return before.publish(add=staged, marks={"watermark": _newest(staged, spec) or watermark})
 
 
@@ -103,16 +99,16 @@ def load_validated(
         return lake.bronze(spec).replace(accepted), quarantine
 
 
-def _stage(before: Snapshot, rows: DataFrame) -> Folders:
+def _stage(before: Snapshot, rows: DataFrame) -> Files:
     added = [name for name in rows.columns if name not in before.schema.fieldNames()]
     if added:
         log.warning("%s gains the source's new column %s", before.table.path, ", ".join(added))
     return before.table.stage(rows)
 
 
-def _newest(folders: Folders, spec: TableSpec) -> str | None:
+def _newest(files: Files, spec: TableSpec) -> str | None:
     """The greatest version as text, in a form that means the same in every session time zone."""
     newest = F.max(spec.version)
     if spec.schema[spec.version].dataType.typeName() == "timestamp":
         newest = F.date_format(newest, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-    return folders.read().agg(newest.cast("string")).first()[0]
+    return files.read().agg(newest.cast("string")).first()[0]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tarn.errors import LakeError
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
-from tarn.storage.table import Folders, Snapshot
+from tarn.storage.table import Files, Snapshot
 
+WRITER = "compaction"
 DEFAULT_FILE_BYTES = 256 * 2**20
 # A file's size is known only once it is written. So files are planned for the first of these shares of the
 # limit, and cut at the second.
@@ -20,13 +21,20 @@ PLANNED_FILL, MAX_FILL = 0.85, 0.95
 
 
 def compact(lake: Lake, spec: TableSpec, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Snapshot:
-    """Keep each distinct row once, in few files sorted by key, none larger than `max_file_bytes`."""
+    """Keep each distinct row once, in few files sorted by key, none larger than `max_file_bytes`.
+
+    Partitions that nothing has written to since they were last compacted to this size are left alone.
+    """
     before = lake.bronze(spec).current()
-    return before.publish(add=_pack(before.read().distinct(), before, spec, max_file_bytes), drop=before)
+    fragmented: Files = before
+    if before.marks.get("compacted_to") == max_file_bytes:
+        fragmented = before.in_partitions(before.without(before.written_by(WRITER)).partitions())
+    packed = _pack(fragmented.read().distinct(), fragmented, spec, max_file_bytes)
+    return before.publish(add=packed, drop=fragmented, marks={"compacted_to": max_file_bytes})
 
 
-def _pack(rows: DataFrame, origin: Folders, spec: TableSpec, max_file_bytes: int) -> Folders:
-    """Stage rows in files planned from the folders they came from, and redo partitions where that fell short."""
+def _pack(rows: DataFrame, origin: Files, spec: TableSpec, max_file_bytes: int) -> Files:
+    """Stage rows in files planned from those they came from, and redo partitions where that fell short."""
     if origin.is_empty:
         return origin
     table = origin.table
@@ -36,15 +44,14 @@ def _pack(rows: DataFrame, origin: Folders, spec: TableSpec, max_file_bytes: int
     file_number = F.pmod(F.xxhash64(*rows.columns), files)
     dealt = rows.repartition(2 * sum(file_counts.values()), spec.partition, file_number)
     ordered = dealt.sortWithinPartitions(spec.partition, *spec.identity)
-    staged = table.stage(ordered, "compaction", rebalance=False, rows_per_file=rows_per_file)
+    staged = table.stage(ordered, WRITER, rebalance=False, rows_per_file=rows_per_file)
 
     oversized = _file_sizes(staged).where(F.col("bytes") > max_file_bytes).select("label").distinct()
     redone = staged.in_partitions({label for (label,) in oversized.collect()})
-    smaller = _pack(redone.read(), redone, spec, max_file_bytes)
-    return Folders(table, staged.schema, staged.without(redone).folders + smaller.folders)
+    return staged.without(redone).plus(_pack(redone.read(), redone, spec, max_file_bytes))
 
 
-def _plan_files(origin: Folders, max_file_bytes: int) -> tuple[dict[str, int], int]:
+def _plan_files(origin: Files, max_file_bytes: int) -> tuple[dict[str, int], int]:
     """The number of files for each partition, and the most rows that one file may take, 0 meaning any."""
     rows, size = F.col("rows"), F.col("bytes")
     row_bytes = F.greatest(F.sum(size) / F.sum(rows), F.max(F.when(size > max_file_bytes, size / rows)))
@@ -56,7 +63,6 @@ def _plan_files(origin: Folders, max_file_bytes: int) -> tuple[dict[str, int], i
     return file_counts, min(limits, default=0)
 
 
-def _file_sizes(folders: Folders) -> DataFrame:
+def _file_sizes(files: Files) -> DataFrame:
     """Each file's partition `label`, `bytes` and `rows`. Only footers are read."""
-    file = (folders.table.partition_label(), "_metadata.file_path", "_metadata.file_size")
-    return folders.read().groupBy(*file).count().toDF("label", "path", "bytes", "rows")
+    return files.read_located().groupBy("_partition", "_file", "_bytes").count().toDF("label", "file", "bytes", "rows")

@@ -32,7 +32,7 @@ def archive_superseded(lake: Lake, spec: TableSpec, cutoff: datetime) -> tuple[S
         held = with_match(archive.read(), expired, spec.identity).to(expired.schema)
         new = without_match(expired, held, expired.columns, nulls_match=True)
         archive = archive.publish(add=archive.table.stage(new, "retention"))
-        return replace_rows(bronze, spec.identity, removed=expired), archive
+        return replace_rows(bronze, spec.identity, removed=expired.select(spec.identity).distinct()), archive
 
 
 def purge_deleted_customers(lake: Lake, source: Source) -> DataFrame:

@@ -1,41 +1,78 @@
-"""Change some rows of a stored table while leaving the files of all other partitions as they are."""
+"""Change some rows of a stored table by rewriting as few of its files as is sensible.
+
+A file is rewritten if it holds an affected row, so the work follows the size of the change, not that of the
+table. The small files of a partition that changes are rewritten along with it, which keeps frequent small
+changes from piling them up. Partitions that do not change keep all their files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+import posixpath
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarn.operators.joins import with_match, without_match
-from tarn.storage.table import Folders, Snapshot
+from tarn.operators.joins import look_up
+from tarn.storage.table import Files, Marks, Snapshot
 
+SMALL_FILE_BYTES = 8 * 2**20
 
-def replace_rows(
-    before: Snapshot,
-    on: Sequence[str],
-    removed: DataFrame,
-    added: DataFrame | None = None,
-    marks: Mapping[str, Any] | None = None,
-) -> Snapshot:
-    """Publish the table without the rows that match `removed` in the columns `on`, and with `added`.
 
-    Both frames are read twice, so they should be stored rows, not a long computation.
-    """
+@dataclass(frozen=True)
+class Rewrite:
+    """The files of a state, divided into those that are `outdated` and those that are `spared`."""
+
+    before: Snapshot
+    outdated: Files
+    spared: Files
+
+    def publish(self, rows: DataFrame, marks: Marks | None = None) -> Snapshot:
+        """Publish the table with these rows in place of those of the outdated files."""
+        staged = self.before.table.stage(rows, "rewrite")
+        # A folder that loses a file no longer counts whole, so its other files are entered one by one.
+        broken = set(map(posixpath.dirname, self.outdated.entries)) & set(self.before.entries)
+        remains = self.spared.with_entries(file for file in self.spared.entries if posixpath.dirname(file) in broken)
+        dropped = self.outdated.plus(self.before.with_entries(broken))
+        return self.before.publish(add=remains.plus(staged), drop=dropped, marks=marks)
 
-    def with_added(rows: DataFrame) -> DataFrame:
-        return rows if added is None else rows.unionByName(added, allowMissingColumns=True)
 
-    touched, any_change = _folders_for(before, with_added(with_match(before.read(), removed, on)))
-    if not any_change:
-        return before.publish(marks=marks) if marks or before.version == 0 else before
-    rewritten = before.table.stage(with_added(without_match(touched.read(), removed, on)), "rewrite")
-    return before.publish(add=rewritten, drop=touched, marks=marks)
+def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added: DataFrame) -> Rewrite:
+    """Find the files to rewrite if rows are `added`, and those that match `affected` in the columns `on` change.
+
+    `affected` holds at most one row for each value of `on`.
+    """
+    changes = F.lit(True).alias("_changes")
+    stored = look_up(before.read_located(), affected.select(*on, changes), on, "left")
+    arriving = added.select(before.table.partition_label().alias("_partition"), changes)
+    # This is one row per data file: no more than Spark itself lists in order to scan the table.
+    files = (
+        stored.unionByName(arriving, allowMissingColumns=True)
+        .groupBy("_partition", "_file", "_bytes")
+        .agg(F.max("_changes").alias("_changes"))
+        .collect()
+    )
+    changing = {file["_partition"] for file in files if file["_changes"]}
+    outdated, spared = [], []
+    for partition, entry, size, holds_affected_row in files:
+        if entry is not None:
+            is_outdated = holds_affected_row or (partition in changing and size < SMALL_FILE_BYTES)
+            (outdated if is_outdated else spared).append(unquote(entry))
+    return Rewrite(before, before.with_entries(sorted(outdated)), before.with_entries(sorted(spared)))
 
 
-def _folders_for(snapshot: Snapshot, rows: DataFrame) -> tuple[Folders, bool]:
-    """The folders of the partitions that the rows belong in, and whether there are any rows."""
-    if snapshot.table.partition is None:
-        return snapshot, not rows.isEmpty()
-    labels = {label for (label,) in rows.select(snapshot.table.partition_label()).distinct().collect()}
-    return snapshot.in_partitions(labels), bool(labels)
+def replace_rows(
+    before: Snapshot, on: Sequence[str], removed: DataFrame, added: DataFrame | None = None, marks: Marks | None = None
+) -> Snapshot:
+    """Publish the table without the rows that match `removed` in the columns `on`, and with `added`.
+
+    `removed` holds at most one row for each value of `on`. Both frames are read twice, so they should be
+    stored rows, not a long computation.
+    """
+    if added is None:
+        added = before.with_entries(()).read()
+    rewrite = plan_rewrite(before, on, removed, added)
+    kept = look_up(rewrite.outdated.read(), removed.select(*on), on, "left_anti")
+    return rewrite.publish(kept.unionByName(added, allowMissingColumns=True), marks)

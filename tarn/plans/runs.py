@@ -7,6 +7,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import groupby
 from typing import Literal
 
 from tarn.errors import LakeError
@@ -91,18 +92,20 @@ class Run:
     def execute(self, tables_at_once: int = 1) -> dict[str, Snapshot]:
         """Do the unfinished loads in order. Returns the state that each load published, by the load's name.
 
-        Tables do not depend on each other, so several may be loaded at once to keep a cluster busy.
+        Tables do not depend on each other, so within a layer several may be loaded at once to keep a cluster
+        busy. They still start in order, and a layer is finished before the next one starts.
         """
         published = self.finished()
         unfinished = [load for load in self.loads if load.name not in published]
         self._check_inputs(unfinished)
         if self.run_id is not None:
             self._record_loads()
-        lanes: dict[str, list[Load]] = {}
-        for load in unfinished:
-            lanes.setdefault(load.spec.name if tables_at_once > 1 else "all", []).append(load)
-        for done in run_each(self.lake.spark, self._execute_in_order, lanes.values(), tables_at_once):
-            published.update(done)
+        for _, layer_loads in groupby(unfinished, key=lambda load: load.layer):
+            by_table: dict[str, list[Load]] = {}
+            for load in layer_loads:
+                by_table.setdefault(load.spec.name, []).append(load)
+            for done in run_each(self.lake.spark, self._execute_in_order, by_table.values(), tables_at_once):
+                published.update(done)
         return published
 
     def finished(self) -> dict[str, Snapshot]:
@@ -130,7 +133,7 @@ class Run:
             case _:
                 return silver.load_incremental(
                     self.lake, load.spec, strict=self.strict, feed=self.feed, new_only=self.new_only, marks=marks
-                ).after
+                )
 
     def _mark(self, load: Load) -> str:
         return f"run {self.run_id} {load.mode}"
@@ -138,7 +141,7 @@ class Run:
     def _check_inputs(self, loads: Sequence[Load]) -> None:
         """Fail before the first write if a source lacks a column, or a load needs a table that nothing creates."""
         for spec in {load.spec.name: load.spec for load in loads if load.layer == "bronze"}.values():
-            self.source.read(spec)
+            self.source.check(spec)
         available = set()
         for load in loads:
             needed = [self.lake.bronze(load.spec)] if load.layer == "silver" else []

@@ -1,49 +1,35 @@
 """Loads from Bronze into Silver, the current rows of each key.
 
 Both loads read the lake's Bronze table unless they are handed another `history`, such as a plain Parquet
-folder that some other job maintains.
+folder that some other job maintains. Each returns the state that it published.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import MergeConflictError
-from tarn.operators.merge import CHANGE, REFUSED, MergeRules, apply_changes, plan_merge
+from tarn.operators.merge import MergeCounts, MergePlan, MergeRules, plan_merge
 from tarn.operators.versions import latest_rows, one_row_per_key
+from tarn.plans.rewrite import plan_rewrite
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Snapshot, StoredTable
-
-
-@dataclass(frozen=True)
-class Merge:
-    """Silver after a merge, the merge's rows by kind of change, and the partitions it rewrote."""
-
-    after: Snapshot
-    row_counts: Counter[str]
-    touched_partitions: frozenset[str]
+from tarn.storage.table import Marks, Snapshot, StoredTable
 
 
 def load_full(
-    lake: Lake,
-    spec: TableSpec,
-    history: DataFrame | None = None,
-    settle_ties: bool = False,
-    marks: Mapping[str, Any] | None = None,
+    lake: Lake, spec: TableSpec, history: DataFrame | None = None, settle_ties: bool = False, marks: Marks | None = None
 ) -> Snapshot:
     """Replace Silver with each key's newest rows: all that are tied or, with `settle_ties`, the greatest."""
     marks = dict(marks or {})
     if history is None:
         bronze = lake.bronze(spec).current()
-        history, marks["caught_up"] = bronze.read(), _caught_up(bronze, MergeRules(settle_ties=settle_ties))
+        history = bronze.read()
+        marks["caught_up"] = _caught_up(bronze, MergeRules(settle_ties=settle_ties))
     rows = one_row_per_key(history, spec) if settle_ties else latest_rows(history, spec)
     return lake.silver(spec).replace(rows, marks)
 
@@ -53,13 +39,14 @@ def load_incremental(
     spec: TableSpec,
     history: DataFrame | None = None,
     rules: MergeRules = MergeRules(),
+    *,
     living: DataFrame | None = None,
     strict: bool = False,
     feed: bool = False,
     new_only: bool = False,
-    marks: Mapping[str, Any] | None = None,
-) -> Merge:
-    """Merge each key's newest rows into Silver, rewriting only the partitions in which a row changes.
+    marks: Marks | None = None,
+) -> Snapshot:
+    """Merge each key's newest rows into Silver. Partitions in which no row changes keep their files.
 
     The candidates of refused updates replace the table's conflict output. If `strict`, any such
     candidate fails the load before Silver is touched. Keys missing from `living` are deleted. With
@@ -69,24 +56,34 @@ def load_incremental(
     rows appended since the last Silver load, and reports only their conflicts. Where that shortcut would
     not be exact, the whole history is merged after all.
     """
-    silver = lake.silver(spec)
-    before, marks, arrived = silver.current(), dict(marks or {}), None
+    before = lake.silver(spec).current()
+    marks, earlier = dict(marks or {}), None
     if history is None:
         bronze = lake.bronze(spec).current()
-        history, arrived = bronze.read(), _arrived_rows(bronze, before, rules) if new_only else None
+        if new_only and (merged := _already_merged(bronze, before, rules)):
+            history, earlier = bronze.without(merged).read(), merged.read()
+        else:
+            history = bronze.read()
         if living is None:
             marks["caught_up"] = _caught_up(bronze, rules)
-    planned = plan_merge(before.read(), history, spec, rules, living, arrived)
+
     with Scratch(lake.spark) as scratch:
-        changes = scratch.keep(planned)
-        counts, partitions = _tally(changes, silver)
-        _record_conflicts(lake.conflicts(spec), changes, counts[REFUSED], strict)
-        touched = before.in_partitions(partitions)
-        rewritten = silver.stage(apply_changes(touched.read(), changes), "merge") if partitions else None
+        plan = plan_merge(before.read(), history, spec, scratch, rules, living, earlier)
+        marks["merge"] = asdict(plan.counts)
+        _record_conflicts(lake.conflicts(spec), plan, strict)
+        if not plan.counts.any_change:
+            return before.publish(marks=marks)
+        rewrite = plan_rewrite(before, spec.keys, plan.affected, plan.inserted)
+        outdated = rewrite.outdated.read()
         if feed:
-            _extend_feed(lake.change_feed(spec), changes, before)
+            _extend_feed(lake.change_feed(spec), plan.changed_rows(outdated), before)
             marks["feed"] = True
-    return Merge(before.publish(add=rewritten, drop=touched, marks=marks), counts, partitions)
+        return rewrite.publish(plan.apply(outdated), marks)
+
+
+def merge_counts(merged: Snapshot) -> MergeCounts:
+    """What the merge did that published this state."""
+    return MergeCounts(**merged.own_mark("merge"))
 
 
 def read_change_feed(lake: Lake, spec: TableSpec, after_version: int = 0) -> DataFrame:
@@ -96,34 +93,23 @@ def read_change_feed(lake: Lake, spec: TableSpec, after_version: int = 0) -> Dat
     return feed.where(F.col("silver_version").between(after_version + 1, finished))
 
 
-def _caught_up(bronze: Snapshot, rules: MergeRules) -> dict[str, Any]:
+def _caught_up(bronze: Snapshot, rules: MergeRules) -> Marks:
     """A mark saying that Silver has taken in this state of Bronze by these rules."""
     return {"bronze_version": bronze.version, "rules": repr(rules)}
 
 
-def _arrived_rows(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> DataFrame | None:
-    """The rows appended since Silver caught up, or None if either table has changed in any other way."""
+def _already_merged(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> Snapshot | None:
+    """The state of Bronze that Silver has taken in, provided that since then Bronze has only been appended to."""
     mark = silver.own_mark("caught_up")
     if mark is None or mark["rules"] != repr(rules):
         return None
-    earlier = bronze.table.at(mark["bronze_version"])
-    return bronze.without(earlier).read() if earlier.without(bronze).is_empty else None
-
-
-def _tally(changes: DataFrame, silver: StoredTable) -> tuple[Counter[str], frozenset[str]]:
-    """The number of rows of each kind, and the partitions that rows enter or leave."""
-    counts, partitions = Counter(), set()
-    for change, partition, rows in changes.groupBy(CHANGE, silver.partition_label()).count().collect():
-        counts[change] += rows
-        if change != REFUSED:
-            partitions.add(partition)
-    return counts, frozenset(partitions)
+    merged = bronze.table.at(mark["bronze_version"])
+    return merged if merged.without(bronze).is_empty else None
 
 
-def _record_conflicts(conflicts: StoredTable, changes: DataFrame, refused_rows: int, strict: bool) -> None:
-    earlier = conflicts.current(missing_ok=True)
-    staged = conflicts.stage(changes.where(F.col(CHANGE) == REFUSED).drop(CHANGE), "merge") if refused_rows else None
-    earlier.publish(add=staged, drop=earlier)
+def _record_conflicts(conflicts: StoredTable, plan: MergePlan, strict: bool) -> None:
+    refused_rows, earlier = plan.counts.refused_rows, conflicts.current(missing_ok=True)
+    earlier.publish(add=conflicts.stage(plan.refused, "merge", rebalance=False) if refused_rows else None, drop=earlier)
     if strict and refused_rows:
         raise MergeConflictError(f"{refused_rows} candidate rows are tied for a stored key; see {conflicts.path}")
 
@@ -133,6 +119,5 @@ def _extend_feed(feed: StoredTable, changes: DataFrame, silver: Snapshot) -> Non
     before, version = feed.current(missing_ok=True), silver.version + 1
     last = before.marks.get("silver_version", 0)
     abandoned = before.in_partitions([str(last)]) if last > silver.marked_at.get("feed", 0) else None
-    rows = changes.where(F.col(CHANGE) != REFUSED).withColumnRenamed(CHANGE, "change_type")
-    staged = feed.stage(rows.withColumn("silver_version", F.lit(version).cast("bigint")), "merge")
+    staged = feed.stage(changes.withColumn("silver_version", F.lit(version).cast("bigint")), "merge")
     before.publish(add=staged, drop=abandoned, marks={"silver_version": version})

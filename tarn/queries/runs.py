@@ -77,7 +77,7 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after a routine run: the three Bronze appends, then the three Silver merges."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake(bronze=TABLES, silver=TABLES)
-    Run(lake, data.source, runs.incremental_run()).execute()
+    Run(lake, data.source, runs.incremental_run()).execute(tables_at_once=len(TABLES))
     return _stored_rows(lake)
 
 
@@ -108,7 +108,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every partition before and after both layers were rebuilt from the source."""
     data = Exports(spark, data_dir)
     lake, loads = data.trial_lake(bronze=TABLES, silver=TABLES), runs.full_reload()
-    published = Run(lake, data.source, loads).execute()
+    published = Run(lake, data.source, loads).execute(tables_at_once=len(TABLES))
 
     def compared(load: runs.Load) -> DataFrame:
         counts = compare_partitions(published[load.name], load.spec)

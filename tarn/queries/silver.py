@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.merge import MergeRules
 from tarn.plans import silver
-from tarn.plans.silver import Merge
 from tarn.queries import sql
 from tarn.queries.exports import Exports
-from tarn.reports.loads import merged_partitions
+from tarn.reports.loads import partition_outcomes
 from tarn.spec import TableSpec
+from tarn.storage.table import Snapshot
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
 CHOSEN_COLUMNS = ("territoryid", "customertype", "modifieddate")
@@ -22,7 +22,7 @@ def _load_full(data: Exports, spec: TableSpec, settle_ties: bool = False) -> Dat
     return silver.load_full(data.trial_lake(), spec, data.read("bronze", spec), settle_ties).read()
 
 
-def _merge(data: Exports, spec: TableSpec, **options: Any) -> Merge:
+def _merge(data: Exports, spec: TableSpec, **options: Any) -> Snapshot:
     return silver.load_incremental(data.trial_lake(silver=[spec]), spec, data.read("bronze", spec), **options)
 
 
@@ -60,17 +60,17 @@ FULL_ONE_PER_KEY_SQL = f"SELECT * FROM {sql.greatest('bronze_address', ADDRESS,
 
 def incremental_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers after the newest Bronze rows were merged in."""
-    return _merge(Exports(spark, data_dir), CUSTOMER).after.read()
+    return _merge(Exports(spark, data_dir), CUSTOMER).read()
 
 
 def incremental_customeraddress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver links after the newest Bronze rows were merged in."""
-    return _merge(Exports(spark, data_dir), CUSTOMER_ADDRESS).after.read()
+    return _merge(Exports(spark, data_dir), CUSTOMER_ADDRESS).read()
 
 
 def incremental_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver addresses after the newest Bronze rows were merged in."""
-    return _merge(Exports(spark, data_dir), ADDRESS).after.read()
+    return _merge(Exports(spark, data_dir), ADDRESS).read()
 
 
 INCREMENTAL_CUSTOMER_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER)}"
@@ -81,7 +81,7 @@ INCREMENTAL_ADDRESS_SQL = f"SELECT * FROM {_merged_sql(ADDRESS)}"
 def merge_only_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver links after a merge that settles ties and never moves a row back in time."""
     rules = MergeRules(only_newer=True, settle_ties=True)
-    return _merge(Exports(spark, data_dir), CUSTOMER_ADDRESS, rules=rules).after.read()
+    return _merge(Exports(spark, data_dir), CUSTOMER_ADDRESS, rules=rules).read()
 
 
 MERGE_ONLY_NEWER_SQL = "SELECT * FROM " + sql.merged(
@@ -94,7 +94,7 @@ MERGE_ONLY_NEWER_SQL = "SELECT * FROM " + sql.merged(
 
 def merge_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers after a merge that leaves stored account numbers and row identifiers alone."""
-    return _merge(Exports(spark, data_dir), CUSTOMER, rules=MergeRules(update_columns=CHOSEN_COLUMNS)).after.read()
+    return _merge(Exports(spark, data_dir), CUSTOMER, rules=MergeRules(update_columns=CHOSEN_COLUMNS)).read()
 
 
 MERGE_CHOSEN_COLUMNS_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER, updated=CHOSEN_COLUMNS)}"
@@ -103,7 +103,7 @@ MERGE_CHOSEN_COLUMNS_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER, updated=CHOSEN
 def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver addresses after a merge that also removes those the source no longer has."""
     data = Exports(spark, data_dir)
-    return _merge(data, ADDRESS, living=data.source.read(ADDRESS)).after.read()
+    return _merge(data, ADDRESS, living=data.source.read(ADDRESS)).read()
 
 
 MERGE_WITH_DELETES_SQL = f"SELECT * FROM {_merged_sql(ADDRESS)} WHERE addressid IN (SELECT addressid FROM src_address)"
@@ -111,7 +111,7 @@ MERGE_WITH_DELETES_SQL = f"SELECT * FROM {_merged_sql(ADDRESS)} WHERE addressid
 
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge of customers did to each territory's partition."""
-    return merged_partitions(_merge(Exports(spark, data_dir), CUSTOMER), CUSTOMER)
+    return partition_outcomes(_merge(Exports(spark, data_dir), CUSTOMER), CUSTOMER)
 
 
 MERGE_TOUCHED_PARTITIONS_SQL = f"""

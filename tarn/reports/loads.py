@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.frames import labelled, stack
-from tarn.functions.rows import filled, or_zero
+from tarn.functions.rows import filled
 from tarn.functions.time import seconds_between
 from tarn.operators.joins import look_up
-from tarn.operators.merge import match_keys
+from tarn.operators.merge import decide_keys
 from tarn.operators.versions import missing_content, missing_versions, newest_version, usable_rows
 from tarn.plans.runs import incremental_run
-from tarn.plans.silver import Merge
+from tarn.plans.silver import merge_counts
 from tarn.spec import TableSpec
 from tarn.storage.table import Snapshot
 
@@ -48,7 +48,8 @@ def silent_edits(source: DataFrame, bronze: DataFrame, spec: TableSpec) -> DataF
 
 def merge_conflicts(bronze: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored keys whose update a merge would refuse, with their numbers of candidates and stored rows."""
-    ambiguous = match_keys(silver, bronze, spec).where("_candidates > 1 AND _stored > 0")
+    keys = decide_keys(silver, bronze, spec).where("_tied AND _stored > 0")
+    ambiguous = keys.select(*spec.keys, F.col("_newest").alias(spec.version), "_stored")
     return (
         look_up(bronze, ambiguous, spec.identity)
         .groupBy(spec.identity)
@@ -117,17 +118,19 @@ def run_summary(source: DataFrame, published: Mapping[str, Snapshot], spec: Tabl
         "silver_before": silver.previous().read(),
         "silver_after": silver.read(),
     }
-    candidates, stored = F.col("_candidates"), F.col("_stored")
-    figures = match_keys(sizes["silver_before"], sizes["bronze_after"], spec).select(
-        F.when(stored == 0, candidates).alias("inserted_rows"),
-        F.when(candidates == 1, stored).alias("updated_rows"),
-        F.when((candidates > 1) & (stored > 0), 1).alias("conflict_keys"),
+    merge = merge_counts(silver)
+    rows = stack(rows.select(F.lit(name).alias("_figure")) for name, rows in sizes.items())
+    return rows.agg(*[F.count_if(F.col("_figure") == name).alias(name) for name in sizes]).select(
+        "source_rows",
+        "bronze_before",
+        "appended_rows",
+        "bronze_after",
+        "silver_before",
+        F.lit(merge.inserted_rows).cast("bigint").alias("inserted_rows"),
+        F.lit(merge.matched_rows).cast("bigint").alias("updated_rows"),
+        F.lit(merge.conflict_keys).cast("bigint").alias("conflict_keys"),
+        "silver_after",
     )
-    *before_merge, after_merge = sizes
-    order = [*before_merge, *figures.columns, after_merge]
-    for name, rows in sizes.items():
-        figures = figures.unionByName(rows.select(F.lit(1).alias(name)), allowMissingColumns=True)
-    return figures.agg(*[or_zero(F.sum(name)).alias(name) for name in order])
 
 
 def compare_partitions(after: Snapshot, spec: TableSpec) -> DataFrame:
@@ -143,12 +146,16 @@ def compare_partitions(after: Snapshot, spec: TableSpec) -> DataFrame:
     )
 
 
-def merged_partitions(merge: Merge, spec: TableSpec) -> DataFrame:
-    """Each partition's `outcome` in a merge: `created`, `removed`, `rewritten` or `untouched`."""
+def partition_outcomes(after: Snapshot, spec: TableSpec) -> DataFrame:
+    """What publishing a state did to the files of each partition.
+
+    The `outcome` is `created`, `removed`, `rewritten` or `untouched`.
+    """
+    touched = after.added().partitions() | after.previous().without(after).partitions()
     outcome = (
         F.when(F.col("rows_before") == 0, "created")
         .when(F.col("rows_after") == 0, "removed")
-        .when(merge.after.table.partition_label().isin(sorted(merge.touched_partitions)), "rewritten")
+        .when(after.table.partition_label().isin(sorted(touched)), "rewritten")
         .otherwise("untouched")
     )
-    return compare_partitions(merge.after, spec).drop("newest_after").withColumn("outcome", outcome)
+    return compare_partitions(after, spec).drop("newest_after").withColumn("outcome", outcome)

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tarn.operators.versions import first_rows
 from tarn.spec import TableSpec
 
 
-class Source(Protocol):
+class Source(ABC):
     """Where the loads get their tables from: a `FileSource`, a `DatabaseSource` or a `FrameSource`."""
 
+    @abstractmethod
     def read(self, spec: TableSpec, keep_added: bool = False) -> DataFrame:
         """All rows, with the declared columns in order. `keep_added` appends the undeclared ones."""
 
     def read_first(self, spec: TableSpec, count: int) -> DataFrame:
         """The `count` rows with the least keys."""
+        return first_rows(self.read(spec), spec, count)
+
+    def read_newer(self, spec: TableSpec, watermark: str | None, keep_added: bool = False) -> DataFrame:
+        """The rows whose version is after the watermark, which is given as text. Without one, all dated rows."""
+        rows, version = self.read(spec, keep_added), F.col(spec.version)
+        if watermark is None:
+            return rows.where(version.isNotNull())
+        return rows.where(version > F.lit(watermark).cast(spec.schema[spec.version].dataType))
+
+    def check(self, spec: TableSpec) -> None:
+        """Raise a `SchemaError` unless the table has the declared columns. No row is read."""
+        self.read(spec)

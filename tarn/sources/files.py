@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, NullType, ShortType, StructType
 
 from tarn.errors import SchemaError
-from tarn.operators.versions import first_rows
+from tarn.sources import Source
 from tarn.sources.schema import pair_columns
 from tarn.spec import TableSpec
 from tarn.storage.paths import Location
@@ -18,7 +18,7 @@ STREAM_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
-class FileSource:
+class FileSource(Source):
     """Parquet files or folders. `{table}` in the path stands for the table's name."""
 
     spark: SparkSession = field(repr=False)
@@ -34,9 +34,6 @@ class FileSource:
                 raise SchemaError(f"{path} holds {stored.simpleString()}, but {wanted.simpleString()} is declared")
         return read_parquet(self.spark, path, StructType([wanted for _, wanted in pairs]))
 
-    def read_first(self, spec: TableSpec, count: int) -> DataFrame:
-        return first_rows(self.read(spec), spec, count)
-
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A plain Parquet file or folder in the given schema, which also fixes a partition column's type and place."""

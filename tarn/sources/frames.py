@@ -7,19 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tarn.operators.versions import first_rows
+from tarn.sources import Source
 from tarn.sources.schema import conform
 from tarn.spec import TableSpec
 
 
 @dataclass(frozen=True)
-class FrameSource:
+class FrameSource(Source):
     """DataFrames by table name."""
 
     frames: Mapping[str, DataFrame]
 
     def read(self, spec: TableSpec, keep_added: bool = False) -> DataFrame:
         return conform(self.frames[spec.name], spec, keep_added)
-
-    def read_first(self, spec: TableSpec, count: int) -> DataFrame:
-        return first_rows(self.read(spec), spec, count)

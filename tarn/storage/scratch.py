@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarn.errors import LakeError
 from tarn.storage.paths import Location
@@ -45,3 +45,14 @@ class Scratch:
         path = str(self._folder.new_folder("rows"))
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_and_measure(
+        self, rows: DataFrame, only: Column | None = None, **figures: Column
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Keep the rows, or `only` some of them, and aggregate `figures` over all of them in the same pass.
+
+        The figures are taken in the stage that writes, where Spark counts a retried task once.
+        """
+        observation = Observation()
+        rows = rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
+        return self.keep(rows if only is None else rows.where(only)), observation.get

@@ -2,8 +2,9 @@
 
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest import mock
 
@@ -81,12 +82,20 @@ def bag(rows):
     return Counter(map(tuple, rows))
 
 
-def files_of(folders):
+def files_of(stored):
     """The data files of a stored state, with their sizes and times of last change."""
-    files = [file for path in folders.paths() for file in Path(path).glob("*.parquet")]
+    paths = [Path(path) for path in stored.paths()]
+    files = [file for path in paths for file in (path.glob("*.parquet") if path.is_dir() else [path])]
     return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in files}
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def duck(folder):
     """A DuckDB connection with a view of each exported table."""
     connection = duckdb.connect()

@@ -6,10 +6,10 @@ import pytest
 from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 from tarn.cli import main
 from tarn.cli.reports import REPORTS
-from tarn.queries import streams
+from tarn.queries import sql, streams
 from tarn.queries.exports import Exports
 from tarn.storage.table import StoredTable
-from tests.support import ITEM, ITEM_DESCRIPTION, Database, assert_equals_sql, bag, day, items
+from tests.support import ITEM, ITEM_DESCRIPTION, Database, assert_equals_sql, bag, day, duck, items
 
 FIRST = [(1, "a", day(1), 10), (2, "b", day(1), 20)]
 LATER = [(1, "c", day(2), 20), (3, "d", day(3), None)]
@@ -45,7 +45,7 @@ def test_the_life_of_a_described_table(lake, item, tmp_path, capsys):
     assert (tmp_path / "apart" / "item").is_dir()
     assert capsys.readouterr().out.splitlines() == [
         "appended 2 rows",
-        "rewrote 3 partitions; rows: {'delete': 1, 'insert': 1, 'update_after': 1, 'update_before': 1}",
+        "1 inserted rows, 1 matched rows, 1 altered keys, 1 deleted rows, 0 conflict keys, 0 refused rows",
     ]
 
     tarn(f"archive {item} --cutoff 2024-01-02")
@@ -90,7 +90,11 @@ def test_a_cold_start_with_its_summary_and_then_the_jobs_that_read_the_log(lake,
     tarn(f"purge --lake {lake.root} {source}")
     tarn(f"rehearse --lake {tmp_path}/rehearsal --tables address {source} {log}")
     shown = capsys.readouterr().out
-    assert all(text in shown for text in ("conflict_keys", "2025-03-01 00:00:00", "erased 2 customers", "|silver|"))
+    backfilled = sql.changed_source(CUSTOMER, "committed_at < TIMESTAMP '2025-03-01'")
+    deleted = duck(awkward_tables).sql(f"SELECT customerid FROM {backfilled} EXCEPT SELECT customerid FROM src_customer")
+    assert len(deleted) > 0
+    for text in ("conflict_keys", "2025-03-01 00:00:00", f"erased {len(deleted)} customers", "|silver|"):
+        assert text in shown
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -75,7 +75,7 @@ def test_address_groups_of_whole_tables(spark, request, tables):
 
 def test_duplicates_follow_the_full_unicode_case_rules_but_keep_accents(spark):
     lines = ["1 ΟΔΟΣ", " 1\tοδος", "1 οδοσ"]
-    lines += ["2 İl", "2 i̇l", "2 il", "3 café", "3 café", "3 café", " ", None]
+    lines += ["2 \u0130l", "2 i\u0307l", "2 il", "3 caf\u00e9", "3 cafe\u0301", "3 cafe", " ", None]
     rows = [(n, line, None if n % 2 else "", "Lund", None, "1", None, day(1)) for n, line in enumerate(lines)]
     duplicates = identity.duplicate_addresses(frame(spark, ADDRESS.schema, rows))
     assert bag(duplicates) == bag([(0, 0, 2), (1, 0, 2), (3, 3, 2), (4, 3, 2)])

@@ -30,6 +30,16 @@ def test_compaction_keeps_each_distinct_row_once_in_one_file_per_partition(spark
         assert len(files_of(compacted)) == 2
 
 
+def test_compaction_leaves_compact_partitions_alone(spark, lake):
+    quiet, busy = (1, "a", day(1), 10), (2, "b", day(1), 20)
+    lake.bronze(ITEM).replace(items(spark, quiet, busy))
+    first = compaction.compact(lake, ITEM)
+    append(first.table, items(spark, busy))
+    second = compaction.compact(lake, ITEM)
+    assert bag(second.read()) == bag([quiet, busy])
+    assert files_of(second.in_partitions(["10"])) == files_of(first.in_partitions(["10"]))
+
+
 def test_compaction_keeps_every_file_under_the_given_size(spark, lake):
     rows = spark.range(6000).selectExpr(
         "int(id) AS id", "sha2(string(id), 256) AS note", "timestamp_ntz'2024-01-01' AS modified", "int(id > 9) AS part"

@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.operators.merge import MergeRules, apply_changes, plan_merge
+from tarn.operators.merge import MergeRules, plan_merge
 from tarn.operators.versions import latest_rows, missing_versions
+from tarn.storage.scratch import Scratch
 from tests.support import ITEM, bag, day, items
 
 IDS, DAYS = st.integers(1, 6), st.sampled_from([day(1), day(2), day(3)])
@@ -37,11 +38,21 @@ def merged(stored, history, rules, living):
     return [row for row in result if living is None or row[0] in {alive[0] for alive in living}]
 
 
-def merge(spark, stored, history, rules=MergeRules(), living=None, arrived=None):
-    stored = items(spark, *stored)
-    living, arrived = (None if rows is None else items(spark, *rows) for rows in (living, arrived))
-    changes = plan_merge(stored, items(spark, *history), ITEM, rules, living, arrived)
-    return bag(apply_changes(stored, spark.createDataFrame(changes.toArrow(), changes.schema)))
+def merge(spark, stored, history, rules=MergeRules(), living=None, earlier=None):
+    """The merged rows. On the way, the plan's list of changes and its counts are held to them."""
+    table, history = items(spark, *stored), items(spark, *history).repartition(3)
+    living, earlier = (None if rows is None else items(spark, *rows) for rows in (living, earlier))
+    with Scratch(spark) as scratch:
+        plan = plan_merge(table, history, ITEM, scratch, rules, living, earlier)
+        result, changes = bag(plan.apply(table)), list(bag(plan.changed_rows(table)).elements())
+
+    def changed(*kinds):
+        return bag(row for kind, *row in changes if kind in kinds)
+
+    assert bag(stored) + changed("insert", "update_after") == result + changed("delete", "update_before")
+    assert plan.counts.inserted_rows == changed("insert").total()
+    assert plan.counts.deleted_rows == changed("delete").total()
+    return result
 
 
 @few_examples
@@ -85,4 +96,4 @@ def test_merging_only_what_arrived_equals_merging_everything(spark, stored, earl
     rules = MergeRules(settle_ties=settle_ties)
     caught_up = merged(stored, earlier, rules, None)
     expected = merged(caught_up, earlier + arrived, rules, None)
-    assert merge(spark, caught_up, earlier + arrived, rules, arrived=arrived) == bag(expected)
+    assert merge(spark, caught_up, arrived, rules, earlier=earlier) == bag(expected)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.errors import MergeConflictError, MissingTableError, SchemaError
-from tarn.operators.merge import MergeRules
+from tarn.operators.merge import MergeCounts, MergeRules
 from tarn.plans import bronze, silver
 from tests.support import ITEM, Stopped, bag, day, files_of, items, source_of, stop_before_publishing
 
@@ -27,14 +27,14 @@ def test_merge_rewrites_only_partitions_that_change(spark, lake):
     stays, same = (3, "stays", day(1), 30), (4, "same", day(1), 30)
     before = lake.silver(ITEM).replace(items(spark, (1, "moves", day(5), 10), (2, "b", day(1), None), stays, same))
     changed = [(1, None, day(2), 40), (2, "c", day(2), None)]
-    merge = silver.load_incremental(lake, ITEM, items(spark, *changed, same))
-    assert bag(merge.after.read()) == bag([*changed, stays, same])
-    assert merge.row_counts == {"update_before": 2, "update_after": 2}
-    assert merge.after.in_partitions(["10"]).is_empty
-    assert files_of(merge.after.in_partitions(["30"])) == files_of(before.in_partitions(["30"])) != {}
+    merged = silver.load_incremental(lake, ITEM, items(spark, *changed, same))
+    assert bag(merged.read()) == bag([*changed, stays, same])
+    assert silver.merge_counts(merged) == MergeCounts(matched_rows=3, altered_keys=2)
+    assert merged.in_partitions(["10"]).is_empty
+    assert files_of(merged.in_partitions(["30"])) == files_of(before.in_partitions(["30"])) != {}
 
     again = silver.load_incremental(lake, ITEM, items(spark, *changed, same))
-    assert again.after.folders == merge.after.folders
+    assert files_of(again) == files_of(merged)
 
 
 def test_refused_candidates_are_recorded_and_fail_a_strict_merge(spark, lake):
@@ -45,7 +45,7 @@ def test_refused_candidates_are_recorded_and_fail_a_strict_merge(spark, lake):
     assert lake.silver(ITEM).current() == before
     assert bag(lake.conflicts(ITEM).read()) == bag(TIED)
 
-    assert bag(silver.load_incremental(lake, ITEM, items(spark, *TIED, new)).after.read()) == bag([stored, new])
+    assert bag(silver.load_incremental(lake, ITEM, items(spark, *TIED, new)).read()) == bag([stored, new])
     assert bag(lake.conflicts(ITEM).read()) == bag(TIED)
 
     silver.load_incremental(lake, ITEM, items(spark, *TIED, (2, "settled", day(3), 10)), strict=True)
@@ -62,8 +62,8 @@ def test_update_lists_must_name_columns_outside_the_key(spark, lake, columns):
 def test_stored_columns_that_the_description_lacks_keep_their_values(spark, lake):
     wide = items(spark, (1, "a", day(1), 10)).withColumn("colour", F.lit("red"))
     lake.silver(replace(ITEM, schema=wide.schema)).replace(wide)
-    merge = silver.load_incremental(lake, ITEM, items(spark, (1, "b", day(2), 10), (2, "c", day(2), 10)))
-    assert bag(merge.after.read()) == bag([(1, "b", day(2), 10, "red"), (2, "c", day(2), 10, None)])
+    merged = silver.load_incremental(lake, ITEM, items(spark, (1, "b", day(2), 10), (2, "c", day(2), 10)))
+    assert bag(merged.read()) == bag([(1, "b", day(2), 10, "red"), (2, "c", day(2), 10, None)])
 
 
 def test_the_feed_shows_each_finished_merge_once(spark, lake):
@@ -88,8 +88,8 @@ def test_merging_new_rows_only_still_respects_the_older_history(spark, lake):
     silver.load_full(lake, ITEM)
     late, newer, tied, new = (1, "late", day(1), 10), (3, "e", day(2), 20), (4, "f", day(1), 10), (5, "g", day(1), 10)
     bronze.load_incremental(lake, ITEM, source_of(spark, late, newer, tied, new), bronze.Match.CONTENT)
-    merge = silver.load_incremental(lake, ITEM, new_only=True)
-    assert bag(merge.after.read()) == bag([history[0], *TIED, newer, history[-1], new])
+    merged = silver.load_incremental(lake, ITEM, new_only=True)
+    assert bag(merged.read()) == bag([history[0], *TIED, newer, history[-1], new])
     assert bag(lake.conflicts(ITEM).read()) == bag([tied])
 
 
@@ -107,4 +107,4 @@ def test_merging_new_rows_only_falls_back_where_it_would_be_wrong(spark, lake, m
         lake.silver(ITEM).replace(items(spark, (1, "future", day(9), 10)))
     if meanwhile == "other rules":
         silver.load_incremental(lake, ITEM, rules=MergeRules(only_newer=True))
-    assert bag(silver.load_incremental(lake, ITEM, new_only=True).after.read()) == bag([expected])
+    assert bag(silver.load_incremental(lake, ITEM, new_only=True).read()) == bag([expected])

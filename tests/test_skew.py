@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.functions.time import wall_clock
-from tarn.operators.merge import CHANGE, plan_merge
+from tarn.operators.merge import plan_merge
 from tarn.operators.timeline import Timeline
 from tarn.operators.validation import count_copies, split_by_outcome
 from tarn.operators.versions import latest_rows, missing_versions, rows_as_of, superseded_rows
 from tarn.reports.history import field_changes, validity_intervals
 from tarn.reports.loads import pending_versions
 from tarn.sources.files import read_parquet
+from tarn.storage.scratch import Scratch
 from tests.support import ITEM, day, files_of, settings
 
 ROWS = 200_000
@@ -64,8 +65,8 @@ def as_of_itself(rows):
     return Timeline(rows, ["id"], "modified").as_of_join(rows, rows, F.struct("modified", "note"), "found")
 
 
-def merge_rows(stored, history, change):
-    return plan_merge(stored, history, ITEM).where(F.col(CHANGE) == change)
+def merge_plan(stored, history):
+    return plan_merge(stored, history, ITEM, Scratch(stored.sparkSession))
 
 
 OPERATORS = {
@@ -74,8 +75,9 @@ OPERATORS = {
     "latest rows": lambda t: latest_rows(t.tied, ITEM),
     "rows as of": lambda t: rows_as_of(t.tied, ITEM, [day(2)]),
     "superseded rows": lambda t: superseded_rows(t.busy, ITEM, day(2)),
-    "updates": lambda t: merge_rows(t.busy, t.even, "update_before"),
-    "refusals": lambda t: merge_rows(t.even, t.tied, "refused"),
+    "updates": lambda t: merge_plan(t.busy, t.even).apply(t.busy),
+    "changed rows": lambda t: merge_plan(t.busy, t.even).changed_rows(t.busy).where("change_type = 'update_before'"),
+    "refusals": lambda t: merge_plan(t.even, t.tied).refused,
     "ties": lambda t: split_by_outcome(count_copies(t.tied, ITEM), ITEM, {})[1],
     "copies": lambda t: split_by_outcome(count_copies(t.copied, ITEM), ITEM, {})[1],
     "field changes": lambda t: field_changes(t.busy, ITEM, ["note"]),

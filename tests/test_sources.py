@@ -12,7 +12,7 @@ from tarn.sources.change_log import change_log_schema
 from tarn.sources.database import DatabaseSource
 from tarn.sources.files import FileSource
 from tarn.sources.frames import FrameSource
-from tests.support import ITEM, Database, bag, day, frame, items, settings
+from tests.support import ITEM, Database, bag, day, frame, items, plan_of, settings
 
 ROWS = [(1, "a ", day(1), 10), (2, "", day(2), None), (None, None, None, 10)]
 
@@ -126,6 +126,17 @@ def test_a_row_added_to_the_database_reaches_bronze(spark, database, lake):
     assert bag(bronze.load_after_watermark(lake, ITEM, source).added().read()) == bag([(1, "abc", day(3), 10)])
 
 
+def test_the_database_does_the_filtering_for_a_watermark(spark, database):
+    database.execute(
+        "CREATE TABLE item (id INT, note CHAR(1), modified TIMESTAMP, part INT)",
+        "INSERT INTO item VALUES (1, 'a', '2024-01-01 00:00:00.5', 7)",
+        "INSERT INTO item VALUES (2, 'b', '2024-01-01 00:00:00.500001', 7), (3, 'c', NULL, 7)",
+    )
+    newer = DatabaseSource(spark, database.url).read_newer(ITEM, "2024-01-01 00:00:00.5")
+    assert "Filter" not in plan_of(newer).replace("PushedFilters", "")
+    assert bag(newer) == bag([(2, "b", datetime(2024, 1, 1, 0, 0, 0, 500_001), 7)])
+
+
 def test_credentials_show_neither_in_the_source_nor_in_plans(spark, database, capsys):
     # The password is made up for the test.
     secret = "made-up-password"

@@ -38,8 +38,8 @@ def test_every_partition_value_survives_and_can_be_addressed(spark, tmp_path, ki
     table = StoredTable(spark, str(tmp_path / "with space"), rows.schema, "part")
     stored = table.replace(rows)
     assert bag(stored.read()) == bag(rows)
-    addressed = [stored.in_partitions(label).folders for label in bag(rows.select(table.partition_label()))]
-    assert sorted(addressed) == sorted((folder,) for folder in stored.folders)
+    addressed = [stored.in_partitions(label).entries for label in bag(rows.select(table.partition_label()))]
+    assert sorted(addressed) == sorted((folder,) for folder in stored.entries)
 
 
 def test_a_filter_on_the_partition_column_prunes_folders(spark, lake):
