@@ -45,7 +45,7 @@ def silver_incremental(call: Call) -> None:
     rules = MergeRules(args.update_columns, args.only_newer, args.settle_ties)
     living = call.source.read(call.spec) if args.delete_missing else None
     merged = silver.load_incremental(
-        call.lake, call.spec, call.history, rules, living, strict=args.strict, feed=args.feed, new_only=args.new_only
+        call.lake, call.spec, call.history, rules, living=living, strict=args.strict, feed=args.feed, new_only=args.new_only
     )
     print(", ".join(f"{count} {name.replace('_', ' ')}" for name, count in vars(silver.merge_counts(merged)).items()))
 
