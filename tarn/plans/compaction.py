@@ -14,7 +14,7 @@ from tarn.storage.lake import Lake
 from tarn.storage.table import Files, Snapshot
 
 WRITER = "compaction"
-DEFAULT_FILE_BYTES = 256 * 2**20
+DEFAULT_FILE_BYTES = 128 * 2**20
 # A file's size is known only once it is written. So files are planned for the first of these shares of the
 # limit, and cut at the second.
 PLANNED_FILL, MAX_FILL = 0.85, 0.95
@@ -64,5 +64,7 @@ def _plan_files(origin: Files, max_file_bytes: int) -> tuple[dict[str, int], int
 
 
 def _file_sizes(files: Files) -> DataFrame:
-    """Each file's partition `label`, `bytes` and `rows`. Only footers are read."""
-    return files.read_located().groupBy("_partition", "_file", "_bytes").count().toDF("label", "file", "bytes", "rows")
+    """Each file's partition `label`, `bytes` and `rows`. No column is read."""
+    table = files.table
+    counted = files.read_located().groupBy(table.partition, "_file", "_bytes").count()
+    return counted.select(table.partition_label(), "_bytes", "count").toDF("label", "bytes", "rows")

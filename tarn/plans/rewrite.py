@@ -10,12 +10,12 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import look_up
+from tarn.storage.partitions import label_of
 from tarn.storage.table import Files, Marks, Snapshot
 
 SMALL_FILE_BYTES = 8 * 2**20
@@ -23,7 +23,7 @@ SMALL_FILE_BYTES = 8 * 2**20
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The files of a state, divided into those that are `outdated` and those that are `spared`."""
+    """The files of a snapshot, divided into those that are `outdated` and those that are `spared`."""
 
     before: Snapshot
     outdated: Files
@@ -44,23 +44,21 @@ def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added
 
     `affected` holds at most one row for each value of `on`.
     """
-    changes = F.lit(True).alias("_changes")
-    stored = look_up(before.read_located(), affected.select(*on, changes), on, "left")
-    arriving = added.select(before.table.partition_label().alias("_partition"), changes)
-    # This is one row per data file: no more than Spark itself lists in order to scan the table.
-    files = (
+    stored = look_up(before.read_located(), affected.select(*on, F.lit(True).alias("_hit")), on, "left")
+    arriving = added.select(before.table.partition_label().alias("_receiving"))
+    # One row per data file and receiving partition: no more than Spark itself lists in order to scan the table.
+    found = (
         stored.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("_partition", "_file", "_bytes")
-        .agg(F.max("_changes").alias("_changes"))
+        .groupBy("_file", "_bytes", "_receiving")
+        .agg(F.max("_hit").alias("_hit"))
         .collect()
     )
-    changing = {file["_partition"] for file in files if file["_changes"]}
-    outdated, spared = [], []
-    for partition, entry, size, holds_affected_row in files:
-        if entry is not None:
-            is_outdated = holds_affected_row or (partition in changing and size < SMALL_FILE_BYTES)
-            (outdated if is_outdated else spared).append(unquote(entry))
-    return Rewrite(before, before.with_entries(sorted(outdated)), before.with_entries(sorted(spared)))
+    files = {before.table.entry_of(row["_file"]): row for row in found if row["_file"]}
+    hit = {entry for entry, file in files.items() if file["_hit"]}
+    changing = set(map(label_of, hit)) | {row["_receiving"] for row in found}
+    small = {entry for entry, file in files.items() if file["_bytes"] < SMALL_FILE_BYTES}
+    outdated = hit | {entry for entry in small if label_of(entry) in changing}
+    return Rewrite(before, before.with_entries(sorted(outdated)), before.with_entries(sorted(files.keys() - outdated)))
 
 
 def replace_rows(

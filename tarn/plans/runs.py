@@ -15,14 +15,13 @@ from tarn.plans import bronze, silver
 from tarn.session import run_each
 from tarn.sources import Source
 from tarn.spec import TableSpec
-from tarn.storage.lake import Lake
+from tarn.storage.lake import LAYERS, Lake
 from tarn.storage.paths import Location
 from tarn.storage.table import Snapshot, StoredTable
 from tarn.tables import ADDRESS, CUSTOMER_ADDRESS, TABLES
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver")
 MODES = ("full", "incremental")
 
 # The rows that a cold start takes in its full Bronze loads, so that it also exercises the incremental ones.
@@ -47,7 +46,7 @@ class Load:
         return f"{self.layer}-{self.mode}-{self.spec.name}"
 
     def target(self, lake: Lake) -> StoredTable:
-        return lake.bronze(self.spec) if self.layer == "bronze" else lake.silver(self.spec)
+        return lake.layer(self.layer, self.spec)
 
 
 def full_reload(specs: Sequence[TableSpec] = TABLES) -> list[Load]:
@@ -90,7 +89,7 @@ class Run:
     new_only: bool = False
 
     def execute(self, tables_at_once: int = 1) -> dict[str, Snapshot]:
-        """Do the unfinished loads in order. Returns the state that each load published, by the load's name.
+        """Do the unfinished loads in order. Returns the snapshot that each load published, by the load's name.
 
         Tables do not depend on each other, so within a layer several may be loaded at once to keep a cluster
         busy. They still start in order, and a layer is finished before the next one starts.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.frames import labelled, stack
-from tarn.session import run_each
+from tarn.session import run_each, tune
 from tarn.sources.change_log import read_change_log, stream_change_log
 from tarn.sources.files import FileSource, read_parquet, stream_parquet
 from tarn.spec import TableSpec
@@ -20,11 +20,17 @@ from tarn.tables import CUSTOMER_ADDRESS, TABLES
 
 @dataclass(frozen=True)
 class Exports:
-    """`src_<table>`, `bronze_<table>` and `silver_<table>` for each table, and `source_changes`, as Parquet."""
+    """`src_<table>`, `bronze_<table>` and `silver_<table>` for each table, and `source_changes`, as Parquet.
+
+    Opening them tunes the session, so that the jobs run here as they do from the command line.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     @property
     def source(self) -> FileSource:
         return FileSource(self.spark, self.path("src_{table}"))

@@ -16,7 +16,7 @@ from tarn.queries.exports import Exports, common_columns, for_each_table
 from tarn.reports.loads import compare_partitions, run_summary
 from tarn.sources.files import FileSource
 from tarn.spec import TableSpec
-from tarn.storage.lake import Lake
+from tarn.storage.lake import LAYERS, Lake
 from tarn.tables import CUSTOMER_ADDRESS, TABLES
 
 # A table that the library knows only from this description.
@@ -42,9 +42,9 @@ LINEITEM = TableSpec(
 
 def _stored_rows(lake: Lake) -> DataFrame:
     return stack(
-        labelled(table.read().select(common_columns(spec)), layer=layer, source_table=spec.name)
+        labelled(lake.layer(layer, spec).read().select(common_columns(spec)), layer=layer, source_table=spec.name)
         for spec in TABLES
-        for layer, table in (("bronze", lake.bronze(spec)), ("silver", lake.silver(spec)))
+        for layer in LAYERS
     )
 
 
@@ -52,7 +52,7 @@ def _stored_rows_sql(layers_of: Callable[[TableSpec], tuple[str, str]]) -> str:
     return sql.union(
         f"SELECT '{layer}' AS layer, '{spec.name}' AS source_table, {sql.common_columns(spec)} FROM {rows}"
         for spec in TABLES
-        for layer, rows in zip(runs.LAYERS, layers_of(spec))
+        for layer, rows in zip(LAYERS, layers_of(spec))
     )
 
 

@@ -14,10 +14,14 @@ Result = TypeVar("Result")
 
 # No result depends on these settings; they only make the jobs faster or steadier.
 RECOMMENDED_SETTINGS = {
-    # Split a hot key's join partition even where that costs a later shuffle.
+    # Split a hot key's join partition as soon as it stands out, even where that costs a later shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load spends its time opening files, so spread its partition folders over several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A task writes to only a few partitions, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Listing a few hundred folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams accept rows of any lateness, so their state belongs on disk, not on the heap.
@@ -27,7 +31,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
 # These take effect only when Spark starts. A run is a long series of short jobs with similar plans: they let it
 # reuse generated code from job to job, and spare it the call sites that PySpark records for every column.
 STARTUP_SETTINGS = {
@@ -38,16 +41,22 @@ STARTUP_SETTINGS = {
 
 
 def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, adding the recommended settings that the deployment has left unset."""
+    """Start or join a session, and `tune` it."""
     startup = {} if SparkSession.getActiveSession() else STARTUP_SETTINGS
     spark = SparkSession.builder.appName(name).config(map={**startup, **(settings or {})}).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Add those recommended settings that the deployment has left unset."""
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

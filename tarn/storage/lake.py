@@ -14,6 +14,8 @@ from tarn.spec import TableSpec
 from tarn.storage.paths import Location
 from tarn.storage.table import Snapshot, StoredTable
 
+LAYERS = ("bronze", "silver")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -27,6 +29,7 @@ class Lake:
     areas: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, area: str, name: str) -> str:
+        """The folder for something of this name in an area."""
         return f"{self.areas.get(area, f'{self.root}/{area}')}/{name}"
 
     def bronze(self, spec: TableSpec) -> StoredTable:
@@ -37,6 +40,10 @@ class Lake:
         """The current rows of each key."""
         return self._table("silver", spec, spec.partition)
 
+    def layer(self, name: str, spec: TableSpec) -> StoredTable:
+        """The Bronze or the Silver table, by the layer's name."""
+        return {"bronze": self.bronze, "silver": self.silver}[name](spec)
+
     def archive(self, spec: TableSpec) -> StoredTable:
         """Superseded versions that were moved out of Bronze."""
         return self._table("archive", spec, spec.partition)

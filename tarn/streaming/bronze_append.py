@@ -39,7 +39,7 @@ def start(lake: Lake, log: DataFrame, progress: Progress, specs: Sequence[TableS
         run_each(lake.spark, lambda spec: _append(lake, spec, batch), specs, at_once=len(specs))
         _set_aside(lake, specs, batch)
 
-    return progress.for_each_batch(log, append_batch)
+    return progress.for_each_stored_batch(log, append_batch)
 
 
 def streamed_rows(lake: Lake, spec: TableSpec) -> DataFrame:

@@ -59,4 +59,4 @@ def start(lake: Lake, log: DataFrame, progress: Progress) -> StreamingQuery:
         rows = totals.withColumn("month", start_of_month(F.col("hour_start")))
         replace_rows(table.current(missing_ok=True), GROUP, removed=rows, added=rows)
 
-    return progress.for_each_batch(hourly_counts(log), store_totals)
+    return progress.for_each_stored_batch(hourly_counts(log), store_totals)

@@ -26,4 +26,4 @@ def start(lake: Lake, spec: TableSpec, extract: Source, log: DataFrame, progress
     def apply_batch(last_changes: DataFrame) -> None:
         replace_rows(mirror.current(), spec.keys, removed=last_changes, added=surviving_rows(last_changes, spec))
 
-    return progress.for_each_batch(last_change_per_key(log, spec), apply_batch)
+    return progress.for_each_stored_batch(last_change_per_key(log, spec), apply_batch)

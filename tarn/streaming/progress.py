@@ -22,17 +22,23 @@ class Progress:
     every: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream, or resume it from where it was."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
         """Start a stream that hands its new or updated rows to `handle`, batch by batch."""
-        spark = stream.sparkSession
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch)))
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Stored, the batch is computed only once, and leaves the stream's own session, in which
-            # adaptive execution may be off.
-            with Scratch(spark) as scratch:
+    def for_each_stored_batch(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
+        """The same for a handler that reads its batch several times.
+
+        Stored first, the batch is computed only once. It also leaves the stream's own session, in which
+        adaptive execution is off if the stream keeps state.
+        """
+
+        def handle_stored(batch: DataFrame) -> None:
+            with Scratch(stream.sparkSession) as scratch:
                 handle(scratch.keep(batch))
 
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
+        return self.for_each_batch(stream, handle_stored)

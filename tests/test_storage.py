@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tarn import Lake
 from tarn.errors import ConcurrentWriteError, LakeError, MissingTableError, SchemaError
+from tarn.storage.partitions import NULL_LABEL
 from tarn.storage.scratch import Scratch, shared_folder
-from tarn.storage.table import NULL_LABEL, StoredTable
+from tarn.storage.table import StoredTable
 from tests.support import ITEM, bag, day, frame, items
 
 ROWS = [(1, "a", day(1), 10), (2, "b", day(1), 20), (3, None, None, None)]
