@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ from tarn.sources import Source
 from tarn.sources.database import DatabaseSource
 from tarn.sources.files import FileSource, read_parquet
 from tarn.spec import TableSpec
-from tarn.storage.lake import Lake
+from tarn.storage.lake import LAYERS, Lake
 from tarn.tables import TABLES
 
 BUILT_IN = {spec.name: spec for spec in TABLES}
@@ -47,19 +46,13 @@ class Call:
     def source(self) -> Source:
         if self.args.database is None:
             return FileSource(self.spark, self.required("source"))
-        settings = {name: str(value) for name, value in json.loads(Path(self.args.database).read_text()).items()}
-        if variable := settings.pop("password_env", None):
-            if variable not in os.environ:
-                raise LakeError(f"the environment variable {variable} is not set")
-            settings["password"] = os.environ[variable]
-        url, table = settings.pop("url"), settings.pop("table", "{table}")
-        return DatabaseSource(self.spark, url, settings, table, self.args.slices)
+        return DatabaseSource.from_json(self.spark, Path(self.args.database).read_text(), self.args.slices)
 
     @property
     def history(self) -> DataFrame | None:
         return read_parquet(self.spark, self.args.history, self.spec.schema) if self.args.history else None
 
-    def required(self, option: str):
+    def required(self, option: str) -> Any:
         """The value of an option that only some uses of a command need."""
         value = getattr(self.args, option)
         if value is None:
@@ -67,7 +60,7 @@ class Call:
         return value
 
 
-def add_command(commands, name: str, job: Callable[[Call], None], *shared: Callable) -> ArgumentParser:
+def add_command(commands, name: str, job: Callable[[Call], None], *shared: Callable[..., None]) -> ArgumentParser:
     """Add a command that runs `job`, whose docstring is its help text, with some of the arguments below."""
     parser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
     parser.set_defaults(job=job)
@@ -88,16 +81,16 @@ def lake(parser: ArgumentParser) -> None:
     )
 
 
-def table(parser: ArgumentParser) -> None:
-    parser.add_argument("--table", help=TABLE_HELP)
+def table(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--table", required=required, help=TABLE_HELP)
 
 
 def tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", nargs="+", default=list(BUILT_IN), help=f"{TABLE_HELP}; by default all three")
 
 
-def source(parser: ArgumentParser) -> None:
-    kind = parser.add_mutually_exclusive_group()
+def source(parser: ArgumentParser, required: bool = True) -> None:
+    kind = parser.add_mutually_exclusive_group(required=required)
     kind.add_argument("--source", help="Parquet file or folder; {table} stands for the table's name")
     kind.add_argument("--database", metavar="FILE", help="JSON file with the JDBC url and options")
     parser.add_argument("--slices", type=positive, default=8, help="parallel connections to the database")
@@ -107,8 +100,17 @@ def history(parser: ArgumentParser) -> None:
     parser.add_argument("--history", help="read this plain Parquet folder instead of the lake's Bronze table")
 
 
-def changes(parser: ArgumentParser) -> None:
-    parser.add_argument("--changes", help="Parquet file or folder with the source's change log")
+def changes(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--changes", required=required, help="Parquet file or folder with the source's change log")
+
+
+def layer(parser: ArgumentParser) -> None:
+    parser.add_argument("--layer", choices=LAYERS, required=True)
+
+
+def optional(add_arguments: Callable[..., None]) -> Callable[[ArgumentParser], None]:
+    """One of the above for a command that needs it only in some uses; see `Call.required`."""
+    return partial(add_arguments, required=False)
 
 
 def positive(text: str) -> int:

@@ -5,13 +5,26 @@ from __future__ import annotations
 from argparse import ArgumentParser
 from datetime import datetime
 
-from tarn.cli.arguments import Call, add_command, changes, history, lake, positive, source, table, tables
+from tarn.cli.arguments import (
+    Call,
+    add_command,
+    changes,
+    history,
+    lake,
+    layer,
+    optional,
+    positive,
+    source,
+    table,
+    tables,
+)
 from tarn.errors import LakeError
 from tarn.functions.frames import labelled, stack
 from tarn.operators.merge import MergeRules
 from tarn.plans import bronze, replay, runs, silver
-from tarn.reports.loads import run_summary
+from tarn.reports.outcomes import run_summary
 from tarn.sources.change_log import read_change_log
+from tarn.storage.lake import LAYERS
 
 RUNS = {"cold-start": runs.cold_start, "incremental": runs.incremental_run, "full": runs.full_reload}
 
@@ -44,9 +57,7 @@ def silver_incremental(call: Call) -> None:
     args = call.args
     rules = MergeRules(args.update_columns, args.only_newer, args.settle_ties)
     living = call.source.read(call.spec) if args.delete_missing else None
-    merged = silver.load_incremental(
-        call.lake, call.spec, call.history, rules, living=living, strict=args.strict, feed=args.feed, new_only=args.new_only
-    )
+    merged = silver.load_incremental(call.lake, call.spec, call.history, rules, living=living, **_merge_options(call))
     print(", ".join(f"{count} {name.replace('_', ' ')}" for name, count in vars(silver.merge_counts(merged)).items()))
 
 
@@ -61,27 +72,26 @@ def run(call: Call) -> None:
     args, loads = call.args, RUNS[call.args.kind](call.specs)
     if args.summary and args.kind == "full":
         raise LakeError("--summary describes incremental loads, and a full reload has none")
-    planned = runs.Run(call.lake, call.source, loads, args.run_id, args.strict, args.feed, args.new_only)
+    planned = runs.Run(call.lake, call.source, loads, args.run_id, **_merge_options(call))
     published = planned.execute(args.tables_at_once)
     if args.summary:
-        stack(
-            labelled(run_summary(call.source.read(spec), published, spec), source_table=spec.name) for spec in call.specs
-        ).show(len(call.specs), truncate=False)
+        summaries = {spec.name: run_summary(call.source.read(spec), published, spec) for spec in call.specs}
+        stack(labelled(row, source_table=name) for name, row in summaries.items()).show(len(summaries), truncate=False)
 
 
 def backfill(call: Call) -> None:
     """Catch up missed Bronze loads from an earlier extract and the change log."""
-    log = read_change_log(call.spark, call.required("changes"), [call.spec])
+    log = read_change_log(call.spark, call.args.changes, [call.spec])
     appended = replay.backfill(call.lake, call.spec, call.source, log, call.args.at)
     appended.groupBy("load_time").count().orderBy("load_time").show(len(call.args.at))
 
 
 def rehearse(call: Call) -> None:
     """Load an empty lake, add the logged inserts to the source, load again and count what arrived."""
-    log = read_change_log(call.spark, call.required("changes"), call.specs)
+    log = read_change_log(call.spark, call.args.changes, call.specs)
     gained = replay.rehearse_inserts(call.lake, call.source, log, call.specs)
     counts = stack(labelled(rows.groupBy("layer").count(), source_table=name) for name, rows in gained.items())
-    counts.show(len(runs.LAYERS) * len(gained))
+    counts.show(len(LAYERS) * len(gained))
 
 
 def preview(call: Call) -> None:
@@ -99,6 +109,10 @@ def _merging(parser: ArgumentParser) -> None:
     parser.add_argument("--new-only", action="store_true", help="merge only what Bronze gained since the last load")
 
 
+def _merge_options(call: Call) -> dict[str, bool]:
+    return {"strict": call.args.strict, "feed": call.args.feed, "new_only": call.args.new_only}
+
+
 def add_commands(commands) -> None:
     kind = add_command(commands, "bronze-full", bronze_full, lake, table, source).add_mutually_exclusive_group()
     kind.add_argument("--max-rows", type=positive, help="trial load: take only this many rows")
@@ -113,14 +127,13 @@ def add_commands(commands) -> None:
 
     add_command(commands, "silver-full", silver_full, lake, table, history, _ties)
 
-    shared = (lake, table, history, source, _ties, _merging)
+    shared = (lake, table, history, optional(source), _ties, _merging)
     parser = add_command(commands, "silver-incremental", silver_incremental, *shared)
     parser.add_argument("--only-newer", action="store_true", help="update a row only from a later version")
     parser.add_argument("--update-columns", nargs="+", metavar="COLUMN", help="update only these columns")
     parser.add_argument("--delete-missing", action="store_true", help="delete the keys that the source lacks")
 
-    parser = add_command(commands, "load", load, lake, table, source)
-    parser.add_argument("--layer", choices=runs.LAYERS, required=True)
+    parser = add_command(commands, "load", load, lake, table, optional(source), layer)
     parser.add_argument("--mode", choices=runs.MODES, required=True)
 
     parser = add_command(commands, "run", run, lake, tables, source, _merging)

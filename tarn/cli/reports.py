@@ -8,11 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tarn.cli import arguments
-from tarn.cli.arguments import Call
+from tarn.cli.arguments import Call, add_command, changes, lake, optional, positive, source, table
 from tarn.operators.versions import rows_as_of
-from tarn.reports import customers, estimates, history, identity, loads, profiles, territories
+from tarn.reports import change_log, customers, estimates, history, identity, loads, profiles, territories
+from tarn.sources.change_log import read_change_log
 from tarn.spec import TableSpec
+from tarn.storage.lake import LAYERS
 from tarn.storage.scratch import Scratch
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 
@@ -27,11 +28,21 @@ class Inputs(Call):
         spec = spec or self.spec
         if layer == "source":
             return self.source.read(spec)
-        return (self.lake.bronze(spec) if layer == "bronze" else self.lake.silver(spec)).read().select(spec.columns)
+        return self.lake.layer(layer, spec).read().select(spec.columns)
 
     def read_all(self, layer: str) -> list[DataFrame]:
         return [self.read(layer, spec) for spec in TABLES]
 
+    @property
+    def layers(self) -> dict[str, DataFrame]:
+        """Both layers of the table, and its source if one is given."""
+        names = ("source", *LAYERS) if self.args.source or self.args.database else LAYERS
+        return {name: self.read(name) for name in names}
+
+    @property
+    def log(self) -> DataFrame:
+        return read_change_log(self.spark, self.required("changes"), [self.spec])
+
     @property
     def tracked(self) -> list[str]:
         return self.args.columns or [name for name in self.spec.values if name not in (self.spec.version, "rowguid")]
@@ -45,8 +56,10 @@ TABLE_REPORTS: dict[str, Report] = {
     "merge-conflicts": lambda on: loads.merge_conflicts(on.read("bronze"), on.read("silver"), on.spec),
     "freshness": lambda on: loads.freshness(on.read("bronze"), on.read("silver"), on.spec),
     "reconciliation": lambda on: loads.reconcile(on.read("source"), on.read("silver"), on.spec),
-    "partition-counts": lambda on: profiles.partition_counts(on.read(on.args.layer), on.spec),
-    "key-quality": lambda on: profiles.key_quality(on.read(on.args.layer), on.spec),
+    "suspect-changes": lambda on: change_log.suspect_changes(on.read("source"), on.log, on.spec),
+    "schedule-coverage": lambda on: change_log.schedule_coverage(on.log, on.spec),
+    "partition-counts": lambda on: profiles.partition_counts(on.layers, on.spec),
+    "key-quality": lambda on: profiles.key_quality(on.layers, on.spec),
     "column-profile": lambda on: profiles.column_profile(on.read(on.args.layer)),
     "hot-keys": lambda on: estimates.hot_keys(on.read(on.args.layer), on.args.columns or on.spec.keys),
     "cardinality": lambda on: estimates.history_cardinality(on.read(on.args.layer), on.spec),
@@ -83,12 +96,12 @@ def report(call: Call) -> None:
 
 
 def add_commands(commands) -> None:
-    parser = arguments.add_command(commands, "report", report, arguments.lake, arguments.table, arguments.source)
+    parser = add_command(commands, "report", report, lake, optional(table), optional(source), optional(changes))
     choices = f"{', '.join(CUSTOMER_REPORTS)}; or, with --table: {', '.join(TABLE_REPORTS)}"
     parser.add_argument("name", choices=list(REPORTS), metavar="REPORT", help=choices)
     parser.add_argument("--layer", choices=("source", "bronze", "silver"), default="bronze", help="what to profile")
     parser.add_argument("--columns", nargs="+", metavar="COLUMN", help="the columns to track or to search for hot keys")
     parser.add_argument("--at", nargs="+", type=datetime.fromisoformat, metavar="TIME", help="the moments for as-of")
-    parser.add_argument("--rows", type=arguments.positive, default=50, help="how many rows to show")
+    parser.add_argument("--rows", type=positive, default=50, help="how many rows to show")
     parser.add_argument("--publish", metavar="NAME", help="replace the derived table of this name")
     parser.add_argument("--partition-by", metavar="COLUMN", help="partition the published table")

@@ -42,12 +42,12 @@ def stream_counts(call: Call) -> None:
 
 def stream_signups(call: Call) -> None:
     """Append each complete sign-up to a Parquet folder."""
-    busy = signups.busy_ids(read_change_log(call.spark, call.required("changes")))
+    busy = signups.busy_ids(read_change_log(call.spark, call.args.changes))
     signups.start(_log(call), call.args.output, _progress(call), busy).awaitTermination()
 
 
 def _log(call: Call, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
-    return stream_change_log(call.spark, call.required("changes"), specs)
+    return stream_change_log(call.spark, call.args.changes, specs)
 
 
 def _progress(call: Call) -> Progress:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tarn.cli.arguments import Call, add_command, lake, positive, source, table
-from tarn.plans import compaction, maintenance
+from tarn.cli.arguments import Call, add_command, lake, layer, positive, source, table
+from tarn.plans import compaction, dimension, maintenance, transfer
 
 MEGABYTE = 2**20
 
@@ -13,9 +13,19 @@ MEGABYTE = 2**20
 def show(call: Call) -> None:
     """Count and preview everything that the lake stores for a table."""
     for stored in call.lake.existing_tables(call.spec):
-        state = stored.current()
-        print(f"{stored.path}: version {state.version}, {state.read().count()} rows")
-        state.read().show(call.args.rows)
+        snapshot = stored.current()
+        print(f"{stored.path}: version {snapshot.version}, {snapshot.read().count()} rows")
+        snapshot.read().show(call.args.rows)
+
+
+def restore(call: Call) -> None:
+    """Replace a table with the rows of a plain Parquet folder."""
+    transfer.restore(call.lake, call.args.layer, call.spec, call.args.folder)
+
+
+def export(call: Call) -> None:
+    """Copy a table's rows to a new plain Parquet folder."""
+    transfer.export(call.lake, call.args.layer, call.spec, call.args.folder)
 
 
 def compact(call: Call) -> None:
@@ -28,6 +38,16 @@ def archive(call: Call) -> None:
     maintenance.archive_superseded(call.lake, call.spec, call.args.cutoff)
 
 
+def repair(call: Call) -> None:
+    """Append to a table's history the versions that only Silver still holds."""
+    print(f"appended {maintenance.repair_history(call.lake, call.spec).added().read().count()} rows")
+
+
+def refresh_dimension(call: Call) -> None:
+    """Bring the customer dimension up to date with Silver."""
+    print(dimension.refresh(call.lake).table.path)
+
+
 def purge(call: Call) -> None:
     """Erase the customers that the source has deleted, with their history and links."""
     print(f"erased {maintenance.purge_deleted_customers(call.lake, call.source).count()} customers")
@@ -49,5 +69,9 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "archive", archive, lake, table)
     parser.add_argument("--cutoff", required=True, type=datetime.fromisoformat, metavar="TIME")
 
+    add_command(commands, "restore", restore, lake, table, layer).add_argument("folder")
+    add_command(commands, "export", export, lake, table, layer).add_argument("folder")
+    add_command(commands, "repair", repair, lake, table)
+    add_command(commands, "dimension", refresh_dimension, lake)
     add_command(commands, "purge", purge, lake, source)
     add_command(commands, "leftovers", leftovers, lake)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """All rows of all frames, with columns matched by name. With `fill_missing`, a column a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
+def row_per_name(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """One row for each name. Added to an aggregate's input, it makes a group appear that has no other rows."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """The rows with constant text columns in front."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
+
+
+def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With `fill_missing`, a column a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
+
+
+def stack_named(column: str, frames: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
+    """The columns to `keep` of all frames, behind a column that names each row's frame.
+
+    Aggregating this compares tables in one shuffle that no hot key can unbalance, where a join would take two.
+    """
+    return stack(rows.select(F.lit(name).alias(column), *keep) for name, rows in frames.items())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition is."""
     return reduce(operator.and_, conditions)
 
 
@@ -24,6 +25,11 @@ def fields_of(struct: str, columns: Sequence[str]) -> list[Column]:
     return [F.col(f"{struct}.{name}").alias(name) for name in columns]
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def differs(left: Column, right: Column) -> Column:
     """Inequality under which null equals null. Structs compare field by field."""
     return ~left.eqNullSafe(right)

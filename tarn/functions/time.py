@@ -22,7 +22,13 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("interval second").cast("bigint")
 
 
+def seconds_since_1970(moment: Column) -> Column:
+    """A timestamp as a number, from which periods of any length can be cut."""
+    return seconds_between(wall_clock(datetime(1970, 1, 1)), moment)
+
+
 def start_of_hour(moment: Column) -> Column:
+    """The timestamp rounded down to the hour."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 

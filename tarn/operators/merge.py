@@ -142,7 +142,9 @@ def plan_merge(
     action, is_tied = F.col("_action"), F.col("_tied")
     is_single_insert, is_tie = (action == INSERT) & ~is_tied, action.isin(INSERT, REFUSE) & is_tied
     keys, counts = scratch.keep_and_measure(
-        decide_keys(stored, history, spec, rules, living, earlier),
+        _summarise_keys(stored, history, spec, rules, living, earlier).select(
+            *spec.keys, _action(spec, rules).alias("_action"), "_offer", "_tied", "_stored"
+        ),
         only=action != MATCH,
         inserted_rows=F.count_if(is_single_insert),
         matched_rows=or_zero(F.sum(F.when(action.isin(UPDATE, MATCH), F.col("_stored")))),
@@ -167,55 +169,68 @@ def plan_merge(
     return MergePlan(spec, rules, inserted, refused, affected, MergeCounts(**counts))
 
 
-def decide_keys(
+def ambiguous_keys(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys whose update a plain merge refuses, with their candidates' version and their `stored_rows`."""
+    keys = _summarise_keys(stored, usable_rows(history, spec), spec, MergeRules()).where("_tied AND _stored > 0")
+    return keys.select(*spec.keys, F.col("_newest").alias(spec.version), F.col("_stored").alias("stored_rows"))
+
+
+def _summarise_keys(
     stored: DataFrame,
     history: DataFrame,
     spec: TableSpec,
-    rules: MergeRules = MergeRules(),
+    rules: MergeRules,
     living: DataFrame | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """One row for each key, with its `_action`, which is null if the merge has nothing for the key.
+    """One row for each key, with all that a merge needs to know of it.
 
-    `_newest` is the version of its candidates, `_offer` the greatest of them, and `_tied` says whether there
-    are several. `_stored` counts its stored rows.
+    Of the history: the `_newest` version, whether several rows are `_tied` there, and the greatest row as `_offer`.
+    Of the stored rows: their number as `_stored`, their `_least` and `_greatest` values and their `_oldest` version.
 
     Every task reduces its rows to one per key before the only shuffle, so hot keys cost nothing extra.
     """
     version = F.col(spec.version)
     sides = [
-        usable_rows(history, spec).select(*spec.identity, precedence(spec).alias("_offer")),
+        history.select(*spec.identity, precedence(spec).alias("_offer")),
         stored.select(*spec.keys, F.struct(*rules.columns_to_update(spec)).alias("_held"), version.alias("_since")),
     ]
     if earlier is not None:
         sides.append(earlier.select(spec.identity))
     if living is not None:
         sides.append(living.select(*spec.keys, F.lit(True).alias("_alive")))
-    # The numbers only tell rows apart, so it does not matter which a row gets, or gets on a retry: a key has
-    # several candidates exactly if the highest and the lowest number at its newest version differ.
-    rows = stack(sides, fill_missing=True).withColumn("_number", F.monotonically_increasing_id())
-    highest, lowest = (F.max(F.struct(version, (sign * F.col("_number")).alias("_number"))) for sign in (1, -1))
 
-    keys = rows.groupBy(*spec.keys).agg(
-        F.max("_offer").alias("_offer"),
+    # A key is tied exactly if the highest and the lowest row number at its newest version differ. The numbers
+    # only tell rows apart, so it does not matter which one a row gets, or gets when its task is retried.
+    rows = stack(sides, fill_missing=True).withColumn("_number", F.monotonically_increasing_id())
+    highest = F.max(F.struct(version, "_number"))["_number"]
+    lowest = -F.max(F.struct(version, (-F.col("_number")).alias("_number")))["_number"]
+    return rows.groupBy(*spec.keys).agg(
         F.max(version).alias("_newest"),
-        (F.lit(False) if rules.settle_ties else highest["_number"] != -lowest["_number"]).alias("_tied"),
-        (F.lit(True) if living is None else F.count("_alive") > 0).alias("_alive"),
+        (F.lit(False) if rules.settle_ties else highest != lowest).alias("_tied"),
+        F.max("_offer").alias("_offer"),
         F.count("_held").alias("_stored"),
         F.min("_held").alias("_least"),
         F.max("_held").alias("_greatest"),
-        F.min("_since").alias("_since"),
+        F.min("_since").alias("_oldest"),
+        (F.lit(True) if living is None else F.count("_alive") > 0).alias("_alive"),
     )
-    least, greatest, since = F.col("_least"), F.col("_greatest"), F.col("_since")
-    action = (
-        F.when(~F.col("_alive"), F.when(F.col("_stored") > 0, DELETE))
-        .when(F.col("_offer").isNull() | (F.col(f"_offer.{spec.version}") < F.col("_newest")), None)
-        .when(F.col("_stored") == 0, INSERT)
+
+
+def _action(spec: TableSpec, rules: MergeRules) -> Column:
+    """What to do with a key, given its row of `_summarise_keys`; null if the merge has nothing for it."""
+    is_stored = F.col("_stored") > 0
+    has_candidate = F.col("_offer").isNotNull() & (F.col(f"_offer.{spec.version}") == F.col("_newest"))
+    # All stored rows equal the offer exactly if the least and the greatest of them do.
+    least, greatest = (_alters(F.col(held), F.col("_oldest"), spec, rules) for held in ("_least", "_greatest"))
+    return (
+        F.when(~F.col("_alive"), F.when(is_stored, DELETE))
+        .when(~has_candidate, None)
+        .when(~is_stored, INSERT)
         .when(F.col("_tied"), REFUSE)
-        .when(_alters(least, since, spec, rules) | _alters(greatest, since, spec, rules), UPDATE)
+        .when(least | greatest, UPDATE)
         .otherwise(MATCH)
     )
-    return keys.select(*spec.keys, action.alias("_action"), "_newest", "_offer", "_tied", "_stored")
 
 
 def _alters(held: Column, held_version: Column, spec: TableSpec, rules: MergeRules) -> Column:

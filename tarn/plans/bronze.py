@@ -1,6 +1,6 @@
 """Loads from a source into Bronze, the history of row versions.
 
-Each returns the state that it published; `added()` on that state gives the rows that the load wrote.
+Each returns the snapshot that it published, whose `added()` gives the rows that the load wrote.
 """
 
 from __future__ import annotations

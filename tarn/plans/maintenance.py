@@ -1,4 +1,4 @@
-"""Jobs that keep Bronze bounded and erase what must not be kept."""
+"""Jobs that keep Bronze bounded and complete, and erase what must not be kept."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.frames import labelled, stack
+from tarn.functions.frames import stack_named
 from tarn.operators.joins import with_match, without_match
-from tarn.operators.versions import superseded_rows
+from tarn.operators.versions import missing_versions, superseded_rows
+from tarn.plans.dimension import dimension_table
 from tarn.plans.rewrite import replace_rows
 from tarn.session import run_each
 from tarn.sources import Source
@@ -35,13 +36,24 @@ def archive_superseded(lake: Lake, spec: TableSpec, cutoff: datetime) -> tuple[S
         return replace_rows(bronze, spec.identity, removed=expired.select(spec.identity).distinct()), archive
 
 
+def repair_history(lake: Lake, spec: TableSpec) -> Snapshot:
+    """Append to Bronze, once each, the versions that only Silver still holds, as after a restore from backup.
+
+    Without them the next plain merge would move those rows back in time, and a full Silver load would lose keys.
+    """
+    bronze, archive = lake.bronze(spec).current(), lake.archive(spec).current(missing_ok=True)
+    known = bronze.read().select(spec.identity).union(archive.read().select(spec.identity))
+    lost = missing_versions(lake.silver(spec).read().select(spec.columns), known, spec).distinct()
+    return bronze.publish(add=bronze.table.stage(lost, "repair"))
+
+
 def purge_deleted_customers(lake: Lake, source: Source) -> DataFrame:
     """Erase the customers that the source no longer has, with their history and links.
 
     Returns the erasure record: for each customer, the rows removed from each of the four main tables.
     The record is published before any row goes, and a purge that stopped is finished from it by the next
-    call. Archives, mirrors, quarantines, conflict outputs and change feeds are cleared too. The old files
-    are physically gone once each table's `leftovers` have been deleted.
+    call. Their archives, mirrors, quarantines, conflict outputs and change feeds are cleared too, and so is the
+    customer dimension. The old files are physically gone once each table's `leftovers` have been deleted.
     """
     found = _deleted_customers(lake, source)
     records = StoredTable(lake.spark, lake.path("erasures", CUSTOMER.name), found.schema).current(missing_ok=True)
@@ -50,8 +62,9 @@ def purge_deleted_customers(lake: Lake, source: Source) -> DataFrame:
         purge = f"purge{records.version}"
         records = records.publish(add=records.table.stage(found, purge), marks={"unfinished": purge})
     erased = records.written_by(purge).read()
-    tables = [table.current() for spec in (CUSTOMER, CUSTOMER_ADDRESS) for table in lake.existing_tables(spec)]
-    run_each(lake.spark, lambda table: replace_rows(table, CUSTOMER.keys, erased), tables, at_once=len(tables))
+    tables = [*lake.existing_tables(CUSTOMER), *lake.existing_tables(CUSTOMER_ADDRESS), dimension_table(lake)]
+    snapshots = [table.current() for table in tables if table.exists()]
+    run_each(lake.spark, lambda before: replace_rows(before, CUSTOMER.keys, erased), snapshots, at_once=len(snapshots))
     records.publish(marks={"unfinished": None})
     return erased
 
@@ -66,7 +79,7 @@ def _deleted_customers(lake: Lake, source: Source) -> DataFrame:
         "source_rows": source.read(CUSTOMER),
     }
     return (
-        stack(labelled(rows.select("customerid"), found_in=name) for name, rows in tables.items())
+        stack_named("found_in", tables, CUSTOMER.keys)
         .where(F.col("customerid").isNotNull())
         .groupBy("customerid")
         .agg(*[F.count_if(F.col("found_in") == name).alias(name) for name in tables])

@@ -1,12 +1,13 @@
 """Loads from Bronze into Silver, the current rows of each key.
 
 Both loads read the lake's Bronze table unless they are handed another `history`, such as a plain Parquet
-folder that some other job maintains. Each returns the state that it published.
+folder that some other job maintains. Each returns the snapshot that it published.
 """
 
 from __future__ import annotations
 
 from dataclasses import asdict
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def load_incremental(
 
 
 def merge_counts(merged: Snapshot) -> MergeCounts:
-    """What the merge did that published this state."""
+    """What the merge did that published this snapshot."""
     return MergeCounts(**merged.own_mark("merge"))
 
 
@@ -93,13 +94,22 @@ def read_change_feed(lake: Lake, spec: TableSpec, after_version: int = 0) -> Dat
     return feed.where(F.col("silver_version").between(after_version + 1, finished))
 
 
+def feed_is_complete(silver: Snapshot, after_version: int) -> bool:
+    """Whether the change feed has all that changed from a version up to this snapshot.
+
+    It has not after a full load, a purge, a stream or a merge without `feed`.
+    """
+    snapshots = map(silver.table.at, range(after_version, silver.version + 1))
+    return all(after.own_mark("feed") or after.entries == before.entries for before, after in pairwise(snapshots))
+
+
 def _caught_up(bronze: Snapshot, rules: MergeRules) -> Marks:
-    """A mark saying that Silver has taken in this state of Bronze by these rules."""
+    """A mark saying that Silver has taken in this snapshot of Bronze by these rules."""
     return {"bronze_version": bronze.version, "rules": repr(rules)}
 
 
 def _already_merged(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> Snapshot | None:
-    """The state of Bronze that Silver has taken in, provided that since then Bronze has only been appended to."""
+    """The snapshot of Bronze that Silver has taken in, provided that since then Bronze has only been appended to."""
     mark = silver.own_mark("caught_up")
     if mark is None or mark["rules"] != repr(rules):
         return None
@@ -109,7 +119,8 @@ def _already_merged(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> Sn
 
 def _record_conflicts(conflicts: StoredTable, plan: MergePlan, strict: bool) -> None:
     refused_rows, earlier = plan.counts.refused_rows, conflicts.current(missing_ok=True)
-    earlier.publish(add=conflicts.stage(plan.refused, "merge", rebalance=False) if refused_rows else None, drop=earlier)
+    staged = conflicts.stage(plan.refused, "merge", rebalance=False) if refused_rows else None
+    earlier.publish(add=staged, drop=earlier)
     if strict and refused_rows:
         raise MergeConflictError(f"{refused_rows} candidate rows are tied for a stored key; see {conflicts.path}")
 

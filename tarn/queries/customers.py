@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.plans import dimension, silver
 from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.reports import customers, identity, territories
+from tarn.session import run_each
+from tarn.spec import TableSpec
 from tarn.storage.scratch import Scratch
-from tarn.tables import ADDRESS, ADDRESS_FIELDS, CUSTOMER, CUSTOMER_ADDRESS
+from tarn.tables import ADDRESS, ADDRESS_FIELDS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 
 _CURRENT_ADDRESSES_SQL = sql.greatest("silver_address", ADDRESS, ADDRESS.keys)
 
@@ -16,17 +21,37 @@ _CURRENT_ADDRESSES_SQL = sql.greatest("silver_address", ADDRESS, ADDRESS.keys)
 def customer_address_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer with each of its addresses, published as a table and read back."""
     data = Exports(spark, data_dir)
-    dimension = customers.customer_dimension(*data.read_all("silver"))
-    return data.trial_lake().publish("customer_dimension", dimension, CUSTOMER.partition).read()
+    rows = customers.customer_dimension(*data.read_all("silver"))
+    return dimension.dimension_table(data.trial_lake()).replace(rows).read()
 
 
-CUSTOMER_ADDRESS_DIMENSION_SQL = f"""
-SELECT customerid, addressid, territoryid, accountnumber, customertype, addresstypeid, {sql.listed(ADDRESS_FIELDS)},
-       greatest(c.modifieddate, l.modifieddate, a.modifieddate) AS last_modified
-FROM {sql.greatest("silver_customer", CUSTOMER, CUSTOMER.keys)} c
-LEFT JOIN {sql.greatest("silver_customeraddress", CUSTOMER_ADDRESS, CUSTOMER_ADDRESS.keys)} l USING (customerid)
-LEFT JOIN {_CURRENT_ADDRESSES_SQL} a USING (addressid)
-"""
+def _dimension_sql(silver_of: Callable[[TableSpec], str]) -> str:
+    customer, link, address = (sql.greatest(silver_of(spec), spec, spec.keys) for spec in TABLES)
+    return f"""
+    SELECT customerid, addressid, territoryid, accountnumber, customertype, addresstypeid, {sql.listed(ADDRESS_FIELDS)},
+           greatest(c.modifieddate, l.modifieddate, a.modifieddate) AS last_modified
+    FROM {customer} c LEFT JOIN {link} l USING (customerid) LEFT JOIN {address} a USING (addressid)"""
+
+
+CUSTOMER_ADDRESS_DIMENSION_SQL = _dimension_sql(lambda spec: f"silver_{spec.name}")
+
+
+def customer_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension after it was built, the three Silver tables were merged, and their change feeds were applied."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake(silver=TABLES)
+
+    def merge(spec: TableSpec) -> None:
+        silver.load_incremental(lake, spec, data.read("bronze", spec), feed=True)
+
+    dimension.rebuild(lake)
+    run_each(spark, merge, TABLES, at_once=len(TABLES))
+    return dimension.refresh(lake).read()
+
+
+CUSTOMER_DIMENSION_REFRESH_SQL = _dimension_sql(
+    lambda spec: sql.merged(f"silver_{spec.name}", sql.latest(f"bronze_{spec.name}", spec), spec)
+)
 
 
 def customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

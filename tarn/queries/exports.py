@@ -75,6 +75,11 @@ def id_columns(spec: TableSpec) -> list[Column]:
     ]
 
 
+def with_id_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows with `id_columns` in front, in place of the table's own key."""
+    return rows.select(*id_columns(spec), *rows.drop(*spec.keys).columns)
+
+
 def common_columns(spec: TableSpec) -> list[Column]:
     """The columns that the rows of all three tables can be listed under."""
     return [*id_columns(spec), F.col(spec.partition).alias("partition_value"), F.col("rowguid"), F.col(spec.version)]

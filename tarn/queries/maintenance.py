@@ -1,4 +1,4 @@
-"""The jobs that bound and clear the lake."""
+"""The jobs that bound, repair and clear the lake."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.frames import stack
 from tarn.plans import maintenance
+from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
@@ -32,6 +33,17 @@ FROM bronze_address b
 """
 
 
+def bronze_repair_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link versions that Bronze had lost and a repair took back from Silver."""
+    lake = Exports(spark, data_dir).trial_lake(bronze=[CUSTOMER_ADDRESS], silver=[CUSTOMER_ADDRESS])
+    return maintenance.repair_history(lake, CUSTOMER_ADDRESS).added().read()
+
+
+BRONZE_REPAIR_FROM_SILVER_SQL = f"""
+SELECT DISTINCT * FROM {sql.missing("silver_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS)}
+"""
+
+
 def purge_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The erasure record of a purge: each customer that the source has deleted, and the rows removed."""
     data, specs = Exports(spark, data_dir), (CUSTOMER, CUSTOMER_ADDRESS)

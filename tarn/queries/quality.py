@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.functions.frames import labelled, stack
 from tarn.queries import sql
-from tarn.queries.exports import Exports, for_each_table, id_columns
-from tarn.reports import loads, profiles
+from tarn.queries.exports import Exports, for_each_table, with_id_columns
+from tarn.reports import change_log, loads, profiles
 from tarn.spec import TableSpec
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 
 EXPORTED_LAYERS = ("src", "bronze", "silver")
 
 
-def _for_each_export(data: Exports, report: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    return stack(
-        labelled(report(data.read(layer, spec), spec), layer=layer, source_table=spec.name)
-        for layer in EXPORTED_LAYERS
-        for spec in TABLES
-    )
+def _for_each_export(data: Exports, report: Callable[[Mapping[str, DataFrame], TableSpec], DataFrame]) -> DataFrame:
+    rows = for_each_table(lambda spec: report({layer: data.read(layer, spec) for layer in EXPORTED_LAYERS}, spec))
+    return rows.select("layer", *rows.drop("layer").columns)
 
 
 def _for_each_export_sql(select: Callable[[str, TableSpec], str]) -> str:
@@ -54,8 +50,7 @@ def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
 
     def conflicts(spec: TableSpec) -> DataFrame:
-        found = loads.merge_conflicts(data.read("bronze", spec), data.read("silver", spec), spec)
-        return found.select(*id_columns(spec), *found.drop(*spec.keys).columns)
+        return with_id_columns(loads.merge_conflicts(data.read("bronze", spec), data.read("silver", spec), spec), spec)
 
     return for_each_table(conflicts)
 
@@ -189,3 +184,58 @@ def _column_profile_sql(spec: TableSpec) -> str:
 
 
 SOURCE_COLUMN_PROFILE_SQL = sql.for_each_table(_column_profile_sql)
+
+
+def suspect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged changes that reveal a gap in the log, or that loads by modification date would not pick up."""
+    data = Exports(spark, data_dir)
+
+    def suspects(spec: TableSpec) -> DataFrame:
+        return with_id_columns(change_log.suspect_changes(data.read("src", spec), data.change_log(), spec), spec)
+
+    return for_each_table(suspects)
+
+
+def _suspect_changes_sql(spec: TableSpec) -> str:
+    keys = sql.listed(spec.keys)
+    return f"""
+    WITH states AS (
+        SELECT {keys}, change_id, change_type, modifieddate FROM {sql.logged(spec, sql.filled(spec.keys))}
+        UNION ALL
+        SELECT {keys}, NULL, 'extract', max(modifieddate) FROM src_{spec.name} GROUP BY {keys}
+    ), followed AS (
+        SELECT *, lag(change_type, 1, 'delete') OVER w <> 'delete' AS lived, lag(modifieddate) OVER w AS previous
+        FROM states WINDOW w AS (PARTITION BY {keys} ORDER BY change_id NULLS FIRST)
+    )
+    SELECT {sql.id_columns(spec)}, change_id, change_type, modifieddate, previous AS previous_version,
+           CASE WHEN change_type = 'insert' AND lived THEN 'key_exists'
+                WHEN change_type <> 'insert' AND NOT lived THEN 'key_missing'
+                WHEN change_type = 'delete' THEN NULL
+                WHEN modifieddate IS NULL THEN 'undated'
+                WHEN modifieddate = previous THEN 'same_version'
+                WHEN modifieddate < previous THEN 'older_version' END AS finding
+    FROM followed WHERE change_id IS NOT NULL AND finding IS NOT NULL"""
+
+
+SUSPECT_CHANGES_SQL = sql.for_each_table(_suspect_changes_sql)
+
+
+def load_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged writes to each table an hourly, a daily and a weekly load would miss."""
+    data = Exports(spark, data_dir)
+    return for_each_table(lambda spec: change_log.schedule_coverage(data.change_log(), spec))
+
+
+def _schedule_coverage_sql(spec: TableSpec) -> str:
+    return f"""
+    SELECT every_hours, count(*) FILTER (is_write) AS write_count,
+           count(*) FILTER (is_write AND change_id < last_id) AS missed_count
+    FROM (
+        SELECT *, change_type <> 'delete' AS is_write, max(change_id) OVER (
+            PARTITION BY {sql.listed(spec.keys)}, every_hours, floor(epoch(committed_at) / 3600 / every_hours)
+        ) AS last_id
+        FROM (SELECT *, unnest([1, 24, 168]) AS every_hours FROM {sql.logged(spec, sql.filled(spec.keys))})
+    ) GROUP BY every_hours"""
+
+
+LOAD_SCHEDULE_COVERAGE_SQL = sql.for_each_table(_schedule_coverage_sql)

@@ -13,7 +13,7 @@ from tarn.plans.replay import rehearse_inserts
 from tarn.plans.runs import Run
 from tarn.queries import sql
 from tarn.queries.exports import Exports, common_columns, for_each_table
-from tarn.reports.loads import compare_partitions, run_summary
+from tarn.reports.outcomes import compare_partitions, run_summary
 from tarn.sources.files import FileSource
 from tarn.spec import TableSpec
 from tarn.storage.lake import LAYERS, Lake

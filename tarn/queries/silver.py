@@ -10,7 +10,7 @@ from tarn.operators.merge import MergeRules
 from tarn.plans import silver
 from tarn.queries import sql
 from tarn.queries.exports import Exports
-from tarn.reports.loads import partition_outcomes
+from tarn.reports.outcomes import partition_outcomes
 from tarn.spec import TableSpec
 from tarn.storage.table import Snapshot
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS

@@ -1 +1 @@
-"""Questions asked of the source and the layers. Reports take DataFrames and change no table."""
+"""Questions asked of the source and the layers. A report returns a DataFrame and changes no table."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.frames import row_per_name
+from tarn.functions.rows import or_zero
 from tarn.operators.joins import look_up, without_match
 from tarn.operators.versions import one_row_per_key
 from tarn.tables import ADDRESS, ADDRESS_FIELDS, CUSTOMER, CUSTOMER_ADDRESS
@@ -48,12 +50,11 @@ def customers_by_region(customers: DataFrame, links: DataFrame, addresses: DataF
         F.count_distinct("customerid").alias("customer_count"),
         F.count_distinct("addressid").alias("address_count"),
     )
-    # A rollup of no rows has no total, so one of zero is added in.
-    zero = links.sparkSession.range(1).selectExpr("'total' AS grain", "0L AS customer_count", "0L AS address_count")
+    # A rollup of no rows has no total.
     return (
-        counts.unionByName(zero, allowMissingColumns=True)
+        counts.unionByName(row_per_name(links.sparkSession, "grain", ["total"]), allowMissingColumns=True)
         .groupBy("grain", "territoryid", "stateprovinceid")
-        .agg(F.sum("customer_count").alias("customer_count"), F.sum("address_count").alias("address_count"))
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in ("customer_count", "address_count")])
     )
 
 

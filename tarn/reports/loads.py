@@ -1,22 +1,17 @@
-"""What a load would do, what it did, and what it cannot see."""
+"""What a load would do, and what it cannot see."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.frames import labelled, stack
+from tarn.functions.frames import stack_named
 from tarn.functions.rows import filled
 from tarn.functions.time import seconds_between
 from tarn.operators.joins import look_up
-from tarn.operators.merge import decide_keys
+from tarn.operators.merge import ambiguous_keys
 from tarn.operators.versions import missing_content, missing_versions, newest_version, usable_rows
-from tarn.plans.runs import incremental_run
-from tarn.plans.silver import merge_counts
 from tarn.spec import TableSpec
-from tarn.storage.table import Snapshot
 
 
 def pending_versions(source: DataFrame, bronze: DataFrame, spec: TableSpec) -> DataFrame:
@@ -48,15 +43,13 @@ def silent_edits(source: DataFrame, bronze: DataFrame, spec: TableSpec) -> DataF
 
 def merge_conflicts(bronze: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored keys whose update a merge would refuse, with their numbers of candidates and stored rows."""
-    keys = decide_keys(silver, bronze, spec).where("_tied AND _stored > 0")
-    ambiguous = keys.select(*spec.keys, F.col("_newest").alias(spec.version), "_stored")
     return (
-        look_up(bronze, ambiguous, spec.identity)
+        look_up(bronze, ambiguous_keys(silver, bronze, spec), spec.identity)
         .groupBy(spec.identity)
         .agg(
             F.count("*").alias("candidate_rows"),
             F.count_distinct(F.struct(*spec.values)).alias("distinct_rows"),
-            F.max("_stored").alias("stored_rows"),
+            F.max("stored_rows").alias("stored_rows"),
         )
     )
 
@@ -65,7 +58,7 @@ def reconcile(source: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFram
     """The keys whose sets of distinct rows differ between the source and Silver."""
     sides = {"source": source.where(filled(spec.keys)), "silver": silver}
     rows = (
-        stack(labelled(frame.select(spec.columns), _side=side) for side, frame in sides.items())
+        stack_named("_side", sides, spec.columns)
         .groupBy(spec.columns)
         .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in sides])
     )
@@ -87,7 +80,8 @@ def freshness(bronze: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFram
     """
     sides = {"_bronze": bronze, "_silver": silver}
     newest = (
-        stack(labelled(usable_rows(rows, spec), _side=side) for side, rows in sides.items())
+        stack_named("_side", sides, spec.identity)
+        .where(filled(spec.identity))
         .groupBy(*spec.keys)
         .agg(*[F.max(F.when(F.col("_side") == side, F.col(spec.version))).alias(side) for side in sides])
     )
@@ -102,60 +96,3 @@ def freshness(bronze: DataFrame, silver: DataFrame, spec: TableSpec) -> DataFram
     return newest.groupBy(finding.alias("finding")).agg(
         F.count("*").alias("key_count"), F.max(F.abs(seconds_between(in_silver, in_bronze))).alias("max_gap_seconds")
     )
-
-
-def run_summary(source: DataFrame, published: Mapping[str, Snapshot], spec: TableSpec) -> DataFrame:
-    """One row of counts for a table's two incremental loads, from the states that a run `published`.
-
-    `updated_rows` counts the stored rows that matched a single candidate, whether or not a value changed.
-    """
-    bronze, silver = (published[load.name] for load in incremental_run([spec]))
-    sizes = {
-        "source_rows": source,
-        "bronze_before": bronze.previous().read(),
-        "appended_rows": bronze.added().read(),
-        "bronze_after": bronze.read(),
-        "silver_before": silver.previous().read(),
-        "silver_after": silver.read(),
-    }
-    merge = merge_counts(silver)
-    rows = stack(rows.select(F.lit(name).alias("_figure")) for name, rows in sizes.items())
-    return rows.agg(*[F.count_if(F.col("_figure") == name).alias(name) for name in sizes]).select(
-        "source_rows",
-        "bronze_before",
-        "appended_rows",
-        "bronze_after",
-        "silver_before",
-        F.lit(merge.inserted_rows).cast("bigint").alias("inserted_rows"),
-        F.lit(merge.matched_rows).cast("bigint").alias("updated_rows"),
-        F.lit(merge.conflict_keys).cast("bigint").alias("conflict_keys"),
-        "silver_after",
-    )
-
-
-def compare_partitions(after: Snapshot, spec: TableSpec) -> DataFrame:
-    """Each partition's rows before and after a state was published, and its newest version afterwards."""
-    rows = stack(
-        state.read().select(spec.columns).withColumn("_after", F.lit(is_after))
-        for state, is_after in ((after.previous(), False), (after, True))
-    )
-    return rows.groupBy(spec.partition).agg(
-        F.count_if(~F.col("_after")).alias("rows_before"),
-        F.count_if("_after").alias("rows_after"),
-        F.max(F.when(F.col("_after"), F.col(spec.version))).alias("newest_after"),
-    )
-
-
-def partition_outcomes(after: Snapshot, spec: TableSpec) -> DataFrame:
-    """What publishing a state did to the files of each partition.
-
-    The `outcome` is `created`, `removed`, `rewritten` or `untouched`.
-    """
-    touched = after.added().partitions() | after.previous().without(after).partitions()
-    outcome = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_after") == 0, "removed")
-        .when(after.table.partition_label().isin(sorted(touched)), "rewritten")
-        .otherwise("untouched")
-    )
-    return compare_partitions(after, spec).drop("newest_after").withColumn("outcome", outcome)

@@ -1,35 +1,45 @@
-"""Exact profiles of one table in any layer."""
+"""Exact profiles of a table. Those that take `layers` compare its copies, given by name, in a single plan."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from tarn.functions.rows import filled, or_zero
+from tarn.functions.frames import row_per_name, stack_named
+from tarn.functions.rows import filled, named, or_zero
 from tarn.spec import TableSpec
 
 
-def partition_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows, whole keys and the span of versions in each partition."""
-    return rows.groupBy(F.col(spec.partition).alias("partition_value")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(*spec.keys).alias("key_count"),
-        F.min(spec.version).alias("oldest"),
-        F.max(spec.version).alias("newest"),
+def partition_counts(layers: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
+    """Rows, whole keys and the span of versions in each partition of each layer."""
+    return (
+        stack_named("layer", layers, spec.columns)
+        .groupBy("layer", F.col(spec.partition).alias("partition_value"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*spec.keys).alias("key_count"),
+            F.min(spec.version).alias("oldest"),
+            F.max(spec.version).alias("newest"),
+        )
     )
 
 
-def key_quality(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row that tests what the loads assume: key and version are filled, and identify one row.
+def key_quality(layers: Mapping[str, DataFrame], spec: TableSpec) -> DataFrame:
+    """One row per layer that tests what the loads assume: key and version are filled, and identify one row.
 
     A single scan is rolled up from distinct rows to versions to keys.
     """
-    has_key, usable = filled(spec.keys), filled(spec.identity)
-    distinct_rows = rows.groupBy(spec.columns).agg(F.count("*").alias("_rows"))
-    versions = distinct_rows.groupBy(spec.identity).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_variants"))
-    size, variants = F.col("_rows"), F.col("_variants")
-    per_key = {
+    rows = stack_named("layer", layers, spec.columns)
+    distinct_rows = rows.groupBy(rows.columns).agg(F.count("*").alias("_rows"))
+    versions = distinct_rows.groupBy("layer", *spec.identity).agg(
+        F.sum("_rows").alias("_rows"), F.count("*").alias("_variants")
+    )
+
+    has_key, usable, size, variants = filled(spec.keys), filled(spec.identity), F.col("_rows"), F.col("_variants")
+    additive = {
         "row_count": F.sum(size),
         "null_key_rows": F.sum(F.when(~has_key, size)),
         "null_version_rows": F.sum(F.when(has_key & ~usable, size)),
@@ -38,11 +48,13 @@ def key_quality(rows: DataFrame, spec: TableSpec) -> DataFrame:
         "surplus_rows": F.sum(F.when(usable, size - variants)),
         "tied_versions": F.count_if(usable & (variants > 1)),
     }
-    keys = versions.groupBy(*spec.keys).agg(
-        *[figure.alias(name) for name, figure in per_key.items()], F.sum(F.when(usable, size)).alias("_usable_rows")
-    )
-    return keys.agg(
-        *[or_zero(F.sum(name)).alias(name) for name in per_key], or_zero(F.max("_usable_rows")).alias("max_key_rows")
+    keys = versions.groupBy("layer", *spec.keys).agg(*named(additive), F.sum(F.when(usable, size)).alias("_key_rows"))
+
+    totals = {name: or_zero(F.sum(name)) for name in additive}
+    return (
+        keys.unionByName(row_per_name(rows.sparkSession, "layer", layers), allowMissingColumns=True)
+        .groupBy("layer")
+        .agg(*named(totals), or_zero(F.max("_key_rows")).alias("max_key_rows"))
     )
 
 
@@ -64,11 +76,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in names]).alias("_filled"),
         F.coalesce(*[F.length(name) for name in sized], F.lit(None)).cast("bigint").alias("_length"),
     )
-    # The columns of an empty table get their rows too.
-    declared = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     is_value = F.col("_filled")
     return (
-        values.unionByName(declared, allowMissingColumns=True)
+        values.unionByName(row_per_name(rows.sparkSession, "column_name", names), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             or_zero(F.sum("_rows")).alias("row_count"),

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarn.errors import LakeError
+from tarn.functions.rows import named
 from tarn.storage.paths import Location
 
 
@@ -54,5 +55,5 @@ class Scratch:
         The figures are taken in the stage that writes, where Spark counts a retried task once.
         """
         observation = Observation()
-        rows = rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
+        rows = rows.observe(observation, *named(figures))
         return self.keep(rows if only is None else rows.where(only)), observation.get

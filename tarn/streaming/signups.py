@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.rows import filled
-from tarn.functions.time import seconds_between, wall_clock
+from tarn.functions.time import seconds_since_1970
 from tarn.operators.change_log import changes_to
 from tarn.reports.estimates import hot_keys
 from tarn.spec import TableSpec
@@ -89,4 +89,4 @@ def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, busy: Seq
 
 
 def _slot(moment: Column) -> Column:
-    return F.floor(seconds_between(wall_clock(datetime(1970, 1, 1)), moment) / (2 * TOLERANCE.total_seconds()))
+    return F.floor(seconds_since_1970(moment) / (2 * TOLERANCE.total_seconds()))

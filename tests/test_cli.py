@@ -1,6 +1,7 @@
 import json
 import shlex
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
@@ -56,11 +57,26 @@ def test_the_life_of_a_described_table(lake, item, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == lake.bronze(ITEM).leftovers() + lake.silver(ITEM).leftovers()
 
 
+def test_a_history_restored_from_an_old_backup_is_repaired_from_silver(lake, item, tmp_path, capsys):
+    tarn(f"restore {item} --layer bronze {tmp_path}/first")
+    tarn(f"restore {item} --layer silver {tmp_path}/later")
+    tarn(f"repair {item}")
+    assert capsys.readouterr().out == "appended 2 rows\n"
+    tarn(f"export {item} --layer bronze {tmp_path}/backup")
+    assert bag(pq.read_table(tmp_path / "backup")) == bag(FIRST + LATER)
+
+
+def test_a_load_without_a_source_is_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["bronze-full", "--table", "address", "--lake", "anywhere"])
+    assert "--source --database is required" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [
         ("silver-incremental --table address", "run its full load first"),
-        ("bronze-full --table address", "needs --source"),
+        ("load --table address --layer bronze --mode full", "needs --source"),
         ("silver-full --table nope", "unknown table nope"),
         ("report key-quality", "needs --table"),
     ],
@@ -87,11 +103,13 @@ def test_a_cold_start_with_its_summary_and_then_the_jobs_that_read_the_log(lake,
     log = f"--changes {awkward_tables}/source_changes.parquet"
     tarn(f"run cold-start --lake {lake.root} {source} --tables-at-once 3 --run-id first --summary")
     tarn(f"backfill --lake {lake.root} --table customer {source} {log} --at 2025-03-01")
+    tarn(f"dimension --lake {lake.root}")
     tarn(f"purge --lake {lake.root} {source}")
     tarn(f"rehearse --lake {tmp_path}/rehearsal --tables address {source} {log}")
     shown = capsys.readouterr().out
     backfilled = sql.changed_source(CUSTOMER, "committed_at < TIMESTAMP '2025-03-01'")
-    deleted = duck(awkward_tables).sql(f"SELECT customerid FROM {backfilled} EXCEPT SELECT customerid FROM src_customer")
+    statement = f"SELECT customerid FROM {backfilled} EXCEPT SELECT customerid FROM src_customer"
+    deleted = duck(awkward_tables).sql(statement).fetchall()
     assert len(deleted) > 0
     for text in ("conflict_keys", "2025-03-01 00:00:00", f"erased {len(deleted)} customers", "|silver|"):
         assert text in shown
@@ -100,7 +118,8 @@ def test_a_cold_start_with_its_summary_and_then_the_jobs_that_read_the_log(lake,
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_published(spark, loaded_lake, awkward_tables, name):
     options = f"--table {CUSTOMER.name} --source {awkward_tables}/src_{{table}}.parquet --at 2024-01-01"
-    tarn(f"report {name} --lake {loaded_lake.root} {options} --publish {name}")
+    log = f"--changes {awkward_tables}/source_changes.parquet"
+    tarn(f"report {name} --lake {loaded_lake.root} {options} {log} --publish {name}")
     assert not StoredTable.open(spark, loaded_lake.path("derived", name)).read().isEmpty()
 
 

@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tarn import CUSTOMER, CUSTOMER_ADDRESS
+from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 from tarn.errors import LakeError
 from tarn.operators.versions import latest_rows
-from tarn.plans import compaction, maintenance
+from tarn.plans import compaction, dimension, maintenance
 from tarn.sources.frames import FrameSource
 from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, stop_before_publishing
 
@@ -73,6 +73,17 @@ def test_retention_survives_a_stop_and_archives_nothing_twice(spark, lake):
     assert bronze.in_partitions(["20", "30"]) == before.in_partitions(["20", "30"])
 
 
+def test_a_repair_adds_each_lost_version_once_and_none_that_was_archived(spark, lake):
+    old, lost_version, lost_key = (1, "old", day(1), 10), (1, "new", day(2), 20), (2, "b", day(1), None)
+    archived, current = (3, "archived", day(1), 10), (3, "current", day(2), 10)
+    lake.bronze(ITEM).replace(items(spark, old, current))
+    lake.archive(ITEM).replace(items(spark, archived))
+    lake.silver(ITEM).replace(items(spark, lost_version, lost_version, lost_key, archived))
+    for expected in ([lost_version, lost_key], []):
+        assert bag(maintenance.repair_history(lake, ITEM).added().read()) == bag(expected)
+    assert bag(latest_rows(lake.bronze(ITEM).read(), ITEM)) == bag([lost_version, lost_key, current])
+
+
 def test_purge_survives_a_stop_and_leaves_no_trace_but_its_record(spark, lake):
     def customers(*ids):
         return frame(spark, CUSTOMER.schema, [(n, 1, "AC", "P", None, day(1)) for n in ids])
@@ -89,6 +100,8 @@ def test_purge_survives_a_stop_and_leaves_no_trace_but_its_record(spark, lake):
     ]
     for table, rows, _ in tables:
         table.replace(rows)
+    lake.silver(ADDRESS).at(0).publish()
+    tables.append((dimension.rebuild(lake).table, None, [1]))
     source = FrameSource({"customer": customers(1, None)})
     with stop_before_publishing(lake.bronze(CUSTOMER_ADDRESS)), pytest.raises(Stopped):
         maintenance.purge_deleted_customers(lake, source)

@@ -77,8 +77,9 @@ def test_the_feed_shows_each_finished_merge_once(spark, lake):
 
     silver.load_incremental(lake, ITEM, items(spark, new), feed=True)
     silver.load_incremental(lake, ITEM, items(spark, new, added, gone), living=items(spark, new, added), feed=True)
+    first = [(*old, "update_before", 3), (*new, "update_after", 3)]
     last = [(*added, "insert", 4), (*gone, "delete", 4)]
-    assert bag(silver.read_change_feed(lake, ITEM)) == bag([(*old, "update_before", 3), (*new, "update_after", 3), *last])
+    assert bag(silver.read_change_feed(lake, ITEM)) == bag(first + last)
     assert bag(silver.read_change_feed(lake, ITEM, after_version=3)) == bag(last)
 
 
