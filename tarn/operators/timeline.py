@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from tarn.functions.rows import filled, or_zero
+from tarn.functions.rows import filled, named, or_zero
 from tarn.session import shuffle_partitions
 
 # One task sorts this many rows in no time, so smaller groups are never cut.
 MIN_SLICE_ROWS = 10_000
 # Keys are counted in hash buckets, which bounds what the measuring shuffles and collects.
 MIN_BUCKETS, MAX_BUCKETS = 1 << 10, 1 << 17
+# With this many sampled times for each slice, slices differ in size by about a tenth.
+PROBES_PER_SLICE = 100
 
 
 class Timeline:
@@ -36,7 +38,7 @@ class Timeline:
         self._keys, self._time = list(keys), time
         self._moments = rows.select(*keys, time)
         self._hot, cuts = self._measure(min_slice_rows)
-        cut_times = F.from_json(F.lit(json.dumps(cuts)), "array<string>").cast(ArrayType(rows.schema[time].dataType))
+        cut_times = _array_literal(cuts, rows.schema[time].dataType)
         # The two differ only for a row that lies exactly on a cut, and the more so the commoner its time.
         self._first_slice = self._if_hot(_count_leading(cut_times, len(cuts), lambda cut: cut < F.col(time)))
         self._last_slice = self._if_hot(_count_leading(cut_times, len(cuts), lambda cut: cut <= F.col(time)))
@@ -117,9 +119,12 @@ class Timeline:
             return F.lit(False), []
         hot = bucket.isin(list(hot_sizes))
         slices = math.ceil(sum(hot_sizes.values()) / slice_rows)
-        shares = F.from_json(F.lit(json.dumps([i / slices for i in range(1, slices)])), "array<double>")
+        shares = _array_literal([number / slices for number in range(1, slices)], DoubleType())
+        # Like Spark's own range partitioning, this places the cuts by a fixed number of rows per slice.
+        fraction = min(1.0, PROBES_PER_SLICE / slice_rows)
+        probes = self._moments.where(hot).sample(fraction=fraction, seed=0)
         cuts = F.percentile_approx(self._time, shares, max(1000, 4 * slices)).cast("array<string>")
-        return hot, self._moments.where(hot).agg(cuts).first()[0] or []
+        return hot, probes.agg(cuts).first()[0] or []
 
     def _if_hot(self, slice_number: Column) -> Column:
         return F.when(self._hot, slice_number).otherwise(0)
@@ -129,14 +134,19 @@ class Timeline:
         return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._first_slice)
 
     def _summarise(self, sliced: DataFrame, **columns: Column) -> DataFrame:
-        named = [column.alias(name) for name, column in columns.items()]
-        return sliced.where(self._hot).groupBy(*self._keys, "_slice").agg(*named)
+        """One row for each slice of a hot key."""
+        return sliced.where(self._hot).groupBy(*self._keys, "_slice").agg(*named(columns))
 
     def _attach(self, sliced: DataFrame, summary: DataFrame) -> DataFrame:
         return sliced.join(summary, [*self._keys, "_slice"], "left")
 
 
-def _count_leading(ordered: Column, length: int, holds) -> Column:
+def _array_literal(values: Sequence[object], element: DataType) -> Column:
+    """A constant array that reaches Spark as one text, not as thousands of single literals."""
+    return F.from_json(F.lit(json.dumps(list(map(str, values)))), "array<string>").cast(ArrayType(element))
+
+
+def _count_leading(ordered: Column, length: int, holds: Callable[[Column], Column]) -> Column:
     """Binary search: the number of elements at the start of a sorted array for which a condition holds."""
     steps = F.array([F.lit(1 << power) for power in range(length.bit_length(), -1, -1)])
     return F.aggregate(

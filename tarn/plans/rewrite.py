@@ -7,9 +7,9 @@ changes from piling them up. Partitions that do not change keep all their files.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,7 @@ class Rewrite:
     def publish(self, rows: DataFrame, marks: Marks | None = None) -> Snapshot:
         """Publish the table with these rows in place of those of the outdated files."""
         staged = self.before.table.stage(rows, "rewrite")
-        # A folder that loses a file no longer counts whole, so its other files are entered one by one.
-        broken = set(map(posixpath.dirname, self.outdated.entries)) & set(self.before.entries)
-        remains = self.spared.with_entries(file for file in self.spared.entries if posixpath.dirname(file) in broken)
-        dropped = self.outdated.plus(self.before.with_entries(broken))
-        return self.before.publish(add=remains.plus(staged), drop=dropped, marks=marks)
+        return self.before.publish(add=self.spared.plus(staged), drop=self.before, marks=marks)
 
 
 def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added: DataFrame) -> Rewrite:
@@ -51,14 +47,15 @@ def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added
         stored.unionByName(arriving, allowMissingColumns=True)
         .groupBy("_file", "_bytes", "_receiving")
         .agg(F.max("_hit").alias("_hit"))
+        .withColumn("_file", before.table.entry_of(F.col("_file")))
         .collect()
     )
-    files = {before.table.entry_of(row["_file"]): row for row in found if row["_file"]}
-    hit = {entry for entry, file in files.items() if file["_hit"]}
+    sizes = {row["_file"]: row["_bytes"] for row in found if row["_file"]}
+    hit = {row["_file"] for row in found if row["_hit"]}
     changing = set(map(label_of, hit)) | {row["_receiving"] for row in found}
-    small = {entry for entry, file in files.items() if file["_bytes"] < SMALL_FILE_BYTES}
-    outdated = hit | {entry for entry in small if label_of(entry) in changing}
-    return Rewrite(before, before.with_entries(sorted(outdated)), before.with_entries(sorted(files.keys() - outdated)))
+    outdated = hit | {file for file, size in sizes.items() if size < SMALL_FILE_BYTES and label_of(file) in changing}
+    spared = sizes.keys() - outdated
+    return Rewrite(before, _part(before, outdated, rest=spared), _part(before, spared, rest=outdated))
 
 
 def replace_rows(
@@ -74,3 +71,9 @@ def replace_rows(
     rewrite = plan_rewrite(before, on, removed, added)
     kept = look_up(rewrite.outdated.read(), removed.select(*on), on, "left_anti")
     return rewrite.publish(kept.unionByName(added, allowMissingColumns=True), marks)
+
+
+def _part(before: Snapshot, files: set[str], rest: set[str]) -> Files:
+    """Some of a snapshot's files. A folder that holds none of the rest stays one entry, which is quicker to list."""
+    whole = set(before.entries) - set(map(dirname, rest))
+    return before.with_entries(sorted({dirname(file) if dirname(file) in whole else file for file in files}))

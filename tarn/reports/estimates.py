@@ -15,8 +15,8 @@ from tarn.spec import TableSpec
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 SKETCH_BUCKET_BITS = 14
-# A percentile's rank is off by at most this fraction's reciprocal of the count.
-PERCENTILE_ACCURACY = 10_000
+# A percentile's rank is off by at most the count divided by this. Each task's summary grows in step with it.
+PERCENTILE_ACCURACY = 2_000
 
 
 def history_cardinality(history: DataFrame, spec: TableSpec) -> DataFrame:

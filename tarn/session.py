@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,9 +32,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These take effect only when Spark starts. A run is a long series of short jobs with similar plans: they let it
-# reuse generated code from job to job, and spare it the call sites that PySpark records for every column.
+# These take effect only when Spark starts.
 STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions, tasks otherwise report only an average block size, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # A run is a long series of short jobs with similar plans. These let it reuse generated code from job to job,
+    # and spare it the call sites that PySpark records for every column.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -50,11 +54,19 @@ def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None)
 
 def tune(spark: SparkSession) -> None:
     """Add those recommended settings that the deployment has left unset."""
-    for key, value in RECOMMENDED_SETTINGS.items():
+    # Spark's default of 200 partitions is too many for one machine and too few for a large cluster.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = 2 * cores if is_single_machine(spark) else max(200, 4 * cores)
+    for key, value in {**RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Continuous loads with Structured Streaming.
 
-No stream sets a watermark, so no row is dropped for being late, and results do not depend on batch
-boundaries or arrival order. Each batch handler is idempotent: a batch that Spark replays after a stop
-leaves the tables as they are.
+Unless a stream is given a `max_lateness`, it drops no row for being late, and its result does not depend on batch
+boundaries or arrival order. Each batch handler is idempotent: a batch that Spark replays after a stop leaves the
+tables as they are.
 """

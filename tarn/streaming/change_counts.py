@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarn.functions.time import start_of_hour, start_of_month
+from tarn.functions.time import seconds_since_1970, start_of_hour, start_of_month
 from tarn.plans.rewrite import replace_rows
 from tarn.storage.lake import Lake
 from tarn.storage.table import StoredTable
+from tarn.streaming.deliveries import once_each
 from tarn.streaming.progress import Progress
 
 GROUP = ("hour_start", "source_table", "change_type")
@@ -20,11 +21,12 @@ GROUP = ("hour_start", "source_table", "change_type")
 BACKDATED_AFTER = timedelta(hours=24)
 
 
-def hourly_counts(log: DataFrame) -> DataFrame:
+def hourly_counts(log: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
     """Count each change once, by hour of commit, table and type. Works on a stream or a stored log."""
     is_write, modified = F.col("change_type") != "delete", F.col("modifieddate")
     changes = log.select(
         "change_id",
+        F.timestamp_seconds(seconds_since_1970(F.col("committed_at"))).alias("_event_time"),
         start_of_hour(F.col("committed_at")).alias("hour_start"),
         "source_table",
         "change_type",
@@ -32,7 +34,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
         (is_write & (F.col("committed_at") - modified > F.lit(BACKDATED_AFTER))).alias("backdated"),
     )
     return (
-        changes.dropDuplicates(["change_id"])
+        once_each(changes, "_event_time", max_lateness)
         .groupBy(*GROUP)
         .agg(
             F.count("*").alias("change_count"),
@@ -51,12 +53,15 @@ def counts_table(lake: Lake) -> StoredTable:
     return StoredTable(lake.spark, lake.path("derived", "change_counts"), schema, "month")
 
 
-def start(lake: Lake, log: DataFrame, progress: Progress) -> StreamingQuery:
-    """Keep `counts_table` up to date. A batch brings the new totals of its groups, not increments."""
+def start(lake: Lake, log: DataFrame, progress: Progress, max_lateness: timedelta | None = None) -> StreamingQuery:
+    """Keep `counts_table` up to date. A batch brings the new totals of its groups, not increments.
+
+    `max_lateness` bounds the stream's state, at the price of not counting changes that arrive that late.
+    """
     table = counts_table(lake)
 
     def store_totals(totals: DataFrame) -> None:
         rows = totals.withColumn("month", start_of_month(F.col("hour_start")))
         replace_rows(table.current(missing_ok=True), GROUP, removed=rows, added=rows)
 
-    return progress.for_each_stored_batch(hourly_counts(log), store_totals)
+    return progress.for_each_stored_batch(hourly_counts(log, max_lateness), store_totals)

@@ -16,26 +16,32 @@ from tarn.operators.change_log import changes_to
 from tarn.reports.estimates import hot_keys
 from tarn.spec import TableSpec
 from tarn.storage.paths import Location
+from tarn.streaming.deliveries import once_each
 from tarn.streaming.progress import Progress
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
 # The customer and the address must be committed at most this long before or after their link.
 TOLERANCE = timedelta(hours=1)
+# Time is cut into slots of this length, which puts the links within an insert's reach in two of them.
+SLOT = 2 * TOLERANCE
 # The number of ways in which the links of a busy id are split.
 SALTS = 64
 
 BusyIds = Mapping[str, Sequence[int]]
 
 
-def complete_signups(log: DataFrame, busy: BusyIds | None = None) -> DataFrame:
+def complete_signups(log: DataFrame, busy: BusyIds | None = None, max_lateness: timedelta | None = None) -> DataFrame:
     """One row for each link insert with a matching customer insert and address insert.
 
     Works on a stream or a stored log. `busy` lists, by id column, the ids whose links are to be spread
     over several tasks; it does not affect the result.
     """
-    signups = _inserts(log, CUSTOMER_ADDRESS, "link")
+    # An insert may belong to a link in the slot before its own, which starts up to two slots before the insert.
+    forget_after = None if max_lateness is None else max_lateness + 2 * SLOT
+    signups = _inserts(log, CUSTOMER_ADDRESS, "link", forget_after)
     for spec in (CUSTOMER, ADDRESS):
-        signups = _join_party(signups, _inserts(log, spec, spec.name), spec, (busy or {}).get(spec.keys[0], []))
+        inserts = _inserts(log, spec, spec.name, forget_after)
+        signups = _join_party(signups, inserts, spec, (busy or {}).get(spec.keys[0], []))
     return signups.select(
         "link_change_id",
         "customer_change_id",
@@ -55,38 +61,41 @@ def busy_ids(stored_log: DataFrame) -> BusyIds:
     return {name: sorted(row.id_value for row in hot if row.column_name == name) for name in CUSTOMER_ADDRESS.keys}
 
 
-def start(log: DataFrame, output: str, progress: Progress, busy: BusyIds | None = None) -> StreamingQuery:
+def start(
+    log: DataFrame, output: str, progress: Progress, busy: BusyIds | None = None, max_lateness: timedelta | None = None
+) -> StreamingQuery:
     """Append each sign-up to a Parquet folder as soon as the last of its three inserts has arrived.
 
-    The saved state is laid out by the `busy` ids of the first start, so later starts keep to those.
+    The saved state is laid out by the `busy` ids of the first start, so later starts keep to those. `max_lateness`
+    bounds that state, at the price of the sign-ups with an insert that arrives that late.
     """
     saved = Location(log.sparkSession, progress.checkpoint)
     if not (saved / "busy_ids.json").exists():
         saved.create_file("busy_ids.json", json.dumps({name: list(ids) for name, ids in (busy or {}).items()}))
-    signups = complete_signups(log, json.loads((saved / "busy_ids.json").read_text()))
+    signups = complete_signups(log, json.loads((saved / "busy_ids.json").read_text()), max_lateness)
     return progress.start(signups.writeStream.format("parquet").option("path", output))
 
 
-def _inserts(log: DataFrame, spec: TableSpec, role: str) -> DataFrame:
+def _inserts(log: DataFrame, spec: TableSpec, role: str, forget_after: timedelta | None) -> DataFrame:
     inserts = changes_to(log, spec, "insert").where(filled(spec.keys))
-    once = inserts.select("change_id", "committed_at", *spec.keys, spec.partition).dropDuplicates(["change_id"])
-    return once.withColumnsRenamed({"change_id": f"{role}_change_id", "committed_at": f"{role}_at"})
+    slot = _slot_start(F.col("committed_at")).alias("_slot")
+    slotted = inserts.select("change_id", "committed_at", slot, *spec.keys, spec.partition)
+    names = {"change_id": f"{role}_change_id", "committed_at": f"{role}_at"}
+    return once_each(slotted, "_slot", forget_after).withColumnsRenamed(names)
 
 
 def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, busy: Sequence[int]) -> DataFrame:
-    """Join on id and time slot, so that a link meets only the inserts near it, not all of its id.
-
-    A slot is twice the tolerance long, which puts the links within an insert's reach in two slots.
-    """
+    """Join on id and time slot, so that a link meets only the inserts near it, not all of its id."""
     (key,), committed, tolerance = spec.keys, F.col(f"{spec.name}_at"), F.lit(TOLERANCE)
     salts = F.when(F.col(key).isin(list(busy)), SALTS).otherwise(1)
-    links = links.withColumns({"_slot": _slot(F.col("link_at")), "_salt": F.pmod(F.hash("link_change_id"), salts)})
-    slots = F.sequence(_slot(committed - tolerance), _slot(committed + tolerance))
+    slots = F.array(_slot_start(committed - tolerance), _slot_start(committed + tolerance))
+    links = links.withColumn("_salt", F.pmod(F.hash("link_change_id"), salts))
     inserts = inserts.withColumn("_slot", F.explode(slots))
     inserts = inserts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = links.join(inserts, [key, "_slot", "_salt"])
-    return joined.where(F.abs(committed - F.col("link_at")) <= tolerance).drop("_slot", "_salt")
+    return joined.where(F.abs(committed - F.col("link_at")) <= tolerance).drop("_salt")
 
 
-def _slot(moment: Column) -> Column:
-    return F.floor(seconds_since_1970(moment) / (2 * TOLERANCE.total_seconds()))
+def _slot_start(moment: Column) -> Column:
+    seconds = seconds_since_1970(moment)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(int(SLOT.total_seconds()))))
