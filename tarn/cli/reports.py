@@ -45,7 +45,7 @@ class Inputs(Call):
 
     @property
     def tracked(self) -> list[str]:
-        return self.args.columns or [name for name in self.spec.values if name not in (self.spec.version, "rowguid")]
+        return self.args.columns or [name for name in self.spec.attributes if name != "rowguid"]
 
 
 Report = Callable[[Inputs], DataFrame]

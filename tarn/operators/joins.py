@@ -4,7 +4,6 @@ Adaptive execution splits a skewed join partition only if the heavy side is on t
 sides come straight from a shuffle. A side that was just aggregated by the join key does not: Spark reuses
 its partitioning, and the hot key stays in one task. These joins compare with `<=>`, which Spark hashes
 differently from the plain columns, so the already reduced right side is shuffled and the split applies.
-No side is ever forced into a broadcast; Spark chooses one only under its size threshold.
 """
 
 from __future__ import annotations
@@ -13,9 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, IntegralType, TimestampNTZType, TimestampType
 
 from tarn.functions.rows import all_of, filled
 
+# A value of one of these types takes eight bytes in a row, so this many values make 8 MB.
+FIXED_WIDTH_TYPES = (BooleanType, DateType, IntegralType, TimestampNTZType, TimestampType)
+MAX_BROADCAST_VALUES = 1_000_000
+
 
 def look_up(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -36,3 +40,14 @@ def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_matc
 def without_match(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose `on` values do not occur in `others`, repeats included. Either side may be skewed."""
     return look_up(rows, others.select(*on).distinct(), on, "left_anti", nulls_match)
+
+
+def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
+    """Mark counted rows for a broadcast if their count proves them small; otherwise leave the choice to Spark.
+
+    Spark cannot tell how selective a filter is, and finds out only after it has shuffled the large side too.
+    """
+    is_allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_fixed_width = all(isinstance(column.dataType, FIXED_WIDTH_TYPES) for column in facts.schema)
+    is_small = is_fixed_width and row_count * len(facts.columns) <= MAX_BROADCAST_VALUES
+    return F.broadcast(facts) if is_allowed and is_small else facts

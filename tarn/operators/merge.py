@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarn.errors import SchemaError
 from tarn.functions.frames import labelled, stack
 from tarn.functions.rows import differs, fields_of, or_zero
-from tarn.operators.joins import look_up, with_match
+from tarn.operators.joins import broadcast_if_small, look_up, with_match
 from tarn.operators.versions import precedence, usable_rows
 from tarn.spec import TableSpec
 from tarn.storage.scratch import Scratch
@@ -158,13 +158,13 @@ def plan_merge(
     inserted, refused = offers.where(is_single_insert).select(spec.columns), history.limit(0)
 
     # The aggregate has kept one candidate of each key, so those of tied keys are fetched from the history.
-    if counts.pop("tied_keys"):
-        tied = look_up(history, offers.where(is_tie).select(*spec.identity, action), spec.identity)
-        tied, rows = scratch.keep_and_measure(
-            tied.hint("rebalance"), inserted=F.count_if(action == INSERT), refused=F.count_if(action == REFUSE)
-        )
-        inserted = inserted.unionByName(tied.where(action == INSERT).select(spec.columns))
-        refused = tied.where(action == REFUSE).select(spec.columns)
+    if tied_keys := counts.pop("tied_keys"):
+        ties = offers.where(is_tie).select(*spec.identity, (action == REFUSE).alias("_refused"))
+        tied = look_up(history, broadcast_if_small(ties, tied_keys), spec.identity).hint("rebalance")
+        is_refused = F.col("_refused")
+        tied, rows = scratch.keep_and_measure(tied, inserted=F.count_if(~is_refused), refused=F.count_if(is_refused))
+        inserted = inserted.unionByName(tied.where(~is_refused).select(spec.columns))
+        refused = tied.where(is_refused).select(spec.columns)
         counts.update(inserted_rows=counts["inserted_rows"] + rows["inserted"], refused_rows=rows["refused"])
     return MergePlan(spec, rules, inserted, refused, affected, MergeCounts(**counts))
 

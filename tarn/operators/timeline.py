@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from tarn.functions.rows import filled, named, or_zero
+from tarn.functions.rows import differs, fields_of, filled, named, or_zero
 from tarn.session import shuffle_partitions
 
 # One task sorts this many rows in no time, so smaller groups are never cut.
@@ -39,23 +39,38 @@ class Timeline:
         self._moments = rows.select(*keys, time)
         self._hot, cuts = self._measure(min_slice_rows)
         cut_times = _array_literal(cuts, rows.schema[time].dataType)
-        # The two differ only for a row that lies exactly on a cut, and the more so the commoner its time.
+        # Slice n runs from cut n to cut n + 1, both included. So a row that lies exactly on a cut fits into several
+        # slices, and into many if its time is so common that it makes up many of the cuts.
         self._first_slice = self._if_hot(_count_leading(cut_times, len(cuts), lambda cut: cut < F.col(time)))
         self._last_slice = self._if_hot(_count_leading(cut_times, len(cuts), lambda cut: cut <= F.col(time)))
         self._within_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
         self._across_slices = Window.partitionBy(*keys).orderBy("_slice")
         self._earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_previous(self, versions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """Add `_previous`: the time and columns of the key's preceding row, or null for its first.
+    def with_previous(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """One row for each key and time, with `_previous`: the time and columns of the row before, if any.
 
-        `versions` hold one row for each key and time.
+        Of rows that share key and time, the one that is greatest in `columns`, from left to right, stands for all.
+        Keys and times must not be null.
         """
         value = F.struct(self._time, *columns)
-        sliced = self._sliced(versions)
-        carried = self._summarise(sliced, _carried=F.lag(F.max(value)).over(self._across_slices))
-        rows = self._attach(sliced.withColumn("_previous", F.lag(value).over(self._within_slice)), carried)
-        return rows.withColumn("_previous", F.coalesce("_previous", "_carried")).drop("_carried")
+        rows = rows.select(*self._keys, self._time, *columns)
+        hot = self._sliced(rows.where(self._hot))
+        carried = self._summarise(hot, _carried=F.lag(F.max(value)).over(self._across_slices))
+
+        # No cut can part the rows of one instant, so hot keys are reduced first. The others need no such shuffle.
+        instant = [*self._keys, self._time, "_slice"]
+        reduced = hot.groupBy(instant).agg(F.max(value).alias("_row")).select(*instant, *fields_of("_row", columns))
+        greatest_first = self._within_slice.orderBy(self._time, *map(F.desc, columns))
+        previous = F.max(value).over(greatest_first.rowsBetween(Window.unboundedPreceding, -1))
+        versions = (
+            self._sliced(rows.where(~self._hot))
+            .unionByName(reduced)
+            .withColumn("_previous", previous)
+            .where(differs(F.col("_previous")[self._time], F.col(self._time)))
+        )
+        versions = self._attach(versions, carried)
+        return versions.withColumn("_previous", F.coalesce("_previous", "_carried")).drop("_carried")
 
     def with_periods(self, versions: DataFrame) -> DataFrame:
         """Add `_number`, counting a key's rows from 1, and `_until`, the time of its next row or null.
@@ -64,14 +79,19 @@ class Timeline:
         """
         sliced = self._sliced(versions)
         carried = self._summarise(
-            sliced,
+            sliced.where(self._hot),
             _earlier_rows=F.sum(F.count("*")).over(self._earlier_slices),
             _next_start=F.lead(F.min(self._time)).over(self._across_slices),
         )
-        within = {"_number": F.row_number(), "_until": F.lead(self._time)}
-        rows = self._attach(sliced.withColumns({k: v.over(self._within_slice) for k, v in within.items()}), carried)
-        whole = {"_number": F.col("_number") + or_zero("_earlier_rows"), "_until": F.coalesce("_until", "_next_start")}
-        return rows.withColumns(whole).drop("_earlier_rows", "_next_start")
+        numbered = sliced.withColumns(
+            {"_number": F.row_number().over(self._within_slice), "_until": F.lead(self._time).over(self._within_slice)}
+        )
+        return (
+            self._attach(numbered, carried)
+            .withColumn("_number", F.col("_number") + or_zero("_earlier_rows"))
+            .withColumn("_until", F.coalesce("_until", "_next_start"))
+            .drop("_earlier_rows", "_next_start")
+        )
 
     def as_of_join(self, rows: DataFrame, versions: DataFrame, value: Column, name: str) -> DataFrame:
         """Give each row, as `name`, the greatest `value` among its key's versions that are not later.
@@ -83,24 +103,13 @@ class Timeline:
         known = versions.where(filled([*self._keys, self._time])).select(
             *self._keys, self._time, value.alias(name), self._first_slice.alias("_slice")
         )
-        # Rows that lie on a cut get their answer from the summary alone, so they may go to any slice that
-        # starts at their time. Rows without a time need no answer, and go where no version is.
-        choices = F.greatest(self._last_slice - self._first_slice, F.lit(1))
-        spread = F.when(F.col(self._time).isNull(), -1 - F.col("_task")).otherwise(
-            self._last_slice - F.col("_task") % choices
-        )
-        asked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_slice", spread)
-        reachable = (
-            self._moments.where(self._hot)
-            .select(*self._keys, self._first_slice.alias("_first"), self._last_slice.alias("_last"))
-            .distinct()
-            .select(*self._keys, F.explode(F.sequence("_first", "_last")).alias("_slice"))
-        )
         carried = self._summarise(
-            known.unionByName(reachable, allowMissingColumns=True),
+            known.where(self._hot).unionByName(self._hot_slices(), allowMissingColumns=True),
             _carried=F.max(F.max(name)).over(self._earlier_slices),
         )
+        # A version on a cut is in the first slice that it fits and a row in a later one, so the summary joins them.
         between_cuts = known.where(F.col("_slice") == self._last_slice)
+        asked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_slice", self._spread(F.col("_task")))
         answered = (
             asked.unionByName(between_cuts, allowMissingColumns=True)
             .withColumn(name, F.max(name).over(self._within_slice))
@@ -108,6 +117,20 @@ class Timeline:
         )
         return self._attach(answered, carried).select(*rows.columns, F.greatest(name, "_carried").alias(name))
 
+    def _spread(self, salt: Column) -> Column:
+        """A row's slice. One on a cut takes any that it fits but the first; one without a time goes apart."""
+        choices = F.greatest(self._last_slice - self._first_slice, F.lit(1))
+        return F.when(F.col(self._time).isNull(), -1 - salt).otherwise(self._last_slice - salt % choices)
+
+    def _hot_slices(self) -> DataFrame:
+        """Each hot key with every `_slice` that one of its rows fits."""
+        return (
+            self._moments.where(self._hot)
+            .select(*self._keys, self._first_slice.alias("_first"), self._last_slice.alias("_last"))
+            .distinct()
+            .select(*self._keys, F.explode(F.sequence("_first", "_last")).alias("_slice"))
+        )
+
     def _measure(self, min_slice_rows: int) -> tuple[Column, list[str]]:
         """A condition that holds for every hot key, and the times at which to cut those keys."""
         buckets = min(max(8 * shuffle_partitions(self._moments.sparkSession), MIN_BUCKETS), MAX_BUCKETS)
@@ -133,9 +156,9 @@ class Timeline:
         """Rows keep their `_slice` from one method to the next, so that the next needs no new shuffle."""
         return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._first_slice)
 
-    def _summarise(self, sliced: DataFrame, **columns: Column) -> DataFrame:
+    def _summarise(self, hot: DataFrame, **columns: Column) -> DataFrame:
         """One row for each slice of a hot key."""
-        return sliced.where(self._hot).groupBy(*self._keys, "_slice").agg(*named(columns))
+        return hot.groupBy(*self._keys, "_slice").agg(*named(columns))
 
     def _attach(self, sliced: DataFrame, summary: DataFrame) -> DataFrame:
         return sliced.join(summary, [*self._keys, "_slice"], "left")

@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.rows import fields_of, filled
+from tarn.functions.rows import filled
 from tarn.functions.time import wall_clock
 from tarn.operators.joins import look_up, without_match
 from tarn.spec import TableSpec
 
 
 def usable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of the rows that have a whole key and a version."""
     return rows.where(filled(spec.identity)).select(spec.columns)
 
 
@@ -56,17 +57,13 @@ def latest_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
 
 def precedence(spec: TableSpec) -> Column:
     """A row's values as one struct that orders a key's rows: by version, then left to right, nulls lowest."""
-    return F.struct(spec.version, *[name for name in spec.values if name != spec.version])
+    return F.struct(spec.version, *spec.attributes)
 
 
 def one_row_per_key(history: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's usable row of greatest `precedence`."""
-    return _greatest_rows(history, spec, spec.keys)
-
-
-def one_row_per_version(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """The usable row of greatest `precedence` for each key and version."""
-    return _greatest_rows(history, spec, spec.identity)
+    greatest = usable_rows(history, spec).groupBy(*spec.keys).agg(F.max(precedence(spec)).alias("_row"))
+    return greatest.select(*spec.keys, "_row.*").select(spec.columns)
 
 
 def rows_as_of(history: DataFrame, spec: TableSpec, moments: Sequence[datetime]) -> DataFrame:
@@ -90,8 +87,3 @@ def superseded_rows(history: DataFrame, spec: TableSpec, cutoff: datetime) -> Da
     old = history.where(version <= wall_clock(cutoff))
     compared = look_up(old, newest_version(old, spec, "_in_force"), spec.keys)
     return compared.where(version < F.col("_in_force")).drop("_in_force")
-
-
-def _greatest_rows(history: DataFrame, spec: TableSpec, per: Sequence[str]) -> DataFrame:
-    greatest = usable_rows(history, spec).groupBy(*per).agg(F.max(precedence(spec)).alias("_row"))
-    return greatest.select(*spec.keys, *fields_of("_row", spec.values)).select(spec.columns)

@@ -28,8 +28,7 @@ def suspect_changes(extract: DataFrame, log: DataFrame, spec: TableSpec) -> Data
     `older_version` are writes that do not advance the version, and so are not merged into Silver.
     """
     changes = _keyed_changes(log, spec).select("change_id", "change_type", *spec.identity)
-    timeline = Timeline(changes, spec.keys, "change_id")
-    followed = timeline.with_previous(changes.distinct(), ["change_type", spec.version])
+    followed = Timeline(changes, spec.keys, "change_id").with_previous(changes, ["change_type", spec.version])
     extracted = extract.groupBy(*spec.keys).agg(F.count("*").alias("_rows"), F.max(spec.version).alias("_newest"))
 
     is_first, kind, version = F.col("_previous").isNull(), F.col("change_type"), F.col(spec.version)

@@ -35,8 +35,8 @@ def history_cardinality(history: DataFrame, spec: TableSpec) -> DataFrame:
 
 def version_lifetimes(history: DataFrame, spec: TableSpec, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the seconds from one version of a key to its next."""
-    rows = usable_rows(history, spec).select(spec.identity)
-    followed = Timeline(rows, spec.keys, spec.version).with_previous(rows.distinct())
+    rows = usable_rows(history, spec)
+    followed = Timeline(rows, spec.keys, spec.version).with_previous(rows)
     gap = seconds_between(F.col(f"_previous.{spec.version}"), F.col(spec.version))
     summary = followed.agg(
         F.count(gap).alias("gap_count"),

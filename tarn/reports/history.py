@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.errors import SchemaError
 from tarn.functions.rows import differs, fields_of, or_zero
 from tarn.functions.time import start_of_month
 from tarn.operators.timeline import Timeline
-from tarn.operators.versions import one_row_per_version, precedence, usable_rows
+from tarn.operators.versions import usable_rows
 from tarn.spec import TableSpec
 from tarn.tables import ADDRESS, CUSTOMER
 
@@ -25,8 +26,9 @@ def validity_intervals(history: DataFrame, spec: TableSpec, tracked: Sequence[st
 
     A period runs from `valid_from` up to, but not including, `valid_to`, which is null for the current one.
     """
-    timeline = Timeline(usable_rows(history, spec), spec.keys, spec.version)
-    versions = timeline.with_previous(one_row_per_version(history, spec), tracked)
+    rows = usable_rows(history, spec)
+    timeline = Timeline(rows, spec.keys, spec.version)
+    versions = timeline.with_previous(rows, _deciding_columns(spec, tracked))
     changed = differs(F.struct(*tracked), F.struct(*fields_of("_previous", tracked)))
     return timeline.with_periods(versions.where(F.col("_previous").isNull() | changed)).select(
         *spec.keys,
@@ -40,8 +42,9 @@ def validity_intervals(history: DataFrame, spec: TableSpec, tracked: Sequence[st
 
 def field_changes(history: DataFrame, spec: TableSpec, tracked: Sequence[str]) -> DataFrame:
     """An audit trail: one row for each version and tracked column that differs from the version before."""
-    timeline = Timeline(usable_rows(history, spec), spec.keys, spec.version)
-    versions = timeline.with_previous(one_row_per_version(history, spec), tracked)
+    rows = usable_rows(history, spec)
+    timeline = Timeline(rows, spec.keys, spec.version)
+    versions = timeline.with_previous(rows, _deciding_columns(spec, tracked))
     comparisons = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -61,8 +64,7 @@ def territory_moves(customers: DataFrame) -> DataFrame:
     A version's territory is the greatest among its rows. Null counts as a territory of its own.
     """
     rows = usable_rows(customers, CUSTOMER)
-    versions = rows.groupBy(CUSTOMER.identity).agg(F.max("territoryid").alias("territoryid"))
-    followed = Timeline(rows, CUSTOMER.keys, CUSTOMER.version).with_previous(versions, ["territoryid"])
+    followed = Timeline(rows, CUSTOMER.keys, CUSTOMER.version).with_previous(rows, ["territoryid"])
     origin, destination = F.col("_previous.territoryid"), F.col("territoryid")
     return (
         followed.where(F.col("_previous").isNotNull() & differs(origin, destination))
@@ -103,9 +105,17 @@ def links_point_in_time(customers: DataFrame, links: DataFrame, addresses: DataF
         (ADDRESS, addresses, ["city", "stateprovinceid"]),
     ):
         timeline = Timeline(links.select(spec.identity).union(history.select(spec.identity)), spec.keys, spec.version)
-        result = timeline.as_of_join(result, history, precedence(spec), "_in_force").select(
+        version = F.struct(spec.version, *_deciding_columns(spec, wanted))
+        result = timeline.as_of_join(result, history, version, "_in_force").select(
             *result.columns,
             *fields_of("_in_force", wanted),
             F.col(f"_in_force.{spec.version}").alias(f"{spec.name}_modified"),
         )
     return result
+
+
+def _deciding_columns(spec: TableSpec, tracked: Sequence[str]) -> list[str]:
+    """The tracked columns and all to their left. Those further right cannot change which tracked values win a tie."""
+    if not tracked or not set(tracked) <= set(spec.attributes):
+        raise SchemaError(f"cannot track {list(tracked)} of {spec.name}; choose from {', '.join(spec.attributes)}")
+    return spec.attributes[: max(map(spec.attributes.index, tracked)) + 1]

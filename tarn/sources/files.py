@@ -5,11 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, NullType, ShortType, StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    IntegerType,
+    LongType,
+    NullType,
+    ShortType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tarn.errors import SchemaError
 from tarn.sources import Source
-from tarn.sources.schema import pair_columns
+from tarn.sources.schema import conform, pair_columns
 from tarn.spec import TableSpec
 from tarn.storage.paths import Location
 
@@ -19,7 +29,11 @@ STREAM_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 @dataclass(frozen=True)
 class FileSource(Source):
-    """Parquet files or folders. `{table}` in the path stands for the table's name."""
+    """Parquet files or folders. `{table}` in the path stands for the table's name.
+
+    Narrower integers are widened. A timestamp with a zone that is declared without one becomes the wall-clock
+    time of the session's zone, which undoes what Spark did when it read that time from a database.
+    """
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -32,7 +46,8 @@ class FileSource(Source):
         for stored, wanted in pairs:
             if not _fits(stored.dataType, wanted.dataType):
                 raise SchemaError(f"{path} holds {stored.simpleString()}, but {wanted.simpleString()} is declared")
-        return read_parquet(self.spark, path, StructType([wanted for _, wanted in pairs]))
+        schema = StructType([stored if stored.dataType == TimestampType() else wanted for stored, wanted in pairs])
+        return conform(read_parquet(self.spark, path, schema), spec, keep_added)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,4 +70,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_byt
 def _fits(stored: DataType, wanted: DataType) -> bool:
     if stored in INTEGERS_BY_WIDTH and wanted in INTEGERS_BY_WIDTH:
         return INTEGERS_BY_WIDTH.index(stored) <= INTEGERS_BY_WIDTH.index(wanted)
+    if (stored, wanted) == (TimestampType(), TimestampNTZType()):
+        return True
     return stored == NullType() or stored.simpleString() == wanted.simpleString()

@@ -9,8 +9,10 @@ from pyspark.sql.types import StructField, StructType
 from tarn.errors import SchemaError
 from tarn.spec import TableSpec
 
+ColumnPairs = list[tuple[StructField, StructField]]
 
-def pair_columns(found: StructType, spec: TableSpec, keep_added: bool = False) -> list[tuple[StructField, StructField]]:
+
+def pair_columns(found: StructType, spec: TableSpec, keep_added: bool = False) -> ColumnPairs:
     """Pair each source column with the column it becomes, by name and regardless of case or position.
 
     A declared column that the source lacks is refused here, because Spark would read it as all null.

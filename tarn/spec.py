@@ -68,3 +68,8 @@ class TableSpec:
     def values(self) -> list[str]:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.keys]
+
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside the key and the version."""
+        return [name for name in self.values if name != self.version]

@@ -1,4 +1,4 @@
-"""The three tables of the customer database, and its change log."""
+"""The three tables of the customer database."""
 
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 

@@ -1,11 +1,11 @@
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarn import ADDRESS
+from tarn import ADDRESS, CUSTOMER_ADDRESS
 from tarn.errors import SchemaError
 from tarn.plans import bronze
 from tarn.sources.change_log import change_log_schema
@@ -35,6 +35,11 @@ def test_files_are_matched_by_name_and_widened(spark, tmp_path):
     assert bag(source.read(ITEM, keep_added=True).select("extra")) == bag([("x",)] * 3)
 
 
+def test_timestamps_with_a_zone_become_the_wall_clock_time_of_the_session(spark, tmp_path):
+    items(spark, *ROWS).withColumn("modified", F.col("modified").cast("timestamp")).write.parquet(f"{tmp_path}/item")
+    assert bag(FileSource(spark, f"{tmp_path}/item").read(ITEM)) == bag(ROWS)
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [
@@ -76,6 +81,21 @@ def test_slices_are_even_when_ids_lie_far_apart(spark, database):
     assert len(sizes) == 6 and sum(sizes) == 1200 and max(sizes) <= 230
 
 
+@pytest.mark.parametrize("busy_id", [5, None])
+def test_the_rows_of_a_very_common_key_are_cut_by_their_version(spark, database, busy_id):
+    rows = [(busy_id if n % 2 else n, "a", day(1) + timedelta(seconds=n // 2), 1) for n in range(1200)]
+    items(spark, *rows).write.jdbc(database.url, "item")
+    extracted = DatabaseSource(spark, database.url, slices=6).read(ITEM)
+    assert bag(extracted) == bag(rows) and max(slice_sizes(extracted)) <= 230
+
+
+def test_the_links_of_a_very_common_customer_are_cut_by_their_address(spark, database):
+    rows = [(2**63 - 1 if n % 2 else -n, n**5, 1, None, day(1)) for n in range(1200)]
+    frame(spark, CUSTOMER_ADDRESS.schema, rows).write.jdbc(database.url, "customeraddress")
+    extracted = DatabaseSource(spark, database.url, slices=6).read(CUSTOMER_ADDRESS)
+    assert bag(extracted) == bag(rows) and max(slice_sizes(extracted)) <= 230
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[2:] * 2, ROWS[:1] * 3 + ROWS[2:]])
 def test_tables_with_no_key_or_one_key_are_extracted_whole(spark, database, rows):
     items(spark, *rows).write.jdbc(database.url, "item")
