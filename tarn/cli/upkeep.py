@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from datetime import datetime
 
 from tarn.cli.arguments import Call, add_command, lake, layer, positive, source, table
@@ -19,13 +20,13 @@ def show(call: Call) -> None:
 
 
 def restore(call: Call) -> None:
-    """Replace a table with the rows of a plain Parquet folder."""
-    transfer.restore(call.lake, call.args.layer, call.spec, call.args.folder)
+    """Replace a table with the rows of a folder outside the lake."""
+    transfer.restore(call.lake, call.args.layer, call.spec, call.args.folder, call.args.format)
 
 
 def export(call: Call) -> None:
-    """Copy a table's rows to a new plain Parquet folder."""
-    transfer.export(call.lake, call.args.layer, call.spec, call.args.folder)
+    """Copy a table's rows to a new folder that other tools can read."""
+    transfer.export(call.lake, call.args.layer, call.spec, call.args.folder, call.args.format)
 
 
 def compact(call: Call) -> None:
@@ -60,6 +61,11 @@ def leftovers(call: Call) -> None:
             print(folder)
 
 
+def _outside_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("folder")
+    parser.add_argument("--format", default="parquet", help="the folder's format, if not Parquet")
+
+
 def add_commands(commands) -> None:
     add_command(commands, "show", show, lake, table).add_argument("--rows", type=positive, default=5)
 
@@ -69,8 +75,8 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "archive", archive, lake, table)
     parser.add_argument("--cutoff", required=True, type=datetime.fromisoformat, metavar="TIME")
 
-    add_command(commands, "restore", restore, lake, table, layer).add_argument("folder")
-    add_command(commands, "export", export, lake, table, layer).add_argument("folder")
+    add_command(commands, "restore", restore, lake, table, layer, _outside_folder)
+    add_command(commands, "export", export, lake, table, layer, _outside_folder)
     add_command(commands, "repair", repair, lake, table)
     add_command(commands, "dimension", refresh_dimension, lake)
     add_command(commands, "purge", purge, lake, source)

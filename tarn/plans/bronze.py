@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarn.operators.validation import count_copies, split_by_outcome
@@ -57,15 +57,15 @@ def load_incremental(
     """Append the source rows that the history lacks, late ones included.
 
     With `keep_added_columns`, source columns beyond the declared ones are stored too. New ones are
-    reported in the log, and read as null in older rows.
+    reported in the log and by the snapshot's `added_columns()`, and read as null in older rows.
     """
-    before = lake.bronze(spec).current()
+    before, match = lake.bronze(spec).current(), Match(match)
     rows = source.read(spec, keep_added_columns)
-    if Match(match) is Match.CONTENT:
+    if match is Match.CONTENT:
         missing = missing_content(rows, before.read())
     else:
-        missing = missing_versions(rows, before.read(), spec, nulls_match=match == Match.NULL_SAFE)
-    return before.publish(add=_stage(before, missing), marks=marks)
+        missing = missing_versions(rows, before.read(), spec, nulls_match=match is Match.NULL_SAFE)
+    return _append(before, before.table.stage(missing), marks)
 
 
 def load_after_watermark(lake: Lake, spec: TableSpec, source: Source, keep_added_columns: bool = False) -> Snapshot:
@@ -77,8 +77,8 @@ def load_after_watermark(lake: Lake, spec: TableSpec, source: Source, keep_added
     """
     before = lake.bronze(spec).current()
     watermark = before.own_mark("watermark") or _newest(before, spec)
-    staged = _stage(before, source.read_newer(spec, watermark, keep_added_columns))
-    return before.publish(add=staged, marks={"watermark": _newest(staged, spec) or watermark})
+    staged = before.table.stage(source.read_newer(spec, watermark, keep_added_columns))
+    return _append(before, staged, {"watermark": _newest(staged, spec) or watermark})
 
 
 def load_validated(
@@ -99,11 +99,11 @@ def load_validated(
         return lake.bronze(spec).replace(accepted), quarantine
 
 
-def _stage(before: Snapshot, rows: DataFrame) -> Files:
-    added = [name for name in rows.columns if name not in before.schema.fieldNames()]
-    if added:
-        log.warning("%s gains the source's new column %s", before.table.path, ", ".join(added))
-    return before.table.stage(rows)
+def _append(before: Snapshot, staged: Files, marks: Marks | None) -> Snapshot:
+    after = before.publish(add=staged, marks=marks)
+    if added := after.added_columns():
+        log.warning("%s has gained the source's new column %s", after.table.path, ", ".join(added))
+    return after
 
 
 def _newest(files: Files, spec: TableSpec) -> str | None:

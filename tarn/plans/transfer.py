@@ -1,21 +1,25 @@
-"""Copy tables between the lake and plain Parquet folders, which any tool can read and write."""
+"""Copy tables between the lake and folders that other tools read and write.
+
+`file_format` is any that the session has a connector for: Parquet and ORC always, Delta if its package is there.
+"""
 
 from __future__ import annotations
 
-from tarn.sources.files import FileSource
+from tarn.sources.schema import conform
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.table import Snapshot
 
 
-def restore(lake: Lake, layer: str, spec: TableSpec, folder: str) -> Snapshot:
+def restore(lake: Lake, layer: str, spec: TableSpec, folder: str, file_format: str = "parquet") -> Snapshot:
     """Replace a table with a backup, or with a folder that other jobs have kept so far. Added columns come along."""
-    return lake.layer(layer, spec).replace(FileSource(lake.spark, folder).read(spec, keep_added=True))
+    rows = lake.spark.read.load(folder, file_format, mergeSchema=True)
+    return lake.layer(layer, spec).replace(conform(rows, spec, keep_added=True))
 
 
-def export(lake: Lake, layer: str, spec: TableSpec, folder: str) -> None:
+def export(lake: Lake, layer: str, spec: TableSpec, folder: str, file_format: str = "parquet") -> None:
     """Write a table's current rows to a folder that does not exist yet.
 
     The partition column goes into the files, so that it keeps its type and its values without a declared schema.
     """
-    lake.layer(layer, spec).read().write.parquet(folder, mode="errorifexists")
+    lake.layer(layer, spec).read().write.save(folder, file_format, mode="errorifexists")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,7 +16,6 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a hot key's join partition as soon as it stands out, even where that costs a later shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small load spends its time opening files, so spread its partition folders over several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
@@ -54,19 +52,11 @@ def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None)
 
 def tune(spark: SparkSession) -> None:
     """Add those recommended settings that the deployment has left unset."""
-    # Spark's default of 200 partitions is too many for one machine and too few for a large cluster.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = 2 * cores if is_single_machine(spark) else max(200, 4 * cores)
-    for key, value in {**RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    for key, value in {**RECOMMENDED_SETTINGS, **_sizing(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run in the session's own process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,3 +72,17 @@ def run_each(
         # Each thread needs its own copy of the caller's job group and scheduler pool.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    """The number and size of tasks. One machine has little data, so it needs small tasks to keep its cores busy."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        partitions, task_bytes = 2 * cores, "16m"
+    else:
+        partitions, task_bytes = max(200, 4 * cores), "64m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+    }

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarn.errors import LakeError
 from tarn.functions.rows import named
-from tarn.session import is_single_machine
 from tarn.storage.paths import Location
 
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not is_single_machine(spark):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise LakeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tarn-"))
         folder = context.getCheckpointDir()

@@ -74,7 +74,7 @@ def test_a_saved_watermark_is_not_trusted_after_another_load(spark, lake, start)
 
 def test_an_added_column_is_reported_and_survives_later_loads(spark, lake, start, caplog):
     drifted = FrameSource({"item": items(spark, STORED, NEWER).select(F.lit("x").alias("colour"), *ITEM.columns[::-1])})
-    bronze.load_incremental(lake, ITEM, drifted, keep_added_columns=True)
+    assert bronze.load_incremental(lake, ITEM, drifted, keep_added_columns=True).added_columns() == ["colour"]
     assert "new column colour" in caplog.text
     rows = bronze.load_incremental(lake, ITEM, source_of(spark, OLDER)).read()
     assert rows.columns == [*ITEM.columns, "colour"]

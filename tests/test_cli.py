@@ -3,6 +3,7 @@ import shlex
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 from tarn.cli import main
@@ -66,6 +67,14 @@ def test_a_history_restored_from_an_old_backup_is_repaired_from_silver(lake, ite
     assert bag(pq.read_table(tmp_path / "backup")) == bag(FIRST + LATER)
 
 
+def test_a_partitioned_folder_that_other_jobs_wrote_is_taken_in_and_loaded_further(spark, lake, item, tmp_path):
+    theirs = items(spark, *FIRST).withColumn("modified", F.col("modified").cast("timestamp"))
+    theirs.write.partitionBy("part").orc(f"{tmp_path}/theirs")
+    tarn(f"restore {item} --layer bronze --format orc {tmp_path}/theirs")
+    tarn(f"bronze-incremental {item} --source {tmp_path}/first")
+    assert bag(lake.bronze(ITEM).read()) == bag(FIRST)
+
+
 def test_a_load_without_a_source_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["bronze-full", "--table", "address", "--lake", "anywhere"])
