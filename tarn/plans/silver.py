@@ -54,8 +54,8 @@ def load_incremental(
     `feed`, the changed rows are also appended to the table's change feed.
 
     `new_only` gives the same Silver at a fraction of the cost: of the lake's Bronze it reads whole only the
-    rows appended since the last Silver load, and reports only their conflicts. Where that shortcut would
-    not be exact, the whole history is merged after all.
+    rows appended since the last Silver load, and its counts and conflicts cover only those. Where that
+    shortcut would not be exact, the whole history is merged after all.
     """
     before = lake.silver(spec).current()
     marks, earlier = dict(marks or {}), None

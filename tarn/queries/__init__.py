@@ -1,6 +1,21 @@
 """Each job and report as a function of `(spark, data_dir)`, run on a folder of exported tables.
 
-They show what a job does to a lake without touching that lake: whatever writes does so in a fresh trial
-lake under `spark.checkpoint.dir`. Beside most functions stands a constant that states the same result in
-DuckDB's SQL, and the tests hold the two to each other.
+They show what a job does to a lake without touching that lake: whatever writes does so in a fresh trial lake
+under `spark.checkpoint.dir`, which stays there for the result to be read from. Beside most functions lies a
+`.sql` file of the same name that states the result in DuckDB's SQL, and the tests hold the two to each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def sql_of(query: Query) -> str:
+    """The SQL that states a query's result over views of the exported tables."""
+    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tarn.plans import bronze
 from tarn.plans.bronze import Match
 from tarn.plans.replay import backfill
-from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.spec import TableSpec
 from tarn.storage.table import Snapshot
@@ -34,9 +33,6 @@ def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return Exports(spark, data_dir).source.read_first(CUSTOMER, PREVIEW_ROWS)
 
 
-SOURCE_PREVIEW_SQL = f"SELECT * FROM {sql.first_rows('src_customer', CUSTOMER, PREVIEW_ROWS)}"
-
-
 def full_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze customers after a full load: the source as it stands."""
     return _load_full(Exports(spark, data_dir), CUSTOMER)
@@ -52,19 +48,11 @@ def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_full(Exports(spark, data_dir), ADDRESS)
 
 
-FULL_CUSTOMER_SQL = "SELECT * FROM src_customer"
-FULL_CUSTOMERADDRESS_SQL = "SELECT * FROM src_customeraddress"
-FULL_ADDRESS_SQL = "SELECT * FROM src_address"
-
-
 def capped_cold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze links after a trial load of ten rows."""
     return _load_full(Exports(spark, data_dir), CUSTOMER_ADDRESS, TRIAL_ROWS)
 
 
-CAPPED_COLD_LOAD_SQL = f"SELECT * FROM {sql.first_rows('src_customeraddress', CUSTOMER_ADDRESS, TRIAL_ROWS)}"
-
-
 def incremental_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Bronze customers after the versions that they lacked were appended."""
     return _load_incremental(Exports(spark, data_dir), CUSTOMER).read()
@@ -80,45 +68,22 @@ def incremental_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_incremental(Exports(spark, data_dir), ADDRESS).read()
 
 
-def _incremental_sql(spec: TableSpec) -> str:
-    return f"SELECT * FROM {sql.appended(f'src_{spec.name}', f'bronze_{spec.name}', spec)}"
-
-
-INCREMENTAL_CUSTOMER_SQL = _incremental_sql(CUSTOMER)
-INCREMENTAL_CUSTOMERADDRESS_SQL = _incremental_sql(CUSTOMER_ADDRESS)
-INCREMENTAL_ADDRESS_SQL = _incremental_sql(ADDRESS)
-
-
 def incremental_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links appended by a load in which null keys and dates match each other."""
     return _load_incremental(Exports(spark, data_dir), CUSTOMER_ADDRESS, Match.NULL_SAFE).added().read()
 
 
-INCREMENTAL_NULL_SAFE_SQL = f"""
-SELECT * FROM {sql.missing("src_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS, "IS NOT DISTINCT FROM")}
-"""
-
-
 def incremental_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses appended by a load that compares whole rows."""
     return _load_incremental(Exports(spark, data_dir), ADDRESS, Match.CONTENT).added().read()
 
 
-INCREMENTAL_BY_CONTENT_SQL = "SELECT * FROM src_address EXCEPT SELECT * FROM bronze_address"
-
-
 def incremental_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers appended by a load that takes only rows newer than all of Bronze."""
     data = Exports(spark, data_dir)
     return bronze.load_after_watermark(data.trial_lake(bronze=[CUSTOMER]), CUSTOMER, data.source).added().read()
 
 
-INCREMENTAL_WATERMARK_SQL = """
-SELECT * FROM src_customer
-WHERE modifieddate > (SELECT coalesce(max(modifieddate), '-infinity') FROM bronze_customer)
-"""
-
-
 def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source address with its `outcome`, read back from Bronze and from the quarantine."""
     data = Exports(spark, data_dir)
@@ -126,40 +91,7 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.read().withColumn("outcome", F.lit("accepted")).unionByName(quarantined.read())
 
 
-VALIDATED_LOAD_SQL = f"""
-WITH checked AS (
-    SELECT *, CASE WHEN addressid IS NULL THEN 'null_key'
-                   WHEN modifieddate IS NULL THEN 'null_version'
-                   WHEN rowguid IS NULL OR octet_length(rowguid) <> 16 THEN 'bad_rowguid' END AS fault
-    FROM src_address
-), variants AS (
-    SELECT addressid, modifieddate, count(*) AS n FROM (SELECT DISTINCT * FROM checked WHERE fault IS NULL) GROUP BY ALL
-)
-SELECT {sql.listed(ADDRESS.columns)},
-       CASE WHEN fault IS NOT NULL THEN fault
-            WHEN n > 1 THEN 'tied_version'
-            WHEN row_number() OVER (PARTITION BY {sql.listed(ADDRESS.columns)}) > 1 THEN 'repeat'
-            ELSE 'accepted' END AS outcome
-FROM checked LEFT JOIN variants USING (addressid, modifieddate)
-"""
-
-
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers appended by three missed monthly loads, each with its `load_time`."""
     data = Exports(spark, data_dir)
     return backfill(data.trial_lake(bronze=[CUSTOMER]), CUSTOMER, data.source, data.change_log(), MISSED_LOAD_TIMES)
-
-
-def _backfill_step_sql(number: int, load_time: datetime) -> str:
-    source = sql.changed_source(CUSTOMER, f"committed_at < TIMESTAMP '{load_time}'")
-    return f"""state{number + 1} AS (
-        SELECT * FROM state{number}
-        UNION ALL
-        SELECT TIMESTAMP '{load_time}', * FROM {sql.missing(source, f"state{number}", CUSTOMER)})"""
-
-
-BACKFILL_RUNS_SQL = f"""
-WITH state0 AS (SELECT NULL::TIMESTAMP AS load_time, * FROM bronze_customer),
-{sql.listed(_backfill_step_sql(*step) for step in enumerate(MISSED_LOAD_TIMES))}
-SELECT * FROM state{len(MISSED_LOAD_TIMES)} WHERE load_time IS NOT NULL
-"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tarn.functions.frames import stack
 from tarn.plans import maintenance
-from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
@@ -23,42 +22,13 @@ def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(table.read().withColumn("kept_in", F.lit(name)) for name, table in zip(("bronze", "archive"), tables))
 
 
-BRONZE_RETENTION_SQL = f"""
-SELECT *, CASE WHEN EXISTS (
-    SELECT 1 FROM bronze_address later
-    WHERE later.addressid = b.addressid AND later.modifieddate > b.modifieddate
-      AND later.modifieddate <= TIMESTAMP '{RETENTION_CUTOFF}'
-) THEN 'archive' ELSE 'bronze' END AS kept_in
-FROM bronze_address b
-"""
-
-
 def bronze_repair_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link versions that Bronze had lost and a repair took back from Silver."""
     lake = Exports(spark, data_dir).trial_lake(bronze=[CUSTOMER_ADDRESS], silver=[CUSTOMER_ADDRESS])
     return maintenance.repair_history(lake, CUSTOMER_ADDRESS).added().read()
 
 
-BRONZE_REPAIR_FROM_SILVER_SQL = f"""
-SELECT DISTINCT * FROM {sql.missing("silver_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS)}
-"""
-
-
 def purge_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The erasure record of a purge: each customer that the source has deleted, and the rows removed."""
     data, specs = Exports(spark, data_dir), (CUSTOMER, CUSTOMER_ADDRESS)
     return maintenance.purge_deleted_customers(data.trial_lake(bronze=specs, silver=specs), data.source)
-
-
-PURGE_DELETED_CUSTOMERS_SQL = """
-WITH deleted AS (
-    (SELECT customerid FROM bronze_customer UNION SELECT customerid FROM silver_customer)
-    EXCEPT SELECT customerid FROM src_customer
-)
-SELECT customerid,
-       (SELECT count(*) FROM bronze_customer t WHERE t.customerid = d.customerid) AS bronze_customer_rows,
-       (SELECT count(*) FROM silver_customer t WHERE t.customerid = d.customerid) AS silver_customer_rows,
-       (SELECT count(*) FROM bronze_customeraddress t WHERE t.customerid = d.customerid) AS bronze_link_rows,
-       (SELECT count(*) FROM silver_customeraddress t WHERE t.customerid = d.customerid) AS silver_link_rows
-FROM deleted d WHERE customerid IS NOT NULL
-"""

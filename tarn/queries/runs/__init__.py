@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
@@ -11,7 +9,6 @@ from tarn.functions.frames import labelled, stack
 from tarn.plans import runs
 from tarn.plans.replay import rehearse_inserts
 from tarn.plans.runs import Run
-from tarn.queries import sql
 from tarn.queries.exports import Exports, common_columns, for_each_table
 from tarn.reports.outcomes import compare_partitions, run_summary
 from tarn.sources.files import FileSource
@@ -48,14 +45,6 @@ def _stored_rows(lake: Lake) -> DataFrame:
     )
 
 
-def _stored_rows_sql(layers_of: Callable[[TableSpec], tuple[str, str]]) -> str:
-    return sql.union(
-        f"SELECT '{layer}' AS layer, '{spec.name}' AS source_table, {sql.common_columns(spec)} FROM {rows}"
-        for spec in TABLES
-        for layer, rows in zip(LAYERS, layers_of(spec))
-    )
-
-
 def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after all twelve loads have run on an empty lake."""
     data = Exports(spark, data_dir)
@@ -64,15 +53,6 @@ def cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_rows(lake)
 
 
-def _cold_start_layers_sql(spec: TableSpec) -> tuple[str, str]:
-    source, cap = f"src_{spec.name}", runs.COLD_START_ROWS.get(spec.name)
-    history = sql.appended(source, sql.first_rows(source, spec, cap) if cap else source, spec)
-    return history, sql.latest(history, spec)
-
-
-COLD_START_SQL = _stored_rows_sql(_cold_start_layers_sql)
-
-
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after a routine run: the three Bronze appends, then the three Silver merges."""
     data = Exports(spark, data_dir)
@@ -81,14 +61,6 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_rows(lake)
 
 
-def _incremental_layers_sql(spec: TableSpec) -> tuple[str, str]:
-    history = sql.appended(f"src_{spec.name}", f"bronze_{spec.name}", spec)
-    return history, sql.merged(f"silver_{spec.name}", sql.latest(history, spec), spec)
-
-
-INCREMENTAL_RUN_SQL = _stored_rows_sql(_incremental_layers_sql)
-
-
 def merge_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver links after a full load, an append to Bronze, and a merge of just the appended rows."""
     data, spec = Exports(spark, data_dir), CUSTOMER_ADDRESS
@@ -97,13 +69,6 @@ def merge_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver(spec).read()
 
 
-MERGE_NEW_ROWS_ONLY_SQL = "SELECT * FROM " + sql.merged(
-    sql.latest("bronze_customeraddress", CUSTOMER_ADDRESS),
-    sql.latest(sql.appended("src_customeraddress", "bronze_customeraddress", CUSTOMER_ADDRESS), CUSTOMER_ADDRESS),
-    CUSTOMER_ADDRESS,
-)
-
-
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every partition before and after both layers were rebuilt from the source."""
     data = Exports(spark, data_dir)
@@ -117,18 +82,6 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(labelled(compared(load), layer=load.layer, source_table=load.spec.name) for load in loads)
 
 
-FULL_RELOAD_SQL = sql.union(
-    f"""
-    SELECT '{layer}' AS layer, '{spec.name}' AS source_table, {spec.partition} AS partition_value,
-           count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_after,
-           max(modifieddate) FILTER (is_new) AS newest_after
-    FROM (SELECT *, false AS is_new FROM {layer}_{spec.name} UNION ALL SELECT *, true FROM {rows})
-    GROUP BY {spec.partition}"""
-    for spec in TABLES
-    for layer, rows in (("bronze", f"src_{spec.name}"), ("silver", sql.latest(f"src_{spec.name}", spec)))
-)
-
-
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, the rows that a routine run read, appended, inserted, updated and refused."""
     data = Exports(spark, data_dir)
@@ -137,27 +90,6 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(lambda spec: run_summary(data.read("src", spec), published, spec))
 
 
-def _load_report_sql(spec: TableSpec) -> str:
-    source, bronze, silver = (f"{layer}_{spec.name}" for layer in ("src", "bronze", "silver"))
-    history, current = _incremental_layers_sql(spec)
-    keys = sql.listed(spec.keys)
-    return f"""
-    WITH candidates AS {sql.latest(history, spec)},
-         offers AS (SELECT {keys}, count(*) AS n FROM candidates GROUP BY ALL)
-    SELECT (SELECT count(*) FROM {source}) AS source_rows,
-           (SELECT count(*) FROM {bronze}) AS bronze_before,
-           (SELECT count(*) FROM {sql.missing(source, bronze, spec)}) AS appended_rows,
-           (SELECT count(*) FROM {history}) AS bronze_after,
-           (SELECT count(*) FROM {silver}) AS silver_before,
-           (SELECT count(*) FROM candidates ANTI JOIN {silver} USING ({keys})) AS inserted_rows,
-           (SELECT count(*) FROM {silver} JOIN offers USING ({keys}) WHERE n = 1) AS updated_rows,
-           (SELECT count(*) FROM offers SEMI JOIN {silver} USING ({keys}) WHERE n > 1) AS conflict_keys,
-           (SELECT count(*) FROM {current}) AS silver_after"""
-
-
-LOAD_REPORT_SQL = sql.for_each_table(_load_report_sql)
-
-
 def change_set_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each layer gains when the logged inserts reach the source of a freshly loaded lake."""
     data = Exports(spark, data_dir)
@@ -168,23 +100,9 @@ def change_set_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replay_gains_sql(spec: TableSpec) -> tuple[str, str]:
-    source, inserts = f"src_{spec.name}", sql.logged(spec, "change_type = 'insert'")
-    enlarged = f"(SELECT * FROM {source} UNION ALL SELECT {sql.listed(spec.columns)} FROM {inserts})"
-    before = sql.latest(source, spec)
-    after = sql.merged(before, sql.latest(sql.appended(enlarged, source, spec), spec), spec)
-    return sql.missing(enlarged, source, spec), f"(SELECT * FROM {after} EXCEPT ALL SELECT * FROM {before})"
-
-
-CHANGE_SET_REPLAY_SQL = _stored_rows_sql(_replay_gains_sql)
-
-
 def load_described_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver line items after both full loads have run from the table's description alone."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake()
     Run(lake, FileSource(spark, data.path("{table}")), runs.full_reload([LINEITEM])).execute()
     return lake.silver(LINEITEM).read()
-
-
-LOAD_DESCRIBED_TABLE_SQL = f"SELECT * FROM {sql.latest('lineitem', LINEITEM)}"

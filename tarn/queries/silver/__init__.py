@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.merge import MergeRules
 from tarn.plans import silver
-from tarn.queries import sql
 from tarn.queries.exports import Exports
 from tarn.reports.outcomes import partition_outcomes
 from tarn.spec import TableSpec
@@ -26,10 +25,6 @@ def _merge(data: Exports, spec: TableSpec, **options: Any) -> Snapshot:
     return silver.load_incremental(data.trial_lake(silver=[spec]), spec, data.read("bronze", spec), **options)
 
 
-def _merged_sql(spec: TableSpec, **options: Any) -> str:
-    return sql.merged(f"silver_{spec.name}", sql.latest(f"bronze_{spec.name}", spec), spec, **options)
-
-
 def full_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers rebuilt from the newest Bronze rows of each customer."""
     return _load_full(Exports(spark, data_dir), CUSTOMER)
@@ -45,19 +40,11 @@ def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_full(Exports(spark, data_dir), ADDRESS)
 
 
-FULL_CUSTOMER_SQL = f"SELECT * FROM {sql.latest('bronze_customer', CUSTOMER)}"
-FULL_CUSTOMERADDRESS_SQL = f"SELECT * FROM {sql.latest('bronze_customeraddress', CUSTOMER_ADDRESS)}"
-FULL_ADDRESS_SQL = f"SELECT * FROM {sql.latest('bronze_address', ADDRESS)}"
-
-
 def full_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver addresses rebuilt with ties settled, so that each has exactly one row."""
     return _load_full(Exports(spark, data_dir), ADDRESS, settle_ties=True)
 
 
-FULL_ONE_PER_KEY_SQL = f"SELECT * FROM {sql.greatest('bronze_address', ADDRESS, ADDRESS.keys)}"
-
-
 def incremental_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers after the newest Bronze rows were merged in."""
     return _merge(Exports(spark, data_dir), CUSTOMER).read()
@@ -73,72 +60,31 @@ def incremental_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(Exports(spark, data_dir), ADDRESS).read()
 
 
-INCREMENTAL_CUSTOMER_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER)}"
-INCREMENTAL_CUSTOMERADDRESS_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER_ADDRESS)}"
-INCREMENTAL_ADDRESS_SQL = f"SELECT * FROM {_merged_sql(ADDRESS)}"
-
-
 def merge_only_newer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver links after a merge that settles ties and never moves a row back in time."""
     rules = MergeRules(only_newer=True, settle_ties=True)
     return _merge(Exports(spark, data_dir), CUSTOMER_ADDRESS, rules=rules).read()
 
 
-MERGE_ONLY_NEWER_SQL = "SELECT * FROM " + sql.merged(
-    "silver_customeraddress",
-    sql.greatest("bronze_customeraddress", CUSTOMER_ADDRESS, CUSTOMER_ADDRESS.keys),
-    CUSTOMER_ADDRESS,
-    when="c.modifieddate > t.modifieddate",
-)
-
-
 def merge_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers after a merge that leaves stored account numbers and row identifiers alone."""
     return _merge(Exports(spark, data_dir), CUSTOMER, rules=MergeRules(update_columns=CHOSEN_COLUMNS)).read()
 
 
-MERGE_CHOSEN_COLUMNS_SQL = f"SELECT * FROM {_merged_sql(CUSTOMER, updated=CHOSEN_COLUMNS)}"
-
-
 def merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver addresses after a merge that also removes those the source no longer has."""
     data = Exports(spark, data_dir)
     return _merge(data, ADDRESS, living=data.source.read(ADDRESS)).read()
 
 
-MERGE_WITH_DELETES_SQL = f"SELECT * FROM {_merged_sql(ADDRESS)} WHERE addressid IN (SELECT addressid FROM src_address)"
-
-
 def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge of customers did to each territory's partition."""
     return partition_outcomes(_merge(Exports(spark, data_dir), CUSTOMER), CUSTOMER)
 
 
-MERGE_TOUCHED_PARTITIONS_SQL = f"""
-WITH both_states AS (
-    SELECT *, 1 AS was, 0 AS is_now FROM silver_customer UNION ALL SELECT *, 0, 1 FROM {_merged_sql(CUSTOMER)}
-), by_row AS (
-    SELECT {sql.listed(CUSTOMER.columns)}, sum(was) AS was, sum(is_now) AS is_now FROM both_states GROUP BY ALL
-)
-SELECT territoryid, sum(was)::BIGINT AS rows_before, sum(is_now)::BIGINT AS rows_after,
-       CASE WHEN sum(was) = 0 THEN 'created' WHEN sum(is_now) = 0 THEN 'removed'
-            WHEN bool_and(was = is_now) THEN 'untouched' ELSE 'rewritten' END AS outcome
-FROM by_row GROUP BY territoryid
-"""
-
-
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that a merge inserted or altered, read back from its change feed."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake(silver=[ADDRESS])
     silver.load_incremental(lake, ADDRESS, data.read("bronze", ADDRESS), feed=True)
     return silver.read_change_feed(lake, ADDRESS).select("change_type", *ADDRESS.columns)
-
-
-MERGE_CHANGE_FEED_SQL = f"""
-WITH result AS {_merged_sql(ADDRESS)}
-SELECT 'update_before' AS change_type, * FROM (SELECT * FROM silver_address EXCEPT ALL SELECT * FROM result)
-UNION ALL
-SELECT CASE WHEN addressid IN (SELECT addressid FROM silver_address) THEN 'update_after' ELSE 'insert' END, *
-FROM (SELECT * FROM result EXCEPT ALL SELECT * FROM silver_address)
-"""

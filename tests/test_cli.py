@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
+from tarn import ADDRESS, CUSTOMER_ADDRESS, TABLES
 from tarn.cli import main
 from tarn.cli.reports import REPORTS
-from tarn.queries import sql, streams
+from tarn.queries import sql_of, streams
 from tarn.queries.exports import Exports
 from tarn.storage.table import StoredTable
 from tests.support import ITEM, ITEM_DESCRIPTION, Database, assert_equals_sql, bag, day, duck, items
@@ -116,8 +116,11 @@ def test_a_cold_start_with_its_summary_and_then_the_jobs_that_read_the_log(lake,
     tarn(f"purge --lake {lake.root} {source}")
     tarn(f"rehearse --lake {tmp_path}/rehearsal --tables address {source} {log}")
     shown = capsys.readouterr().out
-    backfilled = sql.changed_source(CUSTOMER, "committed_at < TIMESTAMP '2025-03-01'")
-    statement = f"SELECT customerid FROM {backfilled} EXCEPT SELECT customerid FROM src_customer"
+    statement = """
+    SELECT customerid FROM source_changes ANTI JOIN src_customer USING (customerid)
+    WHERE source_table = 'customer' AND customerid IS NOT NULL AND committed_at < TIMESTAMP '2025-03-01'
+    GROUP BY customerid HAVING arg_max(change_type, change_id) <> 'delete'
+    """
     deleted = duck(awkward_tables).sql(statement).fetchall()
     assert len(deleted) > 0
     for text in ("conflict_keys", "2025-03-01 00:00:00", f"erased {len(deleted)} customers", "|silver|"):
@@ -126,7 +129,7 @@ def test_a_cold_start_with_its_summary_and_then_the_jobs_that_read_the_log(lake,
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_can_be_published(spark, loaded_lake, awkward_tables, name):
-    options = f"--table {CUSTOMER.name} --source {awkward_tables}/src_{{table}}.parquet --at 2024-01-01"
+    options = f"--table customer --source {awkward_tables}/src_{{table}}.parquet --at 2024-01-01"
     log = f"--changes {awkward_tables}/source_changes.parquet"
     tarn(f"report {name} --lake {loaded_lake.root} {options} {log} --publish {name}")
     assert not StoredTable.open(spark, loaded_lake.path("derived", name)).read().isEmpty()
@@ -145,5 +148,6 @@ def test_every_stream_can_be_run(spark, awkward_tables, tmp_path):
     for number, command in enumerate(commands):
         tarn(f"{command} --checkpoint {tmp_path}/progress{number}")
     assert lake.silver(ADDRESS).current().marks["followed_bronze"] == lake.bronze(ADDRESS).current().version == 2
-    assert_equals_sql(lake.mirror(CUSTOMER_ADDRESS).read(), streams.STREAM_SOURCE_MIRROR_SQL, awkward_tables)
-    assert_equals_sql(spark.read.parquet(f"{tmp_path}/signups"), streams.STREAM_COMPLETE_SIGNUPS_SQL, awkward_tables)
+    assert_equals_sql(lake.mirror(CUSTOMER_ADDRESS).read(), sql_of(streams.stream_source_mirror), awkward_tables)
+    signups = spark.read.parquet(f"{tmp_path}/signups")
+    assert_equals_sql(signups, sql_of(streams.stream_complete_signups), awkward_tables)

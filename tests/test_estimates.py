@@ -1,29 +1,36 @@
 """Estimates against exact counts."""
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarn import TABLES
-from tarn.queries import history, sql
+from tarn.queries import history
 from tarn.reports.estimates import hot_keys
 from tests.support import bag, duck
 
 WHOLE_TABLES = ["large_tables", "awkward_tables", "empty_tables"]
 
 
+def bronze_rows(folder, spec, columns):
+    return duck(folder).sql(f"SELECT {', '.join(columns)} FROM bronze_{spec.name}").fetchall()
+
+
 @pytest.mark.parametrize("tables", WHOLE_TABLES)
 def test_cardinalities_are_within_three_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    statement = sql.for_each_table(
-        lambda spec: f"""
-        SELECT {spec.partition}, count(*),
-               count(DISTINCT ({sql.listed(spec.keys)})) FILTER ({sql.filled(spec.keys)}),
-               count(DISTINCT ({sql.listed(spec.identity)})) FILTER ({sql.filled(spec.identity)})
-        FROM bronze_{spec.name} GROUP BY 1"""
-    )
-    exact = {row[:3]: row[3:] for row in duck(folder).sql(statement).fetchall()}
+    exact = {}
+    for spec in TABLES:
+        partitions = defaultdict(list)
+        for partition, *identity in bronze_rows(folder, spec, [spec.partition, *spec.identity]):
+            partitions[partition].append(tuple(identity))
+        for partition, rows in partitions.items():
+            keys = {row[:-1] for row in rows if None not in row[:-1]}
+            exact[spec.name, partition, len(rows)] = (len(keys), len({row for row in rows if None not in row}))
     estimated = {row[:3]: row[3:] for row in history.approx_history_cardinality(spark, folder).collect()}
     assert estimated.keys() == exact.keys()
     for partition, counts in exact.items():
@@ -35,12 +42,9 @@ def test_lifetimes_are_real_gaps_of_nearly_the_right_rank(spark, request, tables
     folder = request.getfixturevalue(tables)
     estimated = {row[:2]: row[2:] for row in history.approx_version_lifetimes(spark, folder).collect()}
     for spec in TABLES:
-        statement = f"""
-        SELECT (micros - lag(micros) OVER (PARTITION BY {sql.listed(spec.keys)} ORDER BY micros)) // 1000000 AS gap
-        FROM (SELECT DISTINCT {sql.listed(spec.keys)}, epoch_us(modifieddate) AS micros
-              FROM bronze_{spec.name} WHERE {sql.filled(spec.identity)})
-        QUALIFY gap IS NOT NULL ORDER BY gap"""
-        gaps = [gap for (gap,) in duck(folder).sql(statement).fetchall()]
+        versions = sorted({row for row in bronze_rows(folder, spec, spec.identity) if None not in row})
+        steps = [(old[-1], new[-1]) for old, new in pairwise(versions) if old[:-1] == new[:-1]]
+        gaps = sorted((new - old) // timedelta(seconds=1) for old, new in steps)
         for percent in (50, 90, 99) if gaps else ():
             count, gap = estimated.pop((spec.name, percent))
             slack = 0.001 * count + 1
