@@ -93,7 +93,7 @@ def source(parser: ArgumentParser, required: bool = True) -> None:
     kind = parser.add_mutually_exclusive_group(required=required)
     kind.add_argument("--source", help="Parquet file or folder; {table} stands for the table's name")
     kind.add_argument("--database", metavar="FILE", help="JSON file with the JDBC url and options")
-    parser.add_argument("--slices", type=positive, default=8, help="parallel connections to the database")
+    parser.add_argument("--slices", type=positive, default=8, help="read each database table in about this many parts")
 
 
 def history(parser: ArgumentParser) -> None:

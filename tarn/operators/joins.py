@@ -2,8 +2,10 @@
 
 Adaptive execution splits a skewed join partition only if the heavy side is on the left, and only if both
 sides come straight from a shuffle. A side that was just aggregated by the join key does not: Spark reuses
-its partitioning, and the hot key stays in one task. These joins compare with `<=>`, which Spark hashes
-differently from the plain columns, so the already reduced right side is shuffled and the split applies.
+its partitioning, and the hot key stays in one task.
+
+These joins meet on a hash of their columns and then compare the columns themselves. So the already reduced
+right side is shuffled and the split applies. One number also sorts much faster than several columns.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, TimestampNTZType, TimestampType
 
+from tarn.errors import SchemaError
 from tarn.functions.rows import all_of, filled
 
 # A value of one of these types takes eight bytes in a row, so this many values make 8 MB.
@@ -25,11 +28,17 @@ def look_up(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
     """Join rows of any skew to `facts`, which hold at most one row for each value of `on`."""
-    if not nulls_match:
-        facts = facts.where(filled(on))
+    _require_same_types(rows, facts, on)
     renamed = {name: f"_fact_{name}" for name in on}
-    same = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    return rows.join(facts.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
+    if nulls_match:
+        same = all_of(ours.eqNullSafe(theirs) for ours, theirs in pairs)
+    else:
+        facts = facts.where(filled(on))
+        # Left bare, the equalities would become join keys beside the hash.
+        same = F.coalesce(all_of(ours == theirs for ours, theirs in pairs), F.lit(False))
+    same_hash = F.xxhash64(*renamed) == F.xxhash64(*renamed.values())
+    return rows.join(facts.withColumnsRenamed(renamed), same_hash & same, how).drop(*renamed.values())
 
 
 def with_match(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
@@ -51,3 +60,11 @@ def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
     is_fixed_width = all(isinstance(column.dataType, FIXED_WIDTH_TYPES) for column in facts.schema)
     is_small = is_fixed_width and row_count * len(facts.columns) <= MAX_BROADCAST_VALUES
     return F.broadcast(facts) if is_allowed and is_small else facts
+
+
+def _require_same_types(rows: DataFrame, facts: DataFrame, on: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently fail to match."""
+    ours, theirs = dict(rows.dtypes), dict(facts.dtypes)
+    for name in on:
+        if ours[name] != theirs[name]:
+            raise SchemaError(f"cannot match {name} of type {ours[name]} with {name} of type {theirs[name]}")

@@ -59,9 +59,11 @@ def start(lake: Lake, log: DataFrame, progress: Progress, max_lateness: timedelt
     `max_lateness` bounds the stream's state, at the price of not counting changes that arrive that late.
     """
     table = counts_table(lake)
+    if not table.exists():
+        table.at(0).publish()
 
     def store_totals(totals: DataFrame) -> None:
         rows = totals.withColumn("month", start_of_month(F.col("hour_start")))
-        replace_rows(table.current(missing_ok=True), GROUP, removed=rows, added=rows)
+        replace_rows(table.current(), GROUP, removed=rows, added=rows)
 
     return progress.for_each_stored_batch(hourly_counts(log, max_lateness), store_totals)
