@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import LakeError
@@ -39,10 +40,7 @@ def _pack(rows: DataFrame, origin: Files, spec: TableSpec, max_file_bytes: int)
         return origin
     table = origin.table
     file_counts, rows_per_file = _plan_files(origin, max_file_bytes)
-    files = F.from_json(F.lit(json.dumps(file_counts)), "map<string, int>")[table.partition_label()]
-    # The rows are distinct, so their hashes fill a partition's files evenly however skewed the keys are.
-    file_number = F.pmod(F.xxhash64(*rows.columns), files)
-    dealt = rows.repartition(2 * sum(file_counts.values()), spec.partition, file_number)
+    dealt = _one_task_per_file(rows, table.partition_label(), file_counts)
     ordered = dealt.sortWithinPartitions(spec.partition, *spec.identity)
     staged = table.stage(ordered, WRITER, rebalance=False, rows_per_file=rows_per_file)
 
@@ -63,6 +61,16 @@ def _plan_files(origin: Files, max_file_bytes: int) -> tuple[dict[str, int], int
     return file_counts, min(limits, default=0)
 
 
+def _one_task_per_file(rows: DataFrame, label: Column, file_counts: dict[str, int]) -> DataFrame:
+    """The rows are distinct, so their hashes fill a partition's files evenly however skewed the keys are."""
+    first_tasks = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
+    files, first_task = (
+        F.from_json(F.lit(json.dumps(by_label)), "map<string, int>")[label] for by_label in (file_counts, first_tasks)
+    )
+    task = first_task + F.pmod(F.xxhash64(*rows.columns), files)
+    return rows.repartitionById(sum(file_counts.values()), task.cast("int"))
+
+
 def _file_sizes(files: Files) -> DataFrame:
     """Each file's partition `label`, `bytes` and `rows`. No column is read."""
     table = files.table

@@ -30,7 +30,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These take effect only when Spark starts.
+# These take effect only when Spark starts, so only `build_session` applies them.
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions, tasks otherwise report only an average block size, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
