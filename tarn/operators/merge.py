@@ -48,6 +48,7 @@ class MergeRules:
     settle_ties: bool = False
 
     def columns_to_update(self, spec: TableSpec) -> list[str]:
+        """The columns that an update sets, in the table's order. A key or an unknown column is refused."""
         if self.update_columns is None:
             return spec.values
         if not self.update_columns or not set(self.update_columns) <= set(spec.values):

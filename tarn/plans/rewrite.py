@@ -1,8 +1,8 @@
 """Change some rows of a stored table by rewriting as few of its files as is sensible.
 
-A file is rewritten if it holds an affected row, so the work follows the size of the change, not that of the
-table. The small files of a partition that changes are rewritten along with it, which keeps frequent small
-changes from piling them up. Partitions that do not change keep all their files.
+One scan of the matching columns finds the files that hold an affected row, and only those are read whole and
+written again. The small files of a partition that changes are rewritten along with them, which keeps frequent
+small changes from piling them up. Partitions that do not change keep all their files.
 """
 
 from __future__ import annotations

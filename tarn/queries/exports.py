@@ -39,6 +39,7 @@ class Exports:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, layer: str, spec: TableSpec) -> DataFrame:
+        """A table of the layer `src`, `bronze` or `silver`, in its declared schema."""
         return read_parquet(self.spark, self.path(f"{layer}_{spec.name}"), spec.schema)
 
     def read_all(self, layer: str) -> list[DataFrame]:

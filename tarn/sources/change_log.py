@@ -26,6 +26,7 @@ HEADER = {
 
 
 def change_log_schema(specs: Sequence[TableSpec] = TABLES) -> StructType:
+    """The header, and then every column of these tables once."""
     types = dict(HEADER)
     for spec in specs:
         for column in spec.schema:
@@ -35,10 +36,12 @@ def change_log_schema(specs: Sequence[TableSpec] = TABLES) -> StructType:
 
 
 def read_change_log(spark: SparkSession, path: str, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
+    """The changes that have been delivered to a Parquet folder so far."""
     return read_parquet(spark, path, change_log_schema(specs))
 
 
 def stream_change_log(
     spark: SparkSession, path: str, specs: Sequence[TableSpec] = TABLES, batch_bytes: int | None = None
 ) -> DataFrame:
+    """The same as a stream, which also gets the changes delivered later."""
     return stream_parquet(spark, path, change_log_schema(specs), batch_bytes)

@@ -48,6 +48,7 @@ def streamed_rows(lake: Lake, spec: TableSpec) -> DataFrame:
 
 
 def quarantine(lake: Lake, specs: Sequence[TableSpec] = TABLES) -> StoredTable:
+    """The logged writes that the stream set aside because their key or version is null."""
     return StoredTable(lake.spark, lake.path("quarantine", "change_log"), change_log_schema(specs), "source_table")
 
 

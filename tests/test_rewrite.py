@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tarn.plans import rewrite, silver
-from tests.support import ITEM, bag, day, files_of, items
+from tests.support import ITEM, bag, day, files_of, items, settings
 
 ROWS = [(n, "a b/%41+", day(1), 10 if n < 6 else None) for n in range(8)]
 
@@ -57,3 +57,12 @@ def test_small_files_do_not_pile_up(spark, lake):
         assert len(files_of(state.in_partitions(["10"]))) == 1
     assert shared_files(first, state) == 1
     assert bag(state.read()) == bag(ROWS + added)
+
+
+def test_an_unreadable_file_fails_a_change_even_in_a_session_that_skips_such_files(spark, lake):
+    before = store_in_pairs(spark, lake.silver(ITEM))
+    # Corrupted on purpose: its rows must not just vanish from the table.
+    min(files_of(before)).write_bytes(b"not parquet")
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="READ_FILE"):
+        rewrite.replace_rows(before, ITEM.keys, removed=items(spark, ROWS[-1]))
+    assert before.table.current() == before
