@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,9 +53,23 @@ def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None)
 
 def tune(spark: SparkSession) -> None:
     """Add those recommended settings that the deployment has left unset."""
-    for key, value in {**RECOMMENDED_SETTINGS, **_sizing(spark)}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, recommended_settings(spark))
+
+
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that the jobs run best with on this session's cluster."""
+    return {**RECOMMENDED_SETTINGS, **_sizing(spark)}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within this context, the settings that the deployment has left unset take these values."""
+    filled = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -74,6 +89,13 @@ def run_each(
         return [future.result() for future in running]
 
 
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def _sizing(spark: SparkSession) -> dict[str, str]:
     """The number and size of tasks. One machine has little data, so it needs small tasks to keep its cores busy."""
     cores = spark.sparkContext.defaultParallelism

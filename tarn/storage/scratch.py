@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tarn.errors import LakeError
 from tarn.functions.rows import named
+from tarn.session import defaults
 from tarn.storage.paths import Location
 
+# Spark otherwise holds on to shuffle files until a garbage collection happens to notice that they are unused.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -41,10 +45,11 @@ class Scratch:
         """Compute the rows once and return them without their lineage.
 
         Parquet, unlike a cache, survives lost executors, lets later steps read only the columns they
-        need, and tells the planner the true size of the rows.
+        need, and tells the planner the true size of the rows. The shuffle files that led to them are freed.
         """
         path = str(self._folder.new_folder("rows"))
-        rows.write.parquet(path)
+        with defaults(self._spark, FREE_SHUFFLES):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(
