@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.rows import or_zero
 from tarn.llm.columns import document_key, let, single_spaced, with_facts
-from tarn.operators.joins import look_up
+from tarn.operators.joins import broadcast_if_small, look_up
 from tarn.storage.scratch import Scratch
 
 WILDCARD = "<*>"
@@ -76,8 +76,9 @@ def recurring_templates(docs: DataFrame, scratch: Scratch, tree: TemplateTree =
     """
     lines = _lines(docs).withColumn("leaf", tree.leaf(F.col("line")))
     with Scratch(docs.sparkSession) as work:
-        busy = work.keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-        candidates = work.keep(_with_shapes(look_up(lines, busy, ["leaf"], "left_semi")))
+        busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+        candidates = work.keep(_with_shapes(_in_leaves(lines, busy, work)))
+        candidates = _in_leaves(candidates, _promising_leaves(candidates, tree), work)
         shapes = work.keep(candidates.groupBy(*SHAPE, "shape").agg(F.count_distinct("document").alias("documents")))
         templates = work.keep(_generalised(shapes, tree))
         parsed = work.keep(look_up(candidates.drop("shape"), templates.drop("template"), SHAPE).drop("shape_id"))
@@ -143,6 +144,30 @@ def _with_shapes(lines: DataFrame) -> DataFrame:
     return shaped.withColumn("shape_id", F.xxhash64("shape"))
 
 
+def _in_leaves(lines: DataFrame, leaves: DataFrame, scratch: Scratch) -> DataFrame:
+    leaves, figures = scratch.keep_and_measure(leaves.select("leaf"), leaves=F.count("*"))
+    return look_up(lines, broadcast_if_small(leaves, figures["leaves"]), ["leaf"], "left_semi")
+
+
+def _promising_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The leaves that may hold a recurring template, as against prose that merely starts alike.
+
+    If a line can have n variable tokens, then one of its first n + 1 pairs of tokens after the path is constant, and
+    so occurs in all documents of its template. A line with fewer pairs proves nothing, and lets its leaf pass.
+    """
+    shape = F.col("shape")
+    tail = F.substr(shape, F.length(F.substring_index(shape, " ", tree.depth)) + 2)
+    paired = lines.select(
+        "leaf",
+        F.regexp_extract_all(tail, F.lit("[^ ]++(?: [^ ]++)?"), 0).alias("pairs"),
+        (_count_parts(shape, " ") - tree.constants_needed(shape) + 1).alias("enough"),
+    )
+    telling = F.when(F.size("pairs") >= F.col("enough"), F.slice("pairs", 1, "enough"))
+    pairs = paired.select("leaf", F.posexplode_outer(telling))
+    counted = pairs.groupBy("leaf", F.when(F.col("pos").isNotNull(), F.hash("pos", "col")).alias("pair")).count()
+    return counted.where(F.col("pair").isNull() | (F.col("count") >= tree.min_documents)).select("leaf").distinct()
+
+
 def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each shape that has enough tokens with the support which a recurring template needs."""
     tokens = shapes.select(*SHAPE, "documents", F.posexplode(F.split("shape", " ")).alias("position", "token"))
