@@ -33,7 +33,7 @@ from tarn.llm.columns import document_key
 from tarn.llm.divide_skip import InvertedIndex
 from tarn.llm.links import TALLY_SCHEMA, LinkTally, link_classes
 from tarn.llm.words import Words, combine, sliding
-from tarn.operators.joins import look_up
+from tarn.operators.joins import broadcast_if_small, look_up
 from tarn.session import shuffle_partitions
 from tarn.storage.scratch import Scratch
 
@@ -156,9 +156,11 @@ def _linkable_sets(outlines: DataFrame, required: Column) -> DataFrame:
 
 
 def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    chosen = look_up(texts, nodes.select("first_id.document", "node", "copies", "size"), ["document"])
+    """Fetch one text for each node. If they are few enough, they go to the corpus and it is not shuffled."""
+    wanted = broadcast_if_small(nodes.select("first_id.document.*", "node", "copies", "size"), nodes.count())
+    chosen = look_up(texts.select("document.*", "text"), wanted, ["doc_id", "text_hash"], nulls_match=True)
     shingles = map_texts(lambda some: _as_lists(shingle_sets(some, shingle_words)), F.col("text"), "array<bigint>")
-    return chosen.drop("document").distinct().withColumn("shingles", shingles).drop("text")
+    return chosen.drop("doc_id", "text_hash").distinct().withColumn("shingles", shingles).drop("text")
 
 
 def _short_lists(sets: DataFrame, required: Column) -> DataFrame:
