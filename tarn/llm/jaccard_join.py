@@ -5,7 +5,7 @@ A set of n shingles can only link with sets that hold T = ceil(n * threshold) of
 1. Sets that are proved to have more than n - T shingles of their own are ruled out, and equal sets are reduced to one.
 2. Each remaining set leaves aside its T - 1 longest inverted lists. Linked sets always share one of their short lists.
 3. Sets that share short lists are gathered in blocks of a bounded size. A set is searched for in its own block, and
-   visits the lower blocks that have one of its short lists, so each possible link is examined exactly once.
+   visits the lower blocks that share a short list with it, so each possible link is examined exactly once.
 4. A task indexes a block and runs DivideSkip for each such search.
 
 No step lists pairs of documents, and no task holds more than a block and as many visitors. Counting the links of a
@@ -41,7 +41,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BLOCK_SHINGLES = 2**17
 # In a block, a set counts as this many shingles more than it has, which also bounds the number of sets.
-SET_OVERHEAD = 256
+SET_OVERHEAD = 2048
 
 
 def jaccard_join(
@@ -181,10 +181,10 @@ def _home_blocks(short_lists: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _visits(short_lists: DataFrame, homes: DataFrame) -> DataFrame:
-    """The blocks below its own in which a set shares a short list."""
-    placed = short_lists.join(homes.select("node", F.col("block").alias("home")), "node")
-    held = placed.select("shingle", F.col("home").alias("block")).distinct()
-    return placed.join(held, "shingle").where("block < home").select("node", "size", "block").distinct()
+    """For each set, the lower blocks with which its own shares a short list."""
+    held = short_lists.join(homes.drop("size"), "node").select("shingle", "block").distinct()
+    meeting = held.join(held.toDF("shingle", "lower"), "shingle").where("lower < block")
+    return homes.join(meeting.drop("shingle").distinct(), "block").select("node", "size", F.col("lower").alias("block"))
 
 
 def _searches(homes: DataFrame, visits: DataFrame, block_shingles: int) -> DataFrame:

@@ -41,7 +41,7 @@ def awkward_corpus():
     return [*enumerate(texts), (0, texts[0]), (1, hot), (None, hot), (None, "alone"), (None, "twin"), (None, "twin")]
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 90, 6000), (5, 80, 2**17)])
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(3, 90, 30_000), (5, 80, 2**17)])
 def test_classes_and_link_counts_equal_those_of_comparing_all_pairs(spark, scratch, width, percent, block_shingles):
     ids, texts = zip(*awkward_corpus())
     sets = [
