@@ -32,6 +32,8 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for piece in pieces(pc.binary_length(columns[0]).to_numpy(), piece_bytes):
                 yield function(*[column[piece] for column in columns])
+            # Workers outlive their tasks, and Arrow's allocator would hold on to the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_pieces, result_type).asNondeterministic()(F.coalesce(texts, F.lit("")), *along)
 

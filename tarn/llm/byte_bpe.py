@@ -30,7 +30,7 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 OTHER_SPACES = "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 # Each distinct word in this much text is encoded once.
-ENCODE_BYTES = 8 * 2**20
+ENCODE_BYTES = 2 * 2**20
 # The library needs a few hundred bytes of memory per byte that it is given at once.
 CALL_BYTES = 2**11
 RUN_WORDS = 64
@@ -73,19 +73,25 @@ class ByteBpe:
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._token_bytes = spark.sparkContext.broadcast(_token_bytes(tokenizer))
 
-    def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
+    def encode(self, docs: DataFrame, offsets: bool = True, decoded: bool = False) -> DataFrame:
         """Add the `token_ids` of each whole `text`. A null or empty text has none.
 
         With `offsets`, also add `token_starts` and `token_ends`, which count code points from 0, the end excluded.
-        A token that holds only part of a character spans all of that character.
+        A token that holds only part of a character spans all of that character. With `decoded`, add a column of that
+        name with the `decode_bytes` of the ids, which saves sending them to a second Python worker.
         """
         tokenizer, token_bytes = self._tokenizer, self._token_bytes
-        names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
-        result_type = f"struct<{', '.join(f'{name}: array<int>' for name in names)}>"
+        types = {"token_ids": "array<int>"}
+        types |= {"token_starts": "array<int>", "token_ends": "array<int>"} if offsets else {}
+        types |= {"decoded": "binary"} if decoded else {}
 
         def encode(texts: pa.Array) -> pa.Array:
-            return _encode(tokenizer.value, pc.binary_length(token_bytes.value).to_numpy(), texts, offsets)
+            fields = _encode(tokenizer.value, pc.binary_length(token_bytes.value).to_numpy(), texts, offsets)
+            if decoded:
+                fields["decoded"] = _decode(token_bytes.value, fields["token_ids"])
+            return structs(**fields)
 
+        result_type = f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
         return with_fields(docs, map_texts(encode, F.col("text"), result_type, ENCODE_BYTES))
 
     def decode_bytes(self, token_ids: Column) -> Column:
@@ -94,13 +100,8 @@ class ByteBpe:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-                for piece in pieces(sizes, DECODE_TOKENS):
-                    tokens = token_bytes.value.take(batch[piece].flatten())
-                    if tokens.null_count:
-                        raise ValueError("an id is null or not in the vocabulary")
-                    token_bounds, data = bytes_of(tokens)
-                    yield byte_strings(token_bounds[bounds_of(sizes[piece])], data).cast(pa.binary())
+                for piece in pieces(_list_sizes(batch), DECODE_TOKENS):
+                    yield _decode(token_bytes.value, batch[piece])
 
         return F.arrow_udf(decode, "binary")(token_ids)
 
@@ -117,7 +118,7 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
 
 
-def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array, offsets: bool) -> pa.Array:
+def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array, offsets: bool) -> dict[str, pa.Array]:
     text_bounds, data = bytes_of(texts)
     cuts = _safe_cuts(data)
     cuts[text_bounds] = True
@@ -129,7 +130,18 @@ def _encode(tokenizer: Tokenizer, token_sizes: np.ndarray, texts: pa.Array, offs
     fields = {"token_ids": ids}
     if offsets:
         fields["token_starts"], fields["token_ends"] = _offsets(data, token_sizes[ids], bounds)
-    return structs(**{name: lists(bounds, values) for name, values in fields.items()})
+    return {name: lists(bounds, values) for name, values in fields.items()}
+
+
+def _decode(token_bytes: pa.Array, token_ids: pa.Array) -> pa.Array:
+    tokens = token_bytes.take(token_ids.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is null or not in the vocabulary")
+    return pc.binary_join(lists(bounds_of(_list_sizes(token_ids)), tokens), b"")
+
+
+def _list_sizes(values: pa.Array) -> np.ndarray:
+    return pc.list_value_length(values).fill_null(0).to_numpy()
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

@@ -79,12 +79,12 @@ def secret_findings(docs: DataFrame, dictionary: frozenset[str], labelled: DataF
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again."""
     codec = ByteBpe(spark, load_tokenizer())
-    encoded = codec.encode(read_table(spark, data_dir, "documents"), offsets=False)
+    encoded = codec.encode(read_table(spark, data_dir, "documents"), offsets=False, decoded=True)
     return encoded.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(codec.decode_bytes(F.col("token_ids"))).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -34,12 +34,12 @@ def test_ids_equal_those_of_another_library_and_decode_to_the_text(spark, codec,
     texts = [None, "", " ", "a" * 5000, prose(rng, 300_000), "again", "again"]
     texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     texts += [row["text"] for row in spark.read.parquet(f"{sample_tables}/documents.parquet").collect()]
-    encoded = codec.encode(documents(spark, [(None, text) for text in texts]), offsets=False)
-    rows = without_clashes(encoded.withColumn("decoded", codec.decode(F.col("token_ids")))).to_pylist()
+    encoded = codec.encode(documents(spark, [(None, text) for text in texts]), offsets=False, decoded=True)
+    rows = without_clashes(encoded.withColumn("read_back", codec.decode(F.col("token_ids")))).to_pylist()
     assert len(rows) == len(texts)
     for row in rows:
         assert row["token_ids"] == independent.encode_ordinary(row["text"] or "")
-        assert row["decoded"] == (row["text"] or "")
+        assert row["read_back"] == row["decoded"].decode() == (row["text"] or "")
 
 
 def test_offsets_span_the_characters_that_a_token_has_bytes_of(spark, codec, independent):
