@@ -51,9 +51,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether they decode to its text. Null counts as empty."""
-    codec = ByteBpe(spark, load_tokenizer())
-    decodes = codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    return codec.encode(docs, offsets=False).select(
+    decodes = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = ByteBpe(spark, load_tokenizer()).encode(docs, offsets=False, decoded=True)
+    return encoded.select(
         "doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), decodes.alias("round_trip")
     )
 
