@@ -43,6 +43,8 @@ BLOCK_SHINGLES = 2**17
 # In a block, a set counts as this many shingles more than it has, which also bounds the number of sets.
 SET_OVERHEAD = 2048
 
+DOCUMENT = ["doc_id", "text_hash"]
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -74,11 +76,10 @@ def remove_near_duplicates(
     """Exactly one row of each component of `jaccard_join`, with its smallest id. Rows without words all stay."""
     linked = _classes(docs, scratch, shingle_words, min_percent, block_shingles).where("n_links > 0")
     counted = linked.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
-    surplus = scratch.keep(counted.where("NOT stays OR count > 1"))
-    repeated = scratch.keep(surplus.where("stays").select("document"))
+    surplus = scratch.keep(counted.where("NOT stays OR count > 1").drop("count"))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    once = look_up(packed, repeated, ["document"], "left_semi").dropDuplicates(["document"])
-    return look_up(packed, surplus.select("document"), ["document"], "left_anti").union(once).select("row.*")
+    once = _by_document(packed, surplus.where("stays"), "left_semi").dropDuplicates(DOCUMENT)
+    return _by_document(packed, surplus, "left_anti").union(once).select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -155,12 +156,16 @@ def _linkable_sets(outlines: DataFrame, required: Column) -> DataFrame:
     )
 
 
+def _by_document(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Join on `document`. If the stored rows are few enough, they go to the corpus and it is not shuffled."""
+    docs, facts = (rows.select("document.*", "*").drop("document") for rows in (docs, stored))
+    return look_up(docs, broadcast_if_small(facts, facts.count()), DOCUMENT, how, nulls_match=True)
+
+
 def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Fetch one text for each node. If they are few enough, they go to the corpus and it is not shuffled."""
-    wanted = broadcast_if_small(nodes.select("first_id.document.*", "node", "copies", "size"), nodes.count())
-    chosen = look_up(texts.select("document.*", "text"), wanted, ["doc_id", "text_hash"], nulls_match=True)
+    chosen = _by_document(texts, nodes.select("first_id.document", "node", "copies", "size"), "inner")
     shingles = map_texts(lambda some: _as_lists(shingle_sets(some, shingle_words)), F.col("text"), "array<bigint>")
-    return chosen.drop("doc_id", "text_hash").distinct().withColumn("shingles", shingles).drop("text")
+    return chosen.drop(*DOCUMENT).distinct().withColumn("shingles", shingles).drop("text")
 
 
 def _short_lists(sets: DataFrame, required: Column) -> DataFrame:
