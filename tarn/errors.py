@@ -9,6 +9,14 @@ class SchemaError(LakeError):
     """A description, a source and a stored table disagree about columns or types."""
 
 
+class MissingColumnsError(SchemaError):
+    """An input lacks the declared `columns` of a table."""
+
+    def __init__(self, table: str, columns: list[str]) -> None:
+        super().__init__(f"the input of {table} lacks the declared column {', '.join(columns)}")
+        self.columns = columns
+
+
 class MissingTableError(LakeError):
     """A job needs a table that no full load has created yet."""
 
@@ -19,3 +27,15 @@ class MergeConflictError(LakeError):
 
 class ConcurrentWriteError(LakeError):
     """Another job published the table after this one had read it."""
+
+
+class ErasedError(LakeError):
+    """A job asked for a state of a table from before an erasure."""
+
+
+class RefusedError(LakeError):
+    """Some tables of a job were refused, and the others done. `reasons` has the error of each, by name."""
+
+    def __init__(self, reasons: dict[str, Exception]) -> None:
+        super().__init__("; ".join(f"{name} was refused: {reason}" for name, reason in reasons.items()))
+        self.reasons = reasons

@@ -38,3 +38,8 @@ def differs(left: Column, right: Column) -> Column:
 def or_zero(count: Column | str) -> Column:
     """A count that is 0, not null, where nothing was counted."""
     return F.coalesce(count, F.lit(0)).cast("bigint")
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, TimestampNTZType, TimestampType
 
 from tarn.errors import SchemaError
 from tarn.functions.rows import all_of, filled
@@ -51,6 +51,16 @@ def without_match(rows: DataFrame, others: DataFrame, on: Sequence[str], nulls_m
     return look_up(rows, others.select(*on).distinct(), on, "left_anti", nulls_match)
 
 
+def key_range(batch: DataFrame, key: str) -> Column:
+    """True at least for the values of an integer or text column that a batch has, in a form that a scan can use.
+
+    Stored files are sorted by key, so a batch of neighbouring keys skips most of their pages.
+    """
+    if not isinstance(batch.schema[key].dataType, (IntegralType, StringType)):
+        return F.lit(True)
+    return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+
+
 def broadcast_if_small(facts: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for a broadcast if their count proves them small; otherwise leave the choice to Spark.
 

@@ -3,22 +3,26 @@
 One scan of the matching columns finds the files that hold an affected row, and only those are read whole and
 written again. The small files of a partition that changes are rewritten along with them, which keeps frequent
 small changes from piling them up. Partitions that do not change keep all their files.
+
+Only one row per folder is collected, and a snapshot names just the few files that a folder has lost. Beyond that, the
+folder is rewritten whole. A plain table, whose folders show all their files, is rewritten by whole partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from posixpath import dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import look_up
+from tarn.functions.frames import stack
+from tarn.operators.joins import key_range, look_up
 from tarn.storage.partitions import label_of
-from tarn.storage.table import Files, Marks, Snapshot
+from tarn.storage.table import EXCEPT, Files, Marks, Snapshot, split_entry
 
 SMALL_FILE_BYTES = 8 * 2**20
+MAX_SKIPPED_FILES = 256
 
 
 @dataclass(frozen=True)
@@ -40,22 +44,25 @@ def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added
 
     `affected` holds at most one row for each value of `on`.
     """
-    stored = look_up(before.read_located(), affected.select(*on, F.lit(True).alias("_hit")), on, "left")
-    arriving = added.select(before.table.partition_label().alias("_receiving"))
-    # One row per data file and receiving partition: no more than Spark itself lists in order to scan the table.
-    found = (
-        stored.unionByName(arriving, allowMissingColumns=True)
-        .groupBy("_file", "_bytes", "_receiving")
-        .agg(F.max("_hit").alias("_hit"))
-        .withColumn("_file", before.table.entry_of(F.col("_file")))
-        .collect()
-    )
-    sizes = {row["_file"]: row["_bytes"] for row in found if row["_file"]}
-    hit = {row["_file"] for row in found if row["_hit"]}
-    changing = set(map(label_of, hit)) | {row["_receiving"] for row in found}
-    outdated = hit | {file for file, size in sizes.items() if size < SMALL_FILE_BYTES and label_of(file) in changing}
-    spared = sizes.keys() - outdated
-    return Rewrite(before, _part(before, outdated, rest=spared), _part(before, spared, rest=outdated))
+    label = before.table.partition_label().alias("_label")
+    hit = look_up(before.read_located().where(key_range(affected, on[0])), affected.select(*on), on, "left_semi")
+    if before.table.plain:
+        outdated = before.in_partitions({name for (name,) in hit.select(label).distinct().collect()})
+        return Rewrite(before, outdated, before.without(outdated))
+
+    folders = _by_folder(before, stack([hit.select("_file"), before.listing(), added.select(label)], True)).collect()
+    changing = {row["_label"] for row in folders} | {label_of(row["folder"]) for row in folders if row["hit"]}
+    changed = {row["folder"]: row for row in folders if row["folder"] and label_of(row["folder"]) in changing}
+    outdated, spared = [], []
+    for entry in before.entries:
+        folder, skipped = split_entry(entry)
+        names = sorted({*changed[folder]["hit"], *changed[folder]["small"]}) if folder in changed else []
+        if names and (len(names) == changed[folder]["files"] or len(names + skipped) > MAX_SKIPPED_FILES):
+            outdated.append(entry)
+        else:
+            outdated += [f"{folder}/{name}" for name in names]
+            spared.append(EXCEPT.join([entry, *names]))
+    return Rewrite(before, before.with_entries(outdated), before.with_entries(spared))
 
 
 def replace_rows(
@@ -73,7 +80,17 @@ def replace_rows(
     return rewrite.publish(kept.unionByName(added, allowMissingColumns=True), marks)
 
 
-def _part(before: Snapshot, files: set[str], rest: set[str]) -> Files:
-    """Some of a snapshot's files. A folder that holds none of the rest stays one entry, which is quicker to list."""
-    whole = set(before.entries) - set(map(dirname, rest))
-    return before.with_entries(sorted({dirname(file) if dirname(file) in whole else file for file in files}))
+def _by_folder(before: Snapshot, found: DataFrame) -> DataFrame:
+    """For each folder, its number of `files` and the names of those that are `hit` or `small`, up to one too many.
+
+    A row of `found` is a listed file if it has a size, else the file of an affected row, or a partition's label.
+    """
+    entry, size = before.table.entry_of(F.col("_file")), F.col("_bytes")
+
+    def names(condition: Column) -> Column:
+        return F.slice(F.collect_set(F.when(condition, F.substring_index(entry, "/", -1))), 1, MAX_SKIPPED_FILES + 1)
+
+    by_folder = found.distinct().groupBy("_label", F.regexp_replace(entry, "/[^/]*$", "").alias("folder"))
+    return by_folder.agg(
+        F.count(size).alias("files"), names(size.isNull()).alias("hit"), names(size < SMALL_FILE_BYTES).alias("small")
+    )

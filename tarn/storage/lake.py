@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
@@ -33,8 +33,8 @@ class Lake:
         return f"{self.areas.get(area, f'{self.root}/{area}')}/{name}"
 
     def bronze(self, spec: TableSpec) -> StoredTable:
-        """Every row version that a load has seen."""
-        return self._table("bronze", spec, spec.partition)
+        """Every row version that a load has seen, in a folder that any Parquet reader can open."""
+        return replace(self._table("bronze", spec, spec.partition), plain=True)
 
     def silver(self, spec: TableSpec) -> StoredTable:
         """The current rows of each key."""
@@ -56,6 +56,15 @@ class Lake:
         """The candidates whose update the latest merge refused."""
         return self._table("conflicts", spec, partition=None)
 
+    def ties(self, spec: TableSpec) -> StoredTable:
+        """The candidates of all keys that had several at the latest Silver load: the next merge's open conflicts."""
+        return self._table("ties", spec, partition=None)
+
+    def streamed(self, spec: TableSpec) -> StoredTable:
+        """The keys and versions that reached Bronze through the change stream, not through a load."""
+        schema = StructType([spec.schema[name] for name in spec.identity])
+        return StoredTable(self.spark, self.path("streamed", spec.name), schema, order=tuple(spec.identity))
+
     def quarantine(self, spec: TableSpec) -> StoredTable:
         """The source rows that the latest validated load kept out of Bronze, and why."""
         return self._table("quarantine", spec, "outcome", outcome=StringType())
@@ -67,7 +76,7 @@ class Lake:
     def existing_tables(self, spec: TableSpec) -> list[StoredTable]:
         """Those of the tables above that have been published."""
         areas = (self.bronze, self.silver, self.archive, self.mirror, self.conflicts, self.quarantine, self.change_feed)
-        return [area(spec) for area in areas if area(spec).exists()]
+        return [area(spec) for area in (*areas, self.ties, self.streamed) if area(spec).exists()]
 
     def all_tables(self) -> list[StoredTable]:
         """Every published table in every area."""
@@ -84,4 +93,4 @@ class Lake:
 
     def _table(self, area: str, spec: TableSpec, partition: str | None, **extra: DataType) -> StoredTable:
         schema = StructType([*spec.schema, *[StructField(name, data_type) for name, data_type in extra.items()]])
-        return StoredTable(self.spark, self.path(area, spec.name), schema, partition)
+        return StoredTable(self.spark, self.path(area, spec.name), schema, partition, tuple(spec.identity))

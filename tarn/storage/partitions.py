@@ -1,7 +1,7 @@
 """Partition values as folder names.
 
-Spark files empty text under the same name as null, and not every file system takes every character. Text is
-therefore encoded on its way into a folder name. Numbers, dates and booleans are used as they are.
+Spark files empty text, and the text that it names null's folder with, under that same name. These two get a tilde in
+front, as does what would look like them afterwards. Every other value is stored as Spark itself would store it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def encoded_text(value: Column) -> Column:
-    """The text in plain ASCII, with a tilde in front where it would otherwise be taken for null."""
-    return F.when(value.isin("", NULL_LABEL), F.concat(F.lit("~"), value)).otherwise(F.url_encode(value))
+    """The text with a tilde in front where it would otherwise be taken for null."""
+    return F.when(_looks_null(value), F.concat(F.lit("~"), value)).otherwise(value)
 
 
 def decoded_text(encoded: Column) -> Column:
     """Undo `encoded_text`."""
-    return F.url_decode(F.ltrim(encoded, F.lit("~")))
+    return F.when(_looks_null(encoded), F.substr(encoded, F.lit(2))).otherwise(encoded)
 
 
 def label_of(entry: str) -> str:
@@ -32,3 +32,7 @@ def label_of(entry: str) -> str:
     """
     _, *inside = entry.split("/")
     return unquote(inside[0].partition("=")[2]) if inside else ""
+
+
+def _looks_null(text: Column) -> Column:
+    return F.ltrim(text, F.lit("~")).isin("", NULL_LABEL)

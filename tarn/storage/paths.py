@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def path_of(file_url: Column) -> Column:
+    """The path in a URL that a scan reports. A plus sign there stands for itself and not for a space."""
+    return F.url_decode(F.replace(file_url, F.lit("+"), F.lit("%2B")))
 
 
 class Location:
@@ -19,7 +32,9 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        inside = Location(self._spark, f"{self._text}/{name}")
+        inside._path_class, inside._file_system = self._path_class, self._file_system
+        return inside
 
     def uri(self) -> str:
         """The address with the scheme and host that the session would assume, for use outside Spark."""
@@ -37,6 +52,29 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def visible_names(self) -> list[str]:
+        """The names that a reader of this folder does not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def matches(self) -> list[str]:
+        """The paths that this one matches if it is taken as a pattern."""
+        folder, found = self._text.rpartition("/")[0], self._file_system.globStatus(self._path) or []
+        return [re.sub(r"\\(.)", r"\1", folder) + "/" + status.getPath().getName() for status in found]
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder an unused path. It is no error if another job has just done the same."""
+        parent = target._path.getParent()
+        if not self._file_system.exists(parent):
+            self._file_system.mkdirs(parent)
+        failure = None
+        try:
+            if not target.exists() and self._file_system.rename(self._path, target._path):
+                return
+        except Py4JJavaError as error:
+            failure = error
+        if self.exists() or not target.exists():
+            raise OSError(f"cannot move {self} to {target}") from failure
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -60,9 +98,13 @@ class Location:
         """A folder inside this one whose name nobody else has used."""
         return OwnFolder(self, prefix)
 
+    @cached_property
+    def _path_class(self):
+        return getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def _path(self):
-        return getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._path_class(self._text)
 
     @cached_property
     def _file_system(self):

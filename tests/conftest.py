@@ -35,14 +35,20 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def tables_named(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_named("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return tables_named("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -66,3 +66,13 @@ def test_an_unreadable_file_fails_a_change_even_in_a_session_that_skips_such_fil
     with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}), pytest.raises(Exception, match="READ_FILE"):
         rewrite.replace_rows(before, ITEM.keys, removed=items(spark, ROWS[-1]))
     assert before.table.current() == before
+
+
+def test_a_snapshot_names_only_the_few_files_that_a_folder_has_lost(spark, lake, no_file_is_small, monkeypatch):
+    monkeypatch.setattr(rewrite, "MAX_SKIPPED_FILES", 2)
+    rows, table = [(n, "a", day(1), 10) for n in range(40)], lake.silver(ITEM)
+    state = first = table.at(0).publish(add=table.stage(items(spark, *rows).coalesce(1), rows_per_file=1))
+    for number, untouched_files in enumerate((39, 38, 0)):
+        state = rewrite.replace_rows(state, ITEM.keys, removed=items(spark, rows[number]))
+        assert (len(state.entries), shared_files(first, state)) == (1, untouched_files)
+        assert bag(state.read()) == bag(rows[number + 1 :])

@@ -29,6 +29,7 @@ def test_rows_come_back_in_the_declared_order_and_types(spark, lake):
     ("kind", "values"),
     [
         ("string", [None, "", " ", "01", "1", "a", "A", "a/b=c", "%41", "~", "+", "*{[", "é", NULL_LABEL]),
+        ("string", ["я" * 60, "語" * 60, "}", "a,b", "!", "~~", "~x", f"~{NULL_LABEL}"]),
         ("bigint", [None, -(2**63), 0]),
         ("date", [None, date(1999, 12, 31)]),
         ("boolean", [None, True, False]),
