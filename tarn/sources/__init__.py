@@ -18,6 +18,10 @@ class Source(ABC):
     def read(self, spec: TableSpec, keep_added: bool = False) -> DataFrame:
         """All rows, with the declared columns in order. `keep_added` appends the undeclared ones."""
 
+    @abstractmethod
+    def read_undescribed(self, name: str) -> DataFrame:
+        """All rows of a table that has no description, with the columns and types that the source reports."""
+
     def read_first(self, spec: TableSpec, count: int) -> DataFrame:
         """The `count` rows with the least keys."""
         return first_rows(self.read(spec), spec, count)

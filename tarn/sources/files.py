@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -49,14 +50,22 @@ class FileSource(Source):
         schema = StructType([stored if stored.dataType == TimestampType() else wanted for stored, wanted in pairs])
         return conform(read_parquet(self.spark, path, schema), spec, keep_added)
 
+    def read_undescribed(self, name: str) -> DataFrame:
+        return self.spark.read.option("mergeSchema", True).parquet(self.path.replace("{table}", name))
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A plain Parquet file or folder in the given schema, which also fixes a partition column's type and place."""
     return spark.read.schema(schema).parquet(path).select([f"`{name}`" for name in schema.fieldNames()])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """The same as a stream, which works off a backlog in batches of at most `batch_bytes` of files."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None, located: bool = False
+) -> DataFrame:
+    """The same as a stream, which works off a backlog in batches of at most `batch_bytes` of files.
+
+    If `located`, each row comes with the URL of its `_file`.
+    """
     if Location(spark, path).is_file():
         # A file stream takes only folders and patterns.
         folder, slash, name = path.rpartition("/")
@@ -64,7 +73,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, batch_byt
     batch_bytes = batch_bytes or STREAM_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Spark would otherwise skip a file that arrives with a modification time over a week old.
-    return reader.option("maxFileAge", "36500d").parquet(path).select(schema.fieldNames())
+    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    return rows.select(*schema.fieldNames(), *[F.col("_metadata.file_path").alias("_file")] if located else [])
 
 
 def _fits(stored: DataType, wanted: DataType) -> bool:

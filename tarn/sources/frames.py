@@ -20,3 +20,6 @@ class FrameSource(Source):
 
     def read(self, spec: TableSpec, keep_added: bool = False) -> DataFrame:
         return conform(self.frames[spec.name], spec, keep_added)
+
+    def read_undescribed(self, name: str) -> DataFrame:
+        return self.frames[name]

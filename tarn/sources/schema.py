@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
 
-from tarn.errors import SchemaError
+from tarn.errors import MissingColumnsError
 from tarn.spec import TableSpec
 
 ColumnPairs = list[tuple[StructField, StructField]]
@@ -20,7 +20,7 @@ def pair_columns(found: StructType, spec: TableSpec, keep_added: bool = False) -
     unpaired = {column.name.lower(): column for column in found}
     missing = [name for name in spec.columns if name.lower() not in unpaired]
     if missing:
-        raise SchemaError(f"the source of {spec.name} lacks the declared column {', '.join(missing)}")
+        raise MissingColumnsError(spec.name, missing)
     pairs = [(unpaired.pop(declared.name.lower()), declared) for declared in spec.schema]
     if keep_added:
         pairs += [(column, StructField(name, column.dataType)) for name, column in unpaired.items()]
@@ -33,10 +33,13 @@ def conform(rows: DataFrame, spec: TableSpec, keep_added: bool = False) -> DataF
 
 
 def _converted(found: StructField, wanted: StructField) -> Column:
-    """The column in its declared type. A value that does not fit fails the load instead of turning null."""
+    """The column in its declared type. A value that does not fit fails the load instead of being altered."""
     value = F.col(f"`{found.name}`")
     if found.dataType != wanted.dataType:
         converted = value.try_cast(wanted.dataType)
+        fits = converted.isNotNull()
+        if not isinstance(found.dataType, StringType) and isinstance(wanted.dataType, (NumericType, DateType)):
+            fits = converted.try_cast(found.dataType).eqNullSafe(value)
         misfit = F.raise_error(f"a source value does not fit {wanted.simpleString()}")
-        value = F.when(value.isNotNull() & converted.isNull(), misfit).otherwise(converted)
+        value = F.when(value.isNotNull() & ~fits, misfit).otherwise(converted)
     return value.alias(wanted.name)

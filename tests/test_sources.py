@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,48 @@ def test_credentials_show_neither_in_the_source_nor_in_plans(spark, database, ca
     source = DatabaseSource(spark, f"{database.url};password={secret}", {"user": "app", "password": secret})
     source.read(ITEM).explain("extended")
     assert secret not in repr(source) + capsys.readouterr().out
+
+
+def test_a_fraction_is_not_cut_off_to_fit_an_integer(spark):
+    source = FrameSource({"item": items(spark, *ROWS).withColumn("id", F.lit(Decimal("1.7")))})
+    with pytest.raises(Exception, match="does not fit id:int"):
+        source.read(ITEM).collect()
+
+
+@pytest.mark.parametrize("key", ["SKU-{:05}", "{:x}@example.com"])
+def test_text_keys_with_midnight_versions_are_sliced(spark, database, key):
+    rows = [(1, note, day(1), 1) for note in (None, "", "é", *map(key.format, range(397)))]
+    items(spark, *rows[1:]).write.option("createTableColumnTypes", "note VARCHAR(30)").jdbc(database.url, "item")
+    database.execute("INSERT INTO item VALUES (1, NULL, '2024-01-01 00:00:00', 1)")
+    extracted = DatabaseSource(spark, database.url, slices=8).read(replace(ITEM, keys=("note",)))
+    assert bag(extracted) == bag(rows) and max(slice_sizes(extracted)) <= 80
+
+
+def test_an_undescribed_table_is_extracted_in_slices(spark, database):
+    rows = [(n, "a", day(1), None) for n in range(100)]
+    items(spark, *rows).write.jdbc(database.url, "item")
+    extracted = DatabaseSource(spark, database.url, slices=4).read_undescribed("item")
+    assert bag(extracted) == bag(rows) and len(slice_sizes(extracted)) == 4
+
+
+def test_the_statements_for_mysql_use_its_quoting_and_a_cursor(spark):
+    # The address is made up for the test, and no connection is opened.
+    source = DatabaseSource(spark, "jdbc:mysql://db.example.com/shop", slices=2)
+    counts = [mock.Mock(**{"collect.return_value": rows}) for rows in ([(1, 2, 2, 2)], [(1, 1, 1), (2, 2, 1)])]
+    with mock.patch.object(type(spark.read), "jdbc", side_effect=[items(spark), *counts, items(spark)]) as jdbc:
+        source.read(ITEM)
+    rows = (
+        "SELECT `id`, `note`, CAST(`modified` AS CHAR(32)) AS `modified`, `part`, "
+        "{fn SECOND(`modified`)} AS `_slice0` FROM item"
+    )
+    assert [call.args[1] for call in jdbc.call_args_list] == [
+        "(SELECT * FROM item) extracted",
+        "(SELECT MIN(`id`) AS lo, MAX(`id`) AS hi, COUNT(`id`) AS filled, COUNT(*) AS n "
+        f"FROM ({rows}) sliced WHERE 1 = 1) extracted",
+        "(SELECT MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n FROM (SELECT `id` AS v, "
+        "CASE WHEN `id` BETWEEN 1 AND 2 THEN FLOOR(`id` / 1 - (1)) + 0 END AS piece "
+        f"FROM ({rows}) sliced WHERE 1 = 1 AND (`id` BETWEEN 1 AND 2)) numbered GROUP BY piece) extracted",
+        f"({rows}) extracted",
+    ]
+    assert jdbc.call_args.kwargs["predicates"] == [f"1 = 1 AND `id` {test}" for test in ("IS NULL", "<= 1", "> 1")]
+    assert jdbc.call_args.kwargs["properties"]["useCursorFetch"] == "true"
