@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarn.errors import SchemaError
 from tarn.functions.frames import labelled, stack
 from tarn.functions.rows import differs, fields_of, or_zero
-from tarn.operators.joins import broadcast_if_small, look_up, with_match
+from tarn.operators.joins import broadcast_if_small, key_range, look_up, with_match
 from tarn.operators.versions import precedence, usable_rows
 from tarn.spec import TableSpec
 from tarn.storage.scratch import Scratch
@@ -78,13 +78,15 @@ class MergeCounts:
 class MergePlan:
     """A merge, worked out but not applied.
 
-    `inserted` and `refused` are candidate rows. `affected` has one row for each key to update or delete.
+    `inserted`, `refused` and `tied` are candidate rows; the last are those of either kind whose key has several.
+    `affected` has one row for each key to update or delete.
     """
 
     spec: TableSpec
     rules: MergeRules
     inserted: DataFrame
     refused: DataFrame
+    tied: DataFrame
     affected: DataFrame
     counts: MergeCounts
 
@@ -130,20 +132,20 @@ def plan_merge(
     If `living` is given, keys that it lacks are deleted and their candidates ignored.
 
     `earlier` is further history that `stored` has already taken in by these rules. Merging twice equals
-    merging once, so it only serves to tell whether the rows of `history` are their key's newest.
+    merging once, so only the keys of `history` are looked at, and the plan covers just those.
     """
     history = usable_rows(history, spec)
     if earlier is not None:
-        earlier = with_match(usable_rows(earlier, spec), history, spec.keys)
+        in_range = key_range(history, spec.keys[0])
         if living is None:
-            stored = with_match(stored, history, spec.keys)
-        if rules.settle_ties:
-            history, earlier = history.unionByName(earlier), None
+            stored = with_match(stored.where(in_range), history, spec.keys)
+        concerned = with_match(usable_rows(earlier, spec).where(in_range), history, spec.keys)
+        history = scratch.keep(history.unionByName(concerned))
 
     action, is_tied = F.col("_action"), F.col("_tied")
     is_single_insert, is_tie = (action == INSERT) & ~is_tied, action.isin(INSERT, REFUSE) & is_tied
     keys, counts = scratch.keep_and_measure(
-        _summarise_keys(stored, history, spec, rules, living, earlier).select(
+        _summarise_keys(stored, history, spec, rules, living).select(
             *spec.keys, _action(spec, rules).alias("_action"), "_offer", "_tied", "_stored"
         ),
         only=action != MATCH,
@@ -156,7 +158,8 @@ def plan_merge(
     )
     affected = keys.where(action.isin(UPDATE, DELETE)).select(*spec.keys, "_action", "_offer")
     offers = keys.select(*spec.keys, *fields_of("_offer", spec.values), action, is_tied)
-    inserted, refused = offers.where(is_single_insert).select(spec.columns), history.limit(0)
+    inserted = offers.where(is_single_insert).select(spec.columns)
+    refused = tied = history.limit(0)
 
     # The aggregate has kept one candidate of each key, so those of tied keys are fetched from the history.
     if tied_keys := counts.pop("tied_keys"):
@@ -167,7 +170,7 @@ def plan_merge(
         inserted = inserted.unionByName(tied.where(~is_refused).select(spec.columns))
         refused = tied.where(is_refused).select(spec.columns)
         counts.update(inserted_rows=counts["inserted_rows"] + rows["inserted"], refused_rows=rows["refused"])
-    return MergePlan(spec, rules, inserted, refused, affected, MergeCounts(**counts))
+    return MergePlan(spec, rules, inserted, refused, tied.select(spec.columns), affected, MergeCounts(**counts))
 
 
 def ambiguous_keys(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -182,7 +185,6 @@ def _summarise_keys(
     spec: TableSpec,
     rules: MergeRules,
     living: DataFrame | None = None,
-    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each key, with all that a merge needs to know of it.
 
@@ -196,8 +198,6 @@ def _summarise_keys(
         history.select(*spec.identity, precedence(spec).alias("_offer")),
         stored.select(*spec.keys, F.struct(*rules.columns_to_update(spec)).alias("_held"), version.alias("_since")),
     ]
-    if earlier is not None:
-        sides.append(earlier.select(spec.identity))
     if living is not None:
         sides.append(living.select(*spec.keys, F.lit(True).alias("_alive")))
 
@@ -221,12 +221,11 @@ def _summarise_keys(
 def _action(spec: TableSpec, rules: MergeRules) -> Column:
     """What to do with a key, given its row of `_summarise_keys`; null if the merge has nothing for it."""
     is_stored = F.col("_stored") > 0
-    has_candidate = F.col("_offer").isNotNull() & (F.col(f"_offer.{spec.version}") == F.col("_newest"))
     # All stored rows equal the offer exactly if the least and the greatest of them do.
     least, greatest = (_alters(F.col(held), F.col("_oldest"), spec, rules) for held in ("_least", "_greatest"))
     return (
         F.when(~F.col("_alive"), F.when(is_stored, DELETE))
-        .when(~has_candidate, None)
+        .when(F.col("_offer").isNull(), None)
         .when(~is_stored, INSERT)
         .when(F.col("_tied"), REFUSE)
         .when(least | greatest, UPDATE)

@@ -29,14 +29,12 @@ def backfill(lake: Lake, spec: TableSpec, extract: Source, log: DataFrame, load_
     `load_time`. A load that an earlier call has finished is reported again but not repeated.
     """
     table, rows = lake.bronze(spec), extract.read(spec)
-    appended = []
+    appended, done = [], {snapshot.marks["backfill"]: snapshot for snapshot in table.current().setters("backfill")}
     for load_time in sorted(set(load_times)):
-        mark = f"backfill {load_time.isoformat()}"
-        if version := table.current().marked_at.get(mark):
-            published = table.at(version)
-        else:
+        published = done.get(load_time.isoformat())
+        if published is None:
             source = FrameSource({spec.name: source_at(rows, log, spec, load_time)})
-            published = bronze.load_incremental(lake, spec, source, marks={mark: True})
+            published = bronze.load_incremental(lake, spec, source, marks={"backfill": load_time.isoformat()})
         appended.append(published.added().read().select(wall_clock(load_time).alias("load_time"), *spec.columns))
     return stack(appended)
 

@@ -6,7 +6,6 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from itertools import groupby
 from typing import Literal
 
@@ -86,7 +85,7 @@ class Run:
     run_id: str | None = None
     strict: bool = False
     feed: bool = False
-    new_only: bool = False
+    new_only: bool = True
 
     def execute(self, tables_at_once: int = 1) -> dict[str, Snapshot]:
         """Do the unfinished loads in order. Returns the snapshot that each load published, by the load's name.
@@ -110,10 +109,12 @@ class Run:
     def finished(self) -> dict[str, Snapshot]:
         """The same for the loads that have been done under this run's id so far."""
         published = {}
-        for load in self.loads if self.run_id is not None else ():
-            table = load.target(self.lake)
-            if version := table.current(missing_ok=True).marked_at.get(self._mark(load)):
-                published[load.name] = table.at(version)
+        was_started = self.run_id is not None and (self._folder / "loads.json").exists()
+        for load in self.loads if was_started else ():
+            mark = self._mark(load)
+            setters = load.target(self.lake).current(missing_ok=True).setters(mark)
+            if own := next((snapshot for snapshot in setters if snapshot.marks[mark] == self.run_id), None):
+                published[load.name] = own
         return published
 
     def _execute_in_order(self, loads: Sequence[Load]) -> dict[str, Snapshot]:
@@ -121,7 +122,7 @@ class Run:
 
     def _execute(self, load: Load) -> Snapshot:
         log.info("starting %s", load.name)
-        marks = None if self.run_id is None else {self._mark(load): datetime.now(timezone.utc).isoformat()}
+        marks = None if self.run_id is None else {self._mark(load): self.run_id}
         match load.layer, load.mode:
             case "bronze", "full":
                 return bronze.load_full(self.lake, load.spec, self.source, load.max_rows, marks)
@@ -135,7 +136,12 @@ class Run:
                 )
 
     def _mark(self, load: Load) -> str:
-        return f"run {self.run_id} {load.mode}"
+        """Each run overwrites the mark of the one before, so marks do not pile up."""
+        return f"{load.mode} run"
+
+    @property
+    def _folder(self) -> Location:
+        return Location(self.lake.spark, self.lake.path("runs", self.run_id))
 
     def _check_inputs(self, loads: Sequence[Load]) -> None:
         """Fail before the first write if a source lacks a column, or a load needs a table that nothing creates."""
@@ -151,8 +157,7 @@ class Run:
             available.add(load.target(self.lake).path)
 
     def _record_loads(self) -> None:
-        folder = Location(self.lake.spark, self.lake.path("runs", self.run_id))
-        names = [load.name for load in self.loads]
+        folder, names = self._folder, [load.name for load in self.loads]
         if not (folder / "loads.json").exists():
             folder.create_file("loads.json", json.dumps(names, indent=1))
         elif json.loads((folder / "loads.json").read_text()) != names:

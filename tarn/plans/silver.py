@@ -6,16 +6,21 @@ folder that some other job maintains. Each returns the snapshot that it publishe
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.errors import MergeConflictError
+from tarn.errors import MergeConflictError, MissingTableError, RefusedError, SchemaError
+from tarn.operators.joins import broadcast_if_small, look_up, without_match
 from tarn.operators.merge import MergeCounts, MergePlan, MergeRules, plan_merge
-from tarn.operators.versions import latest_rows, one_row_per_key
+from tarn.operators.versions import latest_rows, one_row_per_key, usable_rows
 from tarn.plans.rewrite import plan_rewrite
+from tarn.session import run_each
+from tarn.sources.history import read_history
+from tarn.sources.schema import conform
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
@@ -31,8 +36,13 @@ def load_full(
         bronze = lake.bronze(spec).current()
         history = bronze.read()
         marks["caught_up"] = _caught_up(bronze, MergeRules(settle_ties=settle_ties))
+    history = conform(history, spec)
     rows = one_row_per_key(history, spec) if settle_ties else latest_rows(history, spec)
-    return lake.silver(spec).replace(rows, marks)
+    after = lake.silver(spec).replace(rows, marks)
+    if "caught_up" in marks:
+        with Scratch(lake.spark) as scratch:
+            _record_ties(lake.ties(spec), _rows_of_repeated_keys(after.read(), spec, scratch), after)
+    return after
 
 
 def load_incremental(
@@ -44,7 +54,7 @@ def load_incremental(
     living: DataFrame | None = None,
     strict: bool = False,
     feed: bool = False,
-    new_only: bool = False,
+    new_only: bool = True,
     marks: Marks | None = None,
 ) -> Snapshot:
     """Merge each key's newest rows into Silver. Partitions in which no row changes keep their files.
@@ -53,33 +63,51 @@ def load_incremental(
     candidate fails the load before Silver is touched. Keys missing from `living` are deleted. With
     `feed`, the changed rows are also appended to the table's change feed.
 
-    `new_only` gives the same Silver at a fraction of the cost: of the lake's Bronze it reads whole only the
-    rows appended since the last Silver load, and its counts and conflicts cover only those. Where that
-    shortcut would not be exact, the whole history is merged after all.
+    With `new_only`, a merge from the lake's Bronze looks only at the keys that have gained a version since the last
+    Silver load. Silver, the conflict output and `strict` come out the same, but the counts cover only those keys.
+    Where that shortcut would not be exact, the whole history is merged after all.
     """
     before = lake.silver(spec).current()
     marks, earlier = dict(marks or {}), None
+    still_tied = lake.ties(spec).at(0).read()
     if history is None:
         bronze = lake.bronze(spec).current()
-        if new_only and (merged := _already_merged(bronze, before, rules)):
+        if new_only and living is None and (merged := _already_merged(bronze, before, lake.ties(spec), rules)):
             history, earlier = bronze.without(merged).read(), merged.read()
+            still_tied = without_match(lake.ties(spec).read(), usable_rows(history, spec), spec.keys)
         else:
             history = bronze.read()
         if living is None:
             marks["caught_up"] = _caught_up(bronze, rules)
 
     with Scratch(lake.spark) as scratch:
-        plan = plan_merge(before.read(), history, spec, scratch, rules, living, earlier)
+        plan = plan_merge(before.read(), conform(history, spec), spec, scratch, rules, living, earlier)
         marks["merge"] = asdict(plan.counts)
-        _record_conflicts(lake.conflicts(spec), plan, strict)
-        if not plan.counts.any_change:
-            return before.publish(marks=marks)
-        rewrite = plan_rewrite(before, spec.keys, plan.affected, plan.inserted)
-        outdated = rewrite.outdated.read()
-        if feed:
-            _extend_feed(lake.change_feed(spec), plan.changed_rows(outdated), before)
-            marks["feed"] = True
-        return rewrite.publish(plan.apply(outdated), marks)
+        conflicts = _replace_few(lake.conflicts(spec), plan.refused.unionByName(still_tied))
+        if strict and not conflicts.is_empty:
+            refused = conflicts.read().count()
+            raise MergeConflictError(f"{refused} candidate rows are tied for a stored key; see {conflicts.table.path}")
+        after = _apply(plan, before, lake.change_feed(spec) if feed else None, marks)
+        if "caught_up" in marks:
+            _record_ties(lake.ties(spec), plan.tied.unionByName(still_tied), after)
+        return after
+
+
+def merge_histories(lake: Lake, specs: Sequence[TableSpec], folders: Mapping[str, str]) -> None:
+    """Merge each table from the history folder under its name. All are checked before the first write.
+
+    A table whose folder is missing or lacks a column stays as it is; the others are merged, and then a `RefusedError`
+    is raised.
+    """
+    accepted, refused = [], {}
+    for spec in specs:
+        try:
+            accepted.append((spec, read_history(lake.spark, folders[spec.name], spec)))
+        except (SchemaError, MissingTableError) as error:
+            refused[spec.name] = error
+    run_each(lake.spark, lambda table: load_incremental(lake, *table), accepted, at_once=len(accepted))
+    if refused:
+        raise RefusedError(refused)
 
 
 def merge_counts(merged: Snapshot) -> MergeCounts:
@@ -108,21 +136,43 @@ def _caught_up(bronze: Snapshot, rules: MergeRules) -> Marks:
     return {"bronze_version": bronze.version, "rules": repr(rules)}
 
 
-def _already_merged(bronze: Snapshot, silver: Snapshot, rules: MergeRules) -> Snapshot | None:
+def _already_merged(bronze: Snapshot, silver: Snapshot, ties: StoredTable, rules: MergeRules) -> Snapshot | None:
     """The snapshot of Bronze that Silver has taken in, provided that since then Bronze has only been appended to."""
     mark = silver.own_mark("caught_up")
     if mark is None or mark["rules"] != repr(rules):
         return None
+    if ties.current(missing_ok=True).own_mark("silver_version") != silver.version:
+        return None
     merged = bronze.table.at(mark["bronze_version"])
     return merged if merged.without(bronze).is_empty else None
 
 
-def _record_conflicts(conflicts: StoredTable, plan: MergePlan, strict: bool) -> None:
-    refused_rows, earlier = plan.counts.refused_rows, conflicts.current(missing_ok=True)
-    staged = conflicts.stage(plan.refused, "merge", rebalance=False) if refused_rows else None
-    earlier.publish(add=staged, drop=earlier)
-    if strict and refused_rows:
-        raise MergeConflictError(f"{refused_rows} candidate rows are tied for a stored key; see {conflicts.path}")
+def _apply(plan: MergePlan, before: Snapshot, feed: StoredTable | None, marks: Marks) -> Snapshot:
+    if not plan.counts.any_change:
+        return before.publish(marks=marks)
+    rewrite = plan_rewrite(before, plan.spec.keys, plan.affected, plan.inserted)
+    outdated = rewrite.outdated.read()
+    if feed is not None:
+        _extend_feed(feed, plan.changed_rows(outdated), before)
+        marks = {**marks, "feed": True}
+    return rewrite.publish(plan.apply(outdated), marks)
+
+
+def _rows_of_repeated_keys(rows: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    repeated = rows.groupBy(*spec.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    keys, figures = scratch.keep_and_measure(repeated, keys=F.count("*"))
+    if figures["keys"] == 0:
+        return rows.limit(0)
+    return look_up(rows, broadcast_if_small(keys, figures["keys"]), spec.keys, "left_semi")
+
+
+def _record_ties(ties: StoredTable, rows: DataFrame, silver: Snapshot) -> None:
+    """If the job stops before this, the next merge finds no ties for its Silver and goes through the whole history."""
+    _replace_few(ties, rows, {"silver_version": silver.version})
+
+
+def _replace_few(table: StoredTable, rows: DataFrame, marks: Marks | None = None) -> Snapshot:
+    return table.emptied().publish(None if rows.isEmpty() else table.stage(rows, "merge", rebalance=False), marks=marks)
 
 
 def _extend_feed(feed: StoredTable, changes: DataFrame, silver: Snapshot) -> None:

@@ -99,3 +99,10 @@ def test_a_rehearsal_refuses_a_lake_that_holds_tables(spark, lake):
     lake.silver(ITEM).at(0).publish()
     with pytest.raises(LakeError, match="empty folder"):
         rehearse_inserts(lake, source_of(spark, OLD), frame(spark, change_log_schema([ITEM]), []), [ITEM])
+
+
+def test_finished_runs_are_still_known_although_their_marks_do_not_pile_up(spark, lake):
+    runs = [Run(lake, source_of(spark, OLD), full_reload([ITEM])[:1], run_id=f"day {number}") for number in range(3)]
+    published = [run.execute() for run in runs]
+    assert [run.execute() for run in runs] == published
+    assert lake.bronze(ITEM).current().marks == {"full run": "day 2"}

@@ -91,7 +91,18 @@ def test_merging_new_rows_only_still_respects_the_older_history(spark, lake):
     bronze.load_incremental(lake, ITEM, source_of(spark, late, newer, tied, new), bronze.Match.CONTENT)
     merged = silver.load_incremental(lake, ITEM, new_only=True)
     assert bag(merged.read()) == bag([history[0], *TIED, newer, history[-1], new])
-    assert bag(lake.conflicts(ITEM).read()) == bag([tied])
+    conflicts = bag([*TIED, history[-1], tied])
+    assert bag(lake.conflicts(ITEM).read()) == conflicts
+
+    for new_only in (True, False):
+        with pytest.raises(MergeConflictError, match="4 candidate rows"):
+            silver.load_incremental(lake, ITEM, new_only=new_only, strict=True)
+        assert bag(lake.conflicts(ITEM).read()) == conflicts
+    twins = [(6, "twin", day(1), 10)] * 2
+    bronze.load_incremental(lake, ITEM, source_of(spark, (4, "settled", day(2), 10), *twins))
+    for expected in (TIED, TIED + twins):
+        assert silver.merge_counts(silver.load_incremental(lake, ITEM, new_only=True)).matched_rows <= 1
+        assert bag(lake.conflicts(ITEM).read()) == bag(expected)
 
 
 @pytest.mark.parametrize("meanwhile", ["bronze shrinks", "silver is replaced", "other rules", "deletes"])
