@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarn.errors import LakeError
 from tarn.sources import Source
 from tarn.sources.database import DatabaseSource
-from tarn.sources.files import FileSource, read_parquet
+from tarn.sources.files import FileSource
+from tarn.sources.history import read_history
 from tarn.spec import TableSpec
 from tarn.storage.lake import LAYERS, Lake
 from tarn.tables import TABLES
@@ -50,7 +51,7 @@ class Call:
 
     @property
     def history(self) -> DataFrame | None:
-        return read_parquet(self.spark, self.args.history, self.spec.schema) if self.args.history else None
+        return read_history(self.spark, self.args.history, self.spec) if self.args.history else None
 
     def required(self, option: str) -> Any:
         """The value of an option that only some uses of a command need."""
@@ -97,7 +98,7 @@ def source(parser: ArgumentParser, required: bool = True) -> None:
 
 
 def history(parser: ArgumentParser) -> None:
-    parser.add_argument("--history", help="read this plain Parquet folder instead of the lake's Bronze table")
+    parser.add_argument("--history", help="read this Parquet folder or stored table instead of the lake's Bronze")
 
 
 def changes(parser: ArgumentParser, required: bool = True) -> None:

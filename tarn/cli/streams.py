@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tarn.cli.arguments import Call, add_command, changes, history, lake, positive, source, table, tables
-from tarn.sources.change_log import read_change_log, stream_change_log
-from tarn.sources.files import stream_parquet
+from tarn.sources.change_log import stream_change_log
 from tarn.spec import TableSpec
 from tarn.streaming import bronze_append, change_counts, mirror, signups, silver_upsert
 from tarn.streaming.progress import Progress
@@ -25,8 +23,7 @@ def stream_bronze(call: Call) -> None:
 def stream_silver(call: Call) -> None:
     """Keep one current row per key in Silver while versions arrive in Bronze."""
     if call.args.history:
-        versions = stream_parquet(call.spark, call.args.history, call.spec.schema)
-        silver_upsert.start(call.lake, call.spec, versions, _progress(call)).awaitTermination()
+        silver_upsert.follow_folder(call.lake, call.spec, call.args.history, _progress(call)).awaitTermination()
     else:
         silver_upsert.follow_bronze(call.lake, call.spec, _progress(call)).awaitTermination()
 
@@ -38,13 +35,12 @@ def stream_mirror(call: Call) -> None:
 
 def stream_counts(call: Call) -> None:
     """Keep hourly counts of the change stream in derived/change_counts."""
-    change_counts.start(call.lake, _log(call), _progress(call), _max_lateness(call)).awaitTermination()
+    change_counts.start(call.lake, _log(call), _progress(call)).awaitTermination()
 
 
 def stream_signups(call: Call) -> None:
     """Append each complete sign-up to a Parquet folder."""
-    busy = signups.busy_ids(read_change_log(call.spark, call.args.changes))
-    signups.start(_log(call), call.args.output, _progress(call), busy, _max_lateness(call)).awaitTermination()
+    signups.start(_log(call), call.args.output, _progress(call), call.args.salts).awaitTermination()
 
 
 def _log(call: Call, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
@@ -55,14 +51,6 @@ def _progress(call: Call) -> Progress:
     return Progress(call.args.checkpoint, call.args.every)
 
 
-def _max_lateness(call: Call) -> timedelta | None:
-    return timedelta(days=call.args.max_late_days) if call.args.max_late_days else None
-
-
-def _bounded(parser: ArgumentParser) -> None:
-    parser.add_argument("--max-late-days", type=positive, help="bound the state by ignoring changes that come later")
-
-
 def _resumable(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder for this stream's progress and state")
     parser.add_argument("--every", help="keep running at this interval, as in '5 minutes'; else stop when caught up")
@@ -72,6 +60,7 @@ def add_commands(commands) -> None:
     add_command(commands, "stream-bronze", stream_bronze, lake, tables, changes, _resumable)
     add_command(commands, "stream-silver", stream_silver, lake, table, history, _resumable)
     add_command(commands, "stream-mirror", stream_mirror, lake, table, source, changes, _resumable)
-    add_command(commands, "stream-counts", stream_counts, lake, changes, _resumable, _bounded)
-    parser = add_command(commands, "stream-signups", stream_signups, changes, _resumable, _bounded)
+    add_command(commands, "stream-counts", stream_counts, lake, changes, _resumable)
+    parser = add_command(commands, "stream-signups", stream_signups, changes, _resumable)
     parser.add_argument("--output", required=True, help="folder for the sign-ups")
+    parser.add_argument("--salts", type=positive, default=signups.SALTS, help="tasks that share the links of one id")

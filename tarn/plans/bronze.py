@@ -1,6 +1,7 @@
 """Loads from a source into Bronze, the history of row versions.
 
-Each returns the snapshot that it published, whose `added()` gives the rows that the load wrote.
+Each returns the snapshot that it published, whose `added()` gives the rows that the load wrote. None brings back the
+links of a customer who has been erased.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ import logging
 from collections.abc import Mapping
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.validation import count_copies, split_by_outcome
 from tarn.operators.versions import missing_content, missing_versions
+from tarn.plans.erasures import without_erased_links
 from tarn.sources import Source
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
@@ -43,7 +45,7 @@ def load_full(
     `max_rows` makes it a trial load, which creates the table and leaves the rest to the incremental load.
     """
     rows = source.read(spec) if max_rows is None else source.read_first(spec, max_rows)
-    return lake.bronze(spec).replace(rows, marks)
+    return lake.bronze(spec).replace(without_erased_links(lake, spec, rows), marks)
 
 
 def load_incremental(
@@ -54,17 +56,18 @@ def load_incremental(
     keep_added_columns: bool = False,
     marks: Marks | None = None,
 ) -> Snapshot:
-    """Append the source rows that the history lacks, late ones included.
+    """Append the source rows that neither the history nor its archive has, late ones included.
 
     With `keep_added_columns`, source columns beyond the declared ones are stored too. New ones are
     reported in the log and by the snapshot's `added_columns()`, and read as null in older rows.
     """
     before, match = lake.bronze(spec).current(), Match(match)
-    rows = source.read(spec, keep_added_columns)
+    rows = without_erased_links(lake, spec, source.read(spec, keep_added_columns))
+    known = with_archive(lake, spec, before)
     if match is Match.CONTENT:
-        missing = missing_content(rows, before.read())
+        missing = missing_content(rows, known)
     else:
-        missing = missing_versions(rows, before.read(), spec, nulls_match=match is Match.NULL_SAFE)
+        missing = missing_versions(rows, known, spec, nulls_match=match is Match.NULL_SAFE)
     return _append(before, before.table.stage(missing), marks)
 
 
@@ -77,7 +80,8 @@ def load_after_watermark(lake: Lake, spec: TableSpec, source: Source, keep_added
     """
     before = lake.bronze(spec).current()
     watermark = before.own_mark("watermark") or _newest(before, spec)
-    staged = before.table.stage(source.read_newer(spec, watermark, keep_added_columns))
+    newer = source.read_newer(spec, watermark, keep_added_columns)
+    staged = before.table.stage(without_erased_links(lake, spec, newer))
     return _append(before, staged, {"watermark": _newest(staged, spec) or watermark})
 
 
@@ -93,12 +97,18 @@ def load_validated(
         faults = {"bad_rowguid": bad_rowguid} if "rowguid" in spec.columns else {}
     with Scratch(lake.spark) as scratch:
         # Read the source once, so that the two outputs add up to it even if it is being written to.
-        counted = scratch.keep(count_copies(source.read(spec), spec))
+        counted = scratch.keep(count_copies(without_erased_links(lake, spec, source.read(spec)), spec))
         accepted, rejected = split_by_outcome(counted, spec, faults)
         quarantine = lake.quarantine(spec).replace(rejected)
         return lake.bronze(spec).replace(accepted), quarantine
 
 
+def with_archive(lake: Lake, spec: TableSpec, bronze: Snapshot) -> DataFrame:
+    """Every version that the lake holds: those of a Bronze snapshot, and those that were archived."""
+    archive = lake.archive(spec)
+    return bronze.read().unionByName(archive.read(), allowMissingColumns=True) if archive.exists() else bronze.read()
+
+
 def _append(before: Snapshot, staged: Files, marks: Marks | None) -> Snapshot:
     after = before.publish(add=staged, marks=marks)
     if added := after.added_columns():

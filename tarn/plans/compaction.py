@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tarn.errors import LakeError
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
-from tarn.storage.table import Files, Snapshot
+from tarn.storage.table import Files, Snapshot, StoredTable
 
 WRITER = "compaction"
 DEFAULT_FILE_BYTES = 128 * 2**20
@@ -22,43 +23,64 @@ PLANNED_FILL, MAX_FILL = 0.85, 0.95
 
 
 def compact(lake: Lake, spec: TableSpec, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Snapshot:
+    """Compact a table's history; see `compact_table`."""
+    return compact_table(lake.bronze(spec), max_file_bytes)
+
+
+def compact_table(table: StoredTable, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Snapshot:
     """Keep each distinct row once, in few files sorted by key, none larger than `max_file_bytes`.
 
     Partitions that nothing has written to since they were last compacted to this size are left alone.
     """
-    before = lake.bronze(spec).current()
+    before = table.current()
     fragmented: Files = before
     if before.marks.get("compacted_to") == max_file_bytes:
         fragmented = before.in_partitions(before.without(before.written_by(WRITER)).partitions())
-    packed = _pack(fragmented.read().distinct(), fragmented, spec, max_file_bytes)
+    rows = fragmented.read()
+    estimate = F.approx_count_distinct(F.xxhash64(*rows.columns), 0.02)
+    distinct_rows = dict(rows.groupBy(table.partition_label()).agg(estimate).collect())
+    sizes = {label: size._replace(rows=distinct_rows[label]) for label, size in _measure(fragmented, max_file_bytes)}
+    packed = _pack(rows.distinct(), table, sizes, max_file_bytes, first_try=True) if sizes else None
     return before.publish(add=packed, drop=fragmented, marks={"compacted_to": max_file_bytes})
 
 
-def _pack(rows: DataFrame, origin: Files, spec: TableSpec, max_file_bytes: int) -> Files:
-    """Stage rows in files planned from those they came from, and redo partitions where that fell short."""
-    if origin.is_empty:
-        return origin
-    table = origin.table
-    file_counts, rows_per_file = _plan_files(origin, max_file_bytes)
-    dealt = _one_task_per_file(rows, table.partition_label(), file_counts)
-    ordered = dealt.sortWithinPartitions(spec.partition, *spec.identity)
-    staged = table.stage(ordered, WRITER, rebalance=False, rows_per_file=rows_per_file)
+class _Size(NamedTuple):
+    """A partition's rows and files, its largest file's bytes, and how many of its rows would fill a file."""
+
+    rows: int
+    files: int
+    largest: int
+    fitting: float
 
-    oversized = _file_sizes(staged).where(F.col("bytes") > max_file_bytes).select("label").distinct()
-    redone = staged.in_partitions({label for (label,) in oversized.collect()})
-    return staged.without(redone).plus(_pack(redone.read(), redone, spec, max_file_bytes))
+    @property
+    def planned_files(self) -> int:
+        return math.ceil(self.rows / (PLANNED_FILL * self.fitting))
 
 
-def _plan_files(origin: Files, max_file_bytes: int) -> tuple[dict[str, int], int]:
-    """The number of files for each partition, and the most rows that one file may take, 0 meaning any."""
+def _pack(rows: DataFrame, table: StoredTable, sizes: dict[str, _Size], max_file_bytes: int, first_try: bool) -> Files:
+    """Stage rows as planned. Redo partitions with a file too large and, once, those with far too many files."""
+    file_counts = {label: size.planned_files for label, size in sizes.items()}
+    limits = [int(MAX_FILL * size.fitting) for size in sizes.values() if size.planned_files > 1]
+    if 0 in limits:
+        raise LakeError(f"single rows of {table.path} do not fit into files of {max_file_bytes} bytes")
+    dealt = _one_task_per_file(rows, table.partition_label(), file_counts)
+    staged = table.stage(dealt, WRITER, rebalance=False, rows_per_file=min(limits, default=0))
+    amiss = {
+        label: size
+        for label, size in _measure(staged, max_file_bytes)
+        if size.largest > max_file_bytes or (first_try and size.planned_files < PLANNED_FILL * size.files)
+    }
+    if not amiss:
+        return staged
+    redone = staged.in_partitions(amiss)
+    return staged.without(redone).plus(_pack(redone.read(), table, amiss, max_file_bytes, first_try=False))
+
+
+def _measure(files: Files, max_file_bytes: int) -> list[tuple[str, _Size]]:
     rows, size = F.col("rows"), F.col("bytes")
     row_bytes = F.greatest(F.sum(size) / F.sum(rows), F.max(F.when(size > max_file_bytes, size / rows)))
-    partitions = _file_sizes(origin).groupBy("label").agg(F.sum(rows), max_file_bytes / row_bytes).collect()
-    file_counts = {label: math.ceil(count / (PLANNED_FILL * fitting)) for label, count, fitting in partitions}
-    limits = [int(MAX_FILL * fitting) for label, _, fitting in partitions if file_counts[label] > 1]
-    if 0 in limits:
-        raise LakeError(f"single rows of {origin.table.path} do not fit into files of {max_file_bytes} bytes")
-    return file_counts, min(limits, default=0)
+    sizes = _file_sizes(files).groupBy("label").agg(F.sum(rows), F.count("*"), F.max(size), max_file_bytes / row_bytes)
+    return [(label, _Size(*figures)) for label, *figures in sizes.collect()]
 
 
 def _one_task_per_file(rows: DataFrame, label: Column, file_counts: dict[str, int]) -> DataFrame:

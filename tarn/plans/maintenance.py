@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,30 @@ from pyspark.sql import functions as F
 from tarn.functions.frames import stack_named
 from tarn.operators.joins import with_match, without_match
 from tarn.operators.versions import missing_versions, superseded_rows
+from tarn.plans.bronze import load_incremental, with_archive
+from tarn.plans.compaction import DEFAULT_FILE_BYTES, compact_table
 from tarn.plans.dimension import dimension_table
+from tarn.plans.erasures import erasure_record
 from tarn.plans.rewrite import replace_rows
 from tarn.session import run_each
 from tarn.sources import Source
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Snapshot, StoredTable
-from tarn.tables import CUSTOMER, CUSTOMER_ADDRESS
+from tarn.storage.table import ERASED, Snapshot
+from tarn.streaming.bronze_append import quarantine
+from tarn.tables import CUSTOMER, CUSTOMER_ADDRESS, TABLES
+
+
+def upkeep_run(lake: Lake, source: Source, cutoff: datetime, max_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+    """Archive, erase, load and compact the Bronze layer. No step undoes another, and a stopped run can be repeated."""
+    for spec in TABLES:
+        source.check(spec)
+    run_each(lake.spark, lambda spec: archive_superseded(lake, spec, cutoff), TABLES, at_once=len(TABLES))
+    purge_deleted_customers(lake, source)
+    run_each(lake.spark, lambda spec: load_incremental(lake, spec, source), TABLES, at_once=len(TABLES))
+    tables = [area(spec) for spec in TABLES for area in (lake.bronze, lake.archive)]
+    run_each(lake.spark, lambda table: compact_table(table, max_file_bytes), tables, at_once=len(tables))
 
 
 def archive_superseded(lake: Lake, spec: TableSpec, cutoff: datetime) -> tuple[Snapshot, Snapshot]:
@@ -41,8 +57,8 @@ def repair_history(lake: Lake, spec: TableSpec) -> Snapshot:
 
     Without them the next plain merge would move those rows back in time, and a full Silver load would lose keys.
     """
-    bronze, archive = lake.bronze(spec).current(), lake.archive(spec).current(missing_ok=True)
-    known = bronze.read().select(spec.identity).union(archive.read().select(spec.identity))
+    bronze = lake.bronze(spec).current()
+    known = with_archive(lake, spec, bronze)
     lost = missing_versions(lake.silver(spec).read().select(spec.columns), known, spec).distinct()
     return bronze.publish(add=bronze.table.stage(lost, "repair"))
 
@@ -52,19 +68,21 @@ def purge_deleted_customers(lake: Lake, source: Source) -> DataFrame:
 
     Returns the erasure record: for each customer, the rows removed from each of the four main tables.
     The record is published before any row goes, and a purge that stopped is finished from it by the next
-    call. Their archives, mirrors, quarantines, conflict outputs and change feeds are cleared too, and so is the
-    customer dimension. The old files are physically gone once each table's `leftovers` have been deleted.
+    call. Their archives, mirrors, quarantines, conflict outputs and change feeds are cleared too, and so are the
+    customer dimension and the quarantine of the change log. Earlier snapshots of all these can no longer be read, and
+    their files are physically gone once each table's `leftovers` have been deleted.
     """
     found = _deleted_customers(lake, source)
-    records = StoredTable(lake.spark, lake.path("erasures", CUSTOMER.name), found.schema).current(missing_ok=True)
+    records = erasure_record(lake).current(missing_ok=True)
     purge = records.marks.get("unfinished")
     if purge is None:
         purge = f"purge{records.version}"
         records = records.publish(add=records.table.stage(found, purge), marks={"unfinished": purge})
     erased = records.written_by(purge).read()
     tables = [*lake.existing_tables(CUSTOMER), *lake.existing_tables(CUSTOMER_ADDRESS), dimension_table(lake)]
-    snapshots = [table.current() for table in tables if table.exists()]
-    run_each(lake.spark, lambda before: replace_rows(before, CUSTOMER.keys, erased), snapshots, at_once=len(snapshots))
+    snapshots = [table.current() for table in (*tables, quarantine(lake)) if table.exists()]
+    erase = partial(replace_rows, on=CUSTOMER.keys, removed=erased, marks=None if erased.isEmpty() else {ERASED: purge})
+    run_each(lake.spark, erase, snapshots, at_once=len(snapshots))
     records.publish(marks={"unfinished": None})
     return erased
 
@@ -73,9 +91,9 @@ def _deleted_customers(lake: Lake, source: Source) -> DataFrame:
     """One aggregate over the customer ids of all five tables finds the deleted and counts their rows."""
     tables = {
         "bronze_customer_rows": lake.bronze(CUSTOMER).read(),
-        "silver_customer_rows": lake.silver(CUSTOMER).read(),
+        "silver_customer_rows": lake.silver(CUSTOMER).current(missing_ok=True).read(),
         "bronze_link_rows": lake.bronze(CUSTOMER_ADDRESS).read(),
-        "silver_link_rows": lake.silver(CUSTOMER_ADDRESS).read(),
+        "silver_link_rows": lake.silver(CUSTOMER_ADDRESS).current(missing_ok=True).read(),
         "source_rows": source.read(CUSTOMER),
     }
     return (

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.frames import stack
+from tarn.functions.frames import labelled, stack
 from tarn.plans import maintenance
-from tarn.queries.exports import Exports
-from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
+from tarn.queries.exports import Exports, common_columns
+from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, TABLES
 
 RETENTION_CUTOFF = datetime(2024, 1, 1)
 
@@ -32,3 +32,15 @@ def purge_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The erasure record of a purge: each customer that the source has deleted, and the rows removed."""
     data, specs = Exports(spark, data_dir), (CUSTOMER, CUSTOMER_ADDRESS)
     return maintenance.purge_deleted_customers(data.trial_lake(bronze=specs, silver=specs), data.source)
+
+
+def upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of Bronze and of the archive after archiving, erasing, loading and compacting."""
+    data = Exports(spark, data_dir)
+    lake = data.trial_lake(bronze=TABLES)
+    maintenance.upkeep_run(lake, data.source, RETENTION_CUTOFF)
+    return stack(
+        labelled(area(spec).read().select(common_columns(spec)), kept_in=name, source_table=spec.name)
+        for spec in TABLES
+        for name, area in (("bronze", lake.bronze), ("archive", lake.archive))
+    )

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tarn.queries.exports import Exports, common_columns, for_each_table
+from tarn.session import defaults, recommended_settings
 from tarn.storage.lake import Lake
 from tarn.streaming import bronze_append, change_counts, mirror, signups, silver_upsert
 from tarn.streaming.progress import Progress
 from tarn.tables import ADDRESS, CUSTOMER_ADDRESS, TABLES
 
 
-def _progress(lake: Lake) -> Progress:
-    return Progress(lake.path("streams", "trial"))
+def _work_off(lake: Lake, start: Callable[[Progress], StreamingQuery]) -> None:
+    """A stream keeps the state layout that it starts with, so the recommended settings hold while it runs."""
+    with defaults(lake.spark, recommended_settings(lake.spark)):
+        start(Progress(lake.path("streams", "trial"))).awaitTermination()
 
 
 def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the change stream appended to the three Bronze tables."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake(bronze=TABLES)
-    bronze_append.start(lake, data.change_stream(), _progress(lake)).awaitTermination()
+    _work_off(lake, partial(bronze_append.start, lake, data.change_stream()))
     return for_each_table(lambda spec: bronze_append.streamed_rows(lake, spec).select(common_columns(spec)))
 
 
@@ -27,7 +34,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver addresses, one row each, after the address history was streamed into them."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake(silver=[ADDRESS])
-    silver_upsert.start(lake, ADDRESS, data.stream("bronze", ADDRESS), _progress(lake)).awaitTermination()
+    _work_off(lake, partial(silver_upsert.follow_folder, lake, ADDRESS, data.path("bronze_address")))
     return lake.silver(ADDRESS).read()
 
 
@@ -35,7 +42,7 @@ def stream_source_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of the link table after all logged inserts, updates and deletes were applied."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake()
-    mirror.start(lake, CUSTOMER_ADDRESS, data.source, data.change_stream(), _progress(lake)).awaitTermination()
+    _work_off(lake, partial(mirror.start, lake, CUSTOMER_ADDRESS, data.source, data.change_stream()))
     return lake.mirror(CUSTOMER_ADDRESS).read()
 
 
@@ -43,7 +50,7 @@ def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly counts of the change stream."""
     data = Exports(spark, data_dir)
     lake = data.trial_lake()
-    change_counts.start(lake, data.change_stream(), _progress(lake)).awaitTermination()
+    _work_off(lake, partial(change_counts.start, lake, data.change_stream()))
     return change_counts.counts_table(lake).read().drop("month")
 
 
@@ -52,5 +59,5 @@ def stream_complete_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Exports(spark, data_dir)
     lake = data.trial_lake()
     output = lake.path("derived", "signups")
-    signups.start(data.change_stream(), output, _progress(lake), signups.busy_ids(data.change_log())).awaitTermination()
+    _work_off(lake, partial(signups.start, data.change_stream(), output))
     return spark.read.parquet(output)

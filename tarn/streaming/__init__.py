@@ -1,6 +1,5 @@
 """Continuous loads with Structured Streaming.
 
-Unless a stream is given a `max_lateness`, it drops no row for being late, and its result does not depend on batch
-boundaries or arrival order. Each batch handler is idempotent: a batch that Spark replays after a stop leaves the
-tables as they are.
+No stream drops a row for being late, and no result depends on batch boundaries or arrival order. Each batch handler is
+idempotent: a batch that Spark replays after a stop leaves the tables as they are.
 """

@@ -13,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.functions.frames import stack
 from tarn.functions.rows import filled
 from tarn.operators.change_log import changes_to
-from tarn.operators.joins import with_match, without_match
+from tarn.operators.joins import key_range, with_match, without_match
 from tarn.operators.versions import missing_content, missing_versions, usable_rows
+from tarn.plans.bronze import with_archive
+from tarn.plans.erasures import without_erased_links
+from tarn.plans.rewrite import replace_rows
 from tarn.session import run_each
 from tarn.sources.change_log import change_log_schema
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
+from tarn.storage.scratch import Scratch
 from tarn.storage.table import StoredTable
 from tarn.streaming.progress import Progress
 from tarn.tables import TABLES
@@ -43,8 +47,9 @@ def start(lake: Lake, log: DataFrame, progress: Progress, specs: Sequence[TableS
 
 
 def streamed_rows(lake: Lake, spec: TableSpec) -> DataFrame:
-    """The rows that the stream has appended. Once their partition is rewritten, they count as loaded."""
-    return lake.bronze(spec).current().written_by(WRITER).read()
+    """The rows that the stream has appended, wherever compaction or retention has put them since."""
+    stored = with_archive(lake, spec, lake.bronze(spec).current())
+    return with_match(stored, lake.streamed(spec).current(missing_ok=True).read(), spec.identity)
 
 
 def quarantine(lake: Lake, specs: Sequence[TableSpec] = TABLES) -> StoredTable:
@@ -57,16 +62,20 @@ def _written_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _append(lake: Lake, spec: TableSpec, batch: DataFrame) -> None:
-    before = lake.bronze(spec).current()
-    arrived = usable_rows(_written_rows(batch, spec), spec)
-    # Cutting the history down to the batch's versions first means that a small batch never shuffles it.
-    streamed, loaded = (
-        with_match(folders.read(), arrived, spec.identity)
-        for folders in (before.written_by(WRITER), before.without(before.written_by(WRITER)))
-    )
-    staged = before.table.stage(missing_versions(missing_content(arrived, streamed), loaded, spec), WRITER)
-    if not staged.is_empty:
-        before.publish(add=staged)
+    """New versions are noted as streamed before their rows are stored, so a replayed batch finds them its own."""
+    before, noted = lake.bronze(spec).current(), lake.streamed(spec).current(missing_ok=True)
+    arrived = without_erased_links(lake, spec, usable_rows(_written_rows(batch, spec), spec))
+    in_range = key_range(arrived, spec.keys[0])
+    with Scratch(lake.spark) as scratch:
+        # Cutting the history down to the batch's versions first means that a small batch never shuffles it.
+        stored = scratch.keep(with_match(with_archive(lake, spec, before).where(in_range), arrived, spec.identity))
+        new_versions = missing_versions(arrived.select(spec.identity).distinct(), stored, spec)
+        loaded = missing_versions(stored, noted.read().where(in_range), spec)
+        staged = before.table.stage(missing_versions(missing_content(arrived, stored), loaded, spec), WRITER)
+        if not staged.is_empty:
+            new_versions = scratch.keep(new_versions)
+            replace_rows(noted, spec.identity, removed=new_versions, added=new_versions)
+            before.publish(add=staged)
 
 
 def _set_aside(lake: Lake, specs: Sequence[TableSpec], batch: DataFrame) -> None:

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def once_each(changes: DataFrame, event_time: str, forget_after: timedelta | None = None) -> DataFrame:
-    """The first delivery of each `change_id`. Works on a stream or a stored log.
-
-    A stream remembers every change, unless it may `forget_after` some time: then a change is forgotten, and no
-    longer accepted, once the timestamp column `event_time` has moved on by that much.
-    """
+def once_each(changes: DataFrame) -> DataFrame:
+    """The first delivery of each `change_id`. Works on a stored log, or on a stream, which remembers every change."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -25,6 +20,4 @@ def once_each(changes: DataFrame, event_time: str, forget_after: timedelta | Non
     if changes.isStreaming:
         # On a stream Spark removes no duplicate before the shuffle, so one task would get all copies of a change.
         changes = changes.mapInArrow(thin_out, changes.schema)
-    if forget_after is not None:
-        changes = changes.withWatermark(event_time, f"{forget_after.total_seconds():.0f} seconds")
-    return changes.dropDuplicates(["change_id", event_time])
+    return changes.dropDuplicates(["change_id"])

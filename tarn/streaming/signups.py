@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.errors import LakeError
 from tarn.functions.rows import filled
 from tarn.functions.time import seconds_since_1970
 from tarn.operators.change_log import changes_to
-from tarn.reports.estimates import hot_keys
 from tarn.spec import TableSpec
 from tarn.storage.paths import Location
 from tarn.streaming.deliveries import once_each
@@ -24,24 +22,19 @@ from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 TOLERANCE = timedelta(hours=1)
 # Time is cut into slots of this length, which puts the links within an insert's reach in two of them.
 SLOT = 2 * TOLERANCE
-# The number of ways in which the links of a busy id are split.
-SALTS = 64
+# The number of tasks over which the links of one id and slot are spread. Each insert is kept once for each.
+SALTS = 8
 
-BusyIds = Mapping[str, Sequence[int]]
 
-
-def complete_signups(log: DataFrame, busy: BusyIds | None = None, max_lateness: timedelta | None = None) -> DataFrame:
+def complete_signups(log: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row for each link insert with a matching customer insert and address insert.
 
-    Works on a stream or a stored log. `busy` lists, by id column, the ids whose links are to be spread
-    over several tasks; it does not affect the result.
+    Works on a stream or a stored log. A stream cannot know which id will turn busy, so the links of every id are
+    spread over `salts` tasks; their number does not affect the result.
     """
-    # An insert may belong to a link in the slot before its own, which starts up to two slots before the insert.
-    forget_after = None if max_lateness is None else max_lateness + 2 * SLOT
-    signups = _inserts(log, CUSTOMER_ADDRESS, "link", forget_after)
+    signups = _inserts(log, CUSTOMER_ADDRESS, "link").withColumn("_salt", F.pmod(F.hash("link_change_id"), salts))
     for spec in (CUSTOMER, ADDRESS):
-        inserts = _inserts(log, spec, spec.name, forget_after)
-        signups = _join_party(signups, inserts, spec, (busy or {}).get(spec.keys[0], []))
+        signups = _join_party(signups, _inserts(log, spec, spec.name), spec, salts)
     return signups.select(
         "link_change_id",
         "customer_change_id",
@@ -55,45 +48,35 @@ def complete_signups(log: DataFrame, busy: BusyIds | None = None, max_lateness:
     )
 
 
-def busy_ids(stored_log: DataFrame) -> BusyIds:
-    """The customers and addresses that hold a hundredth or more of the link inserts logged so far."""
-    hot = hot_keys(changes_to(stored_log, CUSTOMER_ADDRESS, "insert"), CUSTOMER_ADDRESS.keys).collect()
-    return {name: sorted(row.id_value for row in hot if row.column_name == name) for name in CUSTOMER_ADDRESS.keys}
-
-
-def start(
-    log: DataFrame, output: str, progress: Progress, busy: BusyIds | None = None, max_lateness: timedelta | None = None
-) -> StreamingQuery:
+def start(log: DataFrame, output: str, progress: Progress, salts: int = SALTS) -> StreamingQuery:
     """Append each sign-up to a Parquet folder as soon as the last of its three inserts has arrived.
 
-    The saved state is laid out by the `busy` ids of the first start, so later starts keep to those. `max_lateness`
-    bounds that state, at the price of the sign-ups with an insert that arrives that late.
+    The saved state is laid out by the `salts` of the first start, so later starts keep to that number.
     """
     saved = Location(log.sparkSession, progress.checkpoint)
-    if not (saved / "busy_ids.json").exists():
-        saved.create_file("busy_ids.json", json.dumps({name: list(ids) for name, ids in (busy or {}).items()}))
-    signups = complete_signups(log, json.loads((saved / "busy_ids.json").read_text()), max_lateness)
+    if not (saved / "salts").exists():
+        if (saved / "offsets").exists():
+            raise LakeError(f"the state in {saved} is laid out differently; start anew with other folders")
+        saved.create_file("salts", str(salts))
+    signups = complete_signups(log, int((saved / "salts").read_text()))
     return progress.start(signups.writeStream.format("parquet").option("path", output))
 
 
-def _inserts(log: DataFrame, spec: TableSpec, role: str, forget_after: timedelta | None) -> DataFrame:
+def _inserts(log: DataFrame, spec: TableSpec, role: str) -> DataFrame:
     inserts = changes_to(log, spec, "insert").where(filled(spec.keys))
     slot = _slot_start(F.col("committed_at")).alias("_slot")
     slotted = inserts.select("change_id", "committed_at", slot, *spec.keys, spec.partition)
     names = {"change_id": f"{role}_change_id", "committed_at": f"{role}_at"}
-    return once_each(slotted, "_slot", forget_after).withColumnsRenamed(names)
+    return once_each(slotted).withColumnsRenamed(names)
 
 
-def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, busy: Sequence[int]) -> DataFrame:
+def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, salts: int) -> DataFrame:
     """Join on id and time slot, so that a link meets only the inserts near it, not all of its id."""
-    (key,), committed, tolerance = spec.keys, F.col(f"{spec.name}_at"), F.lit(TOLERANCE)
-    salts = F.when(F.col(key).isin(list(busy)), SALTS).otherwise(1)
+    committed, tolerance = F.col(f"{spec.name}_at"), F.lit(TOLERANCE)
     slots = F.array(_slot_start(committed - tolerance), _slot_start(committed + tolerance))
-    links = links.withColumn("_salt", F.pmod(F.hash("link_change_id"), salts))
-    inserts = inserts.withColumn("_slot", F.explode(slots))
-    inserts = inserts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = links.join(inserts, [key, "_slot", "_salt"])
-    return joined.where(F.abs(committed - F.col("link_at")) <= tolerance).drop("_salt")
+    inserts = inserts.withColumn("_slot", F.explode(slots)).withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    joined = links.join(inserts, [*spec.keys, "_slot", "_salt"])
+    return joined.where(F.abs(committed - F.col("link_at")) <= tolerance)
 
 
 def _slot_start(moment: Column) -> Column:

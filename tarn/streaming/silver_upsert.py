@@ -7,40 +7,72 @@ does not depend on the order of arrival, so a late or repeated version never rep
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.errors import MissingTableError
+from tarn.functions.frames import no_rows
 from tarn.functions.rows import fields_of
-from tarn.operators.joins import with_match
+from tarn.operators.joins import key_range, with_match
 from tarn.operators.versions import precedence, usable_rows
 from tarn.plans.rewrite import replace_rows
+from tarn.sources.files import stream_parquet
+from tarn.sources.history import check_files, read_history
+from tarn.sources.schema import conform
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
 from tarn.storage.scratch import Scratch
-from tarn.storage.table import Snapshot
+from tarn.storage.table import Snapshot, StoredTable
 from tarn.streaming.progress import Progress
 
 
 def start(lake: Lake, spec: TableSpec, versions: DataFrame, progress: Progress) -> StreamingQuery:
-    """Upsert a stream of row versions, such as the files that arrive in a plain Parquet folder."""
-    lake.silver(spec).current()
+    """Upsert a stream of row versions. A stream that lacks a declared column is refused."""
+    versions = conform(versions, spec)
+    _settle(lake, spec)
     return progress.for_each_batch(versions, lambda batch: upsert_greatest(lake, spec, batch))
 
 
+def follow_folder(lake: Lake, spec: TableSpec, folder: str, progress: Progress) -> StreamingQuery:
+    """Upsert what arrives in a history folder, plain or stored. Files that lack a column stop the stream unapplied."""
+    with suppress(MissingTableError):
+        read_history(lake.spark, folder, spec)
+    if StoredTable.is_at(lake.spark, folder):
+        return _follow(lake, spec, StoredTable.open(lake.spark, folder), f"followed {folder}", progress)
+
+    def upsert_checked(batch: DataFrame) -> None:
+        check_files(batch, spec)
+        upsert_greatest(lake, spec, batch)
+
+    versions = stream_parquet(lake.spark, folder, spec.schema, located=True)
+    _settle(lake, spec)
+    return progress.for_each_batch(versions, upsert_checked)
+
+
 def follow_bronze(lake: Lake, spec: TableSpec, progress: Progress) -> StreamingQuery:
     """Upsert what the lake's own Bronze table gains, each time a new state of it is published."""
-    bronze, silver = lake.bronze(spec), lake.silver(spec)
+    return _follow(lake, spec, lake.bronze(spec), "followed_bronze", progress)
+
+
+def _settle(lake: Lake, spec: TableSpec) -> None:
+    """Leave one row per stored key, even if no version ever arrives."""
+    if not lake.silver(spec).current().own_mark("one_row_per_key"):
+        upsert_greatest(lake, spec, no_rows(lake.spark, spec.schema))
+
+
+def _follow(lake: Lake, spec: TableSpec, bronze: StoredTable, mark: str, progress: Progress) -> StreamingQuery:
     bronze.current()
-    silver.current()
+    _settle(lake, spec)
 
     def catch_up(publications: DataFrame) -> None:
-        now, seen = bronze.current(), silver.current().marks.get("followed_bronze")
+        now, seen = bronze.current(), lake.silver(spec).current().marks.get(mark)
         if now.version != seen:
             gained = now.without(bronze.at(seen)) if seen else now
-            upsert_greatest(lake, spec, gained.read(), {"followed_bronze": now.version})
+            upsert_greatest(lake, spec, conform(gained.read(), spec), {mark: now.version})
 
     return progress.for_each_batch(bronze.publications(), catch_up)
 
@@ -53,7 +85,7 @@ def upsert_greatest(
     stored, arrived = usable_rows(before.read(), spec), usable_rows(versions, spec)
     # Other loads may leave several rows per key, so after one of them every key is looked at.
     if before.own_mark("one_row_per_key"):
-        stored = with_match(stored, arrived, spec.keys)
+        stored = with_match(stored.where(key_range(arrived, spec.keys[0])), arrived, spec.keys)
     rows = stored.withColumn("_stored", F.lit(True)).unionByName(arrived.withColumn("_stored", F.lit(False)))
     # Between equal rows the stored one wins, so that a repeat changes nothing.
     best = F.max(F.struct(precedence(spec).alias("row"), "_stored"))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
-from tarn.errors import LakeError
+from tarn.errors import ErasedError, LakeError
 from tarn.operators.versions import latest_rows
 from tarn.plans import compaction, dimension, maintenance
+from tarn.plans.bronze import load_incremental
 from tarn.sources.frames import FrameSource
-from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, stop_before_publishing
+from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, source_of, stop_before_publishing
 
 
 def append(table, rows):
@@ -51,6 +52,13 @@ def test_compaction_keeps_every_file_under_the_given_size(spark, lake):
     assert bag(compacted.read()) == bag(rows)
 
 
+def test_many_appends_of_the_same_rows_compact_to_as_few_files_as_one(spark, lake):
+    rows = spark.range(2000).selectExpr("int(id)", "sha2(string(id), 256)", "timestamp_ntz'2024-01-01'", "1")
+    for _ in range(12):
+        append(lake.bronze(ITEM), rows.toDF(*ITEM.columns).coalesce(1))
+    assert len(files_of(compaction.compact(lake, ITEM, max_file_bytes=256_000))) == 1
+
+
 def test_compaction_refuses_a_size_that_no_file_can_meet(spark, lake):
     before = lake.bronze(ITEM).replace(items(spark, (1, "a", day(1), 10), (2, "b", day(1), 10)))
     with pytest.raises(LakeError, match="do not fit"):
@@ -71,6 +79,7 @@ def test_retention_survives_a_stop_and_archives_nothing_twice(spark, lake):
         assert (bag(bronze.read()), bag(archive.read())) == (bag(kept), bag(expired))
     assert bag(latest_rows(bronze.read(), ITEM)) == bag(latest_rows(before.read(), ITEM))
     assert bronze.in_partitions(["20", "30"]) == before.in_partitions(["20", "30"])
+    assert load_incremental(lake, ITEM, source_of(spark, *expired)).added().is_empty
 
 
 def test_a_repair_adds_each_lost_version_once_and_none_that_was_archived(spark, lake):
@@ -107,7 +116,10 @@ def test_purge_survives_a_stop_and_leaves_no_trace_but_its_record(spark, lake):
         maintenance.purge_deleted_customers(lake, source)
     assert bag(maintenance.purge_deleted_customers(lake, source)) == bag([(2, 2, 0, 3, 0), (3, 0, 1, 0, 1)])
     assert maintenance.purge_deleted_customers(lake, source).isEmpty()
+    assert load_incremental(lake, CUSTOMER_ADDRESS, FrameSource({"customeraddress": links(2, 3)})).added().is_empty
     for table, _, remaining in tables:
+        with pytest.raises(ErasedError):
+            table.at(1).added().read()
         assert bag(table.read().select("customerid")) == bag((n,) for n in remaining)
         for folder in table.leftovers():
             shutil.rmtree(folder)
