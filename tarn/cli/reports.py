@@ -57,7 +57,7 @@ TABLE_REPORTS: dict[str, Report] = {
     "freshness": lambda on: loads.freshness(on.read("bronze"), on.read("silver"), on.spec),
     "reconciliation": lambda on: loads.reconcile(on.read("source"), on.read("silver"), on.spec),
     "suspect-changes": lambda on: change_log.suspect_changes(on.read("source"), on.log, on.spec),
-    "schedule-coverage": lambda on: change_log.schedule_coverage(on.log, on.spec),
+    "schedule-coverage": lambda on: change_log.schedule_coverage(on.read("bronze"), on.log, on.spec),
     "partition-counts": lambda on: profiles.partition_counts(on.layers, on.spec),
     "key-quality": lambda on: profiles.key_quality(on.layers, on.spec),
     "column-profile": lambda on: profiles.column_profile(on.read(on.args.layer)),

@@ -82,4 +82,9 @@ def suspect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many logged writes to each table an hourly, a daily and a weekly load would miss."""
     data = Exports(spark, data_dir)
-    return for_each_table(lambda spec: change_log.schedule_coverage(data.change_log(), spec))
+
+    def coverage(spec: TableSpec) -> DataFrame:
+        at_start_of_log = data.read("bronze", spec).union(data.read("src", spec))
+        return change_log.schedule_coverage(at_start_of_log, data.change_log(), spec)
+
+    return for_each_table(coverage)

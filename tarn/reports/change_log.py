@@ -48,25 +48,36 @@ def suspect_changes(extract: DataFrame, log: DataFrame, spec: TableSpec) -> Data
     return judged.where(F.col("finding").isNotNull())
 
 
-def schedule_coverage(log: DataFrame, spec: TableSpec, every_hours: Sequence[int] = HOURLY_DAILY_WEEKLY) -> DataFrame:
-    """For each of several load intervals, how many of the logged writes a scheduled load would never see.
+def schedule_coverage(
+    history: DataFrame, log: DataFrame, spec: TableSpec, every_hours: Sequence[int] = HOURLY_DAILY_WEEKLY
+) -> DataFrame:
+    """For each of several load intervals, how many of the logged writes a scheduled load would never store.
 
-    A write is missed if its row is changed again or deleted before the next load. Loads are taken to run at
-    whole multiples of the interval since 1970.
+    `missed_count` are the writes whose row is changed again or deleted before the next load. `same_version_count` are
+    those that the load sees but skips, because it has their key and version from `history` or from an earlier load.
+    Loads are taken to run at whole multiples of the interval since 1970.
     """
-    is_write = F.col("change_type") != "delete"
-    changes = _keyed_changes(log, spec).select("change_id", "committed_at", "change_type", *spec.keys).distinct()
+    is_write, version = F.col("change_type") != "delete", F.col(spec.version)
+    changes = _keyed_changes(log, spec).select("change_id", "committed_at", "change_type", *spec.identity).distinct()
     period = F.floor(seconds_since_1970(F.col("committed_at")) / (3600 * F.col("every_hours")))
-    key_periods = (
+    versions_seen = (
         changes.withColumn("every_hours", F.explode(F.lit(sorted(set(every_hours)))))
         .groupBy("every_hours", period.alias("_period"), *spec.keys)
         .agg(
             F.count_if(is_write).alias("_writes"),
             F.max_by(is_write, "change_id").alias("_ends_in_write"),
+            F.max_by(F.when(is_write, version), "change_id").alias(spec.version),
         )
+        .groupBy("every_hours", *spec.identity)
+        .agg(F.sum("_writes").alias("_writes"), F.count_if("_ends_in_write").alias("_seen"))
     )
-    return key_periods.groupBy("every_hours").agg(
-        F.sum("_writes").alias("write_count"), (F.sum("_writes") - F.count_if("_ends_in_write")).alias("missed_count")
+    stored = history.select(spec.identity).distinct().withColumn("_stored", F.lit(True))
+    skipped = F.when(version.isNull(), 0).when(F.col("_stored"), F.col("_seen")).otherwise(F.col("_seen") - 1)
+    by_interval = look_up(versions_seen, stored, spec.identity, "left").groupBy("every_hours")
+    return by_interval.agg(
+        F.sum("_writes").alias("write_count"),
+        (F.sum("_writes") - F.sum("_seen")).alias("missed_count"),
+        F.sum(skipped).alias("same_version_count"),
     )
 
 

@@ -41,5 +41,12 @@ def test_each_change_is_judged_by_the_state_that_it_finds(spark):
 def test_a_write_is_missed_if_its_row_changes_again_before_the_next_load(spark):
     overwritten = [(0, "insert", 1, day(1)), (0.5, "update", 1, day(2)), (1, "update", 1, day(3))]
     deleted_later = [(2, "insert", 2, day(1)), (23, "delete", 2, None), (24, "insert", 2, day(2))]
-    coverage = schedule_coverage(log_of(spark, *overwritten, *deleted_later), ITEM, every_hours=[24, 1])
-    assert bag(coverage) == bag([(1, 5, 1), (24, 5, 3)])
+    coverage = schedule_coverage(items(spark), log_of(spark, *overwritten, *deleted_later), ITEM, every_hours=[24, 1])
+    assert bag(coverage) == bag([(1, 5, 1, 0), (24, 5, 3, 0)])
+
+
+def test_a_write_is_skipped_if_its_version_is_stored_already(spark):
+    stored, repeated = [(0, "update", 1, day(1))], [(hour, "update", 2, day(2)) for hour in range(3)]
+    log = log_of(spark, *stored, *repeated, (0, "update", 3, None), (1, "update", 3, None))
+    coverage = schedule_coverage(items(spark, (1, "a", day(1), 10)), log, ITEM, every_hours=[1, 24])
+    assert bag(coverage) == bag([(1, 6, 0, 3), (24, 6, 3, 1)])
