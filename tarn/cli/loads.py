@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
+from dataclasses import replace
 from datetime import datetime
 
 from tarn.cli.arguments import (
@@ -18,13 +19,15 @@ from tarn.cli.arguments import (
     table,
     tables,
 )
-from tarn.errors import LakeError
+from tarn.errors import LakeError, RefusedError
 from tarn.functions.frames import labelled, stack
 from tarn.operators.merge import MergeRules
-from tarn.plans import bronze, replay, runs, silver
+from tarn.plans import bronze, imports, order_facts, replay, runs, silver
 from tarn.reports.outcomes import run_summary
 from tarn.sources.change_log import read_change_log
+from tarn.sources.frames import FrameSource
 from tarn.storage.lake import LAYERS
+from tarn.storage.scratch import Scratch
 
 RUNS = {"cold-start": runs.cold_start, "incremental": runs.incremental_run, "full": runs.full_reload}
 
@@ -73,12 +76,37 @@ def run(call: Call) -> None:
     if args.summary and args.kind == "full":
         raise LakeError("--summary describes incremental loads, and a full reload has none")
     planned = runs.Run(call.lake, call.source, loads, args.run_id, **_merge_options(call))
-    published = planned.execute(args.tables_at_once)
-    if args.summary:
-        summaries = {spec.name: run_summary(call.source.read(spec), published, spec) for spec in call.specs}
+    if not args.summary:
+        planned.execute(args.tables_at_once)
+        return
+    # The summary counts the very rows that the run read, and the matches among all keys.
+    with Scratch(call.spark) as scratch:
+        extracts = {spec.name: scratch.keep(call.source.read(spec)) for spec in call.specs}
+        published = replace(planned, source=FrameSource(extracts), new_only=False).execute(args.tables_at_once)
+        summaries = {spec.name: run_summary(extracts[spec.name], published, spec) for spec in call.specs}
         stack(labelled(row, source_table=name) for name, row in summaries.items()).show(len(summaries), truncate=False)
 
 
+def merge_histories(call: Call) -> None:
+    """Merge several tables into Silver from history folders outside the lake, refusing any that lacks a column."""
+    folders = {spec.name: call.args.folder.replace("{table}", spec.name) for spec in call.specs}
+    silver.merge_histories(call.lake, call.specs, folders)
+
+
+def import_tables(call: Call) -> None:
+    """Copy source tables that have no description into Bronze, and show what was stored."""
+    stored, failed = imports.import_tables(call.lake, call.source, call.args.names, call.args.tables_at_once)
+    if stored:
+        imports.inventory(stored).show(sum(len(table.schema) for table in stored.values()), truncate=False)
+    if failed:
+        raise RefusedError(failed)
+
+
+def load_order_facts(call: Call) -> None:
+    """Publish the order lines of a sales database with their customer, part and supplier dimensions."""
+    print(order_facts.load(call.lake, call.source).facts.table.path)
+
+
 def backfill(call: Call) -> None:
     """Catch up missed Bronze loads from an earlier extract and the change log."""
     log = read_change_log(call.spark, call.args.changes, [call.spec])
@@ -106,7 +134,9 @@ def _ties(parser: ArgumentParser) -> None:
 def _merging(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail, leaving Silver as it is, if an update is refused")
     parser.add_argument("--feed", action="store_true", help="append the changed rows to the change feed")
-    parser.add_argument("--new-only", action="store_true", help="merge only what Bronze gained since the last load")
+    parser.add_argument(
+        "--new-only", action=BooleanOptionalAction, default=True, help="look only at keys with a version not yet merged"
+    )
 
 
 def _merge_options(call: Call) -> dict[str, bool]:
@@ -145,5 +175,13 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "backfill", backfill, lake, table, source, changes)
     parser.add_argument("--at", nargs="+", required=True, type=datetime.fromisoformat, metavar="TIME")
 
+    parser = add_command(commands, "merge-histories", merge_histories, lake, tables)
+    parser.add_argument("folder", help="{table} stands for the table's name")
+
+    parser = add_command(commands, "import", import_tables, lake, source)
+    parser.add_argument("names", nargs="+", metavar="TABLE")
+    parser.add_argument("--tables-at-once", type=positive, default=1)
+
+    add_command(commands, "order-facts", load_order_facts, lake, source)
     add_command(commands, "rehearse", rehearse, lake, tables, source, changes)
     add_command(commands, "preview", preview, table, source).add_argument("--rows", type=positive, default=5)

@@ -151,3 +151,19 @@ def test_every_stream_can_be_run(spark, awkward_tables, tmp_path):
     assert_equals_sql(lake.mirror(CUSTOMER_ADDRESS).read(), sql_of(streams.stream_source_mirror), awkward_tables)
     signups = spark.read.parquet(f"{tmp_path}/signups")
     assert_equals_sql(signups, sql_of(streams.stream_complete_signups), awkward_tables)
+
+
+def test_a_supplied_history_is_checked_before_silver_is_touched(spark, lake, item, tmp_path, capsys):
+    tarn(f"bronze-full {item} --source {tmp_path}/first")
+    tarn(f"silver-full {item} --history {lake.bronze(ITEM).path}")
+    items(spark, *LATER).drop("note").write.parquet(f"{tmp_path}/lacking")
+    for command in ("silver-full", "silver-incremental", f"stream-silver --checkpoint {tmp_path}/progress"):
+        assert main(shlex.split(f"{command} {item} --history {tmp_path}/lacking")) == 1
+        assert "item lacks the declared column note" in capsys.readouterr().err
+    assert bag(lake.silver(ITEM).read()) == bag(FIRST)
+
+
+def test_an_import_reports_a_missing_table_and_stores_the_others(spark, lake, item, tmp_path, capsys):
+    assert main(shlex.split(f"import absent first --lake {lake.root} --source {tmp_path}/{{table}}")) == 1
+    assert "absent was refused" in capsys.readouterr().err
+    assert bag(spark.read.parquet(lake.path("bronze", "first"))) == bag(FIRST)
