@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -27,7 +27,7 @@ from tarn.llm.batches import bounds_of, lists, map_texts, pieces
 from tarn.llm.columns import document_key, with_facts
 from tarn.llm.secret_features import ANY_RULE, MAX_LETTERS, MIN_LETTERS, SHAPE_FEATURES, candidates
 from tarn.llm.words import Words
-from tarn.storage.scratch import Scratch
+from tarn.storage.scratch import Scratch, shared_folder
 
 DICTIONARY_WORDS = 20_000
 # Words that placeholders are made of, which belong in the dictionary whatever the language of the corpus.
@@ -122,8 +122,8 @@ def train_secret_forest(labelled: DataFrame, max_findings: int = MAX_TRAINING_FI
             return SecretForest([], None)
         counted = sample.select(F.explode("context").alias("term")).groupBy("term").count()
         terms = [row["term"] for row in counted.orderBy(F.desc("count"), "term").limit(CONTEXT_TERMS).collect()]
-        forest = RandomForestClassifier(**FOREST, seed=seed)
-        return SecretForest(terms, forest.fit(sample.select(_features(terms), "label").coalesce(1)))
+        fitted = RandomForestClassifier(**FOREST, seed=seed).fit(sample.select(_features(terms), "label").coalesce(1))
+        return SecretForest(terms, _without_summary(labelled.sparkSession, fitted))
 
 
 def redact(docs: DataFrame, findings: DataFrame, replacement: str = "[REDACTED]") -> DataFrame:
@@ -146,6 +146,16 @@ def redact(docs: DataFrame, findings: DataFrame, replacement: str = "[REDACTED]"
     return with_facts(docs, document_key(), spans, apply)
 
 
+def _without_summary(spark: SparkSession, model: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    """Saving drops the training summary, whose session cannot be sent to tasks once it has observed metrics."""
+    folder = shared_folder(spark).new_folder("forest")
+    try:
+        model.save(str(folder))
+        return RandomForestClassificationModel.load(str(folder))
+    finally:
+        folder.remove()
+
+
 def _features(terms: Sequence[str]) -> Column:
     known = F.lit(list(terms)).cast("array<string>")
     present = F.transform(known, lambda term: F.array_contains("context", term).cast("double"))

@@ -58,7 +58,9 @@ def test_the_shape_counts_transitions_and_dictionary_words():
     assert (features["case_changes"], features["letter_digit_changes"]) == (3 / 9, 1 / 9)
 
 
-def test_the_forest_removes_false_positives_from_held_out_files(spark):
+def test_the_forest_removes_false_positives_from_held_out_files(spark, scratch):
+    # Observing metrics, as the loads do, leaves a session that can no longer be serialised.
+    scratch.keep_and_measure(spark.range(1), total=F.count("*"))
     rng = random.Random(1)
     findings = find_candidates(files(spark, [reviewed_file(rng, number) for number in range(900)]), DICTIONARY)
     truth = F.col("doc_id") % 2 == 0
