@@ -54,6 +54,11 @@ def purge(call: Call) -> None:
     print(f"erased {maintenance.purge_deleted_customers(call.lake, call.source).count()} customers")
 
 
+def upkeep(call: Call) -> None:
+    """Archive, purge, load and compact the histories of the three built-in tables."""
+    maintenance.upkeep_run(call.lake, call.source, call.args.cutoff, call.args.max_file_mb * MEGABYTE)
+
+
 def leftovers(call: Call) -> None:
     """List the data folders that no table uses any more. Nothing is deleted."""
     for stored in call.lake.all_tables():
@@ -66,15 +71,20 @@ def _outside_folder(parser: ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="the folder's format, if not Parquet")
 
 
-def add_commands(commands) -> None:
-    add_command(commands, "show", show, lake, table).add_argument("--rows", type=positive, default=5)
-
-    parser = add_command(commands, "compact", compact, lake, table)
+def _file_size(parser: ArgumentParser) -> None:
     parser.add_argument("--max-file-mb", type=positive, default=compaction.DEFAULT_FILE_BYTES // MEGABYTE)
 
-    parser = add_command(commands, "archive", archive, lake, table)
+
+def _cutoff(parser: ArgumentParser) -> None:
     parser.add_argument("--cutoff", required=True, type=datetime.fromisoformat, metavar="TIME")
 
+
+def add_commands(commands) -> None:
+    add_command(commands, "show", show, lake, table).add_argument("--rows", type=positive, default=5)
+
+    add_command(commands, "compact", compact, lake, table, _file_size)
+    add_command(commands, "archive", archive, lake, table, _cutoff)
+    add_command(commands, "upkeep", upkeep, lake, source, _cutoff, _file_size)
     add_command(commands, "restore", restore, lake, table, layer, _outside_folder)
     add_command(commands, "export", export, lake, table, layer, _outside_folder)
     add_command(commands, "repair", repair, lake, table)
