@@ -2,7 +2,8 @@
 
 1. Equal vectors are reduced to one, and the principal axes are fitted on all that remain.
 2. Vectors are ordered by their first coordinate and cut into tiles of a bounded size. Two tiles meet only if they lie
-   close enough on that axis to hold a link.
+   close enough on that axis to hold a link. They meet in waves, nearest first, and a wave's shuffle is freed before
+   the next starts, so the disks hold only a few copies of the vectors however many tiles there are.
 3. Where tiles meet, products are summed over the leading axes first. The norms of the remaining coordinates bound what
    those can add, and a vector is dropped as soon as none of its sums can reach the threshold.
 4. What is left is compared in double precision on the original values.
@@ -24,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.functions.frames import stack
 from tarn.functions.rows import or_zero
 from tarn.llm.columns import with_facts
 from tarn.llm.links import TALLY_SCHEMA, LinkTally, link_classes
@@ -31,7 +33,11 @@ from tarn.operators.joins import look_up
 from tarn.storage.scratch import Scratch
 
 MIN_COSINE = 0.9
-TILE_ROWS = 8192
+# A tile has at most this many components, 32 MB in double precision, whatever the length of its vectors.
+TILE_VALUES = 2**22
+MIN_TILE_ROWS, MAX_TILE_ROWS = 2**11, 2**16
+# In one wave, a tile meets this many of the tiles after it, and as many before it.
+WAVE_TILES = 4
 # Within a task, this many vectors meet as many others at a time, so that their sums fit a processor's cache.
 PANEL_ROWS = 512
 # The first coordinate lies between -1 and 1, and is counted in bins of this width.
@@ -41,7 +47,7 @@ ROUNDING = 4 * float(np.finfo(np.float32).eps)
 
 
 def link_embeddings(
-    vectors: DataFrame, scratch: Scratch, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, scratch: Scratch, min_cosine: float = MIN_COSINE, tile_rows: int | None = None
 ) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to rows with a `vec_id` and an `embedding`.
 
@@ -51,9 +57,14 @@ def link_embeddings(
     A vector links with nothing if it is null, empty or zero, or has a null or non-finite component. Vectors of
     different lengths never link. Repeated rows are copies and link with each other. A null id names no component, so
     its row is kept only if it reaches no other id.
+
+    Large tiles save shuffles, so unless `tile_rows` is given they are as large as a task's memory and work for every
+    core allow. The result does not depend on their size.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
+    if tile_rows is not None and tile_rows < 1:
+        raise ValueError("tile_rows must be positive")
     key = F.struct(*[F.xxhash64(F.lit(seed), "embedding").alias(f"half_{seed}") for seed in (0, 1)])
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = finite & F.exists("embedding", lambda value: value != 0)
@@ -62,8 +73,15 @@ def link_embeddings(
         nodes = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         nodes = work.keep(nodes.withColumns({"key": key, "node": F.monotonically_increasing_id()}))
         axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(nodes))
-        tile_pairs = _tile_pairs(nodes, axes, min_cosine, tile_rows).groupBy("length", "lower", "upper")
-        tallies = tile_pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes.value, min_cosine), TALLY_SCHEMA)
+        binned = work.keep(_binned(nodes, axes))
+        reach = F.max(F.expr("(near_to - 1) div tile_rows - start div tile_rows"))
+        bins, figures = work.keep_and_measure(_bins(binned, min_cosine, tile_rows), reach=or_zero(reach))
+
+        def wave(distance: int) -> DataFrame:
+            pairs = _tile_pairs(binned, bins, distance).groupBy("length", "lower", "upper")
+            return pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes.value, min_cosine), TALLY_SCHEMA)
+
+        tallies = stack(work.keep(wave(distance)) for distance in range(0, figures["reach"] + 1, WAVE_TILES))
         classes = scratch.keep(link_classes(nodes, tallies, work))
 
     def label(rows: DataFrame, found: Column) -> DataFrame:
@@ -99,35 +117,42 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments.reshape(length, length)).eigenvectors[:, ::-1].copy()
 
 
-def _tile_pairs(nodes: DataFrame, axes: Broadcast, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Each vector once for every pair of tiles, `lower` and `upper`, in which it may find a link.
+def _binned(nodes: DataFrame, axes: Broadcast) -> DataFrame:
+    """Each vector with its `length` and the `bin` of its first coordinate, which two machines may round differently."""
+    first_coordinate = F.arrow_udf(lambda embeddings: _first_coordinates(embeddings, axes.value), "double")
+    own_bin = F.floor(first_coordinate("embedding") / BIN_WIDTH)
+    return nodes.select("node", "copies", "embedding", F.size("embedding").alias("length"), own_bin.alias("bin"))
 
-    A vector's place in the order is that of its bin plus a hashed offset, which spreads a crowded bin over many tiles.
-    """
+
+def _bins(binned: DataFrame, min_cosine: float, tile_rows: int | None) -> DataFrame:
+    """Each bin's `count`, its `start` in the order, the places that its links can lie between, and its `tile_rows`."""
     reach = math.ceil(math.sqrt(2 - 2 * min_cosine) / BIN_WIDTH) + 1
-    first_coordinate = F.arrow_udf(lambda embeddings: _first_coordinates(embeddings, axes.value), "double")
-    binned = nodes.select(
-        "node",
-        "copies",
-        "embedding",
-        F.size("embedding").alias("length"),
-        F.floor(first_coordinate.asNondeterministic()("embedding") / BIN_WIDTH).alias("bin"),
-    )
+    alike = Window.partitionBy("length")
 
     def rows_up_to(offset: int) -> Column:
-        frame = Window.partitionBy("length").orderBy("bin").rangeBetween(Window.unboundedPreceding, offset)
-        return or_zero(F.sum("count").over(frame))
+        return or_zero(F.sum("count").over(alike.orderBy("bin").rangeBetween(Window.unboundedPreceding, offset)))
 
+    tiles = max(WAVE_TILES, binned.sparkSession.sparkContext.defaultParallelism // WAVE_TILES)
+    shared_out = F.greatest(F.ceil(F.sum("count").over(alike) / tiles), F.lit(MIN_TILE_ROWS))
+    fitting = F.least(shared_out, F.expr(f"greatest({TILE_VALUES} div length, 1)"), F.lit(MAX_TILE_ROWS))
     places = {"start": rows_up_to(-1), "near_from": rows_up_to(-reach - 1), "near_to": rows_up_to(reach)}
-    bins = binned.groupBy("length", "bin").count().withColumns(places)
-    tile_of = f"div {tile_rows}"
-    placed = look_up(binned, bins, ["length", "bin"]).select(
-        *binned.columns,
-        F.expr(f"(start + pmod(xxhash64(node), count)) {tile_of}").alias("tile"),
-        F.explode(F.expr(f"sequence(near_from {tile_of}, (near_to - 1) {tile_of})")).alias("other"),
-    )
-    ends = {"lower": F.least("tile", "other"), "upper": F.greatest("tile", "other")}
-    return placed.withColumns(ends).drop("bin", "other")
+    counted = binned.groupBy("length", "bin").count().withColumns(places)
+    return counted.withColumn("tile_rows", fitting if tile_rows is None else F.lit(tile_rows))
+
+
+def _tile_pairs(binned: DataFrame, bins: DataFrame, distance: int) -> DataFrame:
+    """Each vector once for every pair of tiles, `lower` and `upper`, in which it may find a link during one wave.
+
+    The tiles of a wave are at least `distance` apart. A vector's place in the order is that of its bin plus a hashed
+    offset, which spreads a crowded bin over many tiles.
+    """
+    steps = sorted({sign * step for step in range(distance, distance + WAVE_TILES) for sign in (-1, 1)})
+    tile, other = F.expr("(start + pmod(xxhash64(node), count)) div tile_rows"), F.col("tile") + F.col("step")
+    placed = look_up(binned, bins, ["length", "bin"]).withColumn("tile", tile)
+    near = other.between(F.expr("near_from div tile_rows"), F.expr("(near_to - 1) div tile_rows"))
+    ends = F.least("tile", other).alias("lower"), F.greatest("tile", other).alias("upper")
+    meeting = placed.withColumn("step", F.explode(F.lit(steps))).where(near)
+    return meeting.select("node", "copies", "embedding", "length", "tile", *ends)
 
 
 def _matrix(embeddings: pa.Array, length: int) -> np.ndarray:

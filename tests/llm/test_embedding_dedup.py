@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tarn.llm.embedding_dedup import link_embeddings, principal_axes
+from tarn.llm.embedding_dedup import TILE_VALUES, WAVE_TILES, _bins, _tile_pairs, link_embeddings, principal_axes
 from tests.llm.corpus import classes, with_clashes, without_clashes
 from tests.support import bag, frame
 
@@ -16,7 +16,7 @@ def linked(spark, scratch, rows, **options):
     return bag(without_clashes(link_embeddings(vectors(spark, rows), scratch, **options)).drop_columns("embedding"))
 
 
-@pytest.mark.parametrize(("decay", "tile_rows"), [(1.0, 8192), (0.7, 100)])
+@pytest.mark.parametrize(("decay", "tile_rows"), [(1.0, 8192), (0.7, 100), (1.0, 150)])
 def test_links_equal_those_of_comparing_all_pairs(spark, scratch, decay, tile_rows):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(200, 24))
@@ -39,6 +39,15 @@ def test_odd_vectors_and_a_cosine_exactly_at_the_threshold(spark, scratch):
     assert linked(spark, scratch, rows, min_cosine=0.6) == bag(expected)
 
 
+def test_long_vectors_get_smaller_tiles_and_a_wave_copies_each_only_a_few_times(spark):
+    length = TILE_VALUES // 10
+    binned = spark.range(1000).selectExpr("id node", "1 copies", "'' embedding", f"{length} length", "0 bin")
+    bins = _bins(binned, 0.9, None)
+    assert bag(bins.select("tile_rows")) == bag([(10,)])
+    copies = _tile_pairs(binned, bins, WAVE_TILES).groupBy("node").count()
+    assert copies.agg({"count": "max"}).first()[0] == 2 * WAVE_TILES
+
+
 def test_the_strongest_axis_comes_first(spark):
     axes = principal_axes(vectors(spark, [(1, [0.0, 2.0]), (2, [0.0, -1.0]), (3, [9.0, 0.0]), (4, [1.0])]))
     assert np.abs(axes).tolist() == [[0, 1], [1, 0]]
