@@ -9,13 +9,14 @@ A set of n shingles can only link with sets that hold T = ceil(n * threshold) of
 4. A task indexes a block and runs DivideSkip for each such search.
 
 No step lists pairs of documents, and no task holds more than a block and as many visitors. Counting the links of a
-group of near copies still takes time in proportion to their number, which is spread over all its blocks. Shingles are
-compared by 64-bit hashes and whole sets by 128-bit ones.
+group of near copies still takes time in proportion to their number, which is spread over all its blocks. Removing
+near copies needs no counts, so there a large group is first connected with two searches per set, and sets that are
+known to be connected are not compared again. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
@@ -33,7 +34,8 @@ from tarn.llm.columns import document_key
 from tarn.llm.divide_skip import InvertedIndex
 from tarn.llm.links import TALLY_SCHEMA, LinkTally, link_classes
 from tarn.llm.words import Words, combine, sliding
-from tarn.operators.joins import broadcast_if_small, look_up
+from tarn.operators.components import connected_components
+from tarn.operators.joins import broadcast_if_small, look_up, with_match
 from tarn.session import shuffle_partitions
 from tarn.storage.scratch import Scratch
 
@@ -42,6 +44,8 @@ MIN_PERCENT = 80
 BLOCK_SHINGLES = 2**17
 # In a block, a set counts as this many shingles more than it has, which also bounds the number of sets.
 SET_OVERHEAD = 2048
+# From this many blocks on, connecting a group first is cheaper than letting all its blocks meet.
+CROWD_BLOCKS = 8
 
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -62,7 +66,7 @@ def jaccard_join(
     A null or blank text has an empty set and links with nothing. Rows that share an id are documents of their own, so
     repeated rows link with each other. A null id names a component only if it holds no other id.
     """
-    classes = _classes(docs, scratch, shingle_words, min_percent, block_shingles)
+    classes = _classes(docs, scratch, shingle_words, min_percent, block_shingles, count_links=True)
     return classes.select("document.doc_id", "n_shingles", "n_links", F.col("first.doc_id").alias("component_id"))
 
 
@@ -74,7 +78,7 @@ def remove_near_duplicates(
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Exactly one row of each component of `jaccard_join`, with its smallest id. Rows without words all stay."""
-    linked = _classes(docs, scratch, shingle_words, min_percent, block_shingles).where("n_links > 0")
+    linked = _classes(docs, scratch, shingle_words, min_percent, block_shingles, count_links=False).where("n_links > 0")
     counted = linked.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
     surplus = scratch.keep(counted.where("NOT stays OR count > 1").drop("count"))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
@@ -94,8 +98,13 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [hashes[run_starts(hashes)] for hashes in ordered]
 
 
-def _classes(docs: DataFrame, scratch: Scratch, shingle_words: int, min_percent: int, block_shingles: int) -> DataFrame:
-    """For each row: its `document` key, `n_shingles`, `n_links`, and the key of its component's `first` document."""
+def _classes(
+    docs: DataFrame, scratch: Scratch, shingle_words: int, min_percent: int, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """For each row: its `document` key, `n_shingles`, `n_links`, and the key of its component's `first` document.
+
+    Without `count_links` the components are the same, but `n_links` tells only whether a row has any link.
+    """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
     required = F.expr(f"(size * {min_percent} + 99) div 100")
@@ -106,14 +115,13 @@ def _classes(docs: DataFrame, scratch: Scratch, shingle_words: int, min_percent:
         sets = work.keep(_with_shingles(nodes, texts, shingle_words))
         short_lists = work.keep(_short_lists(sets, required))
         homes = work.keep(_home_blocks(short_lists, block_shingles))
-        searches = _searches(homes, work.keep(_visits(short_lists, homes)), block_shingles)
-        tallies = (
-            searches.join(sets, "node")
-            .repartition(shuffle_partitions(docs.sparkSession), "block", "shift")
-            .sortWithinPartitions("block", "shift", "visiting")
-            .select(*_Search._fields)
-            .mapInArrow(partial(_search_blocks, min_percent), TALLY_SCHEMA)
-        )
+        search = partial(_tallies, sets, min_percent, block_shingles)
+        if count_links or _crowds(homes).isEmpty():
+            tallies = search(homes, work.keep(_visits(short_lists, homes)))
+        else:
+            known = work.keep(_connect_crowds(homes, search))
+            homes = work.keep(_regrouped(homes, known, block_shingles, work))
+            tallies = known.union(search(homes, work.keep(_visits(short_lists, homes, any_connected=True))))
         classes = look_up(outlines.drop("witnesses"), link_classes(nodes, tallies, work), ["key"], "left")
         first = F.coalesce("component_id.document", "document")
         columns = [F.col("size").alias("n_shingles"), or_zero("n_links").alias("n_links"), first.alias("first")]
@@ -181,17 +189,63 @@ def _home_blocks(short_lists: DataFrame, block_shingles: int) -> DataFrame:
     heads = short_lists.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("length"))
     listed = look_up(short_lists, heads.where("length > 1"), ["shingle"])
     anchored = listed.groupBy("node", "size").agg(F.min("head").alias("anchor"))
-    parted = _in_parts(anchored, "anchor", block_shingles)
-    return parted.select("node", "size", F.struct("anchor", "part").alias("block"))
+    return _in_blocks(anchored.withColumn("loose", F.lit(True)), block_shingles)
+
+
+def _in_blocks(anchored: DataFrame, block_shingles: int) -> DataFrame:
+    """Blocks are `loose` unless all sets of their anchor are known to be connected. Loose ones count as higher."""
+    parted = _in_parts(anchored.withColumn("group", F.struct("loose", "anchor")), "group", block_shingles)
+    return parted.select("node", "size", F.struct("loose", "anchor", "part").alias("block"))
+
+
+def _crowds(homes: DataFrame) -> DataFrame:
+    return homes.where(F.col("block.part") >= CROWD_BLOCKS - 1).select("block.anchor")
+
 
+def _connect_crowds(homes: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Some links within each large group: its blocks form a binary tree, and each set visits its block's parent."""
+    members = with_match(homes.select("*", "block.anchor"), _crowds(homes), ["anchor"]).drop("anchor")
+    parent = F.col("block").withField("part", F.expr("(block.part - 1) div 2"))
+    return search(members, members.where("block.part > 0").withColumn("block", parent))
 
-def _visits(short_lists: DataFrame, homes: DataFrame) -> DataFrame:
-    """For each set, the lower blocks with which its own shares a short list."""
+
+def _regrouped(homes: DataFrame, tallies: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """Give blocks of its own to each component of the tallies that fills more than one. Other sets stay loose."""
+    components = connected_components(tallies.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)
+    members = scratch.keep(homes.join(components, "node", "left"))
+    filled = members.groupBy("component").agg(_parts_needed(block_shingles)).where("parts > 1")
+    loose = F.col("parts").isNull()
+    anchor = F.when(loose, F.col("block.anchor")).otherwise(F.col("component"))
+    anchored = look_up(members, filled, ["component"], "left")
+    return _in_blocks(anchored.select("node", "size", loose.alias("loose"), anchor.alias("anchor")), block_shingles)
+
+
+def _visits(short_lists: DataFrame, homes: DataFrame, any_connected: bool = False) -> DataFrame:
+    """For each set, the lower blocks with which its own shares a short list, unless the two are connected already."""
     held = short_lists.join(homes.drop("size"), "node").select("shingle", "block").distinct()
-    meeting = held.join(held.toDF("shingle", "lower"), "shingle").where("lower < block")
+    loose = held.where("block.loose") if any_connected else held
+    meeting = loose.join(held.toDF("shingle", "lower"), "shingle").where("lower < block")
+    if any_connected:
+        # Components are paired before their blocks are, so that those of one component never meet, even in the join.
+        connected = held.where("NOT block.loose")
+        lower = connected.select("*", "block.anchor").toDF("shingle", "lower", "other")
+        apart = connected.join(lower.drop("lower").distinct(), "shingle").where("other < block.anchor")
+        meeting = meeting.unionByName(apart.join(lower, ["shingle", "other"]).drop("other"))
     return homes.join(meeting.drop("shingle").distinct(), "block").select("node", "size", F.col("lower").alias("block"))
 
 
+def _tallies(sets: DataFrame, min_percent: int, block_shingles: int, homes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Search for each set in its home block and in those that it visits."""
+    return (
+        _searches(homes, visits, block_shingles)
+        .join(sets, "node")
+        .repartition(shuffle_partitions(sets.sparkSession), "block", "shift")
+        .sortWithinPartitions("block", "shift", "visiting")
+        .select(*_Search._fields)
+        .mapInArrow(partial(_search_blocks, min_percent), TALLY_SCHEMA)
+    )
+
+
 def _searches(homes: DataFrame, visits: DataFrame, block_shingles: int) -> DataFrame:
     """A block receives its visitors in shifts of a bounded size, and its own sets attend every shift."""
     visitors = _in_parts(visits, "block", block_shingles).withColumnRenamed("part", "shift")
@@ -204,10 +258,14 @@ def _searches(homes: DataFrame, visits: DataFrame, block_shingles: int) -> DataF
 
 def _in_parts(sets: DataFrame, group: str, block_shingles: int) -> DataFrame:
     """Deal the sets of each group by hash into as many `part`s as its shingles call for."""
-    parts = sets.groupBy(group).agg(F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_shingles).alias("parts"))
+    parts = sets.groupBy(group).agg(_parts_needed(block_shingles))
     return look_up(sets, parts, [group]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
 
 
+def _parts_needed(block_shingles: int) -> Column:
+    return F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_shingles).alias("parts")
+
+
 def _as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return lists(bounds_of([len(array) for array in arrays]), np.concatenate(arrays))
 

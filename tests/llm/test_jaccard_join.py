@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tarn.llm import jaccard_join as join_steps
 from tarn.llm.divide_skip import InvertedIndex, merge_skip
 from tarn.llm.jaccard_join import jaccard_join, remove_near_duplicates
 from tests.llm.corpus import TO_LOWER, classes, documents, edited, prose, without_clashes, words_of
@@ -65,5 +66,33 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark, scrat
     assert bag(without_clashes(kept)) == bag(staying)
 
 
+def test_large_groups_are_removed_as_if_all_pairs_were_compared(spark, scratch):
+    rng = random.Random(2)
+    words = [f"w{number}" for number in range(200)]
+    # Three tight groups share most of their words. Only one pair links the first two, and none the third.
+    texts = [" ".join([*words[start : start + 100], f"own{start}.{n}"]) for start in (0, 11, 23) for n in range(90)]
+    texts += [" ".join(words[start : start + 100]) for start in (0, 11)]
+    frayed = prose(rng, 60)
+    texts += [edited(rng, frayed, rng.randrange(25)) for _ in range(150)]
+    ids, sets = rng.sample(range(len(texts)), len(texts)), [set(text.split()) for text in texts]
+    found = classes(ids, lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    assert found[0][1] == found[90][1] != found[180][1]
+    kept = remove_near_duplicates(documents(spark, zip(ids, texts)), scratch, shingle_words=1, block_shingles=10_000)
+    assert bag(kept.select("doc_id")) == bag({(first,) for _, first in found})
+
+
+def test_removing_a_large_group_takes_one_visit_per_member(spark, scratch, monkeypatch):
+    tallies, visited = join_steps._tallies, []
+
+    def counting(*arguments):
+        visited.append(arguments[-1].count())
+        return tallies(*arguments)
+
+    monkeypatch.setattr(join_steps, "_tallies", counting)
+    text = prose(random.Random(3), 100)
+    kept = remove_near_duplicates(documents(spark, [(n, f"{text} {n}") for n in range(1500)]), scratch)
+    assert bag(kept.select("doc_id")) == bag([(0,)]) and sum(visited) < 1500
+
+
 def test_an_empty_table(spark, scratch):
     assert remove_near_duplicates(documents(spark, []), scratch).count() == 0
