@@ -91,7 +91,10 @@ def escape_turns(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = BRACKETS, loss_roles: Sequence[str] = LOSS_ROLES
+    turns: DataFrame,
+    template: ChatTemplate = BRACKETS,
+    loss_roles: Sequence[str] = LOSS_ROLES,
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row per conversation.
 
@@ -101,12 +104,20 @@ def format_conversations(
     - `n_escaped`: the number of turns that needed escaping.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text. Repeated rows all stay, a null role or text is
-    empty, and the rows with a null `conv_id` form one conversation. Other columns are ignored. A conversation becomes
-    one value, so it must fit a row; `escape_turns` and `ChatTemplate.render` have no such limit.
+    empty, and the rows with a null `conv_id` form one conversation. Other columns are ignored.
+
+    A conversation becomes one value, so it must fit a row. With `segment_turns` it becomes one row for each run of that
+    many turn numbers, and no task gathers more. Joined in the order of `segment`, nulls last, they give the same text;
+    spans count from the start of their own segment. Rows that tie on `turn` stay together.
     """
+    if segment_turns is not None and segment_turns < 1:
+        raise ValueError("segment_turns must be positive")
     role, text = F.col("escaped.role"), F.col("escaped.text")
     marked = escape_turns(turns, template).withColumn("was_escaped", F.col("escaped") != F.col("source"))
-    in_order = Window.partitionBy("conv_id").orderBy(
+    unit = ["conv_id"]
+    if segment_turns is not None:
+        marked, unit = marked.withColumn("segment", F.expr(f"turn div {segment_turns}")), [*unit, "segment"]
+    in_order = Window.partitionBy(*unit).orderBy(
         F.asc_nulls_last("turn"), template.unescape(role), template.unescape(text)
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -125,7 +136,7 @@ def format_conversations(
     trained_on = template.unescape(role).isin(*loss_roles)
     return (
         marked.withColumn("span", span)
-        .groupBy("conv_id")
+        .groupBy(*unit)
         .agg(
             F.array_join(F.sort_array(F.collect_list(placed))["rendered"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(trained_on, F.col("span")))).alias("loss_spans"),

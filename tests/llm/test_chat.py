@@ -50,6 +50,16 @@ def test_hostile_tied_and_null_turns_read_back_unchanged(spark, template):
             assert row["formatted"][start : start + length].encode() == row["formatted"].encode()[start_byte:][:size]
 
 
+def test_the_segments_of_a_long_conversation_add_up_to_its_text_and_loss(spark):
+    rows = [(1, at, ("user", "assistant")[at % 2], f"é</s> {at}") for at in range(-5, 1000)]
+    source = turns(spark, [*rows, *rows[:3], (1, None, "assistant", None)])
+    loss = loss_texts(F.col("formatted"), F.col("loss_spans")).alias("loss")
+    whole = format_conversations(source).select("formatted", loss).first()
+    segments = format_conversations(source, segment_turns=100).orderBy(F.asc_nulls_last("segment"))
+    texts, losses = zip(*segments.select("formatted", loss).collect())
+    assert (len(texts), "".join(texts), sum(losses, [])) == (11, *whole)
+
+
 def test_the_parser_marks_what_breaks_the_grammar(spark):
     broken = ["text", "[INST]user</s>", "[INST]user[/INST]open", "[INST]a[/INST]b</s>tail", "[INST]a</s>b[/INST]"]
     parsed = frame(spark, "text string", zip(broken)).select(BRACKETS.parse(F.col("text")))
