@@ -11,6 +11,7 @@ the words of its path and the words next to it. Findings hold positions and feat
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,10 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tarn.errors import LakeError
 from tarn.llm.batches import bounds_of, lists, map_texts, pieces
 from tarn.llm.columns import document_key, with_facts
 from tarn.llm.secret_features import ANY_RULE, MAX_LETTERS, MIN_LETTERS, SHAPE_FEATURES, candidates
 from tarn.llm.words import Words
+from tarn.storage.paths import Location
 from tarn.storage.scratch import Scratch, shared_folder
 
 DICTIONARY_WORDS = 20_000
@@ -41,6 +44,7 @@ MAX_TRAINING_FINDINGS = 100_000
 CONTEXT_TERMS = 96
 FOREST = {"numTrees": 40, "maxDepth": 10, "featureSubsetStrategy": "onethird"}
 MIN_SCORE = 0.5
+WORDS_FILE, TREES_FOLDER = "words.json", "trees"
 
 CANDIDATE_TYPE = pa.struct(
     {
@@ -126,6 +130,25 @@ def train_secret_forest(labelled: DataFrame, max_findings: int = MAX_TRAINING_FI
         return SecretForest(terms, _without_summary(labelled.sparkSession, fitted))
 
 
+def save_scanner(folder: Location, dictionary: frozenset[str], forest: SecretForest) -> None:
+    """Store a forest in a new folder, with the dictionary that its features depend on. The last file completes it."""
+    if folder.exists():
+        raise LakeError(f"{folder} exists already")
+    if forest.model is not None:
+        forest.model.save(str(folder / TREES_FOLDER))
+    words = {"dictionary": sorted(dictionary), "terms": list(forest.terms), "trained": forest.model is not None}
+    folder.create_file(WORDS_FILE, json.dumps(words))
+
+
+def load_scanner(folder: Location) -> tuple[frozenset[str], SecretForest]:
+    """The dictionary and the forest that `save_scanner` stored."""
+    if not (folder / WORDS_FILE).exists():
+        raise LakeError(f"{folder} holds no finished scanner")
+    words = json.loads((folder / WORDS_FILE).read_text())
+    model = RandomForestClassificationModel.load(str(folder / TREES_FOLDER)) if words["trained"] else None
+    return frozenset(words["dictionary"]), SecretForest(words["terms"], model)
+
+
 def redact(docs: DataFrame, findings: DataFrame, replacement: str = "[REDACTED]") -> DataFrame:
     """Replace each of the findings in the `text` that it was found in. Other texts, null included, stay as they are."""
     document = F.struct("doc_id", "text_hash").alias("document")
