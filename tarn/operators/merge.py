@@ -176,7 +176,7 @@ def plan_merge(
 def ambiguous_keys(stored: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys whose update a plain merge refuses, with their candidates' version and their `stored_rows`."""
     keys = _summarise_keys(stored, usable_rows(history, spec), spec, MergeRules()).where("_tied AND _stored > 0")
-    return keys.select(*spec.keys, F.col("_newest").alias(spec.version), F.col("_stored").alias("stored_rows"))
+    return keys.select(*spec.keys, *fields_of("_offer", [spec.version]), F.col("_stored").alias("stored_rows"))
 
 
 def _summarise_keys(
@@ -188,28 +188,28 @@ def _summarise_keys(
 ) -> DataFrame:
     """One row for each key, with all that a merge needs to know of it.
 
-    Of the history: the `_newest` version, whether several rows are `_tied` there, and the greatest row as `_offer`.
-    Of the stored rows: their number as `_stored`, their `_least` and `_greatest` values and their `_oldest` version.
+    Of the history: one row at the newest version as `_offer`, and whether several are `_tied` there. Of the stored
+    rows: their number as `_stored`, their `_least` and `_greatest` values and their `_oldest` version.
 
     Every task reduces its rows to one per key before the only shuffle, so hot keys cost nothing extra.
     """
-    version = F.col(spec.version)
+    version, number = F.col(spec.version), F.col("_number")
+    # A key is tied exactly if the highest and the lowest row number at its newest version differ. The numbers
+    # only tell rows apart, so it does not matter which one a row gets, or gets when its task is retried.
+    offer = precedence(spec) if rules.settle_ties else F.struct(version, number, *spec.attributes)
+    lowest = F.struct(version, (-number).alias("_number"))
+    numbered = history.withColumn("_number", F.monotonically_increasing_id())
     sides = [
-        history.select(*spec.identity, precedence(spec).alias("_offer")),
+        numbered.select(*spec.keys, offer.alias("_offer"), lowest.alias("_lowest")),
         stored.select(*spec.keys, F.struct(*rules.columns_to_update(spec)).alias("_held"), version.alias("_since")),
     ]
     if living is not None:
         sides.append(living.select(*spec.keys, F.lit(True).alias("_alive")))
 
-    # A key is tied exactly if the highest and the lowest row number at its newest version differ. The numbers
-    # only tell rows apart, so it does not matter which one a row gets, or gets when its task is retried.
-    rows = stack(sides, fill_missing=True).withColumn("_number", F.monotonically_increasing_id())
-    highest = F.max(F.struct(version, "_number"))["_number"]
-    lowest = -F.max(F.struct(version, (-F.col("_number")).alias("_number")))["_number"]
-    return rows.groupBy(*spec.keys).agg(
-        F.max(version).alias("_newest"),
-        (F.lit(False) if rules.settle_ties else highest != lowest).alias("_tied"),
-        F.max("_offer").alias("_offer"),
+    by_key, best = stack(sides, fill_missing=True).groupBy(*spec.keys), F.max("_offer")
+    return by_key.agg(
+        (F.lit(False) if rules.settle_ties else best["_number"] != -F.max("_lowest")["_number"]).alias("_tied"),
+        best.dropFields("_number").alias("_offer"),
         F.count("_held").alias("_stored"),
         F.min("_held").alias("_least"),
         F.max("_held").alias("_greatest"),
