@@ -6,6 +6,7 @@ import re
 import uuid
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
+        self._classes: dict[str, JavaClass] = {}
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
         inside = Location(self._spark, f"{self._text}/{name}")
-        inside._path_class, inside._file_system = self._path_class, self._file_system
+        inside._classes, inside._file_system = self._classes, self._file_system
         return inside
 
     def uri(self) -> str:
@@ -50,7 +52,10 @@ class Location:
         """The names of this folder's entries, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # Joined in the JVM, the listing takes a few calls from Python instead of a few for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def visible_names(self) -> list[str]:
         """The names that a reader of this folder does not skip."""
@@ -98,13 +103,14 @@ class Location:
         """A folder inside this one whose name nobody else has used."""
         return OwnFolder(self, prefix)
 
-    @cached_property
-    def _path_class(self):
-        return getattr(self._spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+    def _java(self, name: str) -> JavaClass:
+        if name not in self._classes:
+            self._classes[name] = getattr(self._spark.sparkContext._jvm, name)
+        return self._classes[name]
 
     @cached_property
     def _path(self):
-        return self._path_class(self._text)
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _file_system(self):

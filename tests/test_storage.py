@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarn import Lake
 from tarn.errors import ConcurrentWriteError, LakeError, MissingTableError, SchemaError
 from tarn.storage.partitions import NULL_LABEL
+from tarn.storage.paths import Location
 from tarn.storage.scratch import Scratch, shared_folder
 from tarn.storage.table import StoredTable
 from tests.support import ITEM, bag, day, frame, items
@@ -149,3 +150,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_listing_gives_awkward_names_unchanged(spark, tmp_path):
+    names = sorted(["a,b", "a b", "part=%2F", "東京", "{x}", "two\nlines"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder = Location(spark, str(tmp_path))
+    assert (folder.names(), (folder / "a,b").names(), (folder / "absent").names()) == (names, [], [])
