@@ -3,24 +3,21 @@
 A set of n shingles can only link with sets that hold T = ceil(n * threshold) of them.
 
 1. Sets that are proved to have more than n - T shingles of their own are ruled out, and equal sets are reduced to one.
-2. Each remaining set leaves aside its T - 1 longest inverted lists. Linked sets always share one of their short lists.
-3. Sets that share short lists are gathered in blocks of a bounded size. A set is searched for in its own block, and
-   visits the lower blocks that share a short list with it, so each possible link is examined exactly once.
-4. A task indexes a block and runs DivideSkip for each such search.
-
-No step lists pairs of documents, and no task holds more than a block and as many visitors. Counting the links of a
-group of near copies still takes time in proportion to their number, which is spread over all its blocks. Removing
-near copies needs no counts, so there a large group is first connected with two searches per set, and sets that are
-known to be connected are not compared again. Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
+2. Each remaining set leaves aside its T - 1 longest inverted lists, and those whose sets are all too large to link with
+   it there. Linked sets always share one of the lists that are left, their short lists.
+3. Twins are sets of one size that differ only in shingles which no other set has, as do pages that differ in a serial
+   number. They have the same links, so one set stands for a large family of them.
+4. The sets meet in blocks of a bounded size (`tarn.llm.block_search`), where a task runs DivideSkip for each.
+
+No step lists pairs of documents. Counting the links of near copies that are no twins still takes time in proportion to
+the square of their number, spread over all their blocks; removing them needs no counts, and avoids that. Shingles are
+compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +27,17 @@ from pyspark.sql import functions as F
 
 from tarn.functions.rows import or_zero
 from tarn.llm.batches import bounds_of, lists, map_texts, run_starts, structs
+from tarn.llm.block_search import BLOCK_SHINGLES, all_links, connecting_links
 from tarn.llm.columns import document_key
-from tarn.llm.divide_skip import InvertedIndex
-from tarn.llm.links import TALLY_SCHEMA, LinkTally, link_classes
+from tarn.llm.links import link_classes
 from tarn.llm.words import Words, combine, sliding
-from tarn.operators.components import connected_components
-from tarn.operators.joins import broadcast_if_small, look_up, with_match
-from tarn.session import shuffle_partitions
+from tarn.operators.joins import broadcast_if_small, look_up
 from tarn.storage.scratch import Scratch
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-BLOCK_SHINGLES = 2**17
-# In a block, a set counts as this many shingles more than it has, which also bounds the number of sets.
-SET_OVERHEAD = 2048
-# From this many blocks on, connecting a group first is cheaper than letting all its blocks meet.
-CROWD_BLOCKS = 8
+# Smaller families of twins cost less to search than to set apart.
+MIN_TWINS = 32
 
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -78,9 +70,11 @@ def remove_near_duplicates(
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Exactly one row of each component of `jaccard_join`, with its smallest id. Rows without words all stay."""
-    linked = _classes(docs, scratch, shingle_words, min_percent, block_shingles, count_links=False).where("n_links > 0")
-    counted = linked.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
-    surplus = scratch.keep(counted.where("NOT stays OR count > 1").drop("count"))
+    with Scratch(docs.sparkSession) as work:
+        classes = _classes(docs, work, shingle_words, min_percent, block_shingles, count_links=False)
+        stays = (F.col("document") == F.col("first")).alias("stays")
+        counted = classes.where("n_links > 0").groupBy("document", stays).count()
+        surplus = scratch.keep(counted.where("NOT stays OR count > 1").drop("count"))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     once = _by_document(packed, surplus.where("stays"), "left_semi").dropDuplicates(DOCUMENT)
     return _by_document(packed, surplus, "left_anti").union(once).select("row.*")
@@ -107,21 +101,15 @@ def _classes(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
-    required = F.expr(f"(size * {min_percent} + 99) div 100")
+    search = partial(
+        all_links if count_links else connecting_links, min_percent=min_percent, block_shingles=block_shingles
+    )
     texts = docs.select(document_key().alias("document"), "text")
     with Scratch(docs.sparkSession) as work:
         outlines = work.keep(_outlines(texts, shingle_words, min_percent))
-        nodes = work.keep(_linkable_sets(outlines, required))
+        nodes = work.keep(_linkable_sets(outlines, min_percent))
         sets = work.keep(_with_shingles(nodes, texts, shingle_words))
-        short_lists = work.keep(_short_lists(sets, required))
-        homes = work.keep(_home_blocks(short_lists, block_shingles))
-        search = partial(_tallies, sets, min_percent, block_shingles)
-        if count_links or _crowds(homes).isEmpty():
-            tallies = search(homes, work.keep(_visits(short_lists, homes)))
-        else:
-            known = work.keep(_connect_crowds(homes, search))
-            homes = work.keep(_regrouped(homes, known, block_shingles, work))
-            tallies = known.union(search(homes, work.keep(_visits(short_lists, homes, any_connected=True))))
+        tallies = _search_once_per_family(search, sets, min_percent, work)
         classes = look_up(outlines.drop("witnesses"), link_classes(nodes, tallies, work), ["key"], "left")
         first = F.coalesce("component_id.document", "document")
         columns = [F.col("size").alias("n_shingles"), or_zero("n_links").alias("n_links"), first.alias("first")]
@@ -148,7 +136,7 @@ def _outlines(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     return rows.select("document", F.monotonically_increasing_id().alias("row"), "outline.*")
 
 
-def _linkable_sets(outlines: DataFrame, required: Column) -> DataFrame:
+def _linkable_sets(outlines: DataFrame, min_percent: int) -> DataFrame:
     """One node for each distinct set, unless so many of its witnesses occur nowhere else that it can have no link.
 
     Counting only witnesses can miss such a proof, which costs time later but never a link.
@@ -158,7 +146,7 @@ def _linkable_sets(outlines: DataFrame, required: Column) -> DataFrame:
     counted = outlines.join(unique.groupBy("row").count(), "row", "left")
     nulls_last = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
     return (
-        counted.where((F.col("size") > 0) & (F.col("size") - or_zero("count") >= required))
+        counted.where((F.col("size") > 0) & (F.col("size") - or_zero("count") >= _required(min_percent)))
         .groupBy("key", "size")
         .agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.min(nulls_last).alias("first_id"))
     )
@@ -176,127 +164,70 @@ def _with_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> Da
     return chosen.drop(*DOCUMENT).distinct().withColumn("shingles", shingles).drop("text")
 
 
-def _short_lists(sets: DataFrame, required: Column) -> DataFrame:
-    """Each set's shared shingles, but for the `required` - 1 that are in most sets. All sets rank them alike."""
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = look_up(postings, postings.groupBy("shingle").count().where("count > 1"), ["shingle"])
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    return shared.withColumn("rank", rank).where(F.col("rank") >= required).select("node", "size", "shingle")
-
-
-def _home_blocks(short_lists: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set's `block`. Similar sets get the same anchor: the smallest node that is on one of their short lists."""
-    heads = short_lists.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("length"))
-    listed = look_up(short_lists, heads.where("length > 1"), ["shingle"])
-    anchored = listed.groupBy("node", "size").agg(F.min("head").alias("anchor"))
-    return _in_blocks(anchored.withColumn("loose", F.lit(True)), block_shingles)
-
-
-def _in_blocks(anchored: DataFrame, block_shingles: int) -> DataFrame:
-    """Blocks are `loose` unless all sets of their anchor are known to be connected. Loose ones count as higher."""
-    parted = _in_parts(anchored.withColumn("group", F.struct("loose", "anchor")), "group", block_shingles)
-    return parted.select("node", "size", F.struct("loose", "anchor", "part").alias("block"))
+def _required(min_percent: int) -> Column:
+    """T for a set of some `size`."""
+    return F.expr(f"(size * {min_percent} + 99) div 100")
 
 
-def _crowds(homes: DataFrame) -> DataFrame:
-    return homes.where(F.col("block.part") >= CROWD_BLOCKS - 1).select("block.anchor")
+def _suffices(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
+    """Whether two sets of these sizes link if they have so many shingles in common."""
+    return 100 * overlap >= min_percent * (size + other_size - overlap)
 
 
-def _connect_crowds(homes: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Some links within each large group: its blocks form a binary tree, and each set visits its block's parent."""
-    members = with_match(homes.select("*", "block.anchor"), _crowds(homes), ["anchor"]).drop("anchor")
-    parent = F.col("block").withField("part", F.expr("(block.part - 1) div 2"))
-    return search(members, members.where("block.part > 0").withColumn("block", parent))
+def _short_lists(sets: DataFrame, min_percent: int) -> DataFrame:
+    """For each set, the shingles that can be the rarest which it has in common with a linked set.
 
+    All sets rank their shared shingles alike, commonest first. So the rank of that rarest one bounds the overlap, which
+    must reach T, and suffice for the smallest set on the shingle's list.
 
-def _regrouped(homes: DataFrame, tallies: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Give blocks of its own to each component of the tallies that fills more than one. Other sets stay loose."""
-    components = connected_components(tallies.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)
-    members = scratch.keep(homes.join(components, "node", "left"))
-    filled = members.groupBy("component").agg(_parts_needed(block_shingles)).where("parts > 1")
-    loose = F.col("parts").isNull()
-    anchor = F.when(loose, F.col("block.anchor")).otherwise(F.col("component"))
-    anchored = look_up(members, filled, ["component"], "left")
-    return _in_blocks(anchored.select("node", "size", loose.alias("loose"), anchor.alias("anchor")), block_shingles)
-
-
-def _visits(short_lists: DataFrame, homes: DataFrame, any_connected: bool = False) -> DataFrame:
-    """For each set, the lower blocks with which its own shares a short list, unless the two are connected already."""
-    held = short_lists.join(homes.drop("size"), "node").select("shingle", "block").distinct()
-    loose = held.where("block.loose") if any_connected else held
-    meeting = loose.join(held.toDF("shingle", "lower"), "shingle").where("lower < block")
-    if any_connected:
-        # Components are paired before their blocks are, so that those of one component never meet, even in the join.
-        connected = held.where("NOT block.loose")
-        lower = connected.select("*", "block.anchor").toDF("shingle", "lower", "other")
-        apart = connected.join(lower.drop("lower").distinct(), "shingle").where("other < block.anchor")
-        meeting = meeting.unionByName(apart.join(lower, ["shingle", "other"]).drop("other"))
-    return homes.join(meeting.drop("shingle").distinct(), "block").select("node", "size", F.col("lower").alias("block"))
-
-
-def _tallies(sets: DataFrame, min_percent: int, block_shingles: int, homes: DataFrame, visits: DataFrame) -> DataFrame:
-    """Search for each set in its home block and in those that it visits."""
-    return (
-        _searches(homes, visits, block_shingles)
-        .join(sets, "node")
-        .repartition(shuffle_partitions(sets.sparkSession), "block", "shift")
-        .sortWithinPartitions("block", "shift", "visiting")
-        .select(*_Search._fields)
-        .mapInArrow(partial(_search_blocks, min_percent), TALLY_SCHEMA)
+    Each row also has the `profile` of its set's shared shingles, which twins have in common, and its `centrality`,
+    which grows with the set's cosine to the sum of all sets.
+    """
+    postings = sets.select("node", "copies", "size", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    digest = {"shared": F.count("*"), "half_0": F.bit_xor("shingle"), "half_1": F.bit_xor(F.xxhash64("shingle"))}
+    ranked = look_up(postings, holders.where("holders > 1"), ["shingle"]).withColumns(
+        {
+            "rank": F.row_number().over(commonest_first).cast("bigint"),
+            "profile": F.struct("size", *[part.over(whole).alias(name) for name, part in digest.items()]),
+            "centrality": F.sum("holders").over(whole) / F.sqrt("size"),
+        }
     )
+    rank = F.col("rank")
+    is_short = (rank >= _required(min_percent)) & _suffices(rank, F.col("size"), F.col("smallest"), min_percent)
+    return ranked.where(is_short).select("node", "copies", "size", "profile", "centrality", "shingle")
 
 
-def _searches(homes: DataFrame, visits: DataFrame, block_shingles: int) -> DataFrame:
-    """A block receives its visitors in shifts of a bounded size, and its own sets attend every shift."""
-    visitors = _in_parts(visits, "block", block_shingles).withColumnRenamed("part", "shift")
-    shifts = visitors.groupBy("block").agg(F.max("shift").alias("last_shift"))
-    every_shift = F.explode(F.sequence(F.lit(0), or_zero("last_shift")))
-    hosts = look_up(homes, shifts, ["block"], "left").withColumn("shift", every_shift)
-    columns = ["node", "block", "shift"]
-    return hosts.select(*columns, F.lit(False).alias("visiting")).union(visitors.select(*columns, F.lit(True)))
-
-
-def _in_parts(sets: DataFrame, group: str, block_shingles: int) -> DataFrame:
-    """Deal the sets of each group by hash into as many `part`s as its shingles call for."""
-    parts = sets.groupBy(group).agg(_parts_needed(block_shingles))
-    return look_up(sets, parts, [group]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+def _twins(short_lists: DataFrame, min_percent: int) -> DataFrame:
+    """The members of large families, with their `eldest`, the family's number of `rows` and their links `within` it."""
+    members = short_lists.select("node", "copies", "profile").distinct()
+    families = members.groupBy("profile").agg(
+        F.min("node").alias("eldest"), F.sum("copies").alias("rows"), F.count("*").alias("members")
+    )
+    is_close = _suffices(F.col("profile.shared"), F.col("profile.size"), F.col("profile.size"), min_percent)
+    within = or_zero(F.when(is_close, F.col("rows") - F.col("copies")))
+    twins = look_up(members, families.where(F.col("members") >= MIN_TWINS), ["profile"])
+    return twins.select("node", "eldest", "rows", within.alias("within"))
 
 
-def _parts_needed(block_shingles: int) -> Column:
-    return F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_shingles).alias("parts")
+def _search_once_per_family(
+    search: Callable[[DataFrame, DataFrame, Scratch], DataFrame], sets: DataFrame, min_percent: int, scratch: Scratch
+) -> DataFrame:
+    """The tallies of all sets. A family's eldest is searched for in place of all its rows, which inherit its links."""
+    short_lists = scratch.keep(_short_lists(sets, min_percent))
+    twins = scratch.keep(_twins(short_lists, min_percent))
+    if twins.isEmpty():
+        return search(sets, short_lists, scratch)
+    is_eldest = F.col("node") == F.col("eldest")
+    weighted = sets.join(twins.where(is_eldest).select("node", "rows"), "node", "left")
+    weighted = weighted.withColumn("copies", F.coalesce("rows", "copies")).drop("rows")
+    tallies = scratch.keep(search(weighted, short_lists.join(twins.where(~is_eldest), "node", "left_anti"), scratch))
+    found = tallies.groupBy(F.col("node").alias("eldest")).agg(F.sum("links").alias("beyond"))
+    links = F.col("within") + or_zero(F.when(~is_eldest, F.col("beyond")))
+    return tallies.union(look_up(twins, found, ["eldest"], "left").where(links > 0).select("node", links, "eldest"))
 
 
 def _as_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return lists(bounds_of([len(array) for array in arrays]), np.concatenate(arrays))
-
-
-class _Search(NamedTuple):
-    block: dict
-    shift: int
-    visiting: bool
-    node: int
-    copies: int
-    shingles: np.ndarray
-
-
-def _search_blocks(min_percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    searches = (
-        _Search(**row, shingles=shingles.values.to_numpy())
-        for batch in batches
-        for row, shingles in zip(batch.drop_columns("shingles").to_pylist(), batch["shingles"])
-    )
-    for _, shift in groupby(searches, attrgetter("block", "shift")):
-        yield from _search_block(list(shift), min_percent).to_batches()
-
-
-def _search_block(searches: list[_Search], min_percent: int) -> pa.Table:
-    """Index the block's own sets, which come first. In the first shift, each also searches those before it."""
-    index = InvertedIndex([search.shingles for search in searches if not search.visiting])
-    tally = LinkTally(*np.array([(search.node, search.copies) for search in searches]).T)
-    for number, search in enumerate(searches):
-        if search.visiting or (number and search.shift == 0):
-            size, below = len(search.shingles), min(number, len(index.sizes))
-            found, overlaps = index.search(search.shingles, (size * min_percent + 99) // 100, below)
-            linked = found[100 * overlaps >= min_percent * (size + index.sizes[found] - overlaps)]
-            tally.add(np.full_like(linked, number), linked)
-    return tally.table()

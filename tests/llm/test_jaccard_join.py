@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tarn.llm import block_search
 from tarn.llm import jaccard_join as join_steps
 from tarn.llm.divide_skip import InvertedIndex, merge_skip
 from tarn.llm.jaccard_join import jaccard_join, remove_near_duplicates
@@ -66,7 +67,14 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark, scrat
     assert bag(without_clashes(kept)) == bag(staying)
 
 
-def test_large_groups_are_removed_as_if_all_pairs_were_compared(spark, scratch):
+def classes_by_words(ids, texts):
+    sets = [set(text.split()) for text in texts]
+    return classes(ids, lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+
+
+@pytest.mark.parametrize("min_twins", [join_steps.MIN_TWINS, 1000])
+def test_large_groups_are_removed_as_if_all_pairs_were_compared(spark, scratch, monkeypatch, min_twins):
+    monkeypatch.setattr(join_steps, "MIN_TWINS", min_twins)
     rng = random.Random(2)
     words = [f"w{number}" for number in range(200)]
     # Three tight groups share most of their words. Only one pair links the first two, and none the third.
@@ -74,25 +82,69 @@ def test_large_groups_are_removed_as_if_all_pairs_were_compared(spark, scratch):
     texts += [" ".join(words[start : start + 100]) for start in (0, 11)]
     frayed = prose(rng, 60)
     texts += [edited(rng, frayed, rng.randrange(25)) for _ in range(150)]
-    ids, sets = rng.sample(range(len(texts)), len(texts)), [set(text.split()) for text in texts]
-    found = classes(ids, lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    ids = rng.sample(range(len(texts)), len(texts))
+    found = classes_by_words(ids, texts)
     assert found[0][1] == found[90][1] != found[180][1]
     kept = remove_near_duplicates(documents(spark, zip(ids, texts)), scratch, shingle_words=1, block_shingles=10_000)
     assert bag(kept.select("doc_id")) == bag({(first,) for _, first in found})
 
 
-def test_removing_a_large_group_takes_one_visit_per_member(spark, scratch, monkeypatch):
-    tallies, visited = join_steps._tallies, []
+@pytest.fixture
+def visited(monkeypatch):
+    """For each search, how often a set is sent to a block other than its own."""
+    tallies, counts = block_search._tallies, []
 
     def counting(*arguments):
-        visited.append(arguments[-1].count())
+        counts.append(arguments[-1].count())
         return tallies(*arguments)
 
-    monkeypatch.setattr(join_steps, "_tallies", counting)
+    monkeypatch.setattr(block_search, "_tallies", counting)
+    return counts
+
+
+def variant(stem, number, places):
+    """A text of 100 words, of which those at the places occur in no other variant."""
+    return " ".join(f"{stem}{place}.{number}" if place in places else f"{stem}{place}" for place in range(100))
+
+
+def test_removing_a_large_group_takes_one_visit_per_member(spark, scratch, monkeypatch, visited):
+    monkeypatch.setattr(join_steps, "MIN_TWINS", 2000)
     text = prose(random.Random(3), 100)
     kept = remove_near_duplicates(documents(spark, [(n, f"{text} {n}") for n in range(1500)]), scratch)
     assert bag(kept.select("doc_id")) == bag([(0,)]) and sum(visited) < 1500
 
 
+def test_copies_that_link_only_with_their_original_take_one_visit_each(spark, scratch, visited):
+    rng = random.Random(4)
+    texts = [variant("w", n, rng.sample(range(100), 10 * (n != 700))) for n in range(1500)]
+    kept = remove_near_duplicates(documents(spark, enumerate(texts)), scratch, shingle_words=1)
+    assert bag(kept.select("doc_id")) == bag([(0,)]) and sum(visited) < 1500
+
+
+def test_copies_that_are_too_far_apart_for_their_size_are_not_compared(spark, scratch, visited):
+    rng = random.Random(5)
+    texts = [variant("w", n, rng.sample(range(100), 12)) for n in range(600)]
+    joined = jaccard_join(documents(spark, enumerate(texts)), scratch, shingle_words=1)
+    assert bag(joined) == bag((n, 100, 0, n) for n in range(600)) and sum(visited) == 0
+
+
+def test_twins_get_exact_link_counts_from_one_search(spark, scratch, visited):
+    # Twins that link with each other and with a second family, only through their original, and not at all.
+    texts = [variant("a", n, range(2) if n < 100 else range(5, 9)) for n in range(200)]
+    texts += [variant("b", n, range(12)) for n in range(100)] + [" ".join(f"b{place}" for place in range(12, 100))]
+    texts += [variant("c", n, range(15)) for n in range(100)] + [" ".join(f"c{place}" for place in range(30, 100))]
+    texts += [texts[0], texts[7], texts[7], texts[250], texts[350]]
+    ids = random.Random(6).sample(range(len(texts)), len(texts))
+    expected = [(own, *found) for own, found in zip(ids, classes_by_words(ids, texts))]
+    joined = jaccard_join(documents(spark, zip(ids, texts)), scratch, shingle_words=1)
+    assert bag(joined.drop("n_shingles")) == bag(expected) and sum(visited) == 0
+
+
+def test_copies_that_are_each_larger_than_a_block(spark, scratch):
+    texts = [variant("w", n, [n]) for n in range(12)]
+    kept = remove_near_duplicates(documents(spark, enumerate(texts)), scratch, shingle_words=1, block_shingles=50)
+    assert bag(kept.select("doc_id")) == bag([(0,)])
+
+
 def test_an_empty_table(spark, scratch):
     assert remove_near_duplicates(documents(spark, []), scratch).count() == 0
