@@ -1,21 +1,30 @@
 """From raw documents to token ids: filter by quality, strip boilerplate, deduplicate, decontaminate and encode.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds `documents`, `labels` and
-`benchmark` as Parquet. All but the last return the columns that they were given. Every result is written to
-`spark.checkpoint.dir` and read again by the next stage, so a lost executor never repeats an earlier stage.
+`benchmark` as Parquet. All but the last return the columns that they were given. Every result is written to shared
+storage and read again by the next stage, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+import sys
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.errors import LakeError
 from tarn.llm.byte_bpe import ByteBpe, load_tokenizer
 from tarn.llm.decontamination import remove_contaminated
 from tarn.llm.jaccard_join import remove_near_duplicates
 from tarn.llm.line_dedup import remove_recurring_lines
 from tarn.llm.quality import keep_good
 from tarn.llm.queries import quality_model, read_table
+from tarn.session import build_session
+from tarn.storage.paths import Location
 from tarn.storage.scratch import Scratch
 
 
@@ -68,10 +77,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Only the last result stays on disk."""
-    *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as between:
-        for _, stage in cleaning:
-            docs = between.keep(stage(spark, docs, sf_dir))
-        return Scratch(spark).keep(last(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is removed once the next is written, so at most two are stored."""
+    docs, superseded = read_table(spark, sf_dir, "documents"), nullcontext()
+    for _, stage in STAGES:
+        result = Scratch(spark)
+        with superseded:
+            docs = result.keep(stage(spark, docs, sf_dir))
+        superseded = result
+    return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> list[dict]:
+    """Apply the stages and keep every result under `folder`. Called again after a stop, it skips the finished ones.
+
+    A stage writes to a fresh subfolder and then leaves a receipt, `<stage>.json`, with the path of its `result` and its
+    number of `rows`. The receipts are returned in order. A folder with the receipts of another input is refused.
+    """
+    target, docs, receipts = Location(spark, folder), read_table(spark, sf_dir, "documents"), []
+    corpus = Location(spark, sf_dir).uri()
+    for name, stage in STAGES:
+        if not (target / f"{name}.json").exists():
+            result = str(target.new_folder(name))
+            stage(spark, docs, sf_dir).write.parquet(result)
+            receipt = {"stage": name, "input": corpus, "result": result, "rows": spark.read.parquet(result).count()}
+            target.create_file(f"{name}.json", json.dumps(receipt, indent=1))
+        receipt = json.loads((target / f"{name}.json").read_text())
+        if receipt["input"] != corpus:
+            raise LakeError(f"{folder} holds a run over {receipt['input']}; use a new folder")
+        receipts.append(receipt)
+        docs = spark.read.parquet(receipt["result"])
+    return receipts
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    try:
+        receipts = run_into(build_session("tarn corpus pipeline"), args.input, args.output)
+    except LakeError as error:
+        print(f"tarn: {error}", file=sys.stderr)
+        return 1
+    for receipt in receipts:
+        print(f"{receipt['stage']}: {receipt['rows']} rows in {receipt['result']}")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
