@@ -1,13 +1,16 @@
 """The corpus here, with its junk and its copies, is made up for the tests."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tarn.errors import LakeError
 from tests.llm.corpus import documents, prose, without_clashes
-from tests.support import bag, frame
+from tests.support import Stopped, bag, frame
 
 
 def write_tables(spark, folder, docs, labels, items):
@@ -45,3 +48,39 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, scratch, tmp_
 def test_a_run_without_labels_or_benchmark(spark, tmp_path, docs):
     tokens = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs, [], []))
     assert bag(tokens.select("doc_id", "n_tokens")) == bag((doc_id, 5) for doc_id, _ in docs)
+
+
+def test_a_result_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, stored = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        stored.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", stage)] * 3)
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "a")], [], []))
+    assert stored[-1] == [True, False, True] and bag(without_clashes(result)) == bag([(1, "a", 1)])
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_least(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise Stopped
+        return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_least), ("second", drop_least)])
+    corpus, output = write_tables(spark, tmp_path / "in", enumerate("abc"), [], []), str(tmp_path / "out")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run_into(spark, corpus, output)
+    first, second = corpus_pipeline.run_into(spark, corpus, output)
+    assert (first["rows"], second["rows"]) == (2, 1)
+    assert bag(without_clashes(spark.read.parquet(second["result"]))) == bag([(2, "c", 1)])
+
+    assert corpus_pipeline.main(["--input", corpus, "--output", output]) == 0
+    assert calls == [3, 2, 2] and f"second: 1 rows in {second['result']}" in capsys.readouterr().out
+    with pytest.raises(LakeError, match="use a new folder"):
+        corpus_pipeline.run_into(spark, write_tables(spark, tmp_path / "other", [], [], []), output)
