@@ -69,12 +69,12 @@ def load_incremental(
     """
     before = lake.silver(spec).current()
     marks, earlier = dict(marks or {}), None
-    still_tied = lake.ties(spec).at(0).read()
+    known_ties = lake.ties(spec).at(0)
     if history is None:
         bronze = lake.bronze(spec).current()
         if new_only and living is None and (merged := _already_merged(bronze, before, lake.ties(spec), rules)):
             history, earlier = bronze.without(merged).read(), merged.read()
-            still_tied = without_match(lake.ties(spec).read(), usable_rows(history, spec), spec.keys)
+            known_ties = lake.ties(spec).current()
         else:
             history = bronze.read()
         if living is None:
@@ -83,6 +83,9 @@ def load_incremental(
     with Scratch(lake.spark) as scratch:
         plan = plan_merge(before.read(), conform(history, spec), spec, scratch, rules, living, earlier)
         marks["merge"] = asdict(plan.counts)
+        still_tied = known_ties.read()
+        if not known_ties.is_empty:
+            still_tied = scratch.keep(without_match(still_tied, usable_rows(history, spec), spec.keys))
         conflicts = _replace_few(lake.conflicts(spec), plan.refused.unionByName(still_tied))
         if strict and not conflicts.is_empty:
             refused = conflicts.read().count()
