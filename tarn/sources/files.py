@@ -39,19 +39,26 @@ class FileSource(Source):
     spark: SparkSession = field(repr=False)
     path: str
 
+    def path_of(self, name: str) -> str:
+        return self.path.replace("{table}", name)
+
     def read(self, spec: TableSpec, keep_added: bool = False) -> DataFrame:
-        path = self.path.replace("{table}", spec.name)
+        rows = read_parquet(self.spark, self.path_of(spec.name), self.schema_to_read(spec, keep_added))
+        return conform(rows, spec, keep_added)
+
+    def schema_to_read(self, spec: TableSpec, keep_added: bool = False) -> StructType:
+        """The schema that the files are read with. A missing column, or one of another type, is refused."""
+        path = self.path_of(spec.name)
         # A column added recently may be in only some of the files.
         found = self.spark.read.option("mergeSchema", keep_added).parquet(path).schema
         pairs = pair_columns(found, spec, keep_added)
         for stored, wanted in pairs:
             if not _fits(stored.dataType, wanted.dataType):
                 raise SchemaError(f"{path} holds {stored.simpleString()}, but {wanted.simpleString()} is declared")
-        schema = StructType([stored if stored.dataType == TimestampType() else wanted for stored, wanted in pairs])
-        return conform(read_parquet(self.spark, path, schema), spec, keep_added)
+        return StructType([stored if stored.dataType == TimestampType() else wanted for stored, wanted in pairs])
 
     def read_undescribed(self, name: str) -> DataFrame:
-        return self.spark.read.option("mergeSchema", True).parquet(self.path.replace("{table}", name))
+        return self.spark.read.option("mergeSchema", True).parquet(self.path_of(name))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

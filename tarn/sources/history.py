@@ -7,27 +7,35 @@ really holds are checked first.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
-from tarn.errors import MissingTableError
-from tarn.sources.files import FileSource
+from tarn.errors import MissingColumnsError, MissingTableError
+from tarn.sources.files import FileSource, read_parquet
 from tarn.sources.schema import conform
 from tarn.spec import TableSpec
 from tarn.storage.paths import literal_pattern, path_of
 from tarn.storage.table import StoredTable
 
 
-def read_history(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The declared columns of a stored table or a plain Parquet folder, matched by name. A missing one is refused."""
+def read_history(spark: SparkSession, folder: str, spec: TableSpec, every_file: bool = True) -> DataFrame:
+    """The declared columns of a stored table or a plain Parquet folder, matched by name. A missing one is refused.
+
+    With `every_file`, so is one that only some files of a plain folder lack. Finding that out takes a scan.
+    """
     if StoredTable.is_at(spark, folder):
         return conform(StoredTable.open(spark, folder).read(), spec)
+    source = FileSource(spark, folder)
     try:
-        return FileSource(spark, folder).read(spec)
+        rows = source.read(spec)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingTableError(f"{folder} holds no history of {spec.name}") from error
         raise
+    if every_file and (missing := _lacking_somewhere(spark, source.path_of(spec.name), source.schema_to_read(spec))):
+        raise MissingColumnsError(spec.name, missing)
+    return rows
 
 
 def check_files(rows: DataFrame, spec: TableSpec) -> None:
@@ -38,6 +46,33 @@ def check_files(rows: DataFrame, spec: TableSpec) -> None:
         conform(reader.parquet(literal_pattern(path)), spec)
 
 
+def _lacking_somewhere(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The columns that some file lacks. They read like all-null ones, but only they take a default value."""
+    rows, names = read_parquet(spark, path, schema), schema.fieldNames()
+    per_file = rows.withColumn("_file", F.input_file_name()).groupBy("_file").agg(*_counts(names))
+    filled = per_file.agg(*[F.when(F.min(name) == 0, F.sum(name)).alias(name) for name in names]).first()
+    suspects = [name for name in names if filled[name] is not None]
+    if not suspects:
+        return []
+    with_defaults = StructType([_with_default(column) if column.name in suspects else column for column in schema])
+    defaulted = read_parquet(spark, path, with_defaults).agg(*_counts(suspects)).first()
+    return [name for name in suspects if defaulted[name] > filled[name]]
+
+
+def _counts(names: list[str]) -> list[Column]:
+    return [F.count(name).alias(name) for name in names]
+
+
+def _with_default(column: StructField) -> StructField:
+    """The column with a value for the files that lack it, as after `ADD COLUMN ... DEFAULT`, unless it is nested."""
+    if not isinstance(column.dataType, AtomicType):
+        return column
+    # The reader has no defaults for bytes, but reads them as text just as well.
+    kind = StringType() if column.dataType == BinaryType() else column.dataType
+    text = "1970" if kind.typeName() in ("date", "timestamp", "timestamp_ntz") else "0"
+    return StructField(column.name, kind, metadata={"EXISTS_DEFAULT": f"CAST('{text}' AS {kind.simpleString()})"})
+
+
 def _above_partitions(path: str) -> str:
     folder = path.rpartition("/")[0]
     return _above_partitions(folder) if "=" in folder.rpartition("/")[2] else folder

@@ -40,7 +40,7 @@ def start(lake: Lake, spec: TableSpec, versions: DataFrame, progress: Progress)
 def follow_folder(lake: Lake, spec: TableSpec, folder: str, progress: Progress) -> StreamingQuery:
     """Upsert what arrives in a history folder, plain or stored. Files that lack a column stop the stream unapplied."""
     with suppress(MissingTableError):
-        read_history(lake.spark, folder, spec)
+        read_history(lake.spark, folder, spec, every_file=False)
     if StoredTable.is_at(lake.spark, folder):
         return _follow(lake, spec, StoredTable.open(lake.spark, folder), f"followed {folder}", progress)
 
