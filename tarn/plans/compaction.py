@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarn.errors import LakeError
 from tarn.spec import TableSpec
 from tarn.storage.lake import Lake
+from tarn.storage.partitions import label_of
 from tarn.storage.table import Files, Snapshot, StoredTable
 
 WRITER = "compaction"
@@ -30,26 +31,33 @@ def compact(lake: Lake, spec: TableSpec, max_file_bytes: int = DEFAULT_FILE_BYTE
 def compact_table(table: StoredTable, max_file_bytes: int = DEFAULT_FILE_BYTES) -> Snapshot:
     """Keep each distinct row once, in few files sorted by key, none larger than `max_file_bytes`.
 
-    Partitions that nothing has written to since they were last compacted to this size are left alone.
+    Partitions that nothing has written to since they were last compacted to this size are left alone. Of the
+    others, only those too large for one file are read ahead of the rewrite, to plan their files.
     """
     before = table.current()
     fragmented: Files = before
     if before.marks.get("compacted_to") == max_file_bytes:
         fragmented = before.in_partitions(before.without(before.written_by(WRITER)).partitions())
-    rows = fragmented.read()
-    estimate = F.approx_count_distinct(F.xxhash64(*rows.columns), 0.02)
-    distinct_rows = dict(rows.groupBy(table.partition_label()).agg(estimate).collect())
-    sizes = {label: size._replace(rows=distinct_rows[label]) for label, size in _measure(fragmented, max_file_bytes)}
-    packed = _pack(rows.distinct(), table, sizes, max_file_bytes, first_try=True) if sizes else None
+    large = {label for label, stored in _list(fragmented, max_file_bytes).items() if stored.planned_files > 1}
+    distinct_rows = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    sizes = _measure(fragmented.in_partitions(large), distinct_rows, max_file_bytes)
+    rows = fragmented.read().distinct()
+    packed = None if fragmented.is_empty else _pack(rows, fragmented, sizes, max_file_bytes, first_try=True)
     return before.publish(add=packed, drop=fragmented, marks={"compacted_to": max_file_bytes})
 
 
-class _Size(NamedTuple):
-    """A partition's rows and files, its largest file's bytes, and how many of its rows would fill a file."""
+class _Stored(NamedTuple):
+    """A partition's number of files, its largest file's bytes, and how many files its bytes call for."""
 
-    rows: int
     files: int
     largest: int
+    planned_files: int
+
+
+class _Size(NamedTuple):
+    """A partition's rows, and how many of them would fill a file."""
+
+    rows: int
     fitting: float
 
     @property
@@ -57,30 +65,45 @@ class _Size(NamedTuple):
         return math.ceil(self.rows / (PLANNED_FILL * self.fitting))
 
 
-def _pack(rows: DataFrame, table: StoredTable, sizes: dict[str, _Size], max_file_bytes: int, first_try: bool) -> Files:
-    """Stage rows as planned. Redo partitions with a file too large and, once, those with far too many files."""
-    file_counts = {label: size.planned_files for label, size in sizes.items()}
+def _pack(rows: DataFrame, files: Files, sizes: dict[str, _Size], max_file_bytes: int, first_try: bool) -> Files:
+    """Stage the rows of these files as planned, in one file for each partition that `sizes` does not name.
+
+    Redo partitions with a file too large and, once, those with far too many files.
+    """
+    table = files.table
+    file_counts = dict.fromkeys(sorted(files.partitions()), 1)
+    file_counts |= {label: size.planned_files for label, size in sizes.items()}
     limits = [int(MAX_FILL * size.fitting) for size in sizes.values() if size.planned_files > 1]
     if 0 in limits:
         raise LakeError(f"single rows of {table.path} do not fit into files of {max_file_bytes} bytes")
     dealt = _one_task_per_file(rows, table.partition_label(), file_counts)
     staged = table.stage(dealt, WRITER, rebalance=False, rows_per_file=min(limits, default=0))
     amiss = {
-        label: size
-        for label, size in _measure(staged, max_file_bytes)
-        if size.largest > max_file_bytes or (first_try and size.planned_files < PLANNED_FILL * size.files)
+        label
+        for label, stored in _list(staged, max_file_bytes).items()
+        if stored.largest > max_file_bytes or (first_try and stored.planned_files < PLANNED_FILL * stored.files)
     }
     if not amiss:
         return staged
     redone = staged.in_partitions(amiss)
-    return staged.without(redone).plus(_pack(redone.read(), table, amiss, max_file_bytes, first_try=False))
+    sizes = _measure(redone, F.sum("rows"), max_file_bytes)
+    return staged.without(redone).plus(_pack(redone.read(), redone, sizes, max_file_bytes, first_try=False))
 
 
-def _measure(files: Files, max_file_bytes: int) -> list[tuple[str, _Size]]:
+def _list(files: Files, max_file_bytes: int) -> dict[str, _Stored]:
+    """What the sizes of its files tell about each partition. No file is opened."""
+    size, folder = F.col("_bytes"), F.regexp_extract(files.table.entry_of(F.col("_file")), "(/.*)/", 1)
+    planned_files = F.ceil(F.sum(size) / (PLANNED_FILL * max_file_bytes))
+    listed = files.listing().groupBy(folder).agg(F.count("*"), F.max(size), planned_files)
+    return {label_of(name): _Stored(*figures) for name, *figures in listed.collect()}
+
+
+def _measure(files: Files, row_count: Column, max_file_bytes: int) -> dict[str, _Size]:
+    """Each partition's size, from one scan. `row_count` is an aggregate over the partition's `_file_sizes`."""
     rows, size = F.col("rows"), F.col("bytes")
     row_bytes = F.greatest(F.sum(size) / F.sum(rows), F.max(F.when(size > max_file_bytes, size / rows)))
-    sizes = _file_sizes(files).groupBy("label").agg(F.sum(rows), F.count("*"), F.max(size), max_file_bytes / row_bytes)
-    return [(label, _Size(*figures)) for label, *figures in sizes.collect()]
+    sizes = _file_sizes(files).groupBy("label").agg(row_count, max_file_bytes / row_bytes)
+    return {label: _Size(*figures) for label, *figures in sizes.collect()}
 
 
 def _one_task_per_file(rows: DataFrame, label: Column, file_counts: dict[str, int]) -> DataFrame:
@@ -94,7 +117,8 @@ def _one_task_per_file(rows: DataFrame, label: Column, file_counts: dict[str, in
 
 
 def _file_sizes(files: Files) -> DataFrame:
-    """Each file's partition `label`, `bytes` and `rows`. No column is read."""
-    table = files.table
-    counted = files.read_located().groupBy(table.partition, "_file", "_bytes").count()
-    return counted.select(table.partition_label(), "_bytes", "count").toDF("label", "bytes", "rows")
+    """Each file's partition `label`, `bytes`, `rows` and `sketch` of distinct rows. Only the sketch reads columns."""
+    table, sketch = files.table, F.hll_sketch_agg(F.xxhash64(*files.schema.fieldNames())).alias("_sketch")
+    counted = files.read_located().groupBy(table.partition, "_file", "_bytes").agg(F.count("*").alias("_rows"), sketch)
+    sizes = counted.select(table.partition_label(), "_bytes", "_rows", "_sketch")
+    return sizes.toDF("label", "bytes", "rows", "sketch")

@@ -45,11 +45,14 @@ def archive_superseded(lake: Lake, spec: TableSpec, cutoff: datetime) -> tuple[S
     """
     bronze, archive = lake.bronze(spec).current(), lake.archive(spec).current(missing_ok=True)
     with Scratch(lake.spark) as scratch:
-        expired = scratch.keep(superseded_rows(bronze.read(), spec, cutoff))
+        expired, figures = scratch.keep_and_measure(
+            superseded_rows(bronze.read(), spec, cutoff), partitions=F.collect_set(bronze.table.partition_label())
+        )
         held = with_match(archive.read(), expired, spec.identity).to(expired.schema)
         new = without_match(expired, held, expired.columns, nulls_match=True)
         archive = archive.publish(add=archive.table.stage(new, "retention"))
-        return replace_rows(bronze, spec.identity, removed=expired.select(spec.identity).distinct()), archive
+        removed = expired.select(spec.identity).distinct()
+        return replace_rows(bronze, spec.identity, removed, partitions=set(figures["partitions"])), archive
 
 
 def repair_history(lake: Lake, spec: TableSpec) -> Snapshot:

@@ -10,7 +10,7 @@ folder is rewritten whole. A plain table, whose folders show all their files, is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,12 @@ class Rewrite:
     outdated: Files
     spared: Files
 
+    @classmethod
+    def of_partitions(cls, before: Snapshot, labels: Collection[str]) -> Rewrite:
+        """The rewrite of all files in the partitions with these labels."""
+        outdated = before.in_partitions(labels)
+        return cls(before, outdated, before.without(outdated))
+
     def publish(self, rows: DataFrame, marks: Marks | None = None) -> Snapshot:
         """Publish the table with these rows in place of those of the outdated files."""
         staged = self.before.table.stage(rows, "rewrite")
@@ -47,8 +53,7 @@ def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added
     label = before.table.partition_label().alias("_label")
     hit = look_up(before.read_located().where(key_range(affected, on[0])), affected.select(*on), on, "left_semi")
     if before.table.plain:
-        outdated = before.in_partitions({name for (name,) in hit.select(label).distinct().collect()})
-        return Rewrite(before, outdated, before.without(outdated))
+        return Rewrite.of_partitions(before, {name for (name,) in hit.select(label).distinct().collect()})
 
     folders = _by_folder(before, stack([hit.select("_file"), before.listing(), added.select(label)], True)).collect()
     changing = {row["_label"] for row in folders} | {label_of(row["folder"]) for row in folders if row["hit"]}
@@ -66,16 +71,25 @@ def plan_rewrite(before: Snapshot, on: Sequence[str], affected: DataFrame, added
 
 
 def replace_rows(
-    before: Snapshot, on: Sequence[str], removed: DataFrame, added: DataFrame | None = None, marks: Marks | None = None
+    before: Snapshot,
+    on: Sequence[str],
+    removed: DataFrame,
+    added: DataFrame | None = None,
+    marks: Marks | None = None,
+    partitions: Collection[str] | None = None,
 ) -> Snapshot:
     """Publish the table without the rows that match `removed` in the columns `on`, and with `added`.
 
     `removed` holds at most one row for each value of `on`. Both frames are read twice, so they should be
-    stored rows, not a long computation.
+    stored rows, not a long computation. A caller that knows the labels of all `partitions` with a matching
+    row can give them. They are then rewritten whole, and the table is not searched.
     """
     if added is None:
         added = before.with_entries(()).read()
-    rewrite = plan_rewrite(before, on, removed, added)
+    if partitions is None:
+        rewrite = plan_rewrite(before, on, removed, added)
+    else:
+        rewrite = Rewrite.of_partitions(before, partitions)
     kept = look_up(rewrite.outdated.read(), removed.select(*on), on, "left_anti")
     return rewrite.publish(kept.unionByName(added, allowMissingColumns=True), marks)
 

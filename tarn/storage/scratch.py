@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -54,7 +55,7 @@ class Scratch:
 
     def keep_and_measure(
         self, rows: DataFrame, only: Column | None = None, **figures: Column
-    ) -> tuple[DataFrame, dict[str, int]]:
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Keep the rows, or `only` some of them, and aggregate `figures` over all of them in the same pass.
 
         The figures are taken in the stage that writes, where Spark counts a retried task once.

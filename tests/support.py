@@ -96,6 +96,23 @@ def plan_of(rows):
     return text.getvalue()
 
 
+@contextmanager
+def rows_read(spark):
+    """Gives a list that afterwards holds, for each stage run within this context, the rows that it read from files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first.
+    stages = filter(tracker.getStageInfo, stages)
+    counts.extend(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def duck(folder):
     """A DuckDB connection with a view of each exported table."""
     connection = duckdb.connect()

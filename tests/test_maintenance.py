@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tarn.operators.versions import latest_rows
 from tarn.plans import compaction, dimension, maintenance
 from tarn.plans.bronze import load_incremental
 from tarn.sources.frames import FrameSource
-from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, source_of, stop_before_publishing
+from tests.support import ITEM, Stopped, bag, day, files_of, frame, items, rows_read, source_of, stop_before_publishing
 
 
 def append(table, rows):
@@ -66,6 +67,42 @@ def test_compaction_refuses_a_size_that_no_file_can_meet(spark, lake):
     assert before.table.current() == before
 
 
+@pytest.mark.parametrize(("max_file_bytes", "scans"), [(compaction.DEFAULT_FILE_BYTES, 1), (200_000, 2)])
+def test_compaction_reads_a_partition_twice_only_if_it_needs_several_files(spark, lake, max_file_bytes, scans):
+    rows = spark.range(6000).selectExpr("int(id)", "sha2(string(id), 256)", "timestamp_ntz'2024-01-01'", "1")
+    lake.bronze(ITEM).replace(rows.toDF(*ITEM.columns))
+    with rows_read(spark) as counts:
+        compacted = compaction.compact(lake, ITEM, max_file_bytes)
+    assert sum(counts) // 6000 == scans
+    assert bag(compacted.read()) == bag(rows)
+
+
+def test_compaction_sizes_partitions_whatever_their_names(spark, lake):
+    spec, names = replace(ITEM, partition="note"), [None, "", "~", "007", "a/b=c", "50% + x", "Ünï", "ünï"]
+    rows = [(hash((n, 1)) % 2**31, name, None, n) for name in names for n in range(1500)] + [(None, "few", None, 1)]
+    lake.bronze(spec).replace(items(spark, *rows, *rows[::3]))
+    compacted = compaction.compact(lake, spec, max_file_bytes=10_000)
+    assert bag(compacted.read()) == bag(rows)
+    assert max(size for size, _ in files_of(compacted).values()) <= 10_000
+    assert len(files_of(compacted)) > 2 * len(names) and len(files_of(compacted.in_partitions(["few"]))) == 1
+
+
+def test_an_empty_history_can_be_archived_and_compacted(spark, lake):
+    lake.bronze(ITEM).replace(items(spark))
+    for snapshot in maintenance.archive_superseded(lake, ITEM, day(5)):
+        assert snapshot.is_empty and compaction.compact_table(snapshot.table).is_empty
+
+
+def test_retention_does_not_search_bronze_again_for_the_rows_it_has_found(spark, lake):
+    expired = [(0, "old", day(1), 20), (0, "old", day(1), 20), (0, None, day(1), None), (2999, "old", day(1), 30)]
+    kept = [(n, "new", day(2), 10) for n in range(3000)] + [(None, "no key", day(1), 20), (0, "undated", None, None)]
+    lake.bronze(ITEM).replace(items(spark, *expired, *kept))
+    with rows_read(spark) as counts:
+        bronze, archive = maintenance.archive_superseded(lake, ITEM, day(5))
+    assert sum(counts) // 3000 == 2
+    assert (bag(bronze.read()), bag(archive.read())) == (bag(kept), bag(expired))
+
+
 def test_retention_survives_a_stop_and_archives_nothing_twice(spark, lake):
     expired = [(1, "old", day(1), 10)] * 2 + [(1, "tied", day(1), None)]
     kept = [(1, "at the cut-off", day(5), 20), (1, "later", day(6), 20), (1, "undated", None, 10)]
