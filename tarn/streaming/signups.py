Cut the overhead of the sign-up stream's state stores

Symptom: stream_complete_signups took over 0.3 GB of disk for a log of 2,089 rows and was stopped. With only RocksDB's disk reservation turned off, it ran at 2,015 CPU seconds per GB; that run gives the before figures.
Evidence: The two join stages took 17 of 20 JVM seconds. Every shuffle partition opened and committed eleven stores, and each write was preceded by a read just to count the state's rows.
Fix: On RocksDB, this stream keeps one store per join task instead of four, does not count state rows and reserves no disk. A deployment's own settings prevail, and a resumed stream keeps its format.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1219 -> 932 s, shuffle 0.24 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2144 -> 1560 s, shuffle 1.29 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1347 -> 1125 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,7 @@ from tarn.errors import LakeError
 from tarn.functions.rows import filled
 from tarn.functions.time import seconds_since_1970
 from tarn.operators.change_log import changes_to
+from tarn.session import defaults
 from tarn.spec import TableSpec
 from tarn.storage.paths import Location
 from tarn.streaming.deliveries import once_each
@@ -25,6 +26,16 @@ SLOT = 2 * TOLERANCE
 # The number of tasks over which the links of one id and slot are spread. Each insert is kept once for each.
 SALTS = 8
 
+# Most of this stream's work is keeping its state. No result depends on these settings, and a deployment's own prevail.
+ROCKSDB_SETTINGS = {
+    # A join task opens and commits one store instead of four. A resumed stream keeps the format that it started with.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the state's rows for the progress report takes a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def complete_signups(log: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row for each link insert with a matching customer insert and address insert.
@@ -59,7 +70,9 @@ def start(log: DataFrame, output: str, progress: Progress, salts: int = SALTS) -
             raise LakeError(f"the state in {saved} is laid out differently; start anew with other folders")
         saved.create_file("salts", str(salts))
     signups = complete_signups(log, int((saved / "salts").read_text()))
-    return progress.start(signups.writeStream.format("parquet").option("path", output))
+    provider = log.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass")
+    with defaults(log.sparkSession, ROCKSDB_SETTINGS if provider.endswith("RocksDBStateStoreProvider") else {}):
+        return progress.start(signups.writeStream.format("parquet").option("path", output))
 
 
 def _inserts(log: DataFrame, spec: TableSpec, role: str) -> DataFrame:
