Keep half as many copies of each insert in the sign-up joins

Symptom: stream_complete_signups spent most of its CPU writing join state.
Evidence: The joins took in 585,496 rows for 65,744 inserts. Each customer and address was copied for eight salts and again for two time slots.
Fix: Copy the links, which have one salt each, into the two slots instead. A busy id is spread as before, and a stream resumed from older state keeps its layout.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1219 -> 932 s, shuffle 0.24 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2144 -> 1560 s, shuffle 1.29 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1347 -> 1125 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,7 +21,7 @@ from tarn.tables import ADDRESS, CUSTOMER, CUSTOMER_ADDRESS
 
 # The customer and the address must be committed at most this long before or after their link.
 TOLERANCE = timedelta(hours=1)
-# Time is cut into slots of this length, which puts the links within an insert's reach in two of them.
+# Time is cut into slots of this length, which puts the inserts within a link's reach in two of them.
 SLOT = 2 * TOLERANCE
 # The number of tasks over which the links of one id and slot are spread. Each insert is kept once for each.
 SALTS = 8
@@ -37,15 +37,18 @@ ROCKSDB_SETTINGS = {
 }
 
 
-def complete_signups(log: DataFrame, salts: int = SALTS) -> DataFrame:
+def complete_signups(log: DataFrame, salts: int = SALTS, copy_links: bool = True) -> DataFrame:
     """One row for each link insert with a matching customer insert and address insert.
 
     Works on a stream or a stored log. A stream cannot know which id will turn busy, so the links of every id are
     spread over `salts` tasks; their number does not affect the result.
+
+    One side of each join is copied into both time slots within its reach. With `copy_links` that is the links, which
+    keeps less state, because the other side is already copied for each salt. The result is the same.
     """
     signups = _inserts(log, CUSTOMER_ADDRESS, "link").withColumn("_salt", F.pmod(F.hash("link_change_id"), salts))
     for spec in (CUSTOMER, ADDRESS):
-        signups = _join_party(signups, _inserts(log, spec, spec.name), spec, salts)
+        signups = _join_party(signups, _inserts(log, spec, spec.name), spec, salts, copy_links)
     return signups.select(
         "link_change_id",
         "customer_change_id",
@@ -62,14 +65,16 @@ def complete_signups(log: DataFrame, salts: int = SALTS) -> DataFrame:
 def start(log: DataFrame, output: str, progress: Progress, salts: int = SALTS) -> StreamingQuery:
     """Append each sign-up to a Parquet folder as soon as the last of its three inserts has arrived.
 
-    The saved state is laid out by the `salts` of the first start, so later starts keep to that number.
+    The saved state is laid out by the `salts` of the first start, so later starts keep to that number. They also keep
+    to the side that it has copied into two slots.
     """
     saved = Location(log.sparkSession, progress.checkpoint)
     if not (saved / "salts").exists():
         if (saved / "offsets").exists():
             raise LakeError(f"the state in {saved} is laid out differently; start anew with other folders")
         saved.create_file("salts", str(salts))
-    signups = complete_signups(log, int((saved / "salts").read_text()))
+        saved.create_file("copy_links", "")
+    signups = complete_signups(log, int((saved / "salts").read_text()), (saved / "copy_links").exists())
     provider = log.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass")
     with defaults(log.sparkSession, ROCKSDB_SETTINGS if provider.endswith("RocksDBStateStoreProvider") else {}):
         return progress.start(signups.writeStream.format("parquet").option("path", output))
@@ -83,13 +88,22 @@ def _inserts(log: DataFrame, spec: TableSpec, role: str) -> DataFrame:
     return once_each(slotted).withColumnsRenamed(names)
 
 
-def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, salts: int) -> DataFrame:
+def _join_party(links: DataFrame, inserts: DataFrame, spec: TableSpec, salts: int, copy_links: bool) -> DataFrame:
     """Join on id and time slot, so that a link meets only the inserts near it, not all of its id."""
-    committed, tolerance = F.col(f"{spec.name}_at"), F.lit(TOLERANCE)
-    slots = F.array(_slot_start(committed - tolerance), _slot_start(committed + tolerance))
-    inserts = inserts.withColumn("_slot", F.explode(slots)).withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    committed, linked = F.col(f"{spec.name}_at"), F.col("link_at")
+    if copy_links:
+        links = _in_nearby_slots(links, linked)
+    else:
+        inserts = _in_nearby_slots(inserts, committed)
+    inserts = inserts.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
     joined = links.join(inserts, [*spec.keys, "_slot", "_salt"])
-    return joined.where(F.abs(committed - F.col("link_at")) <= tolerance)
+    return joined.where(F.abs(committed - linked) <= F.lit(TOLERANCE))
+
+
+def _in_nearby_slots(rows: DataFrame, moment: Column) -> DataFrame:
+    """Each row once for every `_slot` within the tolerance of its moment."""
+    slots = F.array(_slot_start(moment - F.lit(TOLERANCE)), _slot_start(moment + F.lit(TOLERANCE)))
+    return rows.withColumn("_slot", F.explode(F.array_distinct(slots)))
 
 
 def _slot_start(moment: Column) -> Column:
