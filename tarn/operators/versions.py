@@ -1,7 +1,7 @@
 """Pick rows out of a table by their key and version.
 
 A row is usable if its key columns and its version are all filled. Each operator first reduces the history
-with an aggregate, which Spark combines before the shuffle, so no task ever holds all rows of a key.
+with an aggregate or a limit per key, which Spark applies before the shuffle, so no task ever holds all rows of a key.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.rows import filled
@@ -45,14 +45,37 @@ def missing_content(source: DataFrame, history: DataFrame) -> DataFrame:
     return both.groupBy(source.columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
 
-def newest_version(history: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    """Each key with its greatest version, in a column called `name`."""
-    return usable_rows(history, spec).groupBy(*spec.keys).agg(F.max(spec.version).alias(name))
+def newest_version(history: DataFrame, spec: TableSpec, name: str, runner_up: str | None = None) -> DataFrame:
+    """Each key with its greatest version, in a column called `name`.
 
+    `runner_up` names a column for the version of the key's second newest row: equal if it is tied, null if it has none.
+    """
+    rows = usable_rows(history, spec)
+    if runner_up is None:
+        return rows.groupBy(*spec.keys).agg(F.max(spec.version).alias(name))
+    newest_first = Window.partitionBy(*spec.keys).orderBy(F.desc(spec.version))
+    # Spark applies this limit before the shuffle too, so each task sends at most two rows of a key.
+    top_two = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank <= 2")
+    newest = top_two.withColumn(runner_up, F.lead(spec.version).over(newest_first)).where("_rank = 1")
+    return newest.select(*spec.keys, F.col(spec.version).alias(name), runner_up)
+
+
+def contested_keys(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key that has several usable rows, with its `_newest` version and whether rows are `_tied` at it."""
+    keys = newest_version(history, spec, "_newest", runner_up="_second").where(F.col("_second").isNotNull())
+    return keys.select(*spec.keys, "_newest", (F.col("_second") == F.col("_newest")).alias("_tied"))
 
-def latest_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every usable row at its key's greatest version. Ties and repeats all stay."""
-    return look_up(usable_rows(history, spec), newest_version(history, spec, spec.version), spec.identity, "left_semi")
+
+def latest_rows(history: DataFrame, spec: TableSpec, contested: DataFrame | None = None) -> DataFrame:
+    """Every usable row at its key's greatest version. Ties and repeats all stay.
+
+    A caller that has stored the history's `contested_keys` can give them, which spares an aggregate over the history.
+    """
+    rows = usable_rows(history, spec)
+    if contested is None:
+        return look_up(rows, newest_version(history, spec, spec.version), spec.identity, "left_semi")
+    is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(spec.version))
+    return look_up(rows, contested, spec.keys, "left").where(is_newest).select(spec.columns)
 
 
 def precedence(spec: TableSpec) -> Column:

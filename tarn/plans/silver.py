@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.errors import MergeConflictError, MissingTableError, RefusedError, SchemaError
+from tarn.functions.frames import no_rows
 from tarn.operators.joins import broadcast_if_small, look_up, without_match
 from tarn.operators.merge import MergeCounts, MergePlan, MergeRules, plan_merge
-from tarn.operators.versions import latest_rows, one_row_per_key, usable_rows
+from tarn.operators.versions import contested_keys, latest_rows, one_row_per_key, usable_rows
 from tarn.plans.rewrite import plan_rewrite
 from tarn.session import run_each
 from tarn.sources.history import read_history
@@ -37,12 +38,23 @@ def load_full(
         history = bronze.read()
         marks["caught_up"] = _caught_up(bronze, MergeRules(settle_ties=settle_ties))
     history = conform(history, spec)
-    rows = one_row_per_key(history, spec) if settle_ties else latest_rows(history, spec)
-    after = lake.silver(spec).replace(rows, marks)
-    if "caught_up" in marks:
-        with Scratch(lake.spark) as scratch:
-            _record_ties(lake.ties(spec), _rows_of_repeated_keys(after.read(), spec, scratch), after)
-    return after
+    if settle_ties:
+        after = lake.silver(spec).replace(one_row_per_key(history, spec), marks)
+        if "caught_up" in marks:
+            _record_ties(lake.ties(spec), no_rows(lake.spark, spec.schema), after)
+        return after
+    if "caught_up" not in marks:
+        return lake.silver(spec).replace(latest_rows(history, spec), marks)
+    with Scratch(lake.spark) as scratch:
+        # One pass over keys and versions tells both which rows are outdated and which are tied.
+        contested, counts = scratch.keep_and_measure(
+            contested_keys(history, spec), keys=F.count("*"), tied=F.count_if("_tied")
+        )
+        rows = latest_rows(history, spec, broadcast_if_small(contested.drop("_tied"), counts["keys"]))
+        after = lake.silver(spec).replace(rows, marks)
+        tied = _rows_of_repeated_keys(after.read(), contested.where("_tied").select(*spec.keys), counts["tied"])
+        _record_ties(lake.ties(spec), tied, after, has_rows=counts["tied"] > 0)
+        return after
 
 
 def load_incremental(
@@ -161,21 +173,24 @@ def _apply(plan: MergePlan, before: Snapshot, feed: StoredTable | None, marks: M
     return rewrite.publish(plan.apply(outdated), marks)
 
 
-def _rows_of_repeated_keys(rows: DataFrame, spec: TableSpec, scratch: Scratch) -> DataFrame:
-    repeated = rows.groupBy(*spec.keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-    keys, figures = scratch.keep_and_measure(repeated, keys=F.count("*"))
-    if figures["keys"] == 0:
+def _rows_of_repeated_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    if key_count == 0:
         return rows.limit(0)
-    return look_up(rows, broadcast_if_small(keys, figures["keys"]), spec.keys, "left_semi")
+    return look_up(rows, broadcast_if_small(keys, key_count), keys.columns, "left_semi")
 
 
-def _record_ties(ties: StoredTable, rows: DataFrame, silver: Snapshot) -> None:
+def _record_ties(ties: StoredTable, rows: DataFrame, silver: Snapshot, has_rows: bool | None = None) -> None:
     """If the job stops before this, the next merge finds no ties for its Silver and goes through the whole history."""
-    _replace_few(ties, rows, {"silver_version": silver.version})
+    _replace_few(ties, rows, {"silver_version": silver.version}, has_rows)
 
 
-def _replace_few(table: StoredTable, rows: DataFrame, marks: Marks | None = None) -> Snapshot:
-    return table.emptied().publish(None if rows.isEmpty() else table.stage(rows, "merge", rebalance=False), marks=marks)
+def _replace_few(
+    table: StoredTable, rows: DataFrame, marks: Marks | None = None, has_rows: bool | None = None
+) -> Snapshot:
+    """Finding out whether there are any rows takes a job of its own, unless the caller knows."""
+    if has_rows is None:
+        has_rows = not rows.isEmpty()
+    return table.emptied().publish(table.stage(rows, "merge", rebalance=False) if has_rows else None, marks=marks)
 
 
 def _extend_feed(feed: StoredTable, changes: DataFrame, silver: Snapshot) -> None:

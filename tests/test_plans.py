@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarn import ADDRESS
 from tarn.operators.joins import MAX_BROADCAST_VALUES, broadcast_if_small, look_up
 from tarn.operators.merge import ambiguous_keys
-from tarn.operators.versions import missing_versions, one_row_per_key
+from tarn.operators.versions import contested_keys, missing_versions, one_row_per_key
 from tarn.queries.exports import Exports
 from tarn.reports.history import validity_intervals
 from tarn.tables import ADDRESS_FIELDS
@@ -37,6 +37,13 @@ def test_settling_keys_takes_one_shuffle(addresses):
     assert shuffles(ambiguous_keys(addresses["silver"], addresses["bronze"], ADDRESS)) == 1
 
 
+def test_contested_keys_take_one_shuffle_of_at_most_two_versions_per_key_and_task(addresses):
+    keys = contested_keys(addresses["bronze"], ADDRESS)
+    below_shuffle = plan_of(keys).partition("Exchange ")[2]
+    assert shuffles(keys) == 1 and "row_number(), 2, Partial" in below_shuffle
+    assert "ReadSchema: struct<addressid:bigint,modifieddate:timestamp_ntz>" in below_shuffle
+
+
 def test_without_a_hot_key_ties_changes_and_periods_share_one_shuffle(addresses):
     intervals = validity_intervals(addresses["bronze"], ADDRESS, ADDRESS_FIELDS)
     assert shuffles(intervals) == 1 and "Join" not in plan_of(intervals)

@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 from tarn.errors import MergeConflictError, MissingTableError, SchemaError
 from tarn.operators.merge import MergeCounts, MergeRules
 from tarn.plans import bronze, silver
-from tests.support import ITEM, Stopped, bag, day, files_of, items, source_of, stop_before_publishing
+from tests.support import (
+    ITEM,
+    Stopped,
+    bag,
+    day,
+    files_of,
+    items,
+    rows_read,
+    settings,
+    source_of,
+    stop_before_publishing,
+)
 
 TIED = [(2, "x", day(2), 10), (2, "y", day(2), 10)]
 
@@ -18,6 +29,33 @@ def test_full_load_keeps_ties_and_drops_rows_without_key_or_date(spark, lake):
     assert bag(silver.load_full(lake, ITEM, history, settle_ties=True).read()) == bag([moved[1], TIED[1]])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_full_load_records_only_the_ties_at_the_newest_version(spark, lake, broadcast_bytes):
+    single = [(1, "new", day(2), None), (3, None, day(1), 10), (4, "dated", day(1), 10)]
+    tied = [*TIED, *[(5, "twice", day(1), 20)] * 2]
+    dropped = [(1, "old", day(1), 10), (None, "no key", day(1), 10), (4, "undated", None, 10), (6, "", None, 10)] * 2
+    lake.bronze(ITEM).replace(items(spark, *single, *tied, *dropped, (2, "old", day(1), 10)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert bag(silver.load_full(lake, ITEM).read()) == bag(single + tied)
+    assert bag(lake.ties(ITEM).read()) == bag(tied)
+    assert bag(silver.load_full(lake, ITEM, settle_ties=True).read()) == bag(single + tied[1:3])
+    assert lake.ties(ITEM).current().is_empty
+
+
+def test_full_load_of_an_empty_history_records_no_ties(spark, lake):
+    lake.bronze(ITEM).replace(items(spark))
+    assert silver.load_full(lake, ITEM).is_empty and lake.ties(ITEM).current().is_empty
+
+
+@pytest.mark.parametrize(("repeats", "scans"), [(0, 2), (1, 3)])
+def test_full_load_reads_silver_back_only_to_fetch_tied_rows(spark, lake, repeats, scans):
+    rows = [(n, "a", day(1), 10) for n in range(3000)]
+    lake.bronze(ITEM).replace(items(spark, *rows, *rows[:repeats]))
+    with rows_read(spark) as counts:
+        silver.load_full(lake, ITEM)
+    assert sum(counts) // len(rows) == scans
+
+
 def test_merge_needs_a_full_load_first(spark, lake):
     with pytest.raises(MissingTableError, match="full load"):
         silver.load_incremental(lake, ITEM, items(spark, *TIED))

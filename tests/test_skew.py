@@ -13,7 +13,7 @@ from tarn.functions.time import wall_clock
 from tarn.operators.merge import plan_merge
 from tarn.operators.timeline import Timeline
 from tarn.operators.validation import count_copies, split_by_outcome
-from tarn.operators.versions import latest_rows, missing_versions, rows_as_of, superseded_rows
+from tarn.operators.versions import contested_keys, latest_rows, missing_versions, rows_as_of, superseded_rows
 from tarn.reports.history import field_changes, validity_intervals
 from tarn.reports.loads import pending_versions
 from tarn.sources.files import read_parquet
@@ -69,10 +69,15 @@ def merge_plan(stored, history):
     return plan_merge(stored, history, ITEM, Scratch(stored.sparkSession))
 
 
+def latest_by_contested_keys(history):
+    return latest_rows(history, ITEM, Scratch(history.sparkSession).keep(contested_keys(history, ITEM)))
+
+
 OPERATORS = {
     "missing versions": lambda t: missing_versions(t.tied, t.even, ITEM),
     "pending versions": lambda t: pending_versions(t.tied, t.even, ITEM),
     "latest rows": lambda t: latest_rows(t.tied, ITEM),
+    "latest rows by contested keys": lambda t: latest_by_contested_keys(t.tied),
     "rows as of": lambda t: rows_as_of(t.tied, ITEM, [day(2)]),
     "superseded rows": lambda t: superseded_rows(t.busy, ITEM, day(2)),
     "updates": lambda t: merge_plan(t.busy, t.even).apply(t.busy),
